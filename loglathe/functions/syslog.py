@@ -8,7 +8,8 @@ from loglathe.functions import ColumnLike, as_column
 # A priority is one to three digits worth at most 191.
 PRIORITY = r"\A<(0?[0-9]{1,2}|1[0-8][0-9]|19[01])>"
 STAMP = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [ 0-9][0-9] [0-9]{2}:[0-9]{2}:[0-9]{2}"
-PRIORITY_AND_HEADER = rf"{PRIORITY}(?:({STAMP}) ([^ ]+) )?"
+STAMP_LENGTH = len("Mmm dd hh:mm:ss")
+PRIORITY_AND_HEADER = rf"{PRIORITY}(?:{STAMP} [^ ]+ )?"
 
 SEVERITY_COUNT = 8
 ERROR_SEVERITY = 3
@@ -36,13 +37,20 @@ def after_priority(line: ColumnLike) -> Column:
 
 
 def syslog_fields(line: ColumnLike) -> dict[str, Column]:
-    """All parts of a line, for ``withColumns``. A line without priority is all message."""
-    number = priority(line)
+    """All parts of a line, for ``withColumns``. A line without priority is all message.
+
+    The pattern runs once per line, and the parts are cut out of what it matched.
+    """
+    head = F.regexp_extract(line, PRIORITY_AND_HEADER, 0)
+    header_start = F.instr(head, ">") + 1
+    sender_start = header_start + STAMP_LENGTH + 1
+    number = F.when(head != "", F.substring(head, 2, header_start - 3).cast("int"))
+    has_header = head.endswith(" ")
     return {
         "priority": number,
         "facility": facility(number),
         "severity": severity(number),
-        "stamp": F.nullif(F.regexp_extract(line, PRIORITY_AND_HEADER, 2), F.lit("")),
-        "sender": F.nullif(F.regexp_extract(line, PRIORITY_AND_HEADER, 3), F.lit("")),
-        "message": F.regexp_replace(line, PRIORITY_AND_HEADER, ""),
+        "stamp": F.when(has_header, F.substring(head, header_start, STAMP_LENGTH)),
+        "sender": F.when(has_header, F.rtrim(F.substr(head, sender_start))),
+        "message": F.substr(line, F.length(head) + 1),
     }

@@ -28,9 +28,14 @@ def total_bytes(value: ColumnLike) -> Column:
     return F.coalesce(F.sum(F.octet_length(value)), F.lit(0))
 
 
+def terms_in(lowered: ColumnLike, pattern: str = TERM_PATTERN) -> Column:
+    """The terms of a text that is already in lower case."""
+    return F.regexp_extract_all(lowered, F.lit(pattern), 0)
+
+
 def tokenize(text: ColumnLike, pattern: str = TERM_PATTERN) -> Column:
     """The terms of a text in order: its lower-cased runs of Unicode letters and numbers."""
-    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+    return terms_in(F.lower(text), pattern)
 
 
 def words(text: ColumnLike) -> Column:

@@ -1,7 +1,6 @@
 """Log collection in two tiers, linked by a table, so that either can be down while the other runs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglathe.functions.events import EVENT_SCHEMA, event, header, with_headers
 from loglathe.operators.joins import lookup

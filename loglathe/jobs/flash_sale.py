@@ -25,7 +25,8 @@ def _with_stock(requests: DataFrame, stock_levels: DataFrame) -> DataFrame:
 def admit(requests: DataFrame, stock_levels: DataFrame) -> DataFrame:
     """Queue each product's requests, one place each, and turn away those beyond its stock."""
     queue = requests.select(*PRODUCT, *ARRIVAL)
-    placed = in_order(_with_stock(queue.distinct(), stock_levels), PRODUCT, ARRIVAL, sample_of=queue, place=row_number())
+    known = _with_stock(queue.distinct(), stock_levels)
+    placed = in_order(known, PRODUCT, ARRIVAL, sample_of=queue, place=row_number())
     admitted = F.col("place") <= F.coalesce("stock", F.lit(0))
     return placed.select(
         "request_id", "sku_id", admitted.alias("admitted"), F.when(admitted, F.col("place")).alias("place")
@@ -100,4 +101,5 @@ def _walk(pending: DataFrame) -> DataFrame:
                     filled["stock_after"].append(left)
             yield pa.record_batch(filled, schema=pa.schema(dict.fromkeys(filled, pa.int64())))
 
-    return queues.select("sku_id", "request_id", "quantity", "stock").mapInArrow(serve, "request_id long, stock_after long")
+    queues = queues.select("sku_id", "request_id", "quantity", "stock")
+    return queues.mapInArrow(serve, "request_id long, stock_after long")

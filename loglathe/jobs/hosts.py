@@ -77,7 +77,7 @@ def keep_live_periods(
     periods, seen = _periods_table(spark, output), BatchTable(spark, f"{output}/beats")
 
     def handle(batch: Batch) -> None:
-        insert_absent(seen, batch, ["beat_at", "host_id"])
+        insert_absent(seen, ["beat_at", "host_id"], batch.rows, batch.label)
         beats = seen.read(batch.label)
         hosts = beats.select("host_id").distinct()
         extended = extend_periods(periods.read_keys(hosts), beats, timedelta(seconds=dead_after_seconds))

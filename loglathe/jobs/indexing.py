@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from loglathe.functions.access_log import parse_request
 from loglathe.functions.strict_json import FIELDS_TYPE, object_fields
 from loglathe.functions.text import utf8_text
+from loglathe.operators.keys import top_rows
 from loglathe.operators.user_functions import map_values
 from loglathe.plans.layout import spread
 from loglathe.plans.reuse import persisted
@@ -14,7 +15,8 @@ from loglathe.schemas import read_as
 from loglathe.search.index import DocumentIndex, LiveIndex
 from loglathe.search.postings import field_index, field_terms
 from loglathe.sinks.files import write_files
-from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch
+from loglathe.streaming.delivery import split_into_tables
+from loglathe.streaming.flow import DRAIN, Pace, for_each_batch
 from loglathe.tables.batches import BatchTable
 from loglathe.topics.log import stream_topic
 
@@ -28,6 +30,12 @@ def build_document_index(spark: SparkSession, documents: str, index: str) -> Non
     DocumentIndex(spark, index).build(read_as(spark, documents, "documents"))
 
 
+def search_index(spark: SparkSession, index: str, keywords: str, count: int = 10) -> DataFrame:
+    """The documents of a stored index that hold all the keywords, most hits first."""
+    found = DocumentIndex(spark, index).searcher().keywords(keywords, require_all=True)
+    return top_rows(found, [F.desc("hits"), "doc_id"], count)
+
+
 def build_host_index(spark: SparkSession, hosts: str, output: str) -> None:
     """Index the hosts by the whole value of each field, with every term's ids in ascending order."""
     postings = field_index(read_as(spark, hosts, "log_hosts"), "host_id", HOST_FIELDS)
@@ -60,20 +68,21 @@ def index_user_logs(
 
     Fills three tables in ``output``: ``documents``, ``index`` and ``quarantine``.
     """
-    quarantine = BatchTable(spark, f"{output}/quarantine")
-    documents = BatchTable(spark, f"{output}/documents", file_format="json")
-    index = BatchTable(spark, f"{output}/index")
-
-    def handle(batch: Batch) -> None:
-        quarantine.append(batch.rows.where(F.col("request").isNull()).drop("request"), batch.label)
-        requests = batch.rows.where(F.col("request").isNotNull()).select(*MESSAGE_ID, "produced_at", "request.*")
-        documents.append(requests, batch.label)
+    tables = [
+        BatchTable(spark, f"{output}/quarantine"),
+        BatchTable(spark, f"{output}/documents", file_format="json"),
+        BatchTable(spark, f"{output}/index"),
+    ]
+
+    def split(messages: DataFrame) -> list[DataFrame]:
+        requests = messages.where(F.col("request").isNotNull()).select(*MESSAGE_ID, "produced_at", "request.*")
         terms = field_terms(requests, MESSAGE_ID, whole=["client", "user", "method", "status"], texts=["path"])
         postings = terms.groupBy("field", "term", *MESSAGE_ID).agg(F.count("*").alias("tf"))
-        index.append(postings.sortWithinPartitions("field", "term"), batch.label)
+        rejected = messages.where(F.col("request").isNull()).drop("request")
+        return [rejected, requests, postings.sortWithinPartitions("term", "field")]
 
-    messages = stream_topic(spark, source, topic, pace)
-    for_each_batch(messages.withColumn("request", parse_request(utf8_text("msg_value"))), handle, progress, pace)
+    parsed = stream_topic(spark, source, topic, pace).withColumn("request", parse_request(utf8_text("msg_value")))
+    split_into_tables(parsed, split, tables, progress, pace)
 
 
 def flatten_documents(messages: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Several reports from one parsing of the log."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.syslog import facility, priority, severity
 from loglathe.functions.times import utc_clock
-from loglathe.operators.aggregates import aggregate_with_distinct, count_of
+from loglathe.operators.aggregates import aggregate_with_distinct, sum_of
+from loglathe.plans.reuse import persisted
 from loglathe.schemas import read_as
 from loglathe.tables.versioned import VersionedTable
 
@@ -13,20 +16,27 @@ REPORTS = ["severity", "facility", "hour"]
 
 
 def parsed_lines(spark: SparkSession, source: str, parsed: str) -> DataFrame:
-    """The distinct lines with their parsed columns, kept in the table ``parsed`` and made only if that is absent.
-
-    A table outlives both executors and the application, and ties up no memory between its uses.
-    """
+    """The distinct lines with their parsed columns, from the table ``parsed``, which is made only if absent."""
     table = VersionedTable(spark, parsed)
     if not table.current().number:
         lines = read_as(spark, source, "syslog_lines").withColumn("priority", priority("line"))
         distinct = lines.select("line_id", "host_id", "received_at", "priority").distinct()
-        hour = F.hour(utc_clock("received_at"))
-        table.overwrite(distinct.withColumns({"severity": severity("priority"), "facility": facility("priority"), "hour": hour}))
+        groups = [severity("priority"), facility("priority"), F.hour(utc_clock("received_at"))]
+        table.overwrite(distinct.withColumns(dict(zip(REPORTS, groups))))
     return table.read()
 
 
-def report_on_lines(spark: SparkSession, source: str, parsed: str) -> DataFrame:
-    """Count lines and senders by severity, facility and hour of day. A later run starts from ``parsed``."""
-    memberships = parsed_lines(spark, source, parsed).unpivot("host_id", REPORTS, "report", "bucket")
-    return aggregate_with_distinct(memberships, ["report", "bucket"], "host_id", "senders", line_count=count_of())
+def report_on_lines(spark: SparkSession, source: str, parsed: str, output: str) -> None:
+    """Count lines and senders by severity, by facility and by hour of day, parsing the log only once.
+
+    The parsed lines are kept in ``parsed``, where a later run starts from. The reports share one
+    count per sender, which is cached only while they are written.
+    """
+    with persisted(parsed_lines(spark, source, parsed).groupBy("host_id", *REPORTS).count()) as counts:
+        reports = (
+            aggregate_with_distinct(counts, [name], "host_id", "senders", line_count=sum_of("count")).select(
+                F.lit(name).alias("report"), F.col(name).alias("bucket"), "line_count", "senders"
+            )
+            for name in REPORTS
+        )
+        VersionedTable(spark, output).overwrite(reduce(DataFrame.unionByName, reports))

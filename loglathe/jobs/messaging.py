@@ -12,7 +12,7 @@ from loglathe.schemas import SCHEMAS, read_as
 from loglathe.sinks.files import write_files
 from loglathe.storage.paths import SharedPath
 from loglathe.streaming.dedup import drop_repeats, span_of
-from loglathe.streaming.flow import DRAIN, Batch, Pace, batch_writer, for_each_batch, land, read_stream, start
+from loglathe.streaming.flow import DRAIN, Batch, Pace, batch_writer, for_each_batch, land, read_stream, running
 from loglathe.tables.batches import BatchTable
 from loglathe.tables.keyed import KeyedTable
 from loglathe.tables.versioned import VersionedTable
@@ -46,7 +46,9 @@ def publish_syslog(
     Topic(spark, log, topic).publish(load, lines.distinct(), ["received_at", "line_id"], sample_of=lines)
 
 
-def consume_as_group(spark: SparkSession, source: str, output: str, progress: str, group: str, pace: Pace = DRAIN) -> None:
+def consume_as_group(
+    spark: SparkSession, source: str, output: str, progress: str, group: str, pace: Pace = DRAIN
+) -> None:
     """Deliver every message of the log once to a group, which has its own output and progress."""
     land(stream_topic(spark, source, pace=pace), f"{output}/{group}", f"{progress}/{group}", pace)
 
@@ -91,11 +93,8 @@ def catch_up(
     admit(first_turn)
     stream = stream_topic(spark, inbox.uri, pace=WITHOUT_PAUSE)
     delivered.create(stream.withColumn("batch_no", F.lit(0).cast("long")).schema)
-    query = start(spark, batch_writer(stream, deliver, progress), progress, WITHOUT_PAUSE)
-    try:
+    with running(spark, batch_writer(stream, deliver, progress), progress, WITHOUT_PAUSE) as query:
         query.processAllAvailable()
-    finally:
-        query.stop()
 
 
 def _queue_in_turns(rows: DataFrame, order_by: Sequence[str], limit: int, queue: SharedPath) -> None:

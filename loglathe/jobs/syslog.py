@@ -41,21 +41,15 @@ def stream_lines(spark: SparkSession, source: str, pace: Pace = DRAIN) -> DataFr
 def ingest_syslog(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = DRAIN) -> int:
     """Parse syslog lines into a table of priority, header and message. No line is dropped.
 
-    Returns how many lines of this run had no valid priority.
+    Returns how many lines of this run had no valid priority. Each batch also reports that number to
+    Spark's stream listeners, as the metric 'syslog'.
     """
     events = stream_lines(spark, source, pace).withColumns(syslog_fields("line")).drop("line")
-    table = BatchTable(spark, output)
-    table.create(events.schema)
-    unparsed = 0
-
-    def handle(batch: Batch) -> None:
-        nonlocal unparsed
-        table.append(batch.rows, batch.label)
-        unparsed += batch.rows.where(F.col("priority").isNull()).count()
-        log.info("%d lines without a valid priority up to batch %d", unparsed, batch.number)
-
-    for_each_batch(events, handle, progress, pace)
-    return unparsed
+    watched = events.observe("syslog", F.count_if(F.col("priority").isNull()).alias("without_priority"))
+    reports = [batch.observedMetrics for batch in land(watched, output, progress, pace).recentProgress]
+    without_priority = sum(report["syslog"].without_priority for report in reports if report)
+    log.info("%d lines had no valid priority", without_priority)
+    return without_priority
 
 
 def land_in_time_buckets(

@@ -73,7 +73,7 @@ def tail_rotating_logs(
     folder: str,
     output: str,
     progress: str,
-    pattern: str = "*",
+    pattern: str = "*.log",
     rotated_suffix: str = ".1",
     pace: Pace = DRAIN,
 ) -> None:
@@ -108,6 +108,7 @@ def _carry_out(steps: DataFrame, folder: str) -> DataFrame:
         return _mark(file, chunk["position"]) == chunk["mark"]
 
     lines = read_lines(steps.where(F.col("file_name").isNotNull()), folder, still_there=still_there)
-    unread = F.when(F.col("line").isNull(), "changed before it was read").alias("gap")
-    gaps = steps.where(F.col("gap").isNotNull()).select("log_name", "generation", F.col("start").alias("start_byte"), "gap")
-    return lines.select("log_name", "generation", "start_byte", "line", unread).unionByName(gaps, allowMissingColumns=True)
+    unread = F.when(F.col("line").isNull(), "changed before it was read")
+    gaps = steps.where(F.col("gap").isNotNull()).withColumnRenamed("start", "start_byte")
+    entries = lines.withColumn("gap", unread).unionByName(gaps, allowMissingColumns=True)
+    return entries.select("log_name", "generation", "start_byte", "line", "gap")

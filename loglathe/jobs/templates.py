@@ -43,7 +43,9 @@ def _mask_slots(shapes: DataFrame, min_variants: int) -> DataFrame:
     padded = F.concat(F.array(F.lit("")), "words", F.array(F.lit("")))
     length = F.size("words")
     triples = F.arrays_zip(
-        F.slice(padded, 1, length).alias("before"), F.col("words").alias("word"), F.slice(padded, 3, length).alias("after")
+        F.slice(padded, 1, length).alias("before"),
+        F.col("words").alias("word"),
+        F.slice(padded, 3, length).alias("after"),
     )
     uses = cut.select("shape_id", F.posexplode(triples).alias("place", "use")).select("shape_id", "place", "use.*")
     variants = uses.groupBy(*CONTEXT).agg(F.count_distinct("word").alias("variants"))

@@ -1,14 +1,15 @@
 """Jobs over what an HTTP listener has landed: arrays of JSON events, and binary uploads."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.functions.events import EVENT_SCHEMA, event
+from loglathe.functions.events import event
 from loglathe.functions.strict_json import EVENTS_TYPE, event_array
 from loglathe.operators.user_functions import map_values
 from loglathe.schemas import SCHEMAS, read_as
 from loglathe.sources.raw_files import deal_out, list_files, read_contents
-from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch, read_stream
+from loglathe.streaming.delivery import split_into_tables
+from loglathe.streaming.flow import DRAIN, Pace, read_stream
 from loglathe.tables.batches import BatchTable
 
 
@@ -22,12 +23,9 @@ def ingest_json_posts(spark: SparkSession, source: str, output: str, progress: s
 
     Fills two tables in ``output``: ``events``, and ``quarantine`` with each rejected post and the reason.
     """
-    events, quarantine = BatchTable(spark, f"{output}/events"), BatchTable(spark, f"{output}/quarantine")
-    events.create(f"post_id long, event_no int, host_id long, received_at timestamp, {EVENT_SCHEMA}")
-    quarantine.create(f"{SCHEMAS['http_posts']}, reason string")
 
-    def handle(batch: Batch) -> None:
-        unpacked = batch.rows.select("*", F.posexplode("parsed.events").alias("place", "event")).select(
+    def split(posts: DataFrame) -> list[DataFrame]:
+        events = posts.select("*", F.posexplode("parsed.events").alias("place", "event")).select(
             "post_id",
             (F.col("place") + 1).alias("event_no"),
             "host_id",
@@ -35,13 +33,13 @@ def ingest_json_posts(spark: SparkSession, source: str, output: str, progress: s
             "event.headers",
             F.col("event.body").cast("binary").alias("body"),
         )
-        events.append(unpacked, batch.label)
-        judged = batch.rows.withColumn("reason", F.col("parsed.problem")).drop("parsed")
-        quarantine.append(judged.where(F.col("reason").isNotNull()), batch.label)
+        judged = posts.withColumn("reason", F.col("parsed.problem")).drop("parsed")
+        return [events, judged.where(F.col("reason").isNotNull())]
 
     posts = read_stream(spark, source, SCHEMAS["http_posts"], pace).where(is_json_post())
     parsed = posts.withColumn("parsed", map_values("payload", lambda: event_array, EVENTS_TYPE))
-    for_each_batch(parsed, handle, progress, pace)
+    tables = [BatchTable(spark, f"{output}/{name}") for name in ("events", "quarantine")]
+    split_into_tables(parsed, split, tables, progress, pace)
 
 
 def ingest_blobs(spark: SparkSession, folder: str, posts: str, output: str, load: str = "first") -> None:

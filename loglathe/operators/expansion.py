@@ -7,7 +7,7 @@ from loglathe.functions.numbers import count_up
 from loglathe.plans.settings import parallelism
 
 
-def expand_units(df: DataFrame, count: str, number: str, block: int = 1000) -> DataFrame:
+def expand_units(df: DataFrame, count: str, number: str, block: int = 256) -> DataFrame:
     """Repeat each row ``count`` times, with ``number`` running from 1; not at all if below 1.
 
     Rows with a small count are expanded where they lie. Larger ones are first cut into blocks that

@@ -22,15 +22,18 @@ def _require_left_driven(how: str) -> None:
         raise ValueError(f"how must be one of {', '.join(LEFT_DRIVEN)}, not {how!r}")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sample_of: DataFrame | None = None
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, whatever the size of either.
 
     The table is broadcast if its size allows. Otherwise both are shuffled, with heavy keys salted.
+    ``sample_of`` may name a DataFrame with the same heavy keys that is cheaper to read than ``rows``.
     """
     _require_left_driven(how)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, heavy_keys(rows if sample_of is None else sample_of, keys))
 
 
 def salted_join(
@@ -42,6 +45,8 @@ def salted_join(
     """
     _require_left_driven(how)
     heavy = heavy_keys(left, keys) if heavy is None else heavy
+    if heavy.isEmpty():
+        return left.join(right, list(keys), how)
     heavy = F.broadcast(heavy.withColumnRenamed("salts", "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
     salted = null_safe_join(left, heavy, keys, "left").withColumn("_salt", row_salt(left, salts))

@@ -113,7 +113,8 @@ def combine_by_key(
 
     def merge_groups(summaries: DataFrame, by: list[str], convert: Callable[[Any], Any], kind: str) -> DataFrame:
         collected = summaries.groupBy(*by).agg(F.collect_list("_summary").alias("_summary"))
-        return collected.withColumn("_summary", map_values("_summary", lambda: lambda parts: convert(merged(parts)), kind))
+        converted = map_values("_summary", lambda: lambda parts: convert(merged(parts)), kind)
+        return collected.withColumn("_summary", converted)
 
     summaries = _summarize_slices(df, keys, value, combiner, with_overall)
     if with_overall:

@@ -55,7 +55,8 @@ def user_generator_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name=value pairs of every log line, by a Python generator."""
     lines = read_table(spark, data_dir, "syslog_lines").select("line_id", "line")
     lines = spread(lines.where(F.col("line").contains("=")).distinct())
-    return generate_rows(lines, "line", name_value_pairs, "pair_no int, pair_name string, pair_value string").drop("line")
+    pairs = generate_rows(lines, "line", name_value_pairs, "pair_no int, pair_name string, pair_value string")
+    return pairs.drop("line")
 
 
 USER_GENERATOR_PAIRS_SQL = rf"""

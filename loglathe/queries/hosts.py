@@ -1,7 +1,6 @@
 """The hosts: their heartbeats, and the relay network that they form."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglathe.jobs import hosts
 from loglathe.jobs.relays import relay_loads, relay_routes
@@ -76,7 +75,8 @@ RELAY_ROUTE_RESOLUTION_SQL = """
         UNION ALL
         SELECT h.host_id, status, last_host_id, hops + 1 FROM log_hosts h JOIN ending ON h.forwards_to = ending.host_id
     )
-    SELECT host_id, coalesce(status, 'loop') AS status, last_host_id, hops FROM log_hosts LEFT JOIN ending USING (host_id)
+    SELECT host_id, coalesce(status, 'loop') AS status, last_host_id, hops
+    FROM log_hosts LEFT JOIN ending USING (host_id)
 """
 
 

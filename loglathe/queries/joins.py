@@ -38,9 +38,11 @@ def large_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
     years = read_table(spark, data_dir, "orders").select(
         F.col("o_orderkey").alias("l_orderkey"), F.year("o_orderdate").alias("order_year")
     )
-    brands = read_table(spark, data_dir, "part").select(F.col("p_partkey").alias("l_partkey"), F.col("p_brand").alias("brand"))
-    # Adaptive execution picks each join's strategy by true size, and splits a skewed partition.
-    matched = lines.join(years, "l_orderkey").join(brands, "l_partkey")
+    brands = read_table(spark, data_dir, "part").select(
+        F.col("p_partkey").alias("l_partkey"), F.col("p_brand").alias("brand")
+    )
+    # With orders joined last, the count of distinct orders can reuse that join's partitioning.
+    matched = lookup(lookup(lines, brands, ["l_partkey"], "inner"), years, ["l_orderkey"], "inner", sample_of=lines)
     totals = aggregate_with_distinct(
         matched, ["order_year", "brand"], "l_orderkey", "order_count", line_count=count_of(), net_revenue=sum_of("net")
     )
@@ -61,7 +63,7 @@ def hot_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "syslog_lines").select("line_id", "host_id")
     hosts = read_table(spark, data_dir, "log_hosts").select("host_id", "host_name", "service", "rack")
     joined = isolated_join(lines, hosts.withColumn("listed", F.lit(True)), ["host_id"], "left")
-    return joined.select("line_id", "host_id", F.col("listed").isNotNull().alias("listed"), "host_name", "service", "rack")
+    return joined.fillna({"listed": False}).select("line_id", "host_id", "listed", "host_name", "service", "rack")
 
 
 HOT_KEY_JOIN_SQL = """
@@ -79,7 +81,9 @@ def join_strategy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, join in STRATEGIES.items()
     )
     everything = reduce(DataFrame.unionByName, joined)
-    return everything.groupBy("strategy", "category").agg(F.count("*").alias("row_count"), F.sum("amount").alias("revenue"))
+    return everything.groupBy("strategy", "category").agg(
+        F.count("*").alias("row_count"), F.sum("amount").alias("revenue")
+    )
 
 
 JOIN_STRATEGY_TOTALS_SQL = """

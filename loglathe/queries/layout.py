@@ -43,7 +43,7 @@ def distribute_and_sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     reads = read_table(spark, data_dir, "consumer_reads")
     output = scratch_folder(spark, "slices")
     write_files(distribute_and_sort(reads, ["topic", "partition_id"], ["msg_offset", "read_id"], SLICES), output)
-    stored = read_in_file_order(spark, output, reads.schema).withColumnsRenamed({"file_no": "slice_no", "row_no": "place"})
+    stored = read_in_file_order(spark, output, reads.schema).toDF(*reads.columns, "slice_no", "place")
     return stored.select("read_id", "topic", "partition_id", "msg_offset", "slice_no", "place")
 
 
@@ -65,7 +65,11 @@ def custom_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         place_rows(lines, rule, SLICES)
         .groupBy("slice_no")
-        .agg(F.count("*").alias("row_count"), F.count_distinct(host).alias("senders"), total_bytes("line").alias("line_bytes"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(host).alias("senders"),
+            total_bytes("line").alias("line_bytes"),
+        )
     )
 
 

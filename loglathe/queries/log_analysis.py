@@ -10,6 +10,7 @@ from loglathe.queries import sql
 from loglathe.queries.setting import job_folders
 from loglathe.schemas import table_path
 from loglathe.storage.workspace import scratch_folder
+from loglathe.tables.versioned import VersionedTable
 
 
 def windowed_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,9 @@ def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_once_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and senders by severity, by facility and by hour of day, from one parsing of the log."""
-    return report_on_lines(spark, table_path(data_dir, "syslog_lines"), scratch_folder(spark, "parsed-lines"))
+    folder = scratch_folder(spark, "line-reports")
+    report_on_lines(spark, table_path(data_dir, "syslog_lines"), f"{folder}/parsed", f"{folder}/reports")
+    return VersionedTable(spark, f"{folder}/reports").read()
 
 
 PARSE_ONCE_REPORTS_SQL = f"""

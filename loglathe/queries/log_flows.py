@@ -34,7 +34,7 @@ def syslog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every syslog line, parsed into priority, header and message."""
     folders = job_folders(spark, "syslog")
     syslog.ingest_syslog(spark, table_path(data_dir, "syslog_lines"), folders.output, folders.progress)
-    return BatchTable(spark, folders.output).read().drop("host_id", "received_at", "transport")
+    return spark.read.parquet(folders.output).drop("host_id", "received_at", "transport")
 
 
 SYSLOG_INGEST_SQL = f"""

@@ -6,15 +6,21 @@ from loglathe.jobs import flash_sale, orders
 from loglathe.queries import sql
 from loglathe.queries.setting import job_folders
 from loglathe.schemas import read_table, table_path
-from loglathe.streaming.rehearsal import deliveries
+from loglathe.streaming.delivery import fan_out
+from loglathe.streaming.rehearsal import deliveries, expecting_crash, failing_sink
 from loglathe.tables.batches import BatchTable
 
 
 def exactly_once_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order table after two runs, the second of which has lost its progress and gets the first batch again."""
+    """The order table after a run that crashed between storing a batch and committing it, and a second run."""
     folders = job_folders(spark, "orders")
-    for run in deliveries(read_table(spark, data_dir, "order_requests"), folders.inbox):
-        orders.store_orders(spark, folders.inbox, folders.output, f"{folders.progress}/run-{run}")
+    arrivals = deliveries(read_table(spark, data_dir, "order_requests"), folders.inbox)
+    next(arrivals)
+    with expecting_crash():
+        store_then_crash = [orders.order_sink(spark, folders.output), failing_sink]
+        fan_out(orders.stream_requests(spark, folders.inbox), store_then_crash, folders.progress)
+    next(arrivals)
+    orders.store_orders(spark, folders.inbox, folders.output, folders.progress)
     return BatchTable(spark, folders.output).read()
 
 
@@ -43,7 +49,8 @@ def flash_sale_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FLASH_SALE_ADMISSION_SQL = f"""
     SELECT request_id, sku_id, turn <= coalesce(on_hand, 0) AS admitted, CASE WHEN admitted THEN turn END AS place
-    FROM (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY requested_at, request_id) AS turn FROM {sql.REQUESTS})
+    FROM (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY requested_at, request_id) AS turn
+          FROM {sql.REQUESTS})
     LEFT JOIN stock_levels USING (sku_id)
 """
 

@@ -21,7 +21,9 @@ from loglathe.tables.batches import BatchTable
 DOCUMENT_TOKENS = sql.tokens("documents", "doc_id")
 
 
-def keyword_search_top(spark: SparkSession, data_dir: str, keywords: str = "with und que", count: int = 10) -> DataFrame:
+def keyword_search_top(
+    spark: SparkSession, data_dir: str, keywords: str = "with und que", count: int = 10
+) -> DataFrame:
     """The documents in which the keywords occur most often."""
     searcher = Searcher.scanning(read_table(spark, data_dir, "documents"), "doc_id", "text")
     return top_rows(searcher.keywords(keywords), [F.desc("hits"), "doc_id"], count)
@@ -42,7 +44,8 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PHRASE_SEARCH_SQL = f"""
     WITH runs AS (
-        SELECT doc_id, pos, term || ' ' || lead(term) OVER reading AS two, two || ' ' || lead(term, 2) OVER reading AS three
+        SELECT doc_id, pos, term || ' ' || lead(term) OVER reading AS two,
+               two || ' ' || lead(term, 2) OVER reading AS three
         FROM {DOCUMENT_TOKENS} WINDOW reading AS (PARTITION BY doc_id ORDER BY pos)
     )
     SELECT phrase, doc_id, count(*) AS occurrences, min(pos) AS first_pos
@@ -218,7 +221,11 @@ def search_hit_statistics(spark: SparkSession, data_dir: str, term: str = "timeo
     return (
         lookup(per_host, services, ["host_id"])
         .groupBy("hour_start", "service")
-        .agg(F.sum("lines").alias("hit_lines"), F.count("host_id").alias("hit_hosts"), F.min("first_at").alias("first_at"))
+        .agg(
+            F.sum("lines").alias("hit_lines"),
+            F.count("host_id").alias("hit_hosts"),
+            F.min("first_at").alias("first_at"),
+        )
     )
 
 

@@ -176,7 +176,8 @@ OFFSET_SEGMENT_LOOKUP_SQL = """
     SELECT r.topic, r.partition_id, msg_offset, base_offset, msg_offset - base_offset AS relative_offset,
            r.topic || '-' || r.partition_id || '/' || lpad(base_offset::VARCHAR, 20, '0') || '.log' AS segment_file
     FROM (SELECT DISTINCT topic, partition_id, msg_offset FROM consumer_reads) r
-    ASOF LEFT JOIN topic_segments s ON r.topic = s.topic AND r.partition_id = s.partition_id AND msg_offset > base_offset
+    ASOF LEFT JOIN topic_segments s
+      ON r.topic = s.topic AND r.partition_id = s.partition_id AND msg_offset > base_offset
 """
 
 
@@ -203,6 +204,7 @@ SEGMENT_RETENTION_SQL = f"""
            count(base_offset) AS messages_deleted, count(*) - count(base_offset) AS messages_kept,
            min(msg_offset) FILTER (base_offset IS NULL) AS first_offset
     FROM topic_messages m LEFT JOIN expired s
-      ON m.topic = s.topic AND m.partition_id = s.partition_id AND msg_offset > base_offset AND msg_offset <= last_offset
+      ON m.topic = s.topic AND m.partition_id = s.partition_id
+        AND msg_offset > base_offset AND msg_offset <= last_offset
     GROUP BY m.topic, m.partition_id
 """

@@ -10,7 +10,7 @@ from loglathe.operators.joins import lookup
 from loglathe.operators.keys import local_rows
 from loglathe.plans.layout import spread
 from loglathe.plans.reuse import materialized, measured
-from loglathe.search.postings import build_postings
+from loglathe.search.postings import scan_postings
 
 
 def holds_term(text: str, term: str) -> Column:
@@ -27,7 +27,7 @@ class Searcher:
     @classmethod
     def scanning(cls, documents: DataFrame, doc_id: str, text: str) -> "Searcher":
         """Search documents that have no index, in one scan per search."""
-        return cls(documents.sparkSession, lambda terms: build_postings(documents, doc_id, text, terms), doc_id)
+        return cls(documents.sparkSession, lambda terms: scan_postings(documents, doc_id, text, terms), doc_id)
 
     def keywords(self, query: str, require_all: bool = False) -> DataFrame:
         """The documents with any, or all, terms of ``query``: ``hits``, ``keywords_found``, ``first_pos``."""

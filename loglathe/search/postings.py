@@ -3,33 +3,58 @@
 A posting is one row per term and document. A common term's documents never share one cell.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglathe.functions.text import tokenize
+from loglathe.functions.text import terms_in, tokenize
 from loglathe.operators.joins import lookup
 from loglathe.plans.layout import spread
 from loglathe.plans.reuse import measured
-from loglathe.plans.settings import parallelism
 
 
-def build_postings(documents: DataFrame, doc_id: str, text: str, only: Collection[str] | None = None) -> DataFrame:
+def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (document id, list of terms) into postings, a whole Arrow batch at a time."""
+    for batch in batches:
+        ids, lists = batch.columns
+        terms = lists.flatten()
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        owners = np.repeat(np.arange(len(lists)), lengths)
+        positions = (np.arange(len(terms)) - (lengths.cumsum() - lengths)[owners]).astype(np.int32)
+
+        posting = owners * len(terms) + terms.dictionary_encode().indices.to_numpy()
+        order = np.argsort(posting, kind="stable")
+        bounds = np.append(np.flatnonzero(np.diff(posting[order], prepend=-1)), len(terms))
+        firsts, grouped = order[bounds[:-1]], pa.ListArray.from_arrays(bounds, positions[order])
+        columns = [terms.take(firsts), ids.take(owners[firsts]), np.diff(bounds), grouped]
+        yield pa.record_batch(columns, ["term", batch.schema.names[0], "tf", "positions"])
+
+
+def build_postings(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Each ``term`` of each document, with its frequency ``tf`` and its ``positions`` from 0.
 
-    ``only`` keeps just the given terms, which is all that a search without a stored index needs.
+    A document's terms already lie together, so they are grouped in place. Exploding them and
+    grouping by term and document would shuffle every word of the collection, at three times the cost.
     """
-    documents = documents.select(doc_id, text)
-    if only is None:
-        documents = documents.repartition(parallelism(documents.sparkSession), doc_id)
-    else:
-        documents = spread(documents)
-    tokens = documents.select(doc_id, F.posexplode(tokenize(text)).alias("position", "term"))
-    if only is not None:
-        tokens = tokens.where(F.col("term").isin(*only))
-    return tokens.groupBy("term", doc_id).agg(
-        F.count("*").alias("tf"), F.sort_array(F.collect_list("position")).alias("positions")
+    tokens = spread(documents.select(doc_id, text)).select(doc_id, tokenize(text).alias("terms"))
+    id_type = documents.schema[doc_id].dataType.simpleString()
+    return tokens.mapInArrow(_invert, f"term string, {doc_id} {id_type}, tf long, positions array<int>")
+
+
+def scan_postings(documents: DataFrame, doc_id: str, text: str, terms: Collection[str]) -> DataFrame:
+    """The postings of just a few terms. A text that lacks even their letters is not tokenized."""
+    lowered = spread(documents.select(doc_id, text)).select(doc_id, F.lower(text).alias("text"))
+    promising = reduce(or_, (F.col("text").contains(term) for term in terms), F.lit(False))
+    tokens = lowered.select(doc_id, F.posexplode(F.when(promising, terms_in("text"))).alias("position", "term"))
+    return (
+        tokens.where(F.col("term").isin(list(terms)))
+        .groupBy("term", doc_id)
+        .agg(F.count("*").alias("tf"), F.sort_array(F.collect_list("position")).alias("positions"))
     )
 
 

@@ -111,15 +111,21 @@ class _Reader(DataSourceReader):
                 yield from pa.ipc.open_stream(file)
 
 
+def register(spark: SparkSession) -> None:
+    """Make the format 'record_files' known. A writer looks it up in the calling thread's active session."""
+    spark.dataSource.register(RecordFiles)
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+
+
 def write_records(df: DataFrame, folder: str) -> None:
     """Append ``df`` to a folder of record files."""
     target = SharedPath(df.sparkSession, folder)
     target.make_folder()
-    df.sparkSession.dataSource.register(RecordFiles)
+    register(df.sparkSession)
     df.write.format(RecordFiles.name()).option("folder", target.uri).mode("append").save()
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read all completed writes of a folder of record files, with the schema stored there."""
-    spark.dataSource.register(RecordFiles)
+    register(spark)
     return spark.read.format(RecordFiles.name()).option("folder", SharedPath(spark, folder).uri).load()

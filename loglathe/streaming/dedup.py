@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglathe.streaming.flow import Batch
 from loglathe.tables.batches import BatchTable
 
 
@@ -51,13 +50,13 @@ def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
     return low, high
 
 
-def insert_absent(table: BatchTable, batch: Batch, keys: Sequence[str]) -> None:
-    """Append one row for each non-null key of the batch that the table does not hold yet.
+def insert_absent(table: BatchTable, keys: Sequence[str], rows: DataFrame, label: str) -> None:
+    """Append one row for each non-null key of a batch that the table does not hold yet.
 
     The stored row is itself the record of having seen the key, so there is no state to lose. Put
     first a key column that grows over time: only files within the batch's span of it are read.
     """
-    table.create(batch.rows.schema)
-    stored = table.read().where(F.col(keys[0]).between(*span_of(batch.rows, keys[0]))).select(*keys)
-    absent = batch.rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
-    table.append(absent.select(*batch.rows.columns).sortWithinPartitions(keys[0]), batch.label)
+    table.create(rows.schema)
+    stored = table.read().where(F.col(keys[0]).between(*span_of(rows, keys[0]))).select(*keys)
+    absent = rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
+    table.append(absent.select(*rows.columns).sortWithinPartitions(keys[0]), label)

@@ -34,6 +34,24 @@ def fan_out(stream: DataFrame, sinks: Sequence[Sink], progress: str, pace: Pace
     for_each_batch(stream, copy, progress, pace)
 
 
+def split_into_tables(
+    stream: DataFrame,
+    split: Callable[[DataFrame], Sequence[DataFrame]],
+    tables: Sequence[BatchTable],
+    progress: str,
+    pace: Pace = DRAIN,
+) -> None:
+    """Append to each table its part of every batch, as ``split`` derives them. The tables exist from the start."""
+    for table, part in zip(tables, split(stream), strict=True):
+        table.create(part.schema)
+
+    def append(batch: Batch) -> None:
+        for table, part in zip(tables, split(batch.rows)):
+            table.append(part, batch.label)
+
+    for_each_batch(stream, append, progress, pace)
+
+
 def first_match(rules: Sequence[tuple[str, Column]], default: str) -> Column:
     """The destination of the first rule whose condition is true, or else ``default``."""
     return F.coalesce(*(F.when(condition, destination) for destination, condition in rules), F.lit(default))

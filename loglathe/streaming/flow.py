@@ -6,7 +6,8 @@ same label, which is what lets every sink here take it exactly once.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -19,14 +20,20 @@ from loglathe.plans.settings import session_settings
 from loglathe.sinks.files import FORMAT_OPTIONS, PARQUET_SETTINGS
 from loglathe.storage.paths import SharedPath
 
-# State is kept on the executors' disks rather than their heaps, and only its changes are uploaded.
-STATE_SETTINGS = {
+# These apply to a flow unless the session sets them itself.
+STREAM_DEFAULTS = {
+    # State lives on the executors' disks rather than their heaps, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No flow here waits for a watermark to emit rows, so expired state can go with the next batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Otherwise a Python source that is restarted after a crash would only repeat its last batch and stop.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
+    # Enough for a run that works off a large backlog to report on all its batches.
+    "spark.sql.streaming.numRecentProgressUpdates": "10000",
+    **PARQUET_SETTINGS,
 }
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -75,11 +82,19 @@ def _checkpoint(spark: SparkSession, progress: str) -> SharedPath:
     return SharedPath(spark, progress) / "checkpoint"
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, progress: str, pace: Pace = DRAIN) -> StreamingQuery:
-    """Start a stream from where ``progress`` says it stopped, without waiting for it."""
+@contextmanager
+def running(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, pace: Pace = DRAIN
+) -> Iterator[StreamingQuery]:
+    """Start a stream from where ``progress`` says it stopped, and stop it when the block ends."""
     trigger = {"processingTime": pace.every} if pace.follow else {"availableNow": True}
-    with session_settings(spark, {**STATE_SETTINGS, **PARQUET_SETTINGS}):
-        return writer.option("checkpointLocation", _checkpoint(spark, progress).uri).trigger(**trigger).start()
+    settings = {name: spark.conf.get(name, default) for name, default in STREAM_DEFAULTS.items()}
+    with session_settings(spark, settings):
+        query = writer.option("checkpointLocation", _checkpoint(spark, progress).uri).trigger(**trigger).start()
+        try:
+            yield query
+        finally:
+            query.stop()
 
 
 def land(
@@ -95,8 +110,8 @@ def land(
     Spark's file sink logs the files of each finished batch, and Spark's readers see no others.
     """
     writer = stream.writeStream.format(file_format).options(path=output, **FORMAT_OPTIONS.get(file_format, {}))
-    query = start(stream.sparkSession, writer.partitionBy(*partition_by), progress, pace)
-    query.awaitTermination()
+    with running(stream.sparkSession, writer.partitionBy(*partition_by), progress, pace) as query:
+        query.awaitTermination()
     return query
 
 
@@ -125,4 +140,5 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[Batch], None], progress: str, pace: Pace = DRAIN, output_mode: str = "append"
 ) -> None:
     """Run a stream through ``handle``, which must cope with getting its last batch again."""
-    start(stream.sparkSession, batch_writer(stream, handle, progress, output_mode), progress, pace).awaitTermination()
+    with running(stream.sparkSession, batch_writer(stream, handle, progress, output_mode), progress, pace) as query:
+        query.awaitTermination()

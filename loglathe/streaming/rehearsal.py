@@ -1,6 +1,5 @@
 """Rehearsing a flow on a stored table: in several runs, and through crashes and outages."""
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -23,9 +22,10 @@ def deliveries(table: DataFrame, inbox: str, count: int = 2) -> Iterator[int]:
     """
     spark = table.sparkSession
     position = F.col("_metadata.row_index")
-    share = math.ceil(((table.agg(F.max(position)).first()[0] or 0) + 1) / count)
+    first, last = (row_number or 0 for row_number in table.agg(F.min(position), F.max(position)).first())
+    delivery = F.floor((position - first) * count / (last - first + 1))
     waiting, target = SharedPath(spark, scratch_folder(spark, "deliveries")), SharedPath(spark, inbox)
-    write_files(table.withColumn("delivery", F.floor(position / share)), waiting.uri, partition_by=["delivery"])
+    write_files(table.withColumn("delivery", delivery), waiting.uri, partition_by=["delivery"])
     target.make_folder()
     for number in range(count):
         if (waiting / f"delivery={number}").exists():

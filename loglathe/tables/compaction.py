@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.functions.numbers import row_salt
+from loglathe.operators.joins import lookup
 from loglathe.operators.keys import local_rows
 from loglathe.tables.versioned import Version, VersionedTable, partition_of
 
@@ -48,7 +49,7 @@ def compact_files(table: VersionedTable, target_bytes: int = TARGET_BYTES) -> in
     rows = table.read_with_origin(replace(base, parts=parts))
     rows = rows.withColumn("_folder", F.regexp_extract("origin.part", "/(.*)", 1)).drop("origin")
     writer = F.col("_first_writer") + row_salt(rows, F.col("_writers"))
-    placed = rows.join(plan, "_folder").withColumn("_writer", writer).repartitionById(sum(writers), "_writer")
+    placed = lookup(rows, plan, ["_folder"]).withColumn("_writer", writer).repartitionById(sum(writers), "_writer")
     staged = table.stage(base, placed.drop("_writer", *plan.columns))
 
     written = {row.folder: row.row_count for row in measure_files(table, staged).collect()}

@@ -39,6 +39,7 @@ def find_violations(rows: DataFrame, primary_key: Sequence[str], **constraints:
     for name, constraint in constraints.items():
         rows = constraint(rows, f"_breaks_{name}")
     repeated = F.when(F.count("*") > 1, F.count("*")).alias("primary_key")
-    per_key = rows.groupBy(*primary_key).agg(repeated, *(F.count_if(f"_breaks_{name}").alias(name) for name in constraints))
+    offenders = (F.count_if(f"_breaks_{name}").alias(name) for name in constraints)
+    per_key = rows.groupBy(*primary_key).agg(repeated, *offenders)
     report = per_key.unpivot(list(primary_key), None, "constraint_name", "row_count")
     return report.where(F.col("row_count") > 0).select("constraint_name", *primary_key, "row_count")

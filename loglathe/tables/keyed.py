@@ -12,20 +12,21 @@ from loglathe.plans.inspection import estimated_bytes
 from loglathe.tables.versioned import Version, VersionedTable
 
 REWRITE_BELOW_BYTES = 256 << 20
+MAX_CHANGED_SHARE = 0.25
 MAX_CHANGE_SETS = 32
 
 
 class KeyedTable:
     """Rows grouped by ``keys``, on top of a ``VersionedTable``. A key may have any number of rows.
 
-    While the table is small, a change rewrites it. Beyond that, a change writes only the new rows
-    and the list of keys that they outdate, which reads then leave out. Once ``MAX_CHANGE_SETS``
-    have piled up, the next change folds them in.
+    While the table is small, a change rewrites it. Beyond that, a change writes only a change set:
+    the new rows, and the keys whose older rows reads must leave out. Change sets are merged when
+    there are many, and the bulk of the table is rewritten only once they amount to a share of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
         self._table = VersionedTable(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.keys = list(keys)
 
     def exists(self) -> bool:
@@ -44,16 +45,18 @@ class KeyedTable:
         base = self._table.current()
         if base.notes.get("label") == label:
             return
-        keys, rows = keys.select(*self.keys), rows.to(self._schema.toNullable())
-        outdated = base.notes.get("outdated", [])
-        is_small = not base.number or estimated_bytes(self._table.read(base)) < REWRITE_BELOW_BYTES
-        if is_small or len(outdated) >= MAX_CHANGE_SETS:
-            rows = null_safe_join(self._rows(base), keys, self.keys, "left_anti").unionByName(rows)
-            kept, outdated = [], []
-        else:
-            kept, outdated = base.parts, [*outdated, *self._table.stage(base, keys).parts]
-        ordered = rows.sortWithinPartitions(self._schema.names[0])
-        self._table.publish(self._table.stage(base, ordered), kept, label=label, outdated=outdated)
+        kept = base.parts[: self._parts_to_keep(base)]
+        if rewritten := base.parts[len(kept) :]:
+            survivors = null_safe_join(self._rows(replace(base, parts=rewritten)), keys, self.keys, "left_anti")
+            rows = survivors.unionByName(rows.to(self._schema))
+        # Every part after the first came with one list of outdated keys.
+        key_lists = base.notes["outdated"] if kept else []
+        if kept:
+            key_lists, merged = key_lists[: len(kept) - 1], key_lists[len(kept) - 1 :]
+            outdated = self._table.read(replace(base, parts=merged)).select(*self.keys).union(keys.select(*self.keys))
+            key_lists += self._table.stage(base, outdated.distinct()).parts
+        ordered = rows.to(self._schema).sortWithinPartitions(self._schema.names[0])
+        self._table.publish(self._table.stage(base, ordered), kept, label=label, outdated=key_lists)
 
     def put(self, rows: DataFrame, label: str) -> None:
         """Store ``rows`` in place of all stored rows with the same keys."""
@@ -64,9 +67,20 @@ class KeyedTable:
         newest = newest_per_key(rows, self.keys, version)
         self.replace(newest, newest_per_key(self.read_keys(newest).unionByName(newest), self.keys, version), label)
 
+    def _parts_to_keep(self, version: Version) -> int:
+        if not version.number:
+            return 0
+        bulk, changes = (
+            estimated_bytes(self._table.read(replace(version, parts=parts)))
+            for parts in (version.parts[:1], version.parts[1:])
+        )
+        if bulk < REWRITE_BELOW_BYTES or changes > bulk * MAX_CHANGED_SHARE:
+            return 0
+        return 1 if len(version.parts) > MAX_CHANGE_SETS else len(version.parts)
+
     def _rows(self, version: Version) -> DataFrame:
         if not version.number:
-            return self._table.spark.range(0).select().to(self._schema.toNullable()).limit(0)
+            return self._table.spark.range(0).select().to(self._schema).limit(0)
         if not version.notes["outdated"]:
             return self._table.read(version)
         key_lists = self._table.read_with_origin(replace(version, parts=version.notes["outdated"]))

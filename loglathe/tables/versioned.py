@@ -61,16 +61,13 @@ class VersionedTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later changes do not affect the result."""
-        return self.read_with_origin(version).drop("origin")
+        rows, columns = self._scan(version or self.current())
+        return rows.select(*columns)
 
     def read_with_origin(self, version: Version | None = None) -> DataFrame:
         """Like ``read``, with a struct ``origin``: each row's ``part``, ``file``, ``file_size`` and ``version``."""
         version = version or self.current()
-        if not version.schema:
-            raise FileNotFoundError(f"there is no table at {self._root}")
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(StructType([*schema]).add(WRITE, "string"))
-        rows = reader.option("basePath", self._data.uri).parquet(*((self._data / part).uri for part in version.parts))
+        rows, columns = self._scan(version)
         part_pattern = f".*/({WRITE}=[^/]+/[^/]+)/" if version.partition_by else f".*/({WRITE}=[^/]+)/"
         encoded_part = F.regexp_extract("_metadata.file_path", part_pattern, 1)
         origin = F.struct(
@@ -79,7 +76,7 @@ class VersionedTable:
             F.col("_metadata.file_size").alias("file_size"),
             F.substring_index(WRITE, "-", 1).cast("long").alias("version"),
         )
-        return rows.select(*schema.names, origin.alias("origin"))
+        return rows.select(*columns, origin.alias("origin"))
 
     def stage(self, base: Version, rows: DataFrame, partition_by: Sequence[str] | None = None) -> Version:
         """Write ``rows`` without showing them to readers, and describe them as a successor of ``base``."""
@@ -134,6 +131,13 @@ class VersionedTable:
         """Make a snapshot current again, as a new version, so that what it undoes stays readable."""
         return self.publish(replace(self.snapshot(label), number=self.current().number + 1))
 
+    def _scan(self, version: Version) -> tuple[DataFrame, list[str]]:
+        if not version.schema:
+            raise FileNotFoundError(f"there is no table at {self._root}")
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(StructType([*schema]).add(WRITE, "string")).option("basePath", self._data.uri)
+        return reader.parquet(*((self._data / part).uri for part in version.parts)), schema.names
+
     def _version_file(self, number: int) -> SharedPath:
         return self._root / "versions" / f"{number}.json"
 

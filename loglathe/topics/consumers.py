@@ -62,7 +62,9 @@ def audit_delivery(messages: DataFrame, reads: DataFrame) -> DataFrame:
     logged = lookup(messages.select(*POSITION, "message_id"), group_progress(reads), PARTITION, "inner")
     due = logged.where(F.col("msg_offset") <= F.col("reached_offset")).select(*key, "message_id")
     sightings = due.unionByName(reads.select(*key, F.lit(True).alias("was_read")), allowMissingColumns=True)
-    tally = sightings.groupBy(*key).agg(F.count("was_read").alias("read_count"), F.max("message_id").alias("message_id"))
+    tally = sightings.groupBy(*key).agg(
+        F.count("was_read").alias("read_count"), F.max("message_id").alias("message_id")
+    )
     finding = (
         F.when(F.col("message_id").isNull(), "unknown")
         .when(F.col("read_count") == 0, "lost")

@@ -38,7 +38,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     """The result holds exactly the expected rows, in any order, as often as each is listed."""
     found, wanted = Counter(rows_of(actual)), Counter(_plain(list(row)) for row in expected)
     unexpected, missing = list((found - wanted).items()), list((wanted - found).items())
-    assert (unexpected[:5], missing[:5]) == ([], []), f"{len(unexpected)} unexpected, {len(missing)} missing"
+    assert found == wanted, f"{len(unexpected)} unexpected: {unexpected[:5]}; {len(missing)} missing: {missing[:5]}"
 
 
 def _kind(arrow_type: pa.DataType) -> str:
