@@ -57,6 +57,7 @@ def report(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 COMMANDS = [
     syslog.ingest_syslog,
+    syslog.show_syslog,
     syslog.land_in_time_buckets,
     syslog.write_rolling_files,
     syslog.route_syslog,
@@ -107,6 +108,7 @@ COMMANDS = [
     table_upkeep.compact_table,
     table_upkeep.snapshot_table,
     table_upkeep.restore_table,
+    table_upkeep.list_expired,
     report,
 ]
 

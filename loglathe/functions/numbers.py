@@ -22,7 +22,7 @@ def row_salt(df: DataFrame, salts: Column | int) -> Column:
     """A number below ``salts`` for each row of ``df``.
 
     It depends on the row and the split that holds it, so that even a flood of identical rows is
-    spread out.
+    spread out. It reads every column, so select the needed ones first.
     """
     columns = [name for name, kind in df.dtypes if not any(part in kind for part in UNHASHABLE_TYPES)]
     return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.lit(salts)).cast("int")

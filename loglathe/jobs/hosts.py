@@ -13,7 +13,6 @@ from loglathe.functions.times import floor_time
 from loglathe.operators.joins import lookup
 from loglathe.operators.keys import newest_per_key
 from loglathe.operators.ordered import in_order, previous
-from loglathe.plans.reuse import materialized, measured
 from loglathe.schemas import SCHEMAS
 from loglathe.streaming.dedup import insert_absent, span_of
 from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch, read_stream
@@ -93,37 +92,40 @@ def read_live_periods(spark: SparkSession, output: str, dead_after_seconds: int
     return periods.withColumn("dead_at", F.when(dead_at < periods.agg(F.max("last_beat_at")).scalar(), dead_at))
 
 
+def revise_changes(changes: DataFrame, reports: DataFrame, since: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Work out some hosts' state changes again, each from its time in ``since`` on.
+
+    Returns the stored changes that this outdates and those that take their place. A host's last
+    change before that time gives the state that it starts from, so earlier reports are not needed.
+    """
+    is_revised = F.col("changed_at") >= F.col("since")
+    stored = lookup(changes.drop("old_state"), since, ["host_id"], "inner")
+    starting_states = newest_per_key(stored.where(~is_revised), ["host_id"], ["changed_at"])
+
+    reports = reports.select("host_id", F.col("beat_at").alias("changed_at"), "node_state")
+    states = reports.groupBy("host_id", "changed_at").agg(F.max("node_state").alias("new_state"))
+    history = lookup(states, since, ["host_id"], "inner", sample_of=reports).where(is_revised)
+    history = history.unionByName(starting_states)
+    compared = in_order(history, ["host_id"], ["changed_at"], sample_of=reports, old_state=previous("new_state"))
+    differs = ~F.col("old_state").eqNullSafe(F.col("new_state"))
+    return stored.where(is_revised), compared.where(is_revised & differs)
+
+
 def state_changes_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``watch_host_states`` maintains."""
     return KeyedTable(spark, f"{output}/changes", CHANGE_SCHEMA, ["host_id", "changed_at"])
 
 
 def watch_host_states(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = DRAIN) -> None:
-    """Keep a table with a notification for each host's first state and every change of it.
-
-    After a batch, each host's notifications are worked out again from its earliest new report on,
-    starting from the state that it was in just before.
-    """
+    """Keep a table with a notification for each host's first state and every change of it."""
     changes, reports = state_changes_table(spark, output), BatchTable(spark, f"{output}/reports")
 
     def handle(batch: Batch) -> None:
-        reports.append(batch.rows.sortWithinPartitions("beat_at"), batch.label)
-        since = measured(batch.rows.groupBy("host_id").agg(F.min("beat_at").alias("since")))
-        notified = lookup(changes.read(), since, ["host_id"], "inner")
-        still_valid = F.col("changed_at") < F.col("since")
-
-        before = notified.where(still_valid).select("host_id", "changed_at", "new_state", "since")
-        recent = reports.read().where(F.col("beat_at") >= span_of(batch.rows, "beat_at")[0])
-        affected = lookup(recent, since, ["host_id"], "inner").where(F.col("beat_at") >= F.col("since"))
-        states = affected.groupBy("host_id", F.col("beat_at").alias("changed_at"), "since")
-        history = materialized(
-            states.agg(F.max("node_state").alias("new_state")).unionByName(
-                newest_per_key(before, ["host_id"], ["changed_at"])
-            )
-        )
-        compared = in_order(history, ["host_id"], ["changed_at"], old_state=previous("new_state"))
-        differs = ~F.col("old_state").eqNullSafe(F.col("new_state"))
-        changes.replace(notified.where(~still_valid), compared.where(differs & ~still_valid), batch.label)
+        reports.append(batch.rows.distinct().sortWithinPartitions("beat_at"), batch.label)
+        since = reports.read(batch.label).groupBy("host_id").agg(F.min("beat_at").alias("since"))
+        earliest, _ = span_of(batch.rows, "beat_at")
+        outdated, fresh = revise_changes(changes.read(), reports.read().where(F.col("beat_at") >= earliest), since)
+        changes.replace(outdated, fresh, batch.label)
 
     beats = _stream_beats(spark, source, pace).where(F.col("node_state").isNotNull())
     for_each_batch(beats.select("host_id", "beat_at", "node_state"), handle, progress, pace)

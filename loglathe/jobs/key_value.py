@@ -4,10 +4,12 @@ Commands take effect in order of ``seq``. Keys and values are compared exactly,
 value is null still exists.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.operators.keys import newest_per_key
+from loglathe.operators.keys import collect_bounded, newest_per_key, top_rows
 from loglathe.operators.ordered import in_order, previous
 from loglathe.schemas import read_as
 from loglathe.sinks.inspection import counted
@@ -65,6 +67,21 @@ def change_feed(image: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
+class KeyRanking(NamedTuple):
+    """Rows of ``place``, ``entry_key`` and ``commands`` in order, and the first of them if there is one."""
+
+    rows: list[Row]
+    first: Row | None
+
+
+def rank_keys(commands: DataFrame, count: int, max_rows: int = 10_000) -> KeyRanking:
+    """Hand the caller the keys with most commands, and refuse if that would be over ``max_rows``."""
+    keyed = commands.where(F.col("entry_key").isNotNull())
+    counts = keyed.groupBy("entry_key").agg(F.count_distinct("seq").alias("commands"))
+    rows = sorted(collect_bounded(top_rows(counts, [F.desc("commands"), "entry_key"], count), max_rows))
+    return KeyRanking(rows, rows[0] if rows else None)
+
+
 def restore_effects(restored: DataFrame, undone: DataFrame) -> DataFrame:
     """Each restored entry with its ``effect`` against the undone version: revived, reverted or same."""
     later = undone.select("entry_key", F.struct("entry_value").alias("later"))

@@ -21,6 +21,7 @@ from loglathe.functions.times import HOUR, floor_time, time_label, utc_date
 from loglathe.operators.joins import lookup
 from loglathe.plans.layout import cluster_for_write
 from loglathe.schemas import SCHEMAS, read_as
+from loglathe.sinks.inspection import log_events
 from loglathe.streaming.dedup import drop_repeats
 from loglathe.streaming.delivery import Failover, Sink, fan_out, first_match
 from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch, land, read_stream
@@ -52,6 +53,12 @@ def ingest_syslog(spark: SparkSession, source: str, output: str, progress: str,
     return without_priority
 
 
+def show_syslog(spark: SparkSession, source: str, progress: str, max_logged: int = 20, pace: Pace = DRAIN) -> None:
+    """Log the first few parsed lines of each batch and store nothing, to see that a source works."""
+    events = stream_lines(spark, source, pace).withColumns(syslog_fields("line")).drop("line")
+    for_each_batch(events, lambda batch: log_events(batch.rows, max_logged), progress, pace)
+
+
 def land_in_time_buckets(
     spark: SparkSession,
     source: str,
@@ -164,17 +171,26 @@ def window_stats_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def keep_window_stats(
-    spark: SparkSession, source: str, output: str, progress: str, minutes: int = 10, pace: Pace = DRAIN
+    spark: SparkSession,
+    source: str,
+    output: str,
+    progress: str,
+    window: str = "10 minutes",
+    max_delay: str | None = None,
+    pace: Pace = DRAIN,
 ) -> None:
     """Keep a table of line counts and sizes per time window and severity.
 
-    There is no watermark, so late lines always count. State grows only by nine rows per window.
+    By default late lines always count, and state grows by at most nine rows per window. With
+    ``max_delay``, such as '2 days', older windows are final and their state is let go.
     """
-    window_start = floor_time("received_at", timedelta(minutes=minutes)).alias("window_start")
-    windows = stream_lines(spark, source, pace).groupBy(window_start, severity(priority("line")).alias("severity"))
+    lines = stream_lines(spark, source, pace)
+    if max_delay:
+        lines = lines.withWatermark("received_at", max_delay)
+    windows = lines.groupBy(F.window("received_at", window), severity(priority("line")).alias("severity"))
     stats = windows.agg(
         F.count("*").alias("row_count"), total_bytes("line").alias("line_bytes"), F.max("received_at").alias("last_at")
-    )
+    ).withColumn("window_start", F.col("window.start"))
     table = window_stats_table(spark, output)
     for_each_batch(stats, lambda batch: table.put(batch.rows, batch.label), progress, pace, "update")
 

@@ -37,3 +37,8 @@ def snapshot_table(spark: SparkSession, table: str, label: str) -> None:
 def restore_table(spark: SparkSession, table: str, label: str) -> None:
     """Make a labelled snapshot of a table current again."""
     VersionedTable(spark, table).restore(label)
+
+
+def list_expired(spark: SparkSession, table: str, keep_versions: int = 10) -> str:
+    """Name, one to a line, the folders of a table that no snapshot or recent version needs. Deletes nothing."""
+    return "\n".join(VersionedTable(spark, table).expired_folders(keep_versions))

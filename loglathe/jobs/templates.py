@@ -26,6 +26,8 @@ VALUE_PATTERNS = (
     r"(?<!\S)[^\s=\d/@]*+[\d/@][^\s=]*+(?!=)",
 )
 WILDCARD_RUN = r"(?<!\S)<\*>(?: <\*>(?!\S))++"
+# The same word and a value, three times or more, as in the frames of a stack trace.
+REPEATED_FRAME = r"(?<!\S)(\S++ <\*>)(?: \1(?!\S)){2,}+"
 CONTEXT = ["place", "before", "after"]
 
 
@@ -48,7 +50,9 @@ def _mask_slots(shapes: DataFrame, min_variants: int) -> DataFrame:
         F.slice(padded, 3, length).alias("after"),
     )
     uses = cut.select("shape_id", F.posexplode(triples).alias("place", "use")).select("shape_id", "place", "use.*")
-    variants = uses.groupBy(*CONTEXT).agg(F.count_distinct("word").alias("variants"))
+    # With no fixed word on either side, the words in a place may well belong to unrelated messages.
+    anchored = ~F.col("before").isin("", WILDCARD) | ~F.col("after").isin("", WILDCARD)
+    variants = uses.where(anchored).groupBy(*CONTEXT).agg(F.count_distinct("word").alias("variants"))
     slots = measured(variants.where(F.col("variants") >= min_variants))
     word = F.when(F.col("variants").isNotNull(), WILDCARD).otherwise(F.col("word")).alias("word")
     template = F.array_join(F.sort_array(F.collect_list(F.struct("place", word)))["word"], " ")
@@ -66,7 +70,8 @@ def assign_templates(lines: DataFrame, min_variants: int = 5, passes: int = 2) -
     shapes = shaped.select("shape_id", "template").distinct()
     for _ in range(passes):
         shapes = _mask_slots(materialized(shapes), min_variants)
-    shapes = shapes.withColumn("template", F.regexp_replace("template", WILDCARD_RUN, WILDCARD))
+    shortened = F.regexp_replace(F.regexp_replace("template", WILDCARD_RUN, WILDCARD), REPEATED_FRAME, "$1")
+    shapes = shapes.withColumn("template", shortened)
     shapes = materialized(shapes.withColumn("template_id", F.xxhash64("template")))
     return lookup(shaped.drop("template"), shapes, ["shape_id"]).select("line_id", "template_id", "template")
 

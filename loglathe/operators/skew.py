@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.operators.keys import top_rows
 from loglathe.plans.settings import parallelism
 
+PIECES_PER_TASK = 4
+
 
 def hot_keys(
     df: DataFrame, keys: Sequence[str], fraction: float = 0.1, count: int = 10, seed: int = 42
@@ -19,18 +21,27 @@ def hot_keys(
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """The keys that would fill over half a task, with the number of ``salts`` that evens each out.
+    """The keys that would fill over a quarter of a task, with the number of ``salts`` that evens each out.
 
-    Fewer than two such keys per task can exist, so the result is safe to broadcast. It is computed
+    Fewer than four such keys per task can exist, so the result is safe to broadcast. It is computed
     at once, so that every use of it sees the same keys.
     """
     spark = df.sparkSession
     counts = df.select(*keys).sample(fraction=fraction, seed=seed).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salted = counts.select(*keys, F.ceil(share * 2 * parallelism(spark)).cast("int").alias("salts"))
+    salted = counts.select(*keys, F.ceil(share * PIECES_PER_TASK * parallelism(spark)).cast("int").alias("salts"))
     return spark.createDataFrame(salted.where(F.col("salts") > 1).toArrow(), salted.schema)
 
 
+def split_invalid_keys(df: DataFrame, key: str, is_junk: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows worth shuffling, and apart from them those with a null key or that are junk, such as test traffic.
+
+    Such rows are the commonest cause of skew, and the only one that a filter may cure.
+    """
+    invalid = F.col(key).isNull() | is_junk.eqNullSafe(True)
+    return df.where(~invalid), df.where(invalid)
+
+
 def skew_report(df: DataFrame, key: str, factor: float = 100) -> DataFrame:
     """Each key's ``row_count``, ``share`` of all rows, ``times_typical`` and ``verdict``.
 

@@ -1,13 +1,15 @@
 """Running a caller's own Python functions over a DataFrame, in Arrow batches."""
 
 import pickle
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -15,6 +17,7 @@ from pyspark.sql.types import DataType
 
 from loglathe.functions import ColumnLike
 
+BATCH_ROWS = 10_000
 MAX_OPEN_KEYS = 100_000
 BRANCHES = 256
 
@@ -43,19 +46,41 @@ def generate_rows(
     return df.select("*", F.inline(rows))
 
 
+def map_slices(df: DataFrame, function: Callable[[int, Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """Replace each slice by the rows that ``function`` yields, given the slice's number and its rows."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def over_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(TaskContext.get().partitionId(), (row for batch in batches for row in batch.to_pylist()))
+        for rows in batched(results, BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        # Reading on to the end keeps upstream counters whole when the function stops early.
+        deque(batches, maxlen=0)
+
+    return df.mapInArrow(over_slice, schema)
+
+
 def visit_slices(df: DataFrame, visit: Callable[[Iterator[dict]], None]) -> None:
     """Call ``visit`` on the executors with the rows of each slice, for its side effect.
 
     A slice whose task is retried is visited again, so the effect should be repeatable.
     """
 
-    def consume(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        visit(row for batch in batches for row in batch.to_pylist())
-        # Reading on to the end keeps upstream counters whole when the visitor stops early.
-        for batch in batches:
-            yield batch.slice(0, 0)
+    def yield_nothing(_: int, rows: Iterator[dict]) -> list[dict]:
+        visit(rows)
+        return []
+
+    map_slices(df, yield_nothing, "nothing boolean").write.format("noop").mode("append").save()
+
+
+def each_row(effect: Callable[[dict], None]) -> Callable[[Iterator[dict]], None]:
+    """Turn a side effect per row into a visitor of slices."""
+
+    def visit(rows: Iterator[dict]) -> None:
+        for row in rows:
+            effect(row)
 
-    df.mapInArrow(consume, df.schema).write.format("noop").mode("append").save()
+    return visit
 
 
 @dataclass(frozen=True)
@@ -101,7 +126,7 @@ def _summarize_slices(
 def combine_by_key(
     df: DataFrame, keys: Sequence[str], value: str, combiner: Combiner, with_overall: bool = False
 ) -> DataFrame:
-    """Summarize the non-null values of each key with a ``Combiner``.
+    """Summarize the non-null values of each key with a ``Combiner``; of all rows if there are no keys.
 
     ``with_overall`` adds a row with null keys for the whole table, from the same pass. Only
     summaries are shuffled, and they are merged as a tree, so a key that occurs in every task does

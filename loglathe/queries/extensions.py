@@ -1,6 +1,7 @@
 """The extension points at work: a caller's own functions, summaries and connectors."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from loglathe.functions.access_log import search_phrase_decoder
 from loglathe.functions.text import total_bytes
 from loglathe.operators.keys import local_rows
-from loglathe.operators.user_functions import Combiner, combine_by_key, generate_rows, map_values
+from loglathe.operators.user_functions import Combiner, combine_by_key, generate_rows, map_slices, map_values
 from loglathe.plans.layout import spread
 from loglathe.queries import sql
 from loglathe.schemas import read_table
@@ -70,6 +71,33 @@ USER_GENERATOR_PAIRS_SQL = rf"""
     FROM (SELECT line_id, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS pair_no FROM listed)
 """
 
+
+def _audit_encoding(slice_no: int, messages: Iterator[dict]) -> Iterator[dict]:
+    """Count a slice's messages by topic and by what, if anything, keeps them from being UTF-8."""
+    findings = Counter()
+    for message in messages:
+        try:
+            (message["msg_value"] or b"").decode()
+            findings[message["topic"], None] += 1
+        except UnicodeDecodeError as error:
+            findings[message["topic"], error.reason] += 1
+    for (topic, fault), count in findings.items():
+        yield {"slice_no": slice_no, "topic": topic, "fault": fault, "messages": count}
+
+
+def slice_function_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages of each topic are not valid UTF-8, by a Python function that takes whole slices."""
+    messages = read_table(spark, data_dir, "topic_messages").select("topic", "msg_value")
+    findings = map_slices(messages, _audit_encoding, "slice_no int, topic string, fault string, messages long")
+    undecodable = F.sum(F.when(F.col("fault").isNotNull(), F.col("messages")).otherwise(0))
+    return findings.groupBy("topic").agg(F.sum("messages").alias("messages"), undecodable.alias("undecodable"))
+
+
+SLICE_FUNCTION_AUDIT_SQL = """
+    SELECT topic, count(*) AS messages, count(msg_value) - count(try(decode(msg_value))) AS undecodable
+    FROM topic_messages GROUP BY topic
+"""
+
 Usage = tuple[int, int, int | None, tuple[int, ...]]
 """The count, sum and least of some readings, and their two greatest distinct values."""
 

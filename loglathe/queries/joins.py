@@ -17,7 +17,8 @@ def small_table_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer with the names of their nation and region."""
     regions = read_table(spark, data_dir, "region").toDF("region_key", "region_name")
     nations = read_table(spark, data_dir, "nation").toDF("c_nationkey", "nation_name", "region_key")
-    placed = lookup(lookup(read_table(spark, data_dir, "customer"), nations, ["c_nationkey"]), regions, ["region_key"])
+    customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey")
+    placed = lookup(lookup(customers, nations, ["c_nationkey"]), regions, ["region_key"])
     return placed.select("c_custkey", "nation_name", "region_name")
 
 

@@ -12,7 +12,7 @@ from loglathe.queries import sql
 from loglathe.queries.setting import job_folders
 from loglathe.schemas import read_table, table_path
 from loglathe.search.index import DocumentIndex
-from loglathe.search.matching import Searcher, holds_term, match_saved_searches
+from loglathe.search.matching import Searcher, holds_term, match_fields, match_saved_searches
 from loglathe.search.postings import count_terms, terms_by_document
 from loglathe.storage.workspace import scratch_folder
 from loglathe.streaming.rehearsal import deliveries
@@ -112,6 +112,19 @@ DOCUMENT_INDEX_BUILD_SQL = f"""
 """
 
 
+def indexed_keyword_search(spark: SparkSession, data_dir: str, keywords: str = "the with that") -> DataFrame:
+    """All documents that hold every keyword, answered from a stored index without touching the texts again."""
+    index = DocumentIndex(spark, scratch_folder(spark, "index"))
+    index.build(read_table(spark, data_dir, "documents"))
+    return index.searcher().keywords(keywords, require_all=True).drop("keywords_found")
+
+
+INDEXED_KEYWORD_SEARCH_SQL = f"""
+    SELECT doc_id, count(*) AS hits, min(pos) AS first_pos
+    FROM {DOCUMENT_TOKENS} WHERE term IN ('the', 'with', 'that') GROUP BY doc_id HAVING count(DISTINCT term) = 3
+"""
+
+
 def field_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store an index from each whole field value to the hosts that have it."""
     output = scratch_folder(spark, "host-index")
@@ -128,6 +141,15 @@ FIELD_VALUE_INDEX_SQL = """
 """
 
 
+def field_value_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production hosts with 8 or 16 cores, found by intersecting lists of the stored field index."""
+    wanted = {"environment": ["prod"], "cpu_cores": ["8", "16"]}
+    return match_fields(field_value_index(spark, data_dir), "host_id", wanted)
+
+
+FIELD_VALUE_SEARCH_SQL = "SELECT host_id FROM log_hosts WHERE environment = 'prod' AND cpu_cores IN (8, 16)"
+
+
 def generate_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all pages from 1 without gaps, in order of URL, the same way on every run."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", F.col("url").isNull().alias("no_url"))

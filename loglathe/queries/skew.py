@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.text import byte_length
+from loglathe.jobs.key_value import rank_keys
 from loglathe.jobs.orders import report_revenue
 from loglathe.operators.aggregates import (
     count_of,
@@ -17,7 +18,7 @@ from loglathe.operators.aggregates import (
     salted_aggregate,
     sum_of,
 )
-from loglathe.operators.keys import collect_bounded, local_rows, top_rows
+from loglathe.operators.keys import local_rows
 from loglathe.operators.skew import hot_keys, skew_report
 from loglathe.queries import sql
 from loglathe.schemas import read_table, table_path
@@ -46,14 +47,11 @@ KEY_SKEW_REPORT_SQL = """
 """
 
 
-def hottest_keys(spark: SparkSession, data_dir: str, count: int = 100, max_rows: int = 10_000) -> DataFrame:
-    """The keys with most commands. The list is fetched at once, and refused if it exceeds ``max_rows``."""
-    commands = read_table(spark, data_dir, "kv_commands").where(F.col("entry_key").isNotNull())
-    counts = commands.groupBy("entry_key").agg(F.count_distinct("seq").alias("commands"))
-    ranking = collect_bounded(top_rows(counts, [F.desc("commands"), "entry_key"], count), max_rows)
-    if ranking:
-        log.info("the hottest key is %s", ranking[0])
-    return local_rows(spark, ranking, "place int, entry_key string, commands long")
+def hottest_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred keys of the command log with most commands, as they were handed to the application."""
+    ranking = rank_keys(read_table(spark, data_dir, "kv_commands"), count=100)
+    log.info("the hottest key is %s", ranking.first)
+    return local_rows(spark, ranking.rows, "place int, entry_key string, commands long")
 
 
 HOTTEST_KEYS_SQL = """

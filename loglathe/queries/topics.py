@@ -15,7 +15,7 @@ from loglathe.storage.workspace import scratch_folder
 from loglathe.streaming.rehearsal import deliveries
 from loglathe.tables.batches import BatchTable
 from loglathe.topics import consumers
-from loglathe.topics.log import PARTITION, POSITION, Topic
+from loglathe.topics.log import PARTITION, POSITION, Topic, offset_gaps
 from loglathe.topics.segments import locate_offsets
 
 GROUP_PROGRESS = """(
@@ -143,6 +143,31 @@ DELIVERY_AUDIT_SQL = f"""
 """
 
 
+def consumer_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of consumer in a group's partition, the usual source of repeated deliveries."""
+    return consumers.handovers(read_table(spark, data_dir, "consumer_reads"))
+
+
+CONSUMER_HANDOVERS_SQL = """
+    SELECT group_name, topic, partition_id, read_id, lag(consumer) OVER reading AS from_consumer,
+           consumer AS to_consumer, greatest(lag(msg_offset) OVER reading - msg_offset + 1, 0) AS rewound
+    FROM consumer_reads WINDOW reading AS (PARTITION BY group_name, topic, partition_id ORDER BY read_at, read_id)
+    QUALIFY row_number() OVER reading > 1 AND from_consumer IS DISTINCT FROM to_consumer
+"""
+
+
+def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that are missing inside each partition of the log."""
+    return offset_gaps(read_table(spark, data_dir, "topic_messages"))
+
+
+LOG_OFFSET_GAPS_SQL = """
+    SELECT topic, partition_id, msg_offset + 1 AS first_missing,
+           lead(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) - 1 AS last_missing
+    FROM topic_messages QUALIFY first_missing <= last_missing
+"""
+
+
 def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail delay from producing a message to reading it, per group and topic."""
     return consumers.delivery_delays(*_log_and_reads(spark, data_dir), {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99})

@@ -8,13 +8,15 @@ from pyspark.sql.types import DataType, StructType
 
 from loglathe.operators.keys import newest_per_key
 from loglathe.plans.reuse import persisted
-from loglathe.plans.settings import parallelism
+from loglathe.plans.settings import parallelism, session_settings
 from loglathe.search.matching import Searcher
 from loglathe.search.postings import build_postings, dictionary_of
 from loglathe.tables.keyed import KeyedTable
 from loglathe.tables.versioned import VersionedTable
 
 MAX_SHARDS = 1024
+# Keeps the writer from sorting by shard again, which is slow where nearly all rows of a task tie.
+WRITE_AS_SORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def _shard(term: Column, shards: int) -> Column:
@@ -30,29 +32,30 @@ class DocumentIndex:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._postings = VersionedTable(spark, f"{path}/postings")
-        self._dictionary = VersionedTable(spark, f"{path}/dictionary")
+        self._table = VersionedTable(spark, path)
 
     def build(self, documents: DataFrame) -> None:
-        """Index the documents, in place of whatever was indexed before."""
+        """Index the documents. Postings and dictionary replace those of the last build in one step."""
         shards = min(parallelism(self._spark), MAX_SHARDS)
-        postings = build_postings(documents, "doc_id", "text").withColumn("shard", _shard(F.col("term"), shards))
-        # Rebalancing splits the shard of a very common term over as many writers as it needs.
-        laid_out = postings.hint("rebalance", "shard").sortWithinPartitions("shard", "term", "doc_id")
-        self._postings.overwrite(laid_out, ["shard"], shards=shards)
-        self._dictionary.overwrite(dictionary_of(self.postings()).sortWithinPartitions("term"))
+        # Rebalancing gives each shard a task, and splits one with a very common term over several.
+        postings = build_postings(documents, "doc_id", "text").hint("rebalance", shards, "term")
+        laid_out = postings.sortWithinPartitions("term", "doc_id").withColumn("shard", _shard(F.col("term"), shards))
+        with session_settings(self._spark, WRITE_AS_SORTED):
+            staged = self._table.stage(self._table.current(), laid_out, ["shard"])
+        dictionary = dictionary_of(self._table.read(staged)).sortWithinPartitions("term")
+        self._table.publish(self._table.attach(staged, "dictionary", dictionary), shards=shards)
 
     def postings(self, terms: Collection[str] | None = None) -> DataFrame:
         """All postings, or those of the given terms."""
-        version = self._postings.current()
-        rows = self._postings.read(version)
+        version = self._table.current()
+        rows = self._table.read(version)
         if terms is not None:
             shards = [_shard(F.lit(term), version.notes["shards"]) for term in terms]
             rows = rows.where(F.col("shard").isin(shards) & F.col("term").isin(list(terms)))
         return rows.drop("shard")
 
     def dictionary(self) -> DataFrame:
-        return self._dictionary.read()
+        return self._table.read(self._table.current().attachments["dictionary"])
 
     def searcher(self) -> Searcher:
         return Searcher(self._spark, self.postings, "doc_id")

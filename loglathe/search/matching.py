@@ -1,6 +1,8 @@
 """Searches over postings, whether those come from a stored index or straight from the texts."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +76,13 @@ class Searcher:
         return dict(texts.select("query", tokenize("query")).collect())
 
 
+def match_fields(postings: DataFrame, doc_id: str, wanted: Mapping[str, Collection[str]]) -> DataFrame:
+    """The records that have one of the wanted terms in every named field: an intersection of posting lists."""
+    asked = (((F.col("field") == field) & F.col("term").isin(list(terms))) for field, terms in wanted.items())
+    fields_met = postings.where(reduce(or_, asked)).groupBy(doc_id).agg(F.count_distinct("field").alias("fields"))
+    return fields_met.where(F.col("fields") == len(wanted)).select(doc_id)
+
+
 def match_saved_searches(searches: DataFrame, search_id: str, documents: DataFrame, doc_id: str) -> DataFrame:
     """Pair each search with the documents that hold all its terms. Both tables have a ``text``.
 

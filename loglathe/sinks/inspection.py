@@ -30,7 +30,8 @@ def discard(
 ) -> dict[str, object]:
     """Consume all rows, keep none, and return the ``counters`` of that one pass.
 
-    ``visit`` is called on the executors with the rows of each slice, for a side effect.
+    ``visit`` is called on the executors with the rows of each slice, for a side effect; wrap one
+    that is meant for single rows in ``each_row``.
     """
     rows, observation = counted(df, **counters)
     if visit:

@@ -1,7 +1,6 @@
 """UPDATE, DELETE and ALTER for versioned tables. Spark refuses most of these on plain Parquet."""
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ def _rewrite_matching(table: VersionedTable, where: Column, change: Callable[[Da
     base = table.current()
     matches = dict(table.read_with_origin(base).where(where).groupBy("origin.part").count().collect())
     if matches:
-        rewritten = change(table.read(replace(base, parts=list(matches))))
+        rewritten = change(table.read(base.with_parts(matches)))
         table.publish(table.stage(base, rewritten), keep=[part for part in base.parts if part not in matches])
     return sum(matches.values())
 

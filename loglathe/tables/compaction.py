@@ -1,7 +1,6 @@
 """Rewriting a table that has splintered into small files as a few large ones."""
 
 import math
-from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -45,8 +44,7 @@ def compact_files(table: VersionedTable, target_bytes: int = TARGET_BYTES) -> in
     writers = [needed[folder] for folder in splintered]
     slots = zip(splintered, accumulate(writers, initial=0), writers)
     plan = local_rows(table.spark, slots, "_folder string, _first_writer int, _writers int")
-    parts = [part for part in base.parts if partition_of(part) in splintered]
-    rows = table.read_with_origin(replace(base, parts=parts))
+    rows = table.read_with_origin(base.with_parts(part for part in base.parts if partition_of(part) in splintered))
     rows = rows.withColumn("_folder", F.regexp_extract("origin.part", "/(.*)", 1)).drop("origin")
     writer = F.col("_first_writer") + row_salt(rows, F.col("_writers"))
     placed = lookup(rows, plan, ["_folder"]).withColumn("_writer", writer).repartitionById(sum(writers), "_writer")

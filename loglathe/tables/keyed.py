@@ -1,7 +1,6 @@
 """A table whose rows are replaced key by key, as streams need after each batch."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from loglathe.tables.versioned import Version, VersionedTable
 REWRITE_BELOW_BYTES = 256 << 20
 MAX_CHANGED_SHARE = 0.25
 MAX_CHANGE_SETS = 32
+OUTDATED = "outdated_keys"
 
 
 class KeyedTable:
@@ -45,18 +45,15 @@ class KeyedTable:
         base = self._table.current()
         if base.notes.get("label") == label:
             return
-        kept = base.parts[: self._parts_to_keep(base)]
-        if rewritten := base.parts[len(kept) :]:
-            survivors = null_safe_join(self._rows(replace(base, parts=rewritten)), keys, self.keys, "left_anti")
-            rows = survivors.unionByName(rows.to(self._schema))
-        # Every part after the first came with one list of outdated keys.
-        key_lists = base.notes["outdated"] if kept else []
+        kept_count = self._parts_to_keep(base)
+        kept, rewritten = base.parts[:kept_count], base.parts[kept_count:]
+        keys, rows = keys.select(*self.keys), rows.to(self._schema)
+        if rewritten:
+            rows = null_safe_join(self._rows(base.with_parts(rewritten)), keys, self.keys, "left_anti").union(rows)
+        staged = self._table.stage(base, rows.sortWithinPartitions(self._schema.names[0]))
         if kept:
-            key_lists, merged = key_lists[: len(kept) - 1], key_lists[len(kept) - 1 :]
-            outdated = self._table.read(replace(base, parts=merged)).select(*self.keys).union(keys.select(*self.keys))
-            key_lists += self._table.stage(base, outdated.distinct()).parts
-        ordered = rows.to(self._schema).sortWithinPartitions(self._schema.names[0])
-        self._table.publish(self._table.stage(base, ordered), kept, label=label, outdated=key_lists)
+            staged = self._note_outdated(base, staged, keys, kept_lists=kept_count - 1)
+        self._table.publish(staged, kept, label=label)
 
     def put(self, rows: DataFrame, label: str) -> None:
         """Store ``rows`` in place of all stored rows with the same keys."""
@@ -68,23 +65,32 @@ class KeyedTable:
         self.replace(newest, newest_per_key(self.read_keys(newest).unionByName(newest), self.keys, version), label)
 
     def _parts_to_keep(self, version: Version) -> int:
+        """How many parts the next change leaves alone: none, only the bulk, or all change sets too."""
         if not version.number:
             return 0
-        bulk, changes = (
-            estimated_bytes(self._table.read(replace(version, parts=parts)))
-            for parts in (version.parts[:1], version.parts[1:])
-        )
-        if bulk < REWRITE_BELOW_BYTES or changes > bulk * MAX_CHANGED_SHARE:
+        bulk, changes = version.with_parts(version.parts[:1]), version.with_parts(version.parts[1:])
+        bulk_bytes = estimated_bytes(self._table.read(bulk))
+        if bulk_bytes < REWRITE_BELOW_BYTES:
             return 0
-        return 1 if len(version.parts) > MAX_CHANGE_SETS else len(version.parts)
+        if estimated_bytes(self._table.read(changes)) > bulk_bytes * MAX_CHANGED_SHARE:
+            return 0
+        return 1 if len(changes.parts) >= MAX_CHANGE_SETS else len(version.parts)
+
+    def _note_outdated(self, base: Version, staged: Version, keys: DataFrame, kept_lists: int) -> Version:
+        """Attach the new change set's list of keys, which absorbs those of the change sets merged into it."""
+        lists = base.attachments.get(OUTDATED, Version())
+        if absorbed := lists.parts[kept_lists:]:
+            keys = keys.union(self._table.read(lists.with_parts(absorbed)))
+        typed = keys.to(StructType([self._schema[key] for key in self.keys]))
+        return self._table.attach(staged, OUTDATED, typed.distinct(), keep=lists.parts[:kept_lists])
 
     def _rows(self, version: Version) -> DataFrame:
         if not version.number:
             return self._table.spark.range(0).select().to(self._schema).limit(0)
-        if not version.notes["outdated"]:
+        if OUTDATED not in version.attachments:
             return self._table.read(version)
-        key_lists = self._table.read_with_origin(replace(version, parts=version.notes["outdated"]))
-        old, new = self._table.read_with_origin(version).alias("old"), key_lists.alias("new")
-        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
-        written_earlier = F.col("old.origin.version") < F.col("new.origin.version")
-        return old.join(new, [*same_key, written_earlier], "left_anti").drop("origin")
+        rows = self._table.read_with_origin(version).alias("row")
+        outdated = self._table.read_with_origin(version.attachments[OUTDATED]).alias("outdated")
+        same_key = [F.col(f"row.{key}").eqNullSafe(F.col(f"outdated.{key}")) for key in self.keys]
+        written_earlier = F.col("row.origin.version") < F.col("outdated.origin.version")
+        return rows.join(outdated, [*same_key, written_earlier], "left_anti").drop("origin")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -29,7 +29,8 @@ class Version:
     """One state of a table. The version with number 0 stands for a table not yet created.
 
     A part is the folder of one write or, in a partitioned table, of one write and one value of the
-    first partition column. ``notes`` are the writer's own, and change together with the data.
+    first partition column. The writer's own ``notes``, and side tables called ``attachments``,
+    change together with the data.
     """
 
     number: int = 0
@@ -37,6 +38,15 @@ class Version:
     partition_by: Sequence[str] = ()
     parts: Sequence[str] = ()
     notes: dict = field(default_factory=dict)
+    attachments: dict[str, Version] = field(default_factory=dict)
+
+    @classmethod
+    def from_dict(cls, stored: dict) -> Version:
+        attachments = {name: cls.from_dict(attached) for name, attached in stored["attachments"].items()}
+        return cls(**{**stored, "attachments": attachments})
+
+    def with_parts(self, parts: Iterable[str]) -> Version:
+        return replace(self, parts=list(parts))
 
 
 class VersionedTable:
@@ -57,7 +67,7 @@ class VersionedTable:
         return self.version(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1)
 
     def version(self, number: int) -> Version:
-        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
+        return Version.from_dict(json.loads(self._version_file(number).read_text())) if number else Version()
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later changes do not affect the result."""
@@ -88,6 +98,11 @@ class VersionedTable:
             parts = [f"{name}/{folder}" for folder in (self._data / name).names() if "=" in folder]
         return Version(base.number + 1, rows.schema.jsonValue(), list(partition_by), parts, base.notes)
 
+    def attach(self, staged: Version, name: str, rows: DataFrame, keep: Collection[str] = ()) -> Version:
+        """Add a side table to a staged version: ``rows``, after the older parts to ``keep``."""
+        written = self.stage(Version(staged.number - 1), rows)
+        return replace(staged, attachments={**staged.attachments, name: written.with_parts([*keep, *written.parts])})
+
     def publish(self, staged: Version, keep: Collection[str] = (), **notes: object) -> Version:
         """Make a staged version current, with the older parts to ``keep``.
 
@@ -131,6 +146,20 @@ class VersionedTable:
         """Make a snapshot current again, as a new version, so that what it undoes stays readable."""
         return self.publish(replace(self.snapshot(label), number=self.current().number + 1))
 
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that neither a snapshot nor one of the newest versions needs.
+
+        They are safe to delete once no reader still uses an older version. A write that may yet be
+        published is never listed.
+        """
+        newest = self.current().number
+        needed = [self.version(number) for number in range(newest, max(newest - max(keep_versions, 1), 0), -1)]
+        needed += [self.snapshot(label) for label in (self._root / "snapshots").names()]
+        needed += [attached for version in needed for attached in version.attachments.values()]
+        in_use = {part.partition("/")[0] for version in needed for part in version.parts}
+        unused = (name for name in self._data.names() if name not in in_use)
+        return [(self._data / name).uri for name in unused if int(re.search(r"=(\d+)-", name)[1]) <= newest]
+
     def _scan(self, version: Version) -> tuple[DataFrame, list[str]]:
         if not version.schema:
             raise FileNotFoundError(f"there is no table at {self._root}")

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.operators.joins import lookup
+from loglathe.operators.ordered import in_order, previous
 from loglathe.plans.reuse import measured
 from loglathe.topics.log import PARTITION, POSITION, read_ranges
 
@@ -20,16 +21,21 @@ def group_progress(reads: DataFrame) -> DataFrame:
     )
 
 
+def _is_uncommitted() -> Column:
+    return F.col("committed_offset").isNull() | (F.col("msg_offset") > F.col("committed_offset"))
+
+
 def lag_report(messages: DataFrame, reads: DataFrame) -> DataFrame:
     """Each group's backlog in every partition of its topics, also in those that it never read.
 
     Offsets have gaps, so the ``backlog`` is counted rather than subtracted.
     """
     progress = group_progress(reads)
-    offered = lookup(messages, progress.select("topic", "group_name").distinct(), ["topic"], "inner")
-    waiting = F.col("committed_offset").isNull() | (F.col("msg_offset") > F.col("committed_offset"))
+    subscriptions = progress.select("topic", "group_name").distinct()
+    offered = lookup(messages.select(*POSITION, "produced_at"), subscriptions, ["topic"], "inner")
+    waiting = _is_uncommitted()
     return (
-        lookup(offered.select("group_name", *POSITION, "produced_at"), progress, ["group_name", *PARTITION])
+        lookup(offered, progress, ["group_name", *PARTITION])
         .groupBy("group_name", *PARTITION)
         .agg(
             F.max("msg_offset").alias("end_offset"),
@@ -49,8 +55,7 @@ def uncommitted_messages(messages: DataFrame, reads: DataFrame) -> DataFrame:
 def backlog_of(messages: DataFrame, reads: DataFrame, group: str) -> DataFrame:
     """The messages, of any topic, above a group's committed offsets."""
     progress = group_progress(reads.where(F.col("group_name") == group))
-    waiting = F.col("committed_offset").isNull() | (F.col("msg_offset") > F.col("committed_offset"))
-    return lookup(messages, progress, PARTITION).where(waiting).select(*messages.columns)
+    return lookup(messages, progress, PARTITION).where(_is_uncommitted()).select(*messages.columns)
 
 
 def audit_delivery(messages: DataFrame, reads: DataFrame) -> DataFrame:
@@ -73,6 +78,24 @@ def audit_delivery(messages: DataFrame, reads: DataFrame) -> DataFrame:
     return tally.withColumn("finding", finding).where(F.col("finding").isNotNull())
 
 
+def handovers(reads: DataFrame) -> DataFrame:
+    """Each time that a group's partition passed to another consumer, and how far that one went back.
+
+    The successor starts after the last commit, so it reads again whatever its predecessor had read
+    but not committed. ``rewound`` is that distance in offsets.
+    """
+    keys, arrival = ["group_name", *PARTITION], ["read_at", "read_id"]
+    chained = in_order(reads, keys, arrival, before=previous(F.struct("consumer", "msg_offset")))
+    changed = F.col("before").isNotNull() & ~F.col("before.consumer").eqNullSafe(F.col("consumer"))
+    return chained.where(changed).select(
+        *keys,
+        "read_id",
+        F.col("before.consumer").alias("from_consumer"),
+        F.col("consumer").alias("to_consumer"),
+        F.greatest(F.col("before.msg_offset") - F.col("msg_offset") + 1, F.lit(0)).alias("rewound"),
+    )
+
+
 def delivery_delays(
     messages: DataFrame, reads: DataFrame, quantiles: Mapping[str, float], rank_error: float = 0.0002
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglathe.functions import ColumnLike
 from loglathe.operators.joins import lookup
-from loglathe.operators.ordered import in_order, row_number
+from loglathe.operators.ordered import in_order, previous, row_number
 from loglathe.schemas import SCHEMAS
 from loglathe.streaming.flow import DRAIN, Pace, read_stream
 from loglathe.tables.batches import BatchTable
@@ -38,6 +38,13 @@ def read_ranges(messages: DataFrame, ranges: DataFrame, after: str, through: str
     return pulled if through is None else pulled.where(offset <= F.col(through))
 
 
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """The runs of offsets missing between two messages of a partition: where to look for lost writes."""
+    chained = in_order(messages.select(*POSITION), PARTITION, ["msg_offset"], before=previous("msg_offset"))
+    first, last = F.col("before") + 1, F.col("msg_offset") - 1
+    return chained.where(first <= last).select(*PARTITION, first.alias("first_missing"), last.alias("last_missing"))
+
+
 class Topic:
     """A topic stored with one folder per partition, to which loads are appended exactly once."""
 

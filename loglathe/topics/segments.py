@@ -4,7 +4,6 @@ A segment is named for the last offset of the one before it. It holds the offset
 ``base_offset``, up to and including the next base.
 """
 
-from dataclasses import asdict
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from loglathe.operators.joins import lookup
 from loglathe.operators.ordered import floor_lookup, in_order, previous
 from loglathe.plans.reuse import materialized
-from loglathe.tables.versioned import Version, VersionedTable
+from loglathe.tables.versioned import VersionedTable
 from loglathe.topics.consumers import group_progress
 from loglathe.topics.log import PARTITION, partition_folder
 
@@ -27,13 +26,12 @@ class SegmentedLog(NamedTuple):
 
     def publish_to(self, table: VersionedTable) -> None:
         """Store messages and segment list as one version, so that readers never see them disagree."""
-        base = table.current()
-        table.publish(table.stage(base, self.messages), segments=asdict(table.stage(Version(), self.segments)))
+        table.publish(table.attach(table.stage(table.current(), self.messages), "segments", self.segments))
 
     @classmethod
     def read_from(cls, table: VersionedTable) -> "SegmentedLog":
         version = table.current()
-        return cls(table.read(version), table.read(Version(**version.notes["segments"])))
+        return cls(table.read(version), table.read(version.attachments["segments"]))
 
 
 def segment_file() -> Column:

@@ -1,13 +1,14 @@
 """A caller's own functions, summaries, side effects and connectors."""
 
 from itertools import count
+from operator import mul
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from loglathe.operators import user_functions
-from loglathe.operators.user_functions import Combiner, combine_by_key, generate_rows, map_values
+from loglathe.operators.user_functions import Combiner, combine_by_key, each_row, generate_rows, map_slices, map_values
 from loglathe.sinks.inspection import discard
 from loglathe.sources import record_files
 from loglathe.storage.paths import SharedPath
@@ -39,9 +40,22 @@ def test_summaries_merge_across_slices_and_flushes(spark, monkeypatch):
     assert_rows(combine_by_key(rows, ["key"], "value", distinct), [(None, 10), (1, 10), (2, 0)])
 
 
+def test_without_keys_all_rows_fold_into_one_summary(spark):
+    product = Combiner(lambda: 1, mul, mul, lambda result: (result,), "product long")
+    assert_rows(combine_by_key(spark.range(1, 11, numPartitions=3), [], "id", product), [(3_628_800,)])
+
+
+def test_a_slice_function_gets_the_number_and_rows_of_its_slice(spark):
+    def describe(slice_no, rows):
+        yield {"slice_no": slice_no, "ids": [row["id"] for row in rows]}
+
+    described = map_slices(spark.range(4, numPartitions=2), describe, "slice_no int, ids array<long>")
+    assert_rows(described, [(0, [0, 1]), (1, [2, 3])])
+
+
 def test_discarding_visits_every_row_and_counts_them(spark):
     seen = spark.sparkContext.accumulator(0)
-    counters = discard(spark.range(100), lambda rows: seen.add(sum(row["id"] for row in rows)), rows=F.count("*"))
+    counters = discard(spark.range(100), each_row(lambda row: seen.add(row["id"])), rows=F.count("*"))
     assert (counters, seen.value) == ({"rows": 100}, 4950)
 
 

@@ -1,5 +1,6 @@
 """Flows deliver each row once across stops, crashes and outages."""
 
+import logging
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -158,6 +159,21 @@ def test_window_counts_survive_a_crash_and_take_in_late_rows(spark, inbox, outpu
     assert_rows(syslog.window_stats_table(spark, output).read(), expected)
 
 
+def test_a_window_is_final_once_it_is_older_than_the_greatest_delay(spark, inbox, output, progress):
+    for rows in ([line(1, 5), line(2, DAY)], [line(3, DAY)], [line(4, 6), line(5, DAY - 1)]):
+        inbox.drop("syslog_lines", rows)
+    syslog.keep_window_stats(spark, inbox.path, output, progress, max_delay="1 hour", pace=Pace(max_files=1))
+    counts = syslog.window_stats_table(spark, output).read().select("window_start", "row_count")
+    assert_rows(counts, [(at(0), 1), (at(DAY - 600), 1), (at(DAY), 2)])
+
+
+def test_a_source_can_be_watched_in_the_log(spark, inbox, progress, caplog):
+    inbox.drop("syslog_lines", [line(line_id, text="hello syslog") for line_id in range(9)])
+    with caplog.at_level(logging.INFO, "loglathe"):
+        syslog.show_syslog(spark, inbox.path, progress, max_logged=3)
+    assert caplog.text.count("hello syslog") == 3
+
+
 def test_sender_estimates_are_merged_across_a_restart(spark, inbox, output, progress):
     for hosts in (range(30_000), range(20_000, 50_000)):
         inbox.drop("syslog_lines", [*(line(host, host_id=host) for host in hosts), line(-1, 3600, host_id=None)])

@@ -15,6 +15,9 @@ PATTERNS = {
     "user {word} signed out after {number} minutes": "user <*> signed out after <*> minutes",
     "moved {word} to shelf {word} took={number}ms": "moved <*> to shelf <*> took=<*>",
     'search "{word} {word}" failed on /{word}/{word}': "search <*> failed on <*>",
+    **{f"{verb} {{number}} rows": f"{verb} <*> rows" for verb in ("read", "wrote", "lost", "kept", "sent", "held")},
+    "crashed" + " at {address}" * 3: "crashed at <*>",
+    "halted" + " at {address}" * 4000 + " today": "halted at <*> today",
     "disk is full": "disk is full",
     "disk is slow": "disk is slow",
 }
@@ -34,7 +37,7 @@ def test_the_patterns_that_made_the_lines_are_recovered(spark, tmp_path, output)
             word = "".join(pick.choices(ascii_lowercase, k=6))
             return {"word": word, "number": str(number), "address": f"10.0.0.{number}"}[kind]
 
-    patterns = pick.choices(list(PATTERNS), k=300)
+    patterns = pick.choices(list(PATTERNS), k=400)
     texts = [pick.choice(HEADERS) + pattern.format_map(Values()) + pick.choice(["", " \r"]) for pattern in patterns]
     assigned = discover_templates(spark, lines_table(tmp_path / "lines.parquet", texts), output)
     assert_rows(assigned.select("line_id", "template"), list(enumerate(map(PATTERNS.get, patterns))))

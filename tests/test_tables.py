@@ -107,6 +107,15 @@ def test_snapshots_never_change_and_stay_readable_after_a_restore(table):
     assert_rows(table.read(table.snapshot("emptied")), [])
 
 
+def test_only_folders_that_nothing_needs_count_as_expired(table):
+    table.save_snapshot("first")
+    superseded = table.overwrite(table.read(), [])
+    table.publish(table.attach(table.stage(superseded, table.read()), "side", table.read()))
+    table.stage(table.current(), table.read())
+    assert table.expired_folders(keep_versions=2) == []
+    assert [Path(folder).name for folder in table.expired_folders(keep_versions=1)] == superseded.parts
+
+
 def test_compaction_sizes_files_per_partition_and_skips_tidy_ones(spark, table):
     many = spark.range(4000, numPartitions=12).select(F.xxhash64("id").alias("id"), F.lit("mon").alias("day"))
     table.append(many)
