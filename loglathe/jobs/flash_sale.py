@@ -40,7 +40,7 @@ def allocate(requests: DataFrame, stock_levels: DataFrame, walk_limit: int = 100
     few: no more than ``walk_limit``, or thinned out because little stock is left. Until then
     parallel passes decide them in bulk, and each pass at least halves the product's stock.
     """
-    known = _with_stock(requests.select(*PRODUCT, *ARRIVAL, "quantity").distinct(), stock_levels)
+    known = materialized(_with_stock(requests.select(*PRODUCT, *ARRIVAL, "quantity").distinct(), stock_levels))
     valid = F.col("stock").isNotNull() & (F.col("quantity") > 0)
     pending, filled = known.where(valid & (F.col("quantity") <= F.col("stock"))), []
     while True:

@@ -14,13 +14,14 @@ from loglathe.operators.joins import lookup
 from loglathe.operators.keys import newest_per_key
 from loglathe.operators.ordered import in_order, previous
 from loglathe.schemas import SCHEMAS
-from loglathe.streaming.dedup import insert_absent, span_of
+from loglathe.streaming.dedup import insert_absent
 from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch, read_stream
-from loglathe.tables.batches import BatchTable
+from loglathe.tables.history import History, span_of
 from loglathe.tables.keyed import KeyedTable
 
 DEAD_AFTER_SECONDS = 630
 PERIOD_SCHEMA = "host_id long, started_at timestamp, last_beat_at timestamp, beats long"
+REPORT_SCHEMA = "host_id long, beat_at timestamp, node_state string"
 CHANGE_SCHEMA = "host_id long, changed_at timestamp, old_state string, new_state string"
 
 
@@ -61,7 +62,7 @@ def extend_periods(periods: DataFrame, beats: DataFrame, timeout: timedelta) ->
 
 
 def _periods_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/periods", PERIOD_SCHEMA, ["host_id"])
+    return KeyedTable(spark, f"{output}/periods", PERIOD_SCHEMA, ["host_id", "started_at"])
 
 
 def keep_live_periods(
@@ -73,14 +74,16 @@ def keep_live_periods(
     pace: Pace = DRAIN,
 ) -> None:
     """Keep a table of the periods in which each host was alive. A late beat may join two of them."""
-    periods, seen = _periods_table(spark, output), BatchTable(spark, f"{output}/beats")
+    periods, timeout = _periods_table(spark, output), timedelta(seconds=dead_after_seconds)
+    seen = History(spark, f"{output}/beats", "host_id long, beat_at timestamp", ordered_by="beat_at")
 
     def handle(batch: Batch) -> None:
-        insert_absent(seen, ["beat_at", "host_id"], batch.rows, batch.label)
-        beats = seen.read(batch.label)
-        hosts = beats.select("host_id").distinct()
-        extended = extend_periods(periods.read_keys(hosts), beats, timedelta(seconds=dead_after_seconds))
-        periods.replace(hosts, extended, batch.label)
+        new_beats = insert_absent(seen, ["host_id", "beat_at"], batch.rows, batch.label)
+        earliest, _ = span_of(new_beats, "beat_at")
+        if earliest:
+            within_reach = periods.read().where(F.col("last_beat_at") >= earliest - timeout)
+            touched = within_reach.join(new_beats.select("host_id").distinct(), "host_id", "left_semi")
+            periods.replace(touched, extend_periods(touched, new_beats, timeout), batch.label)
 
     for_each_batch(_stream_beats(spark, source, pace).select("host_id", "beat_at"), handle, progress, pace)
 
@@ -118,13 +121,14 @@ def state_changes_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def watch_host_states(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = DRAIN) -> None:
     """Keep a table with a notification for each host's first state and every change of it."""
-    changes, reports = state_changes_table(spark, output), BatchTable(spark, f"{output}/reports")
+    changes = state_changes_table(spark, output)
+    reports = History(spark, f"{output}/reports", REPORT_SCHEMA, ordered_by="beat_at")
 
     def handle(batch: Batch) -> None:
-        reports.append(batch.rows.distinct().sortWithinPartitions("beat_at"), batch.label)
-        since = reports.read(batch.label).groupBy("host_id").agg(F.min("beat_at").alias("since"))
-        earliest, _ = span_of(batch.rows, "beat_at")
-        outdated, fresh = revise_changes(changes.read(), reports.read().where(F.col("beat_at") >= earliest), since)
+        new_reports = reports.append(batch.rows.distinct(), batch.label)
+        since = new_reports.groupBy("host_id").agg(F.min("beat_at").alias("since"))
+        earliest, _ = span_of(new_reports, "beat_at")
+        outdated, fresh = revise_changes(changes.read(), reports.between(earliest), since)
         changes.replace(outdated, fresh, batch.label)
 
     beats = _stream_beats(spark, source, pace).where(F.col("node_state").isNotNull())

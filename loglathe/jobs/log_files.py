@@ -87,10 +87,12 @@ def check_files(files: DataFrame) -> DataFrame:
 
 
 def verify_checksums(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Check stored files against their checksums and write the verdicts, one folder for each.
+    """Check stored files against their checksums, reading each once.
 
-    The damage is thus listed in ``verdict=corrupt`` and ``verdict=missing``.
+    Writes two tables in ``output``: all ``verdicts``, and the list of corrupt and missing files, ``damaged``.
     """
-    verdicts = check_files(read_as(spark, source, "spool_files"))
-    write_files(verdicts, output, partition_by=["verdict"])
-    return spark.read.schema(verdicts.schema).parquet(output)
+    checked = check_files(read_as(spark, source, "spool_files"))
+    write_files(checked, f"{output}/verdicts")
+    verdicts = spark.read.schema(checked.schema).parquet(f"{output}/verdicts")
+    write_files(verdicts.where(F.col("verdict").isin("corrupt", "missing")), f"{output}/damaged")
+    return verdicts

@@ -11,9 +11,10 @@ from loglathe.operators.ordered import in_order, row_number
 from loglathe.schemas import SCHEMAS, read_as
 from loglathe.sinks.files import write_files
 from loglathe.storage.paths import SharedPath
-from loglathe.streaming.dedup import drop_repeats, span_of
+from loglathe.streaming.dedup import drop_repeats
 from loglathe.streaming.flow import DRAIN, Batch, Pace, batch_writer, for_each_batch, land, read_stream, running
 from loglathe.tables.batches import BatchTable
+from loglathe.tables.history import History, span_of
 from loglathe.tables.keyed import KeyedTable
 from loglathe.tables.versioned import VersionedTable
 from loglathe.topics.consumers import backlog_of
@@ -22,6 +23,7 @@ from loglathe.topics.segments import SegmentedLog, expire_segments, retention_re
 
 ALERT_KEY = ["partition_id", "msg_offset"]
 ALERT_SCHEMA = "partition_id long, msg_offset long, message_id long, produced_at timestamp"
+READ_SCHEMA = "partition_id long, msg_offset long, read_at timestamp"
 WITHOUT_PAUSE = Pace(follow=True, every="0 seconds", max_bytes=None)
 
 
@@ -128,7 +130,8 @@ def alert_late_deliveries(
     withdraws the alert that it answers, so the order of arrival does not matter.
     """
     deadline = timedelta(seconds=within_seconds)
-    alerts, seen_reads = alerts_table(spark, output), BatchTable(spark, f"{output}/reads")
+    alerts = alerts_table(spark, output)
+    seen_reads = History(spark, f"{output}/reads", READ_SCHEMA, ordered_by="read_at")
 
     def match(messages: DataFrame, times: DataFrame, how: str) -> DataFrame:
         same_message = [F.col(f"message.{name}") == F.col(f"read.{name}") for name in ALERT_KEY]
@@ -137,11 +140,11 @@ def alert_late_deliveries(
 
     def handle(batch: Batch) -> None:
         is_read = F.col("read_at").isNotNull()
-        seen_reads.append(_telling_reads(batch.rows.where(is_read), deadline), batch.label)
+        new_reads = seen_reads.append(_telling_reads(batch.rows.where(is_read), deadline), batch.label)
         messages = batch.rows.where(~is_read).drop("read_at")
         first, last = span_of(messages, "produced_at")
-        raised = match(messages, seen_reads.read().where(F.col("read_at").between(first, last + deadline)), "left_anti")
-        withdrawn = match(alerts.read(), seen_reads.read(batch.label), "left_semi")
+        raised = match(messages, seen_reads.between(first, last and last + deadline), "left_anti")
+        withdrawn = match(alerts.read(), new_reads, "left_semi")
         alerts.replace(withdrawn, raised, batch.label)
 
     produced = stream_topic(spark, source, topic, pace).select(*ALERT_KEY, "message_id", "produced_at")

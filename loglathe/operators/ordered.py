@@ -35,22 +35,32 @@ class Ranges:
 
     def __init__(self, sample_of: DataFrame, columns: Sequence[str]):
         self._row = F.struct(*columns)
+        self._type = F.lit(ArrayType(sample_of.select(*columns).schema).json())
         wanted = min(RANGES_PER_TASK * parallelism(sample_of.sparkSession), MAX_RANGES)
         fraction = wanted * SAMPLES_PER_RANGE / max(sample_of.count(), 1)
-        cuts = F.filter(F.sort_array(F.collect_set(self._row)), lambda _, i: i % SAMPLES_PER_RANGE == 1)
         sample = sample_of.where(uniform(0, *columns) < fraction)
-        as_json, self._cut_count = sample.agg(F.to_json(cuts, EXACT_TIMES), F.size(cuts)).first()
-        cut_type = ArrayType(sample_of.select(*columns).schema)
-        self.cuts = F.sort_array(F.from_json(F.lit(as_json), cut_type, EXACT_TIMES))
+        cuts = F.filter(F.sort_array(F.collect_set(self._row)), lambda _, i: i % SAMPLES_PER_RANGE == 1)
+        self._cuts: list[str] = sample.agg(F.transform(cuts, lambda cut: F.to_json(cut, EXACT_TIMES))).first()[0]
 
-    def number(self) -> Column:
-        """A row's range: how many cut points lie at or below it, found by binary search."""
-        steps = [1 << bit for bit in reversed(range(max(self._cut_count.bit_length(), 1)))]
+    def cut_points(self) -> Column:
+        """All cut points, as an array of structs."""
+        return self._literal(self._cuts)
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + step - 1) <= self._row, passed + step).otherwise(passed)
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add ``_range``: how many cut points lie at or below the row.
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        This is a binary search with one projection per level, each of which holds only the cut
+        points that it may compare with. Unlike a loop over an array, it stays in generated code.
+        """
+        found = F.lit(0)
+        for level in reversed(range(max(len(self._cuts).bit_length(), 1))):
+            middles = self._literal(self._cuts[2**level - 1 :: 2 ** (level + 1)])
+            in_upper_half = (F.get(middles, found) <= self._row).eqNullSafe(True)
+            df, found = df.withColumn("_range", found * 2 + in_upper_half.cast("int")), F.col("_range")
+        return df
+
+    def _literal(self, cuts: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), self._type, EXACT_TIMES)
 
 
 @dataclass(frozen=True)
@@ -143,11 +153,11 @@ def in_order(
     # below by twice the number of cut points, however large the data is.
     split = df
     if keys:
-        split_keys = df.sparkSession.range(1, numPartitions=1).select(F.inline(ranges.cuts)).select(*keys)
+        split_keys = df.sparkSession.range(1, numPartitions=1).select(F.inline(ranges.cut_points())).select(*keys)
         split = null_safe_join(df, F.broadcast(split_keys), keys, "left_semi")
     across = Window.partitionBy(*keys or [F.col("_range").isNull()]).orderBy("_range")
     carried = (
-        split.withColumn("_range", ranges.number())
+        ranges.assign(split)
         .groupBy(*keys, "_range")
         .agg(
             *(
@@ -162,29 +172,39 @@ def in_order(
         name: measure.finish(F.col(carried_name), within)
         for carried_name, (name, measure) in zip(carried_names, measures.items())
     }
-    ranged = df.withColumn("_range", ranges.number())
-    joined = null_safe_join(ranged, F.broadcast(carried), [*keys, "_range"], "left")
+    joined = null_safe_join(ranges.assign(df), F.broadcast(carried), [*keys, "_range"], "left")
     return joined.withColumns(results).drop("_range", *carried_names)
 
 
 def floor_lookup(
-    df: DataFrame, bounds: DataFrame, keys: Sequence[str], value: str, base: str, inclusive: bool = False
+    df: DataFrame,
+    bounds: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    base: str,
+    inclusive: bool = False,
+    sample_of: DataFrame | None = None,
 ) -> DataFrame:
     """As-of join: give each row the row of ``bounds`` with the greatest ``base`` below its ``value``.
 
     With ``inclusive``, a base equal to the value also matches. Rows without a match get nulls.
     Both sides are merged in one ordered pass, so no row is compared with all bounds of its key.
+    Rows with equal key and value share a task, so look up distinct values where they repeat a lot.
     """
     details = [name for name in bounds.columns if name not in (*keys, base)]
-    probes = df.select("*", F.col(value).alias("_at"), F.lit(inclusive).alias("_after"))
     marks = bounds.where(F.col(base).isNotNull()).select(
         *keys,
         F.col(base).alias("_at"),
         F.lit(not inclusive).alias("_after"),
         F.struct(base, *details).alias("_bound"),
     )
-    merged = probes.unionByName(marks, allowMissingColumns=True)
-    found = in_order(merged, keys, ["_at", "_after"], _floor=running_max("_bound"))
+
+    def among_marks(rows: DataFrame) -> DataFrame:
+        probes = rows.select("*", F.col(value).alias("_at"), F.lit(inclusive).alias("_after"))
+        return probes.unionByName(marks, allowMissingColumns=True)
+
+    sample = None if sample_of is None else among_marks(sample_of)
+    found = in_order(among_marks(df), keys, ["_at", "_after"], sample_of=sample, _floor=running_max("_bound"))
     return found.where(F.col("_bound").isNull()).select(*df.columns, "_floor.*")
 
 
@@ -202,7 +222,7 @@ def gather(
     """
     ranges = Ranges(df if sample_of is None else sample_of, [*keys, *order_by])
     piece = F.sort_array(F.collect_list(F.struct(*order_by, as_column(value).alias("_value"))))["_value"]
-    pieces = df.withColumn("_range", ranges.number()).groupBy(*keys, "_range").agg(piece.alias("_piece"))
+    pieces = ranges.assign(df).groupBy(*keys, "_range").agg(piece.alias("_piece"))
     whole = F.flatten(F.sort_array(F.collect_list(F.struct("_range", "_piece")))["_piece"])
     return pieces.groupBy(*keys).agg(whole.alias("values"))
 

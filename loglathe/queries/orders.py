@@ -8,7 +8,6 @@ from loglathe.queries.setting import job_folders
 from loglathe.schemas import read_table, table_path
 from loglathe.streaming.delivery import fan_out
 from loglathe.streaming.rehearsal import deliveries, expecting_crash, failing_sink
-from loglathe.tables.batches import BatchTable
 
 
 def exactly_once_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +20,7 @@ def exactly_once_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
         fan_out(orders.stream_requests(spark, folders.inbox), store_then_crash, folders.progress)
     next(arrivals)
     orders.store_orders(spark, folders.inbox, folders.output, folders.progress)
-    return BatchTable(spark, folders.output).read()
+    return orders.order_table(spark, folders.output).read()
 
 
 EXACTLY_ONCE_ORDER_TABLE_SQL = f"SELECT * REPLACE ({sql.utc('requested_at')} AS requested_at) FROM {sql.REQUESTS}"

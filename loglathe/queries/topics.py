@@ -193,8 +193,7 @@ LATE_DELIVERY_ALERTS_SQL = f"""
 
 def offset_segment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every offset that was read, the segment file that holds it and its place there."""
-    offsets = read_table(spark, data_dir, "consumer_reads").select(*POSITION).distinct()
-    return locate_offsets(offsets, read_table(spark, data_dir, "topic_segments"))
+    return locate_offsets(read_table(spark, data_dir, "consumer_reads"), read_table(spark, data_dir, "topic_segments"))
 
 
 OFFSET_SEGMENT_LOOKUP_SQL = """

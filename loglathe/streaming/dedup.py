@@ -4,10 +4,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglathe.tables.batches import BatchTable
+from loglathe.tables.history import History, span_of
 
 
 def _drop_nearby_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -40,23 +40,11 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str], remember: str | None =
     return clocked.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived_at")
 
 
-def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The least and greatest value of a column, as literals.
+def insert_absent(table: History, keys: Sequence[str], rows: DataFrame, label: str) -> DataFrame:
+    """Append one row for each non-null key of a batch that the table does not hold yet, and return those.
 
-    Filtering a stored table by them lets Parquet statistics skip all that a batch cannot concern.
+    The stored row is itself the record of having seen the key, so there is no state to lose. The
+    column that the table is ordered by must be one of the keys.
     """
-    extremes = rows.agg(F.min(column), F.max(column)).toArrow().to_pylist()[0]
-    low, high = (F.lit(value).cast(rows.schema[column].dataType) for value in extremes.values())
-    return low, high
-
-
-def insert_absent(table: BatchTable, keys: Sequence[str], rows: DataFrame, label: str) -> None:
-    """Append one row for each non-null key of a batch that the table does not hold yet.
-
-    The stored row is itself the record of having seen the key, so there is no state to lose. Put
-    first a key column that grows over time: only files within the batch's span of it are read.
-    """
-    table.create(rows.schema)
-    stored = table.read().where(F.col(keys[0]).between(*span_of(rows, keys[0]))).select(*keys)
-    absent = rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
-    table.append(absent.select(*rows.columns).sortWithinPartitions(keys[0]), label)
+    stored = table.between(*span_of(rows, table.ordered_by)).select(*keys)
+    return table.append(rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti"), label)

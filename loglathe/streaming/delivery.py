@@ -14,7 +14,7 @@ from loglathe.tables.batches import BatchTable
 
 log = logging.getLogger(__name__)
 
-Sink = Callable[[DataFrame, str], None]
+Sink = Callable[[DataFrame, str], object]
 """Stores rows under a batch label, and ignores a label that it has stored before."""
 
 

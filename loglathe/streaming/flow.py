@@ -66,7 +66,8 @@ class Batch:
 
 def read_stream(spark: SparkSession, source: str, schema: StructType | str, pace: Pace = DRAIN) -> DataFrame:
     """Stream the Parquet files that are, or later appear, anywhere under ``source``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would silently skip a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     elif pace.max_bytes:

@@ -5,7 +5,6 @@ import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglathe.sinks.files import FORMAT_OPTIONS, write_files
@@ -66,7 +65,12 @@ class BatchTable:
         """All rows, or those of one batch."""
         schema = StructType.fromJson(json.loads(self._schema_file.read_text()))
         reader = self._spark.read.format(self._format).options(**FORMAT_OPTIONS.get(self._format, {}))
-        if label and not self._partition_by:
-            return reader.schema(schema).load((self._root / f"{LABEL}={label}").uri)
-        rows = reader.schema(StructType([*schema]).add(LABEL, "string")).load(self._root.uri)
-        return (rows.where(F.col(LABEL) == label) if label else rows).select(*schema.names)
+        reader = reader.schema(StructType([*schema]).add(LABEL, "string")).option("basePath", self._root.uri)
+        folders = [self._root] if label is None else self._folders_of(label)
+        return reader.load([folder.uri for folder in folders]).select(*schema.names)
+
+    def _folders_of(self, label: str) -> list[SharedPath]:
+        parents = [self._root]
+        if self._partition_by:
+            parents = [self._root / name for name in self._root.names() if "=" in name]
+        return [folder for parent in parents if (folder := parent / f"{LABEL}={label}").exists()]

@@ -10,8 +10,10 @@ from loglathe.tables.versioned import VersionedTable
 
 def _rewrite_matching(table: VersionedTable, where: Column, change: Callable[[DataFrame], DataFrame]) -> int:
     """Apply ``change`` to just the parts that hold a matching row, and count the matches."""
-    base = table.current()
-    matches = dict(table.read_with_origin(base).where(where).groupBy("origin.part").count().collect())
+    base = table.editable()
+    per_file = table.read_with_origin(base).where(where).groupBy("origin.file").count()
+    # One row per part: no more than the version file itself lists.
+    matches = dict(per_file.groupBy(base.part_holding("file")).sum("count").collect())
     if matches:
         rewritten = change(table.read(base.with_parts(matches)))
         table.publish(table.stage(base, rewritten), keep=[part for part in base.parts if part not in matches])
@@ -53,7 +55,7 @@ def alter_table(
     change, whether or not the session is in ANSI mode.
     """
     add, rename, retype = add or {}, rename or {}, retype or {}
-    base = table.current()
+    base = table.editable()
     rows = table.read(base)
     if unknown := {*rename, *drop, *retype} - set(rows.columns):
         raise ValueError(f"the table has no columns {sorted(unknown)}")

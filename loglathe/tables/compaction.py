@@ -1,57 +1,69 @@
 """Rewriting a table that has splintered into small files as a few large ones."""
 
-import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from loglathe.functions.numbers import row_salt
 from loglathe.operators.joins import lookup
 from loglathe.operators.keys import local_rows
+from loglathe.plans.reuse import materialized, measured
 from loglathe.tables.versioned import Version, VersionedTable, partition_of
 
 TARGET_BYTES = 64 << 20
 
 
-def measure_files(table: VersionedTable, version: Version | None = None) -> DataFrame:
-    """The number of ``files`` with rows, their ``stored_bytes`` and ``row_count``, per partition folder."""
-    version = version or table.current()
-    first_column = version.partition_by[:1]
+def _files(table: VersionedTable, version: Version) -> DataFrame:
+    """Each ``file`` that holds rows, with its size, its row count and its partition ``folder``."""
     rows = table.read_with_origin(version)
-    files = rows.groupBy(*first_column, "origin.file", "origin.file_size").agg(
-        F.count("*").alias("row_count"), F.any_value("origin.part").alias("part")
-    )
-    return files.groupBy(*first_column, F.regexp_extract("part", "/(.*)", 1).alias("folder")).agg(
-        F.count("*").alias("files"), F.sum("file_size").alias("stored_bytes"), F.sum("row_count").alias("row_count")
+    files = rows.groupBy(*version.partition_by[:1], "origin.file", "origin.file_size").count()
+    return files.withColumn("folder", F.regexp_extract(version.part_holding("file"), "/(.*)", 1))
+
+
+def _per_folder(files: DataFrame) -> DataFrame:
+    return files.groupBy(*files.drop("file", "file_size", "count").columns).agg(
+        F.count("*").alias("files"), F.sum("file_size").alias("stored_bytes"), F.sum("count").alias("row_count")
     )
 
 
+def measure_files(table: VersionedTable, version: Version | None = None) -> DataFrame:
+    """The number of ``files``, their ``stored_bytes`` and ``row_count``, per value of the first partition column."""
+    return _per_folder(_files(table, version or table.current()))
+
+
 def compact_files(table: VersionedTable, target_bytes: int = TARGET_BYTES) -> int:
     """Rewrite the partitions that have more files than their size needs, and return how many.
 
-    Each gets one writing task per ``target_bytes``, so a large one is not a bottleneck. The new
-    files are published only after their rows have been counted.
+    Each task merges a run of whole files of about ``target_bytes``, so a large partition is not a
+    bottleneck and rows that lay together stay together. The new files are published only after
+    their rows have been counted.
     """
-    base = table.current()
+    base = table.editable()
+    files = materialized(_files(table, base))
     # One row per partition folder: no more than the version file itself lists.
-    folders = measure_files(table, base).collect()
-    needed = {row.folder: math.ceil(row.stored_bytes / target_bytes) for row in folders}
-    splintered = {row.folder: row.row_count for row in folders if row.files > needed[row.folder]}
+    folders = _per_folder(files).withColumn("needed", F.ceil(F.col("stored_bytes") / target_bytes))
+    splintered = folders.where(F.col("files") > F.col("needed")).collect()
     if not splintered:
         return 0
 
-    writers = [needed[folder] for folder in splintered]
-    slots = zip(splintered, accumulate(writers, initial=0), writers)
-    plan = local_rows(table.spark, slots, "_folder string, _first_writer int, _writers int")
-    rows = table.read_with_origin(base.with_parts(part for part in base.parts if partition_of(part) in splintered))
-    rows = rows.withColumn("_folder", F.regexp_extract("origin.part", "/(.*)", 1)).drop("origin")
-    writer = F.col("_first_writer") + row_salt(rows, F.col("_writers"))
-    placed = lookup(rows, plan, ["_folder"]).withColumn("_writer", writer).repartitionById(sum(writers), "_writer")
-    staged = table.stage(base, placed.drop("_writer", *plan.columns))
-
-    written = {row.folder: row.row_count for row in measure_files(table, staged).collect()}
-    if written != splintered:
+    row_counts = {folder.folder: folder.row_count for folder in splintered}
+    rows = table.read_with_origin(base.with_parts(part for part in base.parts if partition_of(part) in row_counts))
+    rows = rows.withColumn("_file", F.col("origin.file")).drop("origin")
+    placed = lookup(rows, measured(_assign_writers(files, splintered)), ["_file"]).drop("_file")
+    merged = placed.repartitionById(sum(folder.needed for folder in splintered), "_writer")
+    staged = table.stage(base, merged.drop("_writer"))
+
+    if {folder.folder: folder.row_count for folder in measure_files(table, staged).collect()} != row_counts:
         raise RuntimeError("the compacted files hold other row counts than the old ones; nothing was published")
-    table.publish(staged, keep=[part for part in base.parts if partition_of(part) not in splintered])
+    table.publish(staged, keep=[part for part in base.parts if partition_of(part) not in row_counts])
     return len(splintered)
+
+
+def _assign_writers(files: DataFrame, folders: list[Row]) -> DataFrame:
+    """Give each ``_file`` of the folders a ``_writer``, sharing a folder's bytes evenly among those it needs."""
+    firsts = accumulate((folder.needed for folder in folders), initial=0)
+    shares = ((folder.folder, first, folder.stored_bytes / folder.needed) for folder, first in zip(folders, firsts))
+    plan = local_rows(files.sparkSession, shares, "folder string, first_writer int, share double")
+    bytes_before = F.sum("file_size").over(Window.partitionBy("folder").orderBy("file")) - F.col("file_size")
+    writer = F.col("first_writer") + F.floor(bytes_before / F.col("share")).cast("int")
+    return files.join(plan, "folder").select(F.col("file").alias("_file"), writer.alias("_writer"))

@@ -86,7 +86,7 @@ class KeyedTable:
 
     def _rows(self, version: Version) -> DataFrame:
         if not version.number:
-            return self._table.spark.range(0).select().to(self._schema).limit(0)
+            return self._table.read(Version(schema=self._schema.jsonValue()))
         if OUTDATED not in version.attachments:
             return self._table.read(version)
         rows = self._table.read_with_origin(version).alias("row")

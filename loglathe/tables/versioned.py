@@ -14,7 +14,7 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,11 @@ class Version:
     def with_parts(self, parts: Iterable[str]) -> Version:
         return replace(self, parts=list(parts))
 
+    def part_holding(self, file: str) -> Column:
+        """The part in which a file lies. This parses the path, so apply it to files rather than to rows."""
+        pattern = f".*/({WRITE}=[^/]+/[^/]+)/" if self.partition_by else f".*/({WRITE}=[^/]+)/"
+        return F.url_decode(F.replace(F.regexp_extract(file, pattern, 1), F.lit("+"), F.lit("%2B")))
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -66,6 +71,13 @@ class VersionedTable:
             beyond *= 2
         return self.version(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1)
 
+    def editable(self) -> Version:
+        """The newest version, provided that its rows can be changed without regard to any attachment."""
+        version = self.current()
+        if version.attachments:
+            raise ValueError(f"only the job that keeps {sorted(version.attachments)} may change {self._root}")
+        return version
+
     def version(self, number: int) -> Version:
         return Version.from_dict(json.loads(self._version_file(number).read_text())) if number else Version()
 
@@ -75,13 +87,9 @@ class VersionedTable:
         return rows.select(*columns)
 
     def read_with_origin(self, version: Version | None = None) -> DataFrame:
-        """Like ``read``, with a struct ``origin``: each row's ``part``, ``file``, ``file_size`` and ``version``."""
-        version = version or self.current()
-        rows, columns = self._scan(version)
-        part_pattern = f".*/({WRITE}=[^/]+/[^/]+)/" if version.partition_by else f".*/({WRITE}=[^/]+)/"
-        encoded_part = F.regexp_extract("_metadata.file_path", part_pattern, 1)
+        """Like ``read``, with a struct ``origin``: the row's ``file``, its ``file_size`` and its ``version``."""
+        rows, columns = self._scan(version or self.current())
         origin = F.struct(
-            F.url_decode(F.replace(encoded_part, F.lit("+"), F.lit("%2B"))).alias("part"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_size").alias("file_size"),
             F.substring_index(WRITE, "-", 1).cast("long").alias("version"),
@@ -118,7 +126,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, **notes: object) -> Version:
         """Insert rows by column name. Columns that they lack are null."""
-        base = self.current()
+        base = self.editable()
         if base.schema:
             schema = StructType.fromJson(base.schema).toNullable()
             if unknown := set(rows.columns) - set(schema.names):
@@ -128,7 +136,7 @@ class VersionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> Version:
         """Replace all that is stored under the values of the first partition column found in ``rows``."""
-        base = self.current()
+        base = self.editable()
         if not base.partition_by:
             raise ValueError("the table is not partitioned")
         staged = self.stage(base, rows)
@@ -164,8 +172,10 @@ class VersionedTable:
         if not version.schema:
             raise FileNotFoundError(f"there is no table at {self._root}")
         schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(StructType([*schema]).add(WRITE, "string")).option("basePath", self._data.uri)
-        return reader.parquet(*((self._data / part).uri for part in version.parts)), schema.names
+        reader = self.spark.read.schema(StructType([*schema]).add(WRITE, "string"))
+        folders = [(self._data / part).uri for part in version.parts]
+        rows = reader.option("basePath", self._data.uri).parquet(*folders) if folders else reader.parquet().limit(0)
+        return rows, schema.names
 
     def _version_file(self, number: int) -> SharedPath:
         return self._root / "versions" / f"{number}.json"

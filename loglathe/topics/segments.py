@@ -15,7 +15,7 @@ from loglathe.operators.ordered import floor_lookup, in_order, previous
 from loglathe.plans.reuse import materialized
 from loglathe.tables.versioned import VersionedTable
 from loglathe.topics.consumers import group_progress
-from loglathe.topics.log import PARTITION, partition_folder
+from loglathe.topics.log import PARTITION, POSITION, partition_folder
 
 SEGMENT_NAME_DIGITS = 20
 
@@ -40,9 +40,10 @@ def segment_file() -> Column:
     return F.concat(partition_folder(), F.lit("/"), name, F.lit(".log"))
 
 
-def locate_offsets(offsets: DataFrame, segments: DataFrame) -> DataFrame:
-    """Add each offset's ``base_offset``, ``relative_offset`` and ``segment_file``; null if it has no segment."""
-    found = floor_lookup(offsets, segments.select(*PARTITION, "base_offset"), PARTITION, "msg_offset", "base_offset")
+def locate_offsets(wanted: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each distinct offset with its ``base_offset``, ``relative_offset`` and ``segment_file``, if it has a segment."""
+    offsets, bases = wanted.select(*POSITION), segments.select(*PARTITION, "base_offset")
+    found = floor_lookup(offsets.distinct(), bases, PARTITION, "msg_offset", "base_offset", sample_of=offsets)
     relative = F.col("msg_offset") - F.col("base_offset")
     return found.withColumns({"relative_offset": relative, "segment_file": segment_file()})
 

@@ -165,6 +165,12 @@ def test_blobs_keep_every_byte_and_a_repeated_load_adds_nothing(spark, folder, o
     assert_rows(events, [(1, "image/png", b"\x00\n\xff"), (2, None, b""), (None, None, b"kept")])
 
 
+def test_damaged_files_are_listed(spark, odd_dir, output):
+    log_files.verify_checksums(spark, f"{odd_dir}/spool_files.parquet", output)
+    damaged = spark.read.parquet(f"{output}/damaged").select("file_name", "verdict")
+    assert_rows(damaged, [(".dot.log", "corrupt"), ("日志 (copy).LOG", "corrupt"), ("lost.log", "missing")])
+
+
 def test_sequence_files_use_the_standard_key_and_value_classes(spark, output):
     write_sequence_files(spark.range(1, numPartitions=1).withColumn("value", F.lit(b"")), "id", "value", output)
     (written,) = Path(output).glob("part-*")

@@ -1,6 +1,7 @@
 """Flows deliver each row once across stops, crashes and outages."""
 
 import logging
+import os
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -44,6 +45,15 @@ def test_ingest_continues_after_a_stop_and_counts_unparsed_lines(spark, inbox, o
     assert_rows(spark.read.parquet(output).select("line_id"), [(1,), (2,), (2,), (3,), (4,)])
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken(spark, inbox, output, progress):
+    inbox.drop("syslog_lines", [line(1)])
+    syslog.ingest_syslog(spark, inbox.path, output, progress)
+    inbox.drop("syslog_lines", [line(2)])
+    os.utime(Path(inbox.path) / "1.parquet", (DAY, DAY))
+    syslog.ingest_syslog(spark, inbox.path, output, progress)
+    assert_rows(spark.read.parquet(output).select("line_id"), [(1,), (2,)])
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, inbox, progress):
     for line_id in range(5):
         inbox.drop("syslog_lines", [line(line_id)])

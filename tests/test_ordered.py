@@ -77,7 +77,7 @@ def test_the_result_does_not_depend_on_where_the_ranges_are_cut(spark, unrelated
 
 def test_a_heavy_key_is_cut_into_small_ranges_despite_a_flood_of_copies(spark):
     rows = spark.range(60_000).select(F.col("id") % 3 == 0, F.greatest("id", F.lit(20_000))).toDF("key", "turn")
-    sizes = Counter(rows_of(rows.distinct().select(Ranges(rows, ["key", "turn"]).number())))
+    sizes = Counter(rows_of(Ranges(rows, ["key", "turn"]).assign(rows.distinct()).select("_range")))
     assert max(sizes.values()) < 0.1 * sizes.total()
 
 

@@ -26,7 +26,7 @@ def test_replaying_the_whole_stream_stores_nothing_twice(spark, inbox, output, t
         orders.store_orders(spark, inbox.path, output, str(tmp_path / "progress"))
     inbox.drop("order_requests", [request(7)])
     orders.store_orders(spark, inbox.path, output, str(tmp_path / "fresh progress"))
-    assert_rows(BatchTable(spark, output).read(), [request(number) for number in (5, 6, 7, 900)])
+    assert_rows(orders.order_table(spark, output).read(), [request(number) for number in (5, 6, 7, 900)])
 
 
 def test_stock_is_deducted_once_across_a_crash_and_a_redelivery(spark, inbox, output, progress, stock):

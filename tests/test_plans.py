@@ -10,7 +10,7 @@ from loglathe.plans.inspection import physical_plan
 from loglathe.plans.layout import cluster_for_write, resize, spread
 from loglathe.plans.reuse import checkpointed, materialized, persisted
 from loglathe.plans.settings import session_settings
-from loglathe.queries import extensions, joins, sampling, search, skew, topics, totals
+from loglathe.queries import extensions, joins, orders, sampling, search, skew, topics, totals
 from loglathe.search.postings import build_postings
 from loglathe.storage.workspace import shared_folder
 from tests.comparing import assert_rows
@@ -79,6 +79,7 @@ def test_settings_are_put_back(spark):
     ("report", "feature"),
     [
         (totals.top_three_per_key, "row_number(), 3, Partial"),
+        (orders.flash_sale_allocation, "row_number(), 1000, Partial"),
         (totals.global_totals, "ReadSchema: struct<quantity:int,amount:decimal(12,2)>"),
         (search.keyword_search_top, "TakeOrderedAndProject"),
         (search.generate_document_ids, "ReadSchema: struct<page_id:bigint,url:string>"),

@@ -14,6 +14,7 @@ from loglathe.tables import keyed
 from loglathe.tables.batches import BatchTable
 from loglathe.tables.changes import alter_table, delete_where, update_where
 from loglathe.tables.compaction import compact_files, measure_files
+from loglathe.tables.history import History
 from loglathe.tables.keyed import KeyedTable
 from loglathe.tables.versioned import VersionedTable
 from tests.comparing import assert_rows, rows_of
@@ -107,6 +108,13 @@ def test_snapshots_never_change_and_stay_readable_after_a_restore(table):
     assert_rows(table.read(table.snapshot("emptied")), [])
 
 
+def test_rows_that_belong_with_an_attachment_cannot_be_changed_alone(table):
+    table.publish(table.attach(table.stage(table.current(), table.read()), "side", table.read()))
+    for change in (compact_files, lambda table: delete_where(table, F.lit(True))):
+        with pytest.raises(ValueError, match="side"):
+            change(table)
+
+
 def test_only_folders_that_nothing_needs_count_as_expired(table):
     table.save_snapshot("first")
     superseded = table.overwrite(table.read(), [])
@@ -184,6 +192,20 @@ def test_a_large_keyed_table_takes_changes_without_rewriting_its_bulk(spark, out
     assert len({listed[0] for listed in parts[:-1]}) == 1
 
 
+def test_history_opens_only_the_batches_that_overlap_and_survives_compaction(spark, output):
+    history = History(spark, output, "id long", ordered_by="id")
+    assert_rows(history.between(0), [])
+    for label, start in [("a", 0), ("b", 10), ("b", 10), ("c", 2**62)]:
+        assert_rows(history.append(spark.range(start, start + 2, numPartitions=1), label), [(start,), (start + 1,)])
+    assert len(history.between(2, 2**62 - 1).inputFiles()) == 1
+    assert_rows(history.between(None, None), [])
+
+    compact_files(VersionedTable(spark, output))
+    assert_rows(history.append(spark.range(0), "c"), [(2**62,), (2**62 + 1,)])
+    history.append(spark.range(5, 6), "d")
+    assert_rows(history.between(1, 10), [(1,), (5,), (10,)])
+
+
 def test_a_database_export_replaces_only_its_own_keys(spark, tmp_path: Path):
     target = DatabaseTable(f"jdbc:derby:memory:{tmp_path.name};create=true", "totals")
     target.upsert(local_rows(spark, [(1, 10), (2, None)], "id long, amount int"), ["id"])
