@@ -15,6 +15,7 @@ from loglathe import queries
 from loglathe.jobs import (
     archiving,
     collection,
+    flash_sale,
     hosts,
     indexing,
     key_value,
@@ -22,6 +23,7 @@ from loglathe.jobs import (
     log_reports,
     messaging,
     orders,
+    relays,
     severity,
     syslog,
     table_upkeep,
@@ -97,8 +99,10 @@ COMMANDS = [
     hosts.keep_latest_status,
     hosts.keep_live_periods,
     hosts.watch_host_states,
+    relays.trace_relays,
     orders.store_orders,
     orders.deduct_stock,
+    flash_sale.settle_flash_sale,
     orders.report_revenue,
     orders.export_daily_totals,
     key_value.rewrite_command_log,
@@ -147,7 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
             elif kind in OPTION_TYPES and parameter.default is parameter.empty:
                 command.add_argument(option, type=OPTION_TYPES[kind], required=True)
             elif kind in OPTION_TYPES:
-                command.add_argument(option, type=OPTION_TYPES[kind], default=parameter.default, help="(%(default)s)")
+                hint = None if parameter.default is None else "default: %(default)s"
+                command.add_argument(option, type=OPTION_TYPES[kind], default=parameter.default, help=hint)
         if signature.return_annotation is DataFrame:
             command.add_argument("--save-to", help="write the result as Parquet instead of showing its first rows")
     return parser

@@ -21,14 +21,17 @@ REQUEST_FIELDS = {
 ABSENT = "-"
 
 
-def parse_request(line: ColumnLike) -> Column:
-    """A struct of the six fields, absent ones null; null if the line has another form."""
-    pieces = F.split(line, " ")
-    fields = (
-        F.nullif(F.get(pieces, place), F.lit(ABSENT)).try_cast(kind).alias(name)
+def split_request(line: ColumnLike) -> Column:
+    """The six pieces of a request line; null if the line has another form."""
+    return F.when(as_column(line).rlike(REQUEST_LINE), F.split(line, " "))
+
+
+def request_fields(pieces: str) -> list[Column]:
+    """The pieces of a request line as named and typed columns, absent ones null."""
+    return [
+        F.nullif(F.get(pieces, place), F.lit(ABSENT)).cast(kind).alias(name)
         for place, (name, kind) in enumerate(REQUEST_FIELDS.items())
-    )
-    return F.when(as_column(line).rlike(REQUEST_LINE), F.struct(*fields))
+    ]
 
 
 def search_phrase_decoder(parameter: str = "q") -> Callable[[bytes | None], str | None]:

@@ -4,19 +4,31 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.operators.joins import lookup
 from loglathe.operators.keys import top_per_key
 from loglathe.operators.ordered import in_order, row_number, running_sum
 from loglathe.plans.reuse import materialized, measured
+from loglathe.schemas import read_as
+from loglathe.sinks.files import write_files
 
 PRODUCT = ["sku_id"]
 ARRIVAL = ["requested_at", "request_id"]
 SMALL_STOCK = 1000
 
 
+def settle_flash_sale(spark: SparkSession, source: str, stock: str, output: str) -> None:
+    """Write which requests get a place in their product's queue, and which are filled from its stock.
+
+    These are the tables ``admissions`` and ``allocations`` in ``output``.
+    """
+    requests, stock_levels = read_as(spark, source, "order_requests"), read_as(spark, stock, "stock_levels")
+    write_files(admit(requests, stock_levels), f"{output}/admissions")
+    write_files(allocate(requests, stock_levels), f"{output}/allocations")
+
+
 def _with_stock(requests: DataFrame, stock_levels: DataFrame) -> DataFrame:
     """Add each product's ``stock``, at least 0; null for a product that is not listed."""
     return lookup(requests, stock_levels.select("sku_id", F.greatest("on_hand", F.lit(0)).alias("stock")), PRODUCT)

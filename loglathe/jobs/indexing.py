@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglathe.functions.access_log import parse_request
+from loglathe.functions.access_log import request_fields, split_request
 from loglathe.functions.strict_json import FIELDS_TYPE, object_fields
 from loglathe.functions.text import utf8_text
 from loglathe.operators.keys import top_rows
@@ -75,13 +75,14 @@ def index_user_logs(
     ]
 
     def split(messages: DataFrame) -> list[DataFrame]:
-        requests = messages.where(F.col("request").isNotNull()).select(*MESSAGE_ID, "produced_at", "request.*")
+        accepted = messages.where(F.col("request").isNotNull())
+        requests = accepted.select(*MESSAGE_ID, "produced_at", *request_fields("request"))
         terms = field_terms(requests, MESSAGE_ID, whole=["client", "user", "method", "status"], texts=["path"])
         postings = terms.groupBy("field", "term", *MESSAGE_ID).agg(F.count("*").alias("tf"))
         rejected = messages.where(F.col("request").isNull()).drop("request")
         return [rejected, requests, postings.sortWithinPartitions("term", "field")]
 
-    parsed = stream_topic(spark, source, topic, pace).withColumn("request", parse_request(utf8_text("msg_value")))
+    parsed = stream_topic(spark, source, topic, pace).withColumn("request", split_request(utf8_text("msg_value")))
     split_into_tables(parsed, split, tables, progress, pace)
 
 

@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.operators.keys import collect_bounded, newest_per_key, top_rows
+from loglathe.operators.keys import newest_per_key, top_rows
+from loglathe.operators.local import collect_bounded
 from loglathe.operators.ordered import in_order, previous
 from loglathe.schemas import read_as
 from loglathe.sinks.inspection import counted

@@ -1,9 +1,11 @@
 """The collection network, in which every host's agent forwards its logs to at most one other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.operators.chains import resolve_chains, roll_up_chains
+from loglathe.schemas import read_as
+from loglathe.sinks.files import write_files
 
 STATUS_BY_ENDING = {"closed": "delivered", "dangling": "broken"}
 
@@ -20,3 +22,10 @@ def relay_loads(hosts: DataFrame, lines: DataFrame) -> DataFrame:
     senders = hosts.select("host_id", "forwards_to").join(sent, "host_id", "left").fillna(0, "own_lines")
     loads = roll_up_chains(senders, "host_id", "forwards_to", "own_lines")
     return loads.withColumnsRenamed({"sources": "source_hosts", "total": "total_lines"})
+
+
+def trace_relays(spark: SparkSession, hosts: str, source: str, output: str) -> None:
+    """Write each host's route to its collector, and how many of the lines in ``source`` pass through it."""
+    network = read_as(spark, hosts, "log_hosts")
+    loads = relay_loads(network, read_as(spark, source, "syslog_lines"))
+    write_files(relay_routes(network).join(loads, "host_id"), output)

@@ -22,6 +22,7 @@ from loglathe.operators.joins import lookup
 from loglathe.plans.layout import cluster_for_write
 from loglathe.schemas import SCHEMAS, read_as
 from loglathe.sinks.inspection import log_events
+from loglathe.sources.raw_files import read_lines, whole_files
 from loglathe.streaming.dedup import drop_repeats
 from loglathe.streaming.delivery import Failover, Sink, fan_out, first_match
 from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch, land, read_stream
@@ -85,6 +86,12 @@ def write_rolling_files(
     land(lines, output, progress, replace(pace, every=roll_every), file_format="text")
 
 
+def read_rolling_files(spark: SparkSession, output: str) -> DataFrame:
+    """Every ``line`` of the closed files, byte for byte. Spark's text reader would drop a leading U+FEFF."""
+    closed = spark.read.format("binaryFile").load(output).select("_metadata.file_name", F.col("length").alias("size"))
+    return read_lines(whole_files(closed), output).select(F.col("line").cast("string"))
+
+
 def standard_routes() -> list[tuple[str, Column]]:
     """Test hosts first, then lines that cannot be judged, security matters and errors."""
     return [
@@ -116,10 +123,10 @@ def route_syslog(
 
     def handle(batch: Batch) -> None:
         known = lookup(batch.rows, read_as(spark, hosts, "log_hosts"), ["host_id"])
-        known = known.withColumns({"severity": severity(priority("line")), "facility": facility(priority("line"))})
         table.append(known.select(*lines.columns, route.alias("route")), batch.label)
 
-    for_each_batch(lines, handle, progress, pace)
+    judged = lines.withColumns({"severity": severity(priority("line")), "facility": facility(priority("line"))})
+    for_each_batch(judged, handle, progress, pace)
 
 
 def copy_tables(spark: SparkSession, output: str) -> dict[str, BatchTable]:

@@ -20,11 +20,12 @@ from loglathe.sinks.files import write_files
 WILDCARD = "<*>"
 # What may precede the message proper: up to six pieces of a header, then ``program[pid]: ``.
 PROGRAM_TAG = r"\A(?:\S++ ++){0,6}?[^\s\[]++\[\d+\]: "
-VALUE_PATTERNS = (
-    r'"[^"]*+"',
-    r"(?<==)\S*+",
-    r"(?<!\S)[^\s=\d/@]*+[\d/@][^\s=]*+(?!=)",
-)
+# What is plainly a value, and its mask: quoted text, what follows '=', and words with a digit, '/' or '@'.
+VALUE_MASKS = {
+    r'"[^"]*+"': WILDCARD,
+    r"=[^ ]*+": f"={WILDCARD}",
+    r" [^ =/-9@]*+[/-9@][^ =]*+(?!=)": f" {WILDCARD}",
+}
 WILDCARD_RUN = r"(?<!\S)<\*>(?: <\*>(?!\S))++"
 # The same word and a value, three times or more, as in the frames of a stack trace.
 REPEATED_FRAME = r"(?<!\S)(\S++ <\*>)(?: \1(?!\S)){2,}+"
@@ -34,9 +35,10 @@ CONTEXT = ["place", "before", "after"]
 def message_shape(line: str) -> Column:
     """A line's message without its header, with plain values masked and white space made uniform."""
     message = F.regexp_replace(syslog_fields(line)["message"], PROGRAM_TAG, "")
-    for pattern in VALUE_PATTERNS:
-        message = F.regexp_replace(message, pattern, WILDCARD)
-    return F.coalesce(F.array_join(words(message), " "), F.lit(""))
+    message = F.concat_ws(" ", F.lit(""), words(message))
+    for pattern, mask in VALUE_MASKS.items():
+        message = F.regexp_replace(message, pattern, mask)
+    return F.ltrim(message)
 
 
 def _mask_slots(shapes: DataFrame, min_variants: int) -> DataFrame:

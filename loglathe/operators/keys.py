@@ -1,12 +1,9 @@
 """Small operations on keyed rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -39,18 +36,3 @@ def top_rows(df: DataFrame, order_by: Sequence[Column | str], count: int) -> Dat
     """The first ``count`` rows of the whole table, led by their ``place``, without sorting the rest."""
     first = df.orderBy(*order_by).limit(count)
     return first.select(F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*")
-
-
-def collect_bounded(df: DataFrame, max_rows: int) -> list[Row]:
-    """Hand a small result to the caller, and refuse rather than truncate a larger one."""
-    rows = df.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"the result has more than {max_rows} rows; write it to a table instead")
-    return rows
-
-
-def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of the caller's as a DataFrame whose size the optimizer knows."""
-    fields = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields)

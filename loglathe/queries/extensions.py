@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.access_log import search_phrase_decoder
 from loglathe.functions.text import total_bytes
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from loglathe.operators.user_functions import Combiner, combine_by_key, generate_rows, map_slices, map_values
 from loglathe.plans.layout import spread
 from loglathe.queries import sql

@@ -12,7 +12,6 @@ from loglathe.jobs import collection, syslog, uploads
 from loglathe.queries import sql
 from loglathe.queries.setting import job_folders
 from loglathe.schemas import SCHEMAS, read_as, read_table, table_path
-from loglathe.sources.formats import read_text
 from loglathe.sources.sequence import land_sequence
 from loglathe.streaming.delivery import Failover, fan_out
 from loglathe.streaming.rehearsal import deliveries, expecting_crash, failing_sink
@@ -106,7 +105,7 @@ def syslog_rolling_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct text in the rolling files once all syslog lines are written, and how often it is there."""
     folders = job_folders(spark, "rolling")
     syslog.write_rolling_files(spark, table_path(data_dir, "syslog_lines"), folders.output, folders.progress)
-    return read_text(spark, folders.output).groupBy("line").agg(F.count("*").alias("copies"))
+    return syslog.read_rolling_files(spark, folders.output).groupBy("line").agg(F.count("*").alias("copies"))
 
 
 SYSLOG_ROLLING_FILES_SQL = """

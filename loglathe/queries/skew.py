@@ -18,7 +18,7 @@ from loglathe.operators.aggregates import (
     salted_aggregate,
     sum_of,
 )
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from loglathe.operators.skew import hot_keys, skew_report
 from loglathe.queries import sql
 from loglathe.schemas import read_table, table_path

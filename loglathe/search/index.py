@@ -8,15 +8,13 @@ from pyspark.sql.types import DataType, StructType
 
 from loglathe.operators.keys import newest_per_key
 from loglathe.plans.reuse import persisted
-from loglathe.plans.settings import parallelism, session_settings
+from loglathe.plans.settings import parallelism
 from loglathe.search.matching import Searcher
 from loglathe.search.postings import build_postings, dictionary_of
 from loglathe.tables.keyed import KeyedTable
 from loglathe.tables.versioned import VersionedTable
 
 MAX_SHARDS = 1024
-# Keeps the writer from sorting by shard again, which is slow where nearly all rows of a task tie.
-WRITE_AS_SORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def _shard(term: Column, shards: int) -> Column:
@@ -39,9 +37,9 @@ class DocumentIndex:
         shards = min(parallelism(self._spark), MAX_SHARDS)
         # Rebalancing gives each shard a task, and splits one with a very common term over several.
         postings = build_postings(documents, "doc_id", "text").hint("rebalance", shards, "term")
-        laid_out = postings.sortWithinPartitions("term", "doc_id").withColumn("shard", _shard(F.col("term"), shards))
-        with session_settings(self._spark, WRITE_AS_SORTED):
-            staged = self._table.stage(self._table.current(), laid_out, ["shard"])
+        sharded = postings.withColumn("shard", _shard(F.col("term"), shards))
+        laid_out = sharded.sortWithinPartitions("shard", "term", "doc_id")
+        staged = self._table.stage(self._table.current(), laid_out, ["shard"])
         dictionary = dictionary_of(self._table.read(staged)).sortWithinPartitions("term")
         self._table.publish(self._table.attach(staged, "dictionary", dictionary), shards=shards)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.text import tokenize
 from loglathe.operators.joins import lookup
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from loglathe.plans.layout import spread
 from loglathe.plans.reuse import materialized, measured
 from loglathe.search.postings import scan_postings

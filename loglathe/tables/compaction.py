@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loglathe.operators.joins import lookup
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from loglathe.plans.reuse import materialized, measured
 from loglathe.tables.versioned import Version, VersionedTable, partition_of
 

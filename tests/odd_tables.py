@@ -113,7 +113,7 @@ def _syslog_lines(pick: random.Random) -> list[tuple]:
     times = [at(0), at(600, -1), at(600), at(3600), at(DAY, -1), at(DAY), at(DAY + 7)]
     hosts = [1, 1, 1, 2, 3, 20, 45, -5, 999, None]
     rows = [(number - 3, pick.choice(hosts), pick.choice(times), "udp", line) for number, line in enumerate(LINES * 6)]
-    return [*rows, *rows[:10], *[rows[0]] * 50]
+    return [(2**63 - 1, -(2**63), at(-1e10), None, "\ufeffbyte order mark first"), *rows, *rows[:10], *[rows[0]] * 50]
 
 
 def _log_hosts() -> list[tuple]:

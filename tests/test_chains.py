@@ -5,7 +5,7 @@ import random
 import pytest
 
 from loglathe.operators.chains import resolve_chains, roll_up_chains
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from tests.comparing import assert_rows
 
 

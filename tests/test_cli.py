@@ -44,6 +44,29 @@ def test_a_table_is_loaded_changed_and_restored(spark, inbox, output):
     assert_rows(VersionedTable(spark, output).read(), [("a", "1"), ("b", "2")] * 2)
 
 
+def test_relays_are_traced(spark, odd_dir, output):
+    hosts, lines = f"{odd_dir}/log_hosts.parquet", f"{odd_dir}/syslog_lines.parquet"
+    main(["trace-relays", "--hosts", hosts, "--source", lines, "--output", output])
+    traced = spark.read.parquet(output).where("host_id IN (3, 8, 50)")
+    expected = [(3, "loop", None, 5), (8, "broken", 1, 1), (50, "delivered", 40, 40)]
+    assert_rows(traced.select("host_id", "status", "hops", "source_hosts"), expected)
+
+
+def test_a_flash_sale_is_settled(spark, inbox, odd_dir, output):
+    inbox.drop("order_requests", [(number, None, 3, at(number), units) for number, units in enumerate([8, 3, 2])])
+    stock = f"{odd_dir}/stock_levels.parquet"
+    main(["settle-flash-sale", "--source", inbox.path, "--stock", stock, "--output", output])
+    assert_rows(spark.read.parquet(f"{output}/admissions").select("request_id", "place"), [(0, 1), (1, 2), (2, 3)])
+    allocations = spark.read.parquet(f"{output}/allocations").drop("sku_id")
+    assert_rows(allocations, [(0, "filled", 2), (1, "refused", None), (2, "filled", 0)])
+
+
+def test_an_index_is_built_and_searched(spark, odd_dir, output, capsys):
+    main(["build-document-index", "--documents", f"{odd_dir}/documents.parquet", "--index", output])
+    main(["search-index", "--index", output, "--keywords", "QUE", "--count", "1"])
+    assert "|1|3|300|1|0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_report_is_saved_and_an_unknown_one_is_refused(spark, odd_dir, output):
     main(["report", "--name", "small_table_lookup", "--data-dir", odd_dir, "--save-to", output])
     assert spark.read.parquet(output).count() == 6

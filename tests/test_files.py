@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.events import header
 from loglathe.jobs import archiving, log_files, tailing, uploads
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from loglathe.sinks.files import write_sequence_files
 from loglathe.sources.raw_files import list_files, read_lines, read_numbered_lines
 from loglathe.tables.batches import BatchTable

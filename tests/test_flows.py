@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.events import header
 from loglathe.jobs import collection, syslog, uploads
-from loglathe.sources.formats import read_text
 from loglathe.sources.sequence import land_sequence
 from loglathe.streaming.delivery import Failover, fan_out
 from loglathe.streaming.flow import Pace, for_each_batch
@@ -93,7 +92,7 @@ def test_a_running_flow_rolls_to_new_files_and_leaves_closed_ones_alone(spark, i
                 query.stop()
     flow.result()
     assert list(closed.values()) == [b"first\r\n"] and closed.items() < files().items()
-    assert_rows(read_text(spark, output), [("first\r",), ("",)])
+    assert_rows(syslog.read_rolling_files(spark, output), [("first\r",), ("",)])
 
 
 def test_routing_takes_the_callers_rules_in_order_and_survives_a_crash(spark, inbox, output, progress, odd_dir):

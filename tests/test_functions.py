@@ -13,7 +13,7 @@ from loglathe.functions.strict_json import event_array, object_fields
 from loglathe.functions.syslog import priority, syslog_fields
 from loglathe.functions.text import row_to_line, tokenize, utf8_text
 from loglathe.functions.times import floor_time, labelled_time, time_label, utc_date
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from tests.building import at
 from tests.comparing import rows_of
 

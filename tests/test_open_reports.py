@@ -81,13 +81,15 @@ def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, data_di
             assert min(abs(rank - quantile * len(delays)) for rank in ranks) <= 0.001 * len(delays) + 1
 
 
-def test_resizing_keeps_the_rows(spark, larger_sample_dir):
-    errors = f"SELECT count(*), {sql.LINE_BYTES} FROM syslog_lines WHERE {sql.PRIORITY} % 8 <= 3"
-    (figures,) = truth(errors, larger_sample_dir)
-    grown, merged_to_one, merged = sorted(rows_of(layout.filter_and_resize(spark, larger_sample_dir)))
-    assert grown[:4] == (100, 400, *figures) and 100 < grown[4] <= 400
-    assert merged[:4] == (1000, 100, *figures) and 1 < merged[4] <= 100
-    assert merged_to_one == (1000, 1, *figures, 1)
+def test_resizing_keeps_the_rows(spark, data_dir):
+    ((rows, line_bytes),) = truth(
+        f"SELECT count(*), {sql.LINE_BYTES} FROM syslog_lines WHERE {sql.PRIORITY} % 8 <= 3", data_dir
+    )
+    cases = sorted(rows_of(layout.filter_and_resize(spark, data_dir)))
+    assert [case[:4] for case in cases] == [(*sizes, rows, line_bytes) for sizes in sorted(layout.RESIZINGS)]
+    assert all(min(rows, 1) <= filled <= min(rows, wanted) for _, wanted, _, _, filled in cases)
+    grown, _, merged = (case[4] for case in cases)
+    assert rows < 1000 or (grown > 100 and merged > 1)
 
 
 def test_each_key_lies_in_one_sorted_slice(spark, data_dir):

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from loglathe.operators.ordered import (
     Ranges,
     cogroup,

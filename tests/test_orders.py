@@ -3,7 +3,7 @@ import random
 import pytest
 
 from loglathe.jobs import flash_sale, orders
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from loglathe.tables.batches import BatchTable
 from loglathe.tables.versioned import VersionedTable
 from tests.building import at, write_table

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from loglathe.jobs import indexing
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from loglathe.plans.inspection import physical_plan
 from loglathe.queries import search
 from loglathe.schemas import table_path

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loglathe.operators import aggregates
 from loglathe.operators.expansion import expand_units
 from loglathe.operators.joins import LEFT_DRIVEN, STRATEGIES, isolated_join, lookup, salted_join
-from loglathe.operators.keys import collect_bounded, local_rows
+from loglathe.operators.local import collect_bounded, local_rows
 from loglathe.operators.skew import heavy_keys, skew_report
 from loglathe.plans.inspection import physical_plan
 from loglathe.plans.settings import session_settings

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from loglathe.plans.inspection import physical_plan
 from loglathe.sinks.database import DatabaseTable
 from loglathe.storage.paths import SharedPath

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from loglathe.jobs import messaging
-from loglathe.operators.keys import local_rows
+from loglathe.operators.local import local_rows
 from loglathe.schemas import SCHEMAS
 from loglathe.tables.batches import BatchTable
 from loglathe.tables.versioned import VersionedTable
