@@ -45,7 +45,8 @@ def publish_syslog(
     lines = lines.where(F.col("received_at") >= since) if since else lines
     lines = lines.where(F.col("received_at") < until) if until else lines
     lines = lines.withColumn("partition_id", F.coalesce(F.pmod("host_id", F.lit(partitions)), F.lit(0)))
-    Topic(spark, log, topic).publish(load, lines.distinct(), ["received_at", "line_id"], sample_of=lines)
+    arrival = ["received_at", "line_id"]
+    Topic(spark, log, topic).publish(load, lines.dropDuplicates(["partition_id", *arrival]), arrival, sample_of=lines)
 
 
 def consume_as_group(
@@ -76,12 +77,12 @@ def catch_up(
     next turn only when it has stored the one before, so the limit also holds right after a restart.
     ``max_batches`` ends this run early.
     """
-    queue, inbox = SharedPath(spark, progress) / "queue", SharedPath(spark, progress) / "inbox"
+    queue, inbox, stored = (SharedPath(spark, progress) / name for name in ("queue", "inbox", "stored"))
     delivered = BatchTable(spark, output)
     if not queue.exists():
         backlog = backlog_of(read_as(spark, source, "topic_messages"), read_as(spark, reads, "consumer_reads"), group)
         _queue_in_turns(backlog, ["msg_offset", "topic", "partition_id"], batch_limit, queue)
-    first_turn = len(delivered.labels())
+    first_turn = len(stored.names())
 
     def admit(turn: int) -> None:
         if (max_batches is None or turn < first_turn + max_batches) and (queue / f"turn={turn}").exists():
@@ -89,6 +90,7 @@ def catch_up(
 
     def deliver(batch: Batch) -> None:
         delivered.append(batch.rows.withColumn("batch_no", F.lit(batch.number).cast("long")), batch.label)
+        (stored / f"turn-{batch.number}").make_folder()
         admit(batch.number + 1)
 
     inbox.make_folder()
@@ -161,7 +163,7 @@ def _telling_reads(reads: DataFrame, deadline: timedelta) -> DataFrame:
     """
     stretches = reads.groupBy(*ALERT_KEY, floor_time("read_at", deadline))
     ends = stretches.agg(F.array(F.min("read_at"), F.max("read_at")).alias("ends"))
-    return ends.select(*ALERT_KEY, F.explode(F.array_distinct("ends")).alias("read_at")).sortWithinPartitions("read_at")
+    return ends.select(*ALERT_KEY, F.explode(F.array_distinct("ends")).alias("read_at"))
 
 
 def apply_retention(

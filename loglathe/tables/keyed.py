@@ -50,7 +50,8 @@ class KeyedTable:
         keys, rows = keys.select(*self.keys), rows.to(self._schema)
         if rewritten:
             rows = null_safe_join(self._rows(base.with_parts(rewritten)), keys, self.keys, "left_anti").union(rows)
-        staged = self._table.stage(base, rows.sortWithinPartitions(self._schema.names[0]))
+        # Rebalancing makes files of a sensible size; sorting lets reads skip by the first column.
+        staged = self._table.stage(base, rows.hint("rebalance").sortWithinPartitions(self._schema.names[0]))
         if kept:
             staged = self._note_outdated(base, staged, keys, kept_lists=kept_count - 1)
         self._table.publish(staged, kept, label=label)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglathe.operators.joins import lookup
 from loglathe.operators.ordered import floor_lookup, in_order, previous
-from loglathe.plans.reuse import materialized
+from loglathe.plans.reuse import materialized, measured
 from loglathe.tables.versioned import VersionedTable
 from loglathe.topics.consumers import group_progress
 from loglathe.topics.log import PARTITION, POSITION, partition_folder
@@ -60,12 +60,29 @@ def expire_segments(log: SegmentedLog, reads: DataFrame, closed_before: datetime
     slowest = group_progress(reads).groupBy(*PARTITION).agg(F.min(F.struct("committed_offset")).alias("slowest"))
     consumed = F.col("slowest").isNull() | (F.col("slowest.committed_offset") >= F.col("successor.base_offset"))
     expired = (F.col("successor.opened_at") < closed_before) & consumed
-    judged = materialized(lookup(chained, slowest, PARTITION).select(*log.segments.columns, expired.alias("expired")))
+    verdict = [F.col("successor.base_offset").alias("last_offset"), expired.eqNullSafe(True).alias("expired")]
+    judged = materialized(lookup(chained, slowest, PARTITION).select(*log.segments.columns, *verdict))
+    return SegmentedLog(_surviving(log.messages, judged), judged.where(~F.col("expired")).select(*log.segments.columns))
 
-    verdicts = judged.select(*PARTITION, "base_offset", "expired")
-    placed = floor_lookup(log.messages, verdicts, PARTITION, "msg_offset", "base_offset")
-    stays = ~F.col("expired").eqNullSafe(True)
-    return SegmentedLog(placed.where(stays).select(*log.messages.columns), judged.where(stays).drop("expired"))
+
+def _surviving(messages: DataFrame, segments: DataFrame) -> DataFrame:
+    """The messages outside the ``expired`` segments.
+
+    A partition's expired segments nearly always form one unbroken run of offsets, which a filter
+    removes without shuffling the log. Only within a broken run is each message's segment looked up.
+    """
+    low, high = F.min("base_offset"), F.max("last_offset")
+    covered = F.sum(F.col("last_offset") - F.col("base_offset"))
+    runs = segments.where("expired").groupBy(*PARTITION)
+    runs = measured(runs.agg(low.alias("_low"), high.alias("_high"), (covered < high - low).alias("_broken")))
+    placed = lookup(messages, runs, PARTITION)
+    in_run = ((F.col("msg_offset") > F.col("_low")) & (F.col("msg_offset") <= F.col("_high"))).eqNullSafe(True)
+    outside = placed.where(~in_run).select(*messages.columns)
+    if runs.where("_broken").isEmpty():
+        return outside
+    verdicts = segments.select(*PARTITION, "base_offset", "expired")
+    located = floor_lookup(placed.where(in_run & F.col("_broken")), verdicts, PARTITION, "msg_offset", "base_offset")
+    return outside.unionByName(located.where(~F.col("expired")).select(*messages.columns))
 
 
 def retention_report(before: SegmentedLog, after: SegmentedLog) -> DataFrame:

@@ -67,6 +67,10 @@ def test_the_batch_limit_holds_after_a_crash_and_after_a_stop(spark, tmp_path, o
     assert sorted(row[:2] for row in delivered) == [row[2:4] for row in messages[3:]]
     assert Counter(row[2] for row in delivered) == {0: 3, 1: 3, 2: 3, 3: 2}
 
+    later_log = write_table(tmp_path / "later.parquet", "topic_messages", [message(8), message(9)])
+    messaging.catch_up(spark, later_log, reads, output, str(tmp_path / "later progress"), "indexer", 1)
+    assert BatchTable(spark, output).read().count() == len(delivered) + 2
+
 
 def test_alerts_go_by_the_times_in_the_rows_not_by_their_arrival(spark, inbox, tmp_path, output, progress):
     reads = Inbox(tmp_path / "reads")
@@ -99,3 +103,14 @@ def test_retention_waits_for_the_slowest_group_and_a_second_run_deletes_nothing(
     assert_rows(retention_report(log, retained).drop("topic"), [(0, 1, 1, 5, 1), (1, 0, 0, 6, 1), (2, 3, 3, 3, 1)])
     again = retention_report(retained, expire_segments(retained, reads, at(DAY)))
     assert_rows(again.select("segments_deleted", "messages_deleted"), [(0, 0)] * 3)
+
+
+def test_a_young_segment_between_two_old_ones_stays(spark):
+    segments = [("user_log", 0, base, at(opened)) for base, opened in {0: 0, 2: 1, 4: DAY, 6: 2}.items()]
+    log = SegmentedLog(
+        local_rows(spark, [message(offset) for offset in range(8)], SCHEMAS["topic_messages"]),
+        local_rows(spark, segments, SCHEMAS["topic_segments"]),
+    )
+    retained = expire_segments(log, local_rows(spark, [], SCHEMAS["consumer_reads"]), at(DAY))
+    assert_rows(retained.messages.select("msg_offset"), [(0,), (3,), (4,), (7,)])
+    assert_rows(retained.segments.select("base_offset"), [(2,), (6,)])
