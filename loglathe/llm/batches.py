@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
-LONG_SPAN_BYTES = 64
+LONG_SPAN_BYTES = 128
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -118,6 +118,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: in
     hashes = mix(by_length.take(lengths, mode="clip") ^ (octets[starts] & masks.take(lengths, mode="clip")))
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, LONG_SPAN_BYTES, 8):
+        if not len(longer):
+            break
         left = lengths[longer] - done
         hashes[longer] = mix(hashes[longer] ^ (octets[starts[longer] + done] & masks.take(left, mode="clip")))
         longer = longer[left > 8]

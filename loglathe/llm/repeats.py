@@ -29,6 +29,7 @@ from loglathe.llm.batches import (
     covered,
     flat_bytes,
     flat_lists,
+    owners,
     small_batches,
     span_hashes,
     span_lists,
@@ -39,7 +40,7 @@ from loglathe.llm.suffix_array import DIVERSE, branching_suffixes, maximal_inter
 
 BLOCK_BYTES = 1 << 16
 ROWS_PER_BATCH = 10_000
-FRAGMENT_SCHEMA = "bucket long, fragment binary, seed_at int, doc_id long, starts array<int>"
+FRAGMENT_SCHEMA = "bucket long, text binary, seed_at int, doc_id long, starts array<int>"
 GROUP_SCHEMA = "group_id binary, length int, doc_id long, start int, is_first boolean"
 CUT_SCHEMA = "kept binary, n_bytes long, n_removed long, removed array<struct<start long, length long>>"
 
@@ -123,8 +124,8 @@ def _shared_fragments(batches: Iterator[pa.RecordBatch], min_length: int) -> Ite
         yield from ((*fragment, found) for fragment, found in starts.items())
 
 
-def _bucket_groups(rows: list[tuple], min_length: int) -> Iterator[tuple]:
-    """The occurrences of the maximal repeats among one bucket's fragments."""
+def _bucket_groups(rows: list[tuple], min_length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """The maximal repeats among one bucket's fragments: each one's length, and all its occurrences."""
     places = defaultdict(list)
     for _, fragment, seed_at, doc_id, starts in rows:
         places[fragment, seed_at] += [(doc_id, start) for start in starts]
@@ -136,38 +137,40 @@ def _bucket_groups(rows: list[tuple], min_length: int) -> Iterator[tuple]:
             (text, _), found = entries[number]
             skipped = len(text) - len(suffix)
             occurrences += [(doc_id, start + skipped) for doc_id, start in found]
-        group_id, first = md5(suffixes[0][0][:length], usedforsecurity=False).digest(), min(occurrences)
-        yield from [(group_id, length, *occurrence, occurrence == first) for occurrence in occurrences]
+        yield length, occurrences
 
 
-def _crowded_groups(fragments: DataFrame, min_length: int) -> DataFrame:
-    """The groups of buckets too large for a task: the top level of their interval tree, found by aggregation."""
-    placed = fragments.select("fragment", "doc_id", F.explode("starts").alias("at"))
-    distinct = placed.groupBy("fragment").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
-    offsets = F.explode(F.sequence(F.lit(0), F.length("fragment") - min_length))
-    strings = distinct.withColumn("offset", offsets).select(
-        F.unhex(F.md5(F.substring("fragment", F.col("offset") + 1, min_length))).alias("group_id"),
-        F.unhex(F.md5("fragment")).alias("fragment"),
-        "offset",
-        "n",
-        F.struct("first.doc_id", (F.col("first.at") + F.col("offset")).alias("start")).alias("first"),
-    )
-    repeated = with_totals(strings, ["group_id"], total=F.sum("n"), earliest=F.min("first")).where(F.col("total") > 1)
-    held = repeated.groupBy("fragment", F.xxhash64("fragment")).agg(
-        F.collect_list(F.struct("group_id", "offset", "earliest")).alias("strings")
-    )
-    found = placed.withColumn("fragment", F.unhex(F.md5("fragment"))).join(held, "fragment")
-    start = (F.col("at") + F.col("offset")).alias("start")
-    is_first = F.struct("doc_id", start) == F.col("earliest")
-    return found.select("doc_id", "at", F.inline("strings")).select(
-        "group_id", F.lit(min_length).alias("length"), "doc_id", start, is_first.alias("is_first")
-    )
-
+def _bucket_spans(rows: list[tuple], min_length: int, spare_first: bool) -> list[tuple]:
+    """The longest group at each place. Intervals close from the inside out, so that is the first to name it."""
+    longest = {}
+    for length, occurrences in _bucket_groups(rows, min_length):
+        spared = min(occurrences) if spare_first else None
+        for occurrence in occurrences:
+            if occurrence != spared:
+                longest.setdefault(occurrence, length)
+    return [(*occurrence, length) for occurrence, length in longest.items()]
 
-def _fragment_groups(docs: DataFrame, members: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
-    """Every occurrence of the repeats that are maximal within fragments, among the documents in ``members``.
 
-    A repeat that reaches beyond a fragment comes as overlapping groups, which cover the same bytes.
+def _string_marks(batch: pa.RecordBatch, min_length: int) -> Marks:
+    """A 128-bit fingerprint of every string of ``min_length`` bytes in every occurrence of some fragments."""
+    data, bounds = flat_bytes(batch["text"])
+    row, starts = flat_lists(batch["starts"])
+    string_bounds = bounds_of(np.diff(bounds)[row] - min_length + 1)
+    occurrence = owners(string_bounds)
+    offsets = np.arange(len(occurrence)) - string_bounds[occurrence]
+    at = bounds[row[occurrence]] + offsets
+    key, check = (span_hashes(data, at, at + min_length, seed).view(np.int64) for seed in (0, 1))
+    places = (starts.to_numpy()[occurrence] + offsets).astype(np.int32)
+    return {"key": key, "check": check, "doc_id": batch["doc_id"].to_numpy()[row[occurrence]], "place": places}
+
+
+def _repeated_spans(
+    docs: DataFrame, members: DataFrame, min_length: int, max_bucket: int, spare_first: bool
+) -> DataFrame:
+    """Per document in ``members``, the ``spans`` at which it holds a repeat, perhaps but for each one's first.
+
+    A repeat that reaches beyond a fragment comes as overlapping spans, which cover the same bytes. A bucket
+    too large for a task is spread out by fingerprint, which gives the top level of its interval tree.
     """
     if min_length < 1:
         raise ValueError("a repeat needs at least one byte")
@@ -177,10 +180,22 @@ def _fragment_groups(docs: DataFrame, members: DataFrame, min_length: int, max_b
     seeds = stored(seeds.join(members, "doc_id", "left_semi").withColumnRenamed("marks", "seeds"))
     cut_out = partial(_shared_fragments, min_length=min_length)
     fragments = stored(_map_rows(texts.join(seeds, "doc_id"), cut_out, FRAGMENT_SCHEMA))
-    crowded = stored(fragments.groupBy("bucket").count().where(F.col("count") > max_bucket))
-    scan = partial(_bucket_groups, min_length=min_length)
-    groups = _map_buckets(fragments.join(crowded, "bucket", "left_anti"), scan, GROUP_SCHEMA)
-    return groups.unionByName(_crowded_groups(fragments.join(crowded, "bucket", "left_semi"), min_length))
+    sizes = fragments.groupBy("bucket").agg(F.count("*").alias("rows"), F.sum(F.size("starts")).alias("size"))
+    crowded = stored(sizes.where(F.col("rows") > max_bucket))
+
+    scan = partial(_bucket_spans, min_length=min_length, spare_first=spare_first)
+    scanned = _map_buckets(fragments.join(crowded, "bucket", "left_anti"), scan, "doc_id long, start int, length int")
+    spread_out = repeated_marks(
+        fragments.join(crowded, "bucket", "left_semi"),
+        partial(_string_marks, min_length=min_length),
+        ["key", "check", "doc_id", "place"],
+        total_size(crowded) * min_length,
+        spare_first,
+    )
+    strings = F.transform("marks", lambda start: F.struct(start.alias("start"), F.lit(min_length).alias("length")))
+    spans = spread_out.select("doc_id", strings.alias("spans"))
+    spans = spans.union(scanned.select("doc_id", F.array(F.struct("start", "length"))))
+    return stored(spans.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def _suffix_stretches(batches: Iterator[pa.RecordBatch], known: int, reach: int) -> Iterator[tuple]:
@@ -208,12 +223,11 @@ def maximal_repeats(docs: DataFrame, min_length: int = 100, max_bucket: int = 40
     A string at which over ``max_bucket`` candidates start is reported with all of them but not followed
     further, and has ``is_maximal`` false.
     """
-    members = text_copies(docs)
     texts = identified_texts(docs).dropDuplicates(["doc_id"]).withColumn("text", F.col("text").cast("binary"))
-    tied, known, found = stored(_fragment_groups(docs, members, min_length, max_bucket)), min_length, []
-    while not found or not tied.isEmpty():
+    spans = _repeated_spans(docs, text_copies(docs), min_length, max_bucket, spare_first=False)
+    starts, known, found = spans.select("doc_id", F.array_distinct("spans.start").alias("starts")), min_length, []
+    while not found or not starts.isEmpty():
         reach = 4 * known
-        starts = tied.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
         cut_out = partial(_suffix_stretches, known=known, reach=reach)
         schema = "bucket binary, stretch binary, before int, doc_id long, start int"
         suffixes = stored(_map_rows(texts.join(starts, "doc_id"), cut_out, schema))
@@ -225,7 +239,8 @@ def maximal_repeats(docs: DataFrame, min_length: int = 100, max_bucket: int = 40
         crowded = sized.where(~fits).select("bucket", F.lit(known), "doc_id", "start", place == F.col("first"), fits)
         groups = stored(scanned.withColumn("is_maximal", F.lit(True)).union(crowded))
         found.append(groups.where(F.col("length") < reach))
-        tied, known = groups.where(F.col("length") == reach), reach
+        tied = groups.where(F.col("length") == reach)
+        starts, known = tied.groupBy("doc_id").agg(F.collect_set("start").alias("starts")), reach
     return reduce(DataFrame.unionByName, found)
 
 
@@ -249,9 +264,9 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100, max_bucket: in
     """
     classes = text_copies(docs)
     is_copy = F.col("doc_id") != F.col("original_id")
-    later = _fragment_groups(docs, classes.where(~is_copy), min_length, max_bucket).where(~F.col("is_first"))
-    copies = classes.where(is_copy & (F.col("size") >= min_length)).select("doc_id", F.lit(0), "size")
-    spans = later.select("doc_id", "start", "length").union(copies).repartition("doc_id").groupBy("doc_id")
-    judged, verdict = attach(docs, stored(spans.agg(F.collect_list(F.struct("start", "length")).alias("spans"))))
+    later = _repeated_spans(docs, classes.where(~is_copy), min_length, max_bucket, spare_first=True)
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("length")))
+    copies = classes.where(is_copy & (F.col("size") >= min_length)).select("doc_id", whole)
+    judged, verdict = attach(docs, later.union(copies))
     cut = batch_function(_cut, CUT_SCHEMA, text=F.col("text"), repeats=verdict["spans"])
     return with_fields(judged, cut, keep=docs)
