@@ -13,6 +13,7 @@ from loglathe.functions.times import floor_time
 from loglathe.operators.joins import lookup
 from loglathe.operators.keys import newest_per_key
 from loglathe.operators.ordered import in_order, previous
+from loglathe.plans.reuse import materialized
 from loglathe.schemas import SCHEMAS
 from loglathe.streaming.dedup import insert_absent
 from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch, read_stream
@@ -62,7 +63,7 @@ def extend_periods(periods: DataFrame, beats: DataFrame, timeout: timedelta) ->
 
 
 def _periods_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/periods", PERIOD_SCHEMA, ["host_id", "started_at"])
+    return KeyedTable(spark, f"{output}/periods", PERIOD_SCHEMA, ["host_id", "started_at"], bucket_by=["host_id"])
 
 
 def keep_live_periods(
@@ -81,7 +82,7 @@ def keep_live_periods(
         new_beats = insert_absent(seen, ["host_id", "beat_at"], batch.rows, batch.label)
         earliest, _ = span_of(new_beats, "beat_at")
         if earliest:
-            within_reach = periods.read().where(F.col("last_beat_at") >= earliest - timeout)
+            within_reach = periods.read_buckets(new_beats).where(F.col("last_beat_at") >= earliest - timeout)
             touched = within_reach.join(new_beats.select("host_id").distinct(), "host_id", "left_semi")
             periods.replace(touched, extend_periods(touched, new_beats, timeout), batch.label)
 
@@ -106,17 +107,17 @@ def revise_changes(changes: DataFrame, reports: DataFrame, since: DataFrame) ->
     starting_states = newest_per_key(stored.where(~is_revised), ["host_id"], ["changed_at"])
 
     reports = reports.select("host_id", F.col("beat_at").alias("changed_at"), "node_state")
-    states = reports.groupBy("host_id", "changed_at").agg(F.max("node_state").alias("new_state"))
-    history = lookup(states, since, ["host_id"], "inner", sample_of=reports).where(is_revised)
-    history = history.unionByName(starting_states)
-    compared = in_order(history, ["host_id"], ["changed_at"], sample_of=reports, old_state=previous("new_state"))
+    recent = lookup(reports, since, ["host_id"], "inner").where(is_revised)
+    states = recent.groupBy("host_id", "changed_at", "since").agg(F.max("node_state").alias("new_state"))
+    history = materialized(states.unionByName(starting_states))
+    compared = in_order(history, ["host_id"], ["changed_at"], old_state=previous("new_state"))
     differs = ~F.col("old_state").eqNullSafe(F.col("new_state"))
     return stored.where(is_revised), compared.where(is_revised & differs)
 
 
 def state_changes_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``watch_host_states`` maintains."""
-    return KeyedTable(spark, f"{output}/changes", CHANGE_SCHEMA, ["host_id", "changed_at"])
+    return KeyedTable(spark, f"{output}/changes", CHANGE_SCHEMA, ["host_id", "changed_at"], bucket_by=["host_id"])
 
 
 def watch_host_states(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = DRAIN) -> None:
@@ -128,7 +129,7 @@ def watch_host_states(spark: SparkSession, source: str, output: str, progress: s
         new_reports = reports.append(batch.rows.distinct(), batch.label)
         since = new_reports.groupBy("host_id").agg(F.min("beat_at").alias("since"))
         earliest, _ = span_of(new_reports, "beat_at")
-        outdated, fresh = revise_changes(changes.read(), reports.between(earliest), since)
+        outdated, fresh = revise_changes(changes.read_buckets(new_reports), reports.between(earliest), since)
         changes.replace(outdated, fresh, batch.label)
 
     beats = _stream_beats(spark, source, pace).where(F.col("node_state").isNotNull())

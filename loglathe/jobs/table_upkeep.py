@@ -1,27 +1,91 @@
 """Routine care of versioned tables, given by their folder."""
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglathe.plans.layout import cluster_for_write
-from loglathe.tables.changes import delete_where
+from loglathe.tables import changes
+from loglathe.tables.batches import BatchTable
 from loglathe.tables.compaction import TARGET_BYTES, compact_files
+from loglathe.tables.declared import ChangeRefused, declare_check, declare_reference, mark_broken, offenders
 from loglathe.tables.versioned import VersionedTable
 
 
-def load_table(spark: SparkSession, source: str, table: str, partition_by: str | None = None) -> None:
-    """Append Parquet data to a versioned table, which is created, partitioned as given, if it is absent."""
+def insert_rows(table: VersionedTable, rows: DataFrame, quarantine: str | None = None) -> None:
+    """Append rows to a table that exists. Those that break a constraint go to ``quarantine``, or else stop all."""
+    base = table.editable()
+    rows = table.read(base).limit(0).unionByName(rows, allowMissingColumns=True)
+    if quarantine:
+        BatchTable(table.spark, quarantine).append(offenders(rows, base), f"version-{base.number + 1}")
+        rows = mark_broken(rows, base).where(F.size("broken") == 0).drop("broken")
+    elif base.notes.keys() & {"checks", "references"} and (offending := offenders(rows, base).count()):
+        raise ChangeRefused(rows.count(), offending)
+    table.append(rows)
+
+
+def load_table(
+    spark: SparkSession, source: str, table: str, partition_by: str | None = None, quarantine: str | None = None
+) -> None:
+    """Append Parquet data to a versioned table, which is created, partitioned as given, if it is absent.
+
+    Rows that break a declared constraint go to ``quarantine``. Without one, the whole load is refused.
+    """
     target, rows = VersionedTable(spark, table), spark.read.parquet(source)
-    if target.current().number or not partition_by:
-        target.append(rows)
-    else:
+    if target.current().number:
+        insert_rows(target, rows, quarantine)
+    elif partition_by:
         folders = partition_by.split(",")
         target.overwrite(cluster_for_write(rows, folders), folders)
+    else:
+        target.overwrite(rows)
+
+
+def update_rows(spark: SparkSession, table: str, where: str, assignments: str) -> int:
+    """Update the rows of a versioned table that match a SQL condition, and return their number.
+
+    ``assignments`` is a JSON object from column names to SQL expressions.
+    """
+    values = {name: F.expr(value) for name, value in json.loads(assignments).items()}
+    return changes.update_where(VersionedTable(spark, table), F.expr(where), values)
+
+
+def alter_table(
+    spark: SparkSession, table: str, add: str = "", rename: str = "{}", drop: str = "", retype: str = ""
+) -> None:
+    """Change the columns of a versioned table.
+
+    ``add`` and ``retype`` are like 'a int, b string', ``drop`` like 'a,b', and ``rename`` is a JSON object.
+    """
+
+    def types(columns: str) -> dict[str, str]:
+        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(columns)} if columns else {}
+
+    dropped = drop.split(",") if drop else []
+    changes.alter_table(VersionedTable(spark, table), types(add), json.loads(rename), dropped, types(retype))
+
+
+def add_check(spark: SparkSession, table: str, condition: str) -> None:
+    """Declare a SQL condition that no load, update or alteration of a table may make false for any row."""
+    declare_check(VersionedTable(spark, table), condition)
+
+
+def add_reference(spark: SparkSession, table: str, column: str, parent: str, parent_column: str) -> None:
+    """Declare that a column's values must occur in another table. Changes to either table then keep to that."""
+    declare_reference(VersionedTable(spark, table), column, VersionedTable(spark, parent), parent_column)
+
+
+def check_table(spark: SparkSession, table: str) -> DataFrame:
+    """List the rows of a table that break its declared constraints, as they may after a restore."""
+    target = VersionedTable(spark, table)
+    return offenders(target.read(), target.current())
 
 
 def delete_rows(spark: SparkSession, table: str, where: str) -> int:
     """Delete the rows of a versioned table that match a SQL condition, and return their number."""
-    return delete_where(VersionedTable(spark, table), F.expr(where))
+    return changes.delete_where(VersionedTable(spark, table), F.expr(where))
 
 
 def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_BYTES) -> int:

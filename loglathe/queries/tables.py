@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.times import utc_date
+from loglathe.jobs.table_upkeep import insert_rows
+from loglathe.operators.local import local_rows
 from loglathe.plans.layout import cluster_for_write
+from loglathe.plans.reuse import materialized
 from loglathe.queries import sql
 from loglathe.schemas import read_table
 from loglathe.storage.workspace import scratch_folder
-from loglathe.tables.changes import alter_table, delete_where, update_where
+from loglathe.tables.changes import alter_table, delete_matching, delete_where, update_where
 from loglathe.tables.constraints import check, find_violations, foreign_key, not_null
+from loglathe.tables.declared import ChangeRefused, declare_check, declare_reference
 from loglathe.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -155,3 +159,60 @@ PARTITIONED_TABLE_WRITE_SQL = f"""
            count(*) AS row_count, sum(amount)::DECIMAL(22, 2) AS revenue
     FROM order_requests GROUP BY ALL
 """
+
+
+def constrained_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What six commands do to linked tables of products and orders, where any that breaks a constraint is refused."""
+    products, requests = stored_copy(spark, data_dir, "stock_levels"), read_table(spark, data_dir, "order_requests")
+    orders = VersionedTable(spark, scratch_folder(spark, "orders"))
+    orders.overwrite(requests.limit(0))
+    declare_check(orders, "sku_id IS NOT NULL AND quantity IS NOT NULL AND quantity > 0")
+    declare_reference(orders, "sku_id", products, "sku_id")
+    insert_rows(orders, materialized(requests.distinct()), quarantine=scratch_folder(spark, "refused-orders"))
+
+    def add_status() -> int:
+        alter_table(orders, add={"status": "string"})
+        return orders.read().count()
+
+    channel, sold_out = F.col("sales_channel"), F.col("on_hand") == 0
+    commands = [
+        add_status,
+        lambda: update_where(orders, channel == "test", {"status": F.lit("void")}),
+        lambda: update_where(orders, channel == "kiosk", {"quantity": F.col("quantity") - 1}),
+        lambda: delete_where(products, sold_out),
+        lambda: delete_matching(orders, products.read().where(sold_out), ["sku_id"]),
+        lambda: delete_where(products, sold_out),
+    ]
+    figures = [F.count("*"), F.count_if(F.col("status") == "void"), F.coalesce(F.sum("quantity"), F.lit(0))]
+    report = []
+    for number, command in enumerate(commands, start=1):
+        try:
+            outcome = True, command(), 0
+        except ChangeRefused as refusal:
+            outcome = False, refusal.matched_rows, refusal.offending_rows
+        report.append((number, *outcome, products.read().count(), *orders.read().agg(*figures).first()))
+    counts = ("matched_rows", "offending_rows", "product_rows", "order_rows", "void_rows", "units")
+    return local_rows(spark, report, "command_no int, applied boolean, " + ", ".join(f"{name} long" for name in counts))
+
+
+CONSTRAINED_TABLE_CHANGES_SQL = f"""
+    WITH stored AS (
+        SELECT quantity, (sales_channel = 'test') IS TRUE AS test, (sales_channel = 'kiosk') IS TRUE AS kiosk,
+               (on_hand = 0) IS TRUE AS gone
+        FROM {sql.REQUESTS} JOIN stock_levels USING (sku_id) WHERE quantity > 0
+    ), commands AS (
+        SELECT unnest([1, 2, 3, 4, 5, 6]) AS command_no, products, sold_out, singles = 0 AS lowered,
+               unnest([everything, tests, kiosks, sold_out, orphans, sold_out]) AS matched_rows,
+               unnest([0, 0, singles, orphans, 0, 0]) AS offending_rows
+        FROM (SELECT count(*) AS products, count(*) FILTER (on_hand = 0) AS sold_out FROM stock_levels),
+             (SELECT count(*) AS everything, count(*) FILTER (test) AS tests, count(*) FILTER (kiosk) AS kiosks,
+                     count(*) FILTER (kiosk AND quantity = 1) AS singles, count(*) FILTER (gone) AS orphans FROM stored)
+    )
+    SELECT command_no, offending_rows = 0 AS applied, matched_rows, offending_rows,
+           products - if(command_no = 6 OR command_no >= 4 AND early, sold_out, 0) AS product_rows,
+           count(quantity) AS order_rows, count(*) FILTER (test AND command_no >= 2) AS void_rows,
+           coalesce(sum(quantity - (kiosk AND lowered AND command_no >= 3)::INTEGER), 0)::BIGINT AS units
+    FROM (SELECT * REPLACE (if(command_no = 6 AND early, 0, matched_rows) AS matched_rows)
+          FROM commands, (SELECT offending_rows = 0 AS early FROM commands WHERE command_no = 4))
+    LEFT JOIN stored ON command_no < 5 OR NOT gone GROUP BY ALL
+"""

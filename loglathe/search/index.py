@@ -14,8 +14,6 @@ from loglathe.search.postings import build_postings, dictionary_of
 from loglathe.tables.keyed import KeyedTable
 from loglathe.tables.versioned import VersionedTable
 
-MAX_SHARDS = 1024
-
 
 def _shard(term: Column, shards: int) -> Column:
     return F.pmod(F.hash(term), F.lit(shards))
@@ -32,9 +30,12 @@ class DocumentIndex:
         self._spark = spark
         self._table = VersionedTable(spark, path)
 
-    def build(self, documents: DataFrame) -> None:
-        """Index the documents. Postings and dictionary replace those of the last build in one step."""
-        shards = min(parallelism(self._spark), MAX_SHARDS)
+    def build(self, documents: DataFrame, shards: int | None = None) -> None:
+        """Index the documents, by default in as many ``shards`` as the session's shuffles have partitions.
+
+        Postings and dictionary replace those of the last build in one step.
+        """
+        shards = shards or parallelism(self._spark)
         # Rebalancing gives each shard a task, and splits one with a very common term over several.
         postings = build_postings(documents, "doc_id", "text").hint("rebalance", shards, "term")
         sharded = postings.withColumn("shard", _shard(F.col("term"), shards))
@@ -73,7 +74,8 @@ class LiveIndex:
 
     def apply(self, changes: DataFrame, label: str) -> None:
         """Take in rows of ``doc_key``, ``version`` and ``text``; a null text deletes the document."""
-        indexed = self._table.read().where(F.col("term").isNull()).select("doc_key", F.col("version").alias("indexed"))
+        stored = self._table.read_buckets(changes)
+        indexed = stored.where(F.col("term").isNull()).select("doc_key", F.col("version").alias("indexed"))
         newest = newest_per_key(changes.select("doc_key", "version", "text"), ["doc_key"], ["version"])
         is_news = F.col("indexed").isNull() | (F.col("version") > F.col("indexed"))
         with persisted(newest.join(indexed, "doc_key", "left").where(is_news)) as news:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglathe.tables.history import History, span_of
+from loglathe.tables.history import History
 
 
 def _drop_nearby_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -46,5 +46,5 @@ def insert_absent(table: History, keys: Sequence[str], rows: DataFrame, label: s
     The stored row is itself the record of having seen the key, so there is no state to lose. The
     column that the table is ordered by must be one of the keys.
     """
-    stored = table.between(*span_of(rows, table.ordered_by)).select(*keys)
+    stored = table.around(rows).select(*keys)
     return table.append(rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti"), label)

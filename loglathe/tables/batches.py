@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,18 @@ class BatchTable:
     again only finishes what is left of that move. The file system must rename folders atomically.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | Sequence[str] | None = None,
+        file_format: str = "parquet",
+    ):
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._accepted = self._root / "_accepted"
         self._schema_file = self._root / "_schema.json"
-        self._partition_by = [partition_by] if partition_by else []
+        self._partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by or ())
         self._format = file_format
 
     def labels(self) -> list[str]:
@@ -55,9 +62,8 @@ class BatchTable:
         """Move whatever is left of an accepted batch to where readers see it."""
         rows, name = self._accepted / label / "rows", f"{LABEL}={label}"
         if self._partition_by:
-            for folder in rows.names():
-                if "=" in folder:
-                    (rows / folder).rename(self._root / folder / name)
+            for folder in self._partitions_in(rows):
+                (rows / folder).rename(self._root / folder / name)
         elif rows.exists():
             rows.rename(self._root / name)
 
@@ -69,8 +75,14 @@ class BatchTable:
         folders = [self._root] if label is None else self._folders_of(label)
         return reader.load([folder.uri for folder in folders]).select(*schema.names)
 
+    def _partitions_in(self, top: SharedPath) -> list[str]:
+        folders = [name for name in top.names() if "=" in name]
+        for _ in self._partition_by[1:]:
+            folders = [f"{folder}/{name}" for folder in folders for name in (top / folder).names()]
+        return folders
+
     def _folders_of(self, label: str) -> list[SharedPath]:
         parents = [self._root]
         if self._partition_by:
-            parents = [self._root / name for name in self._root.names() if "=" in name]
+            parents = [self._root / folder for folder in self._partitions_in(self._root)]
         return [folder for parent in parents if (folder := parent / f"{LABEL}={label}").exists()]

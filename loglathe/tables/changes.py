@@ -1,23 +1,34 @@
-"""UPDATE, DELETE and ALTER for versioned tables. Spark refuses most of these on plain Parquet."""
+"""UPDATE, DELETE and ALTER for versioned tables. Spark refuses most of these on plain Parquet.
 
-from collections.abc import Callable, Collection, Mapping
+A change that would break a declared constraint raises ``ChangeRefused`` and leaves the table as it was.
+"""
+
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglathe.tables.versioned import VersionedTable
+from loglathe.operators.joins import lookup
+from loglathe.tables.declared import publish_checked
+from loglathe.tables.versioned import VersionedTable, as_part
+
+Step = Callable[[DataFrame], DataFrame]
 
 
-def _rewrite_matching(table: VersionedTable, where: Column, change: Callable[[DataFrame], DataFrame]) -> int:
-    """Apply ``change`` to just the parts that hold a matching row, and count the matches."""
+def _rewrite_matching(table: VersionedTable, matching: Step, change: Step) -> int:
+    """Apply ``change`` to just the files that hold a matching row, and count the matches."""
     base = table.editable()
-    per_file = table.read_with_origin(base).where(where).groupBy("origin.file").count()
-    # One row per part: no more than the version file itself lists.
-    matches = dict(per_file.groupBy(base.part_holding("file")).sum("count").collect())
+    per_file = matching(table.read_with_origin(base)).groupBy("origin.file").count()
+    matches = per_file.withColumn("part", base.part_holding("file")).collect()
+    matched_rows = sum(match["count"] for match in matches)
     if matches:
-        rewritten = change(table.read(base.with_parts(matches)))
-        table.publish(table.stage(base, rewritten), keep=[part for part in base.parts if part not in matches])
-    return sum(matches.values())
+        files = {as_part(match.file) for match in matches}
+        touched = set(base.parts) & (files | {match.part for match in matches})
+        neighbours = set(map(as_part, table.read(base.with_parts(touched)).inputFiles())) - files
+        staged = table.stage(base, change(table.read(base.with_parts(files))))
+        keep = [part for part in base.parts if part not in touched] + sorted(neighbours)
+        publish_checked(table, staged, keep, matched_rows)
+    return matched_rows
 
 
 def update_where(table: VersionedTable, where: Column, assignments: Mapping[str, Column]) -> int:
@@ -34,12 +45,22 @@ def update_where(table: VersionedTable, where: Column, assignments: Mapping[str,
             }
         )
 
-    return _rewrite_matching(table, where, assign)
+    return _rewrite_matching(table, lambda rows: rows.where(where), assign)
 
 
 def delete_where(table: VersionedTable, where: Column) -> int:
     """Delete the rows for which ``where`` is true, not merely unknown, and return their number."""
-    return _rewrite_matching(table, where, lambda rows: rows.where(~where.eqNullSafe(True)))
+    return _rewrite_matching(table, lambda rows: rows.where(where), lambda rows: rows.where(~where.eqNullSafe(True)))
+
+
+def delete_matching(table: VersionedTable, others: DataFrame, keys: Sequence[str]) -> int:
+    """Delete the rows whose ``keys`` occur in ``others``, and return their number."""
+    listed = others.select(*keys).distinct()
+
+    def joined(how: str) -> Step:
+        return lambda rows: lookup(rows, listed, keys, how).select(*rows.columns)
+
+    return _rewrite_matching(table, joined("left_semi"), joined("left_anti"))
 
 
 def alter_table(
@@ -69,4 +90,4 @@ def alter_table(
     kept = [converted(name).alias(rename.get(name, name)) for name in rows.columns if name not in drop]
     added = [F.lit(None).cast(kind).alias(name) for name, kind in add.items()]
     partition_by = [rename.get(name, name) for name in base.partition_by if name not in drop]
-    table.publish(table.stage(base, rows.select(*kept, *added), partition_by))
+    publish_checked(table, table.stage(base, rows.select(*kept, *added), partition_by))

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from loglathe.tables.versioned import Version, VersionedTable
 
+STRETCHES = 1024
+
 Point = int | datetime | None
 
 
@@ -53,15 +55,35 @@ class History:
 
     def between(self, low: Point, high: Point = None) -> DataFrame:
         """The rows from ``low`` on, up to and including ``high`` if that is given; none if ``low`` is null."""
-        version, column = self._current(), F.col(self.ordered_by)
+        column = F.col(self.ordered_by)
+        spans = [] if low is None else [(_as_number(low), math.inf if high is None else _as_number(high))]
+        return self._overlapping(spans).where(column >= low if high is None else column.between(low, high))
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored batches that may hold a value found in ``rows``.
+
+        The rows' range is cut into ``STRETCHES`` and only the occupied ones count, so that one late row
+        does not open every batch between it and the others.
+        """
+        low, high = span_of(rows, self.ordered_by) if self._current().parts else (None, None)
+        if low is None:
+            return self._overlapping([])
+        column, width = F.col(self.ordered_by), (_as_number(high) - _as_number(low)) / STRETCHES or 1
+        stretch = F.floor((column.cast("double") - _as_number(low)) / width)
+        occupied = rows.where(column.isNotNull()).groupBy(stretch)
+        _, lows, highs = occupied.agg(F.min(column), F.max(column)).toArrow().columns
+        spans = list(zip(map(_as_number, lows.to_pylist()), map(_as_number, highs.to_pylist())))
+        return self._overlapping(spans).where(column.between(low, high))
+
+    def _overlapping(self, spans: list[tuple[float, float]]) -> DataFrame:
+        version = self._current()
 
         def may_overlap(part: str) -> bool:
             # A part without a recorded span was made by compaction, and may hold anything.
             first, last = version.notes["spans"].get(part) or (-math.inf, math.inf)
-            return last >= _as_number(low) and (high is None or first <= _as_number(high))
+            return any(last >= low and first <= high for low, high in spans)
 
-        rows = self._table.read(version.with_parts([] if low is None else filter(may_overlap, version.parts)))
-        return rows.where(column >= low if high is None else column.between(low, high))
+        return self._table.read(version.with_parts(filter(may_overlap, version.parts)))
 
     def _current(self) -> Version:
         version = self._table.current()

@@ -2,31 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglathe.operators.keys import newest_per_key, null_safe_join
-from loglathe.plans.inspection import estimated_bytes
-from loglathe.tables.versioned import Version, VersionedTable
+from loglathe.plans.settings import parallelism
+from loglathe.tables.versioned import Version, VersionedTable, partition_of
 
-REWRITE_BELOW_BYTES = 256 << 20
-MAX_CHANGED_SHARE = 0.25
-MAX_CHANGE_SETS = 32
-OUTDATED = "outdated_keys"
+BUCKET = "key_bucket"
 
 
 class KeyedTable:
-    """Rows grouped by ``keys``, on top of a ``VersionedTable``. A key may have any number of rows.
+    """Rows grouped by ``keys``, in an ordinary ``VersionedTable``. A key may have any number of rows.
 
-    While the table is small, a change rewrites it. Beyond that, a change writes only a change set:
-    the new rows, and the keys whose older rows reads must leave out. Change sets are merged when
-    there are many, and the bulk of the table is rewritten only once they amount to a share of it.
+    The table is partitioned by a hash of ``bucket_by``, by default all keys, and a change reads and
+    rewrites only the buckets of its keys. The number of ``buckets`` is fixed by the first change; the
+    default is the session's shuffle width then.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
+    ):
         self._table = VersionedTable(spark, path)
         self._schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self._empty = Version(schema=self._schema.jsonValue(), notes={"buckets": buckets or parallelism(spark)})
+        self._bucket_by = list(bucket_by or keys)
         self.keys = list(keys)
 
     def exists(self) -> bool:
@@ -34,64 +41,55 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first change."""
-        return self._rows(self._table.current())
+        return self._rows(self._current())
+
+    def read_buckets(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the buckets into which the rows of ``wanted`` fall."""
+        return self._rows(self._touched(self._current(), wanted))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``wanted``."""
-        return null_safe_join(self.read(), wanted.select(*self.keys), self.keys, "left_semi")
+        return null_safe_join(self.read_buckets(wanted), wanted.select(*self.keys), self.keys, "left_semi")
 
     def replace(self, keys: DataFrame, rows: DataFrame, label: str) -> None:
         """Drop the rows of all ``keys`` and add ``rows``, in one step that a retry does not repeat."""
-        base = self._table.current()
-        if base.notes.get("label") == label:
-            return
-        kept_count = self._parts_to_keep(base)
-        kept, rewritten = base.parts[:kept_count], base.parts[kept_count:]
-        keys, rows = keys.select(*self.keys), rows.to(self._schema)
-        if rewritten:
-            rows = null_safe_join(self._rows(base.with_parts(rewritten)), keys, self.keys, "left_anti").union(rows)
-        # Rebalancing makes files of a sensible size; sorting lets reads skip by the first column.
-        staged = self._table.stage(base, rows.hint("rebalance").sortWithinPartitions(self._schema.names[0]))
-        if kept:
-            staged = self._note_outdated(base, staged, keys, kept_lists=kept_count - 1)
-        self._table.publish(staged, kept, label=label)
+        base = self._current()
+        if base.notes.get("label") != label:
+            touched = self._touched(base, keys)
+            others = null_safe_join(self._rows(touched), keys.select(*self.keys), self.keys, "left_anti")
+            self._rewrite(base, touched, others.union(rows.to(self._schema)), label)
 
     def put(self, rows: DataFrame, label: str) -> None:
         """Store ``rows`` in place of all stored rows with the same keys."""
         self.replace(rows, rows, label)
 
     def upsert(self, rows: DataFrame, version: Sequence[str], label: str) -> None:
-        """Keep, for each key in ``rows``, the one row that is greatest by ``version``, stored or new."""
-        newest = newest_per_key(rows, self.keys, version)
-        self.replace(newest, newest_per_key(self.read_keys(newest).unionByName(newest), self.keys, version), label)
-
-    def _parts_to_keep(self, version: Version) -> int:
-        """How many parts the next change leaves alone: none, only the bulk, or all change sets too."""
-        if not version.number:
-            return 0
-        bulk, changes = version.with_parts(version.parts[:1]), version.with_parts(version.parts[1:])
-        bulk_bytes = estimated_bytes(self._table.read(bulk))
-        if bulk_bytes < REWRITE_BELOW_BYTES:
-            return 0
-        if estimated_bytes(self._table.read(changes)) > bulk_bytes * MAX_CHANGED_SHARE:
-            return 0
-        return 1 if len(changes.parts) >= MAX_CHANGE_SETS else len(version.parts)
-
-    def _note_outdated(self, base: Version, staged: Version, keys: DataFrame, kept_lists: int) -> Version:
-        """Attach the new change set's list of keys, which absorbs those of the change sets merged into it."""
-        lists = base.attachments.get(OUTDATED, Version())
-        if absorbed := lists.parts[kept_lists:]:
-            keys = keys.union(self._table.read(lists.with_parts(absorbed)))
-        typed = keys.to(StructType([self._schema[key] for key in self.keys]))
-        return self._table.attach(staged, OUTDATED, typed.distinct(), keep=lists.parts[:kept_lists])
+        """Keep one row per key: the greatest by ``version``, stored or new."""
+        base = self._current()
+        if base.notes.get("label") != label:
+            touched = self._touched(base, rows)
+            both = self._rows(touched).union(rows.to(self._schema))
+            self._rewrite(base, touched, newest_per_key(both, self.keys, version), label)
+
+    def _current(self) -> Version:
+        version = self._table.current()
+        return version if version.number else self._empty
 
     def _rows(self, version: Version) -> DataFrame:
-        if not version.number:
-            return self._table.read(Version(schema=self._schema.jsonValue()))
-        if OUTDATED not in version.attachments:
-            return self._table.read(version)
-        rows = self._table.read_with_origin(version).alias("row")
-        outdated = self._table.read_with_origin(version.attachments[OUTDATED]).alias("outdated")
-        same_key = [F.col(f"row.{key}").eqNullSafe(F.col(f"outdated.{key}")) for key in self.keys]
-        written_earlier = F.col("row.origin.version") < F.col("outdated.origin.version")
-        return rows.join(outdated, [*same_key, written_earlier], "left_anti").drop("origin")
+        return self._table.read(version).drop(BUCKET)
+
+    def _bucket(self, version: Version) -> Column:
+        typed = (F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(version.notes["buckets"])).cast("int")
+
+    def _touched(self, version: Version, rows: DataFrame) -> Version:
+        if not version.parts:
+            return version
+        folders = {f"{BUCKET}={bucket}" for (bucket,) in rows.select(self._bucket(version)).distinct().collect()}
+        return version.with_parts(part for part in version.parts if partition_of(part) in folders)
+
+    def _rewrite(self, base: Version, touched: Version, rows: DataFrame, label: str) -> None:
+        # Rebalancing splits a heavy bucket over several writers; sorting lets reads skip by the first column.
+        placed = rows.withColumn(BUCKET, self._bucket(base)).hint("rebalance", BUCKET)
+        staged = self._table.stage(base, placed.sortWithinPartitions(BUCKET, self._schema.names[0]), [BUCKET])
+        self._table.publish(staged, sorted(set(base.parts) - set(touched.parts)), label=label)

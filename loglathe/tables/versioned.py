@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +30,8 @@ class Version:
     """One state of a table. The version with number 0 stands for a table not yet created.
 
     A part is the folder of one write or, in a partitioned table, of one write and one value of the
-    first partition column. The writer's own ``notes``, and side tables called ``attachments``,
-    change together with the data.
+    first partition column. A file whose neighbours were rewritten is a part by itself. The writer's
+    own ``notes``, and side tables called ``attachments``, change together with the data.
     """
 
     number: int = 0
@@ -59,6 +60,7 @@ class VersionedTable:
         self.spark = spark
         self._root = SharedPath(spark, path)
         self._data = self._root / "data"
+        self.path = self._root.uri
 
     def current(self) -> Version:
         """The newest version, found by doubling and halving rather than by listing them all."""
@@ -87,13 +89,9 @@ class VersionedTable:
         return rows.select(*columns)
 
     def read_with_origin(self, version: Version | None = None) -> DataFrame:
-        """Like ``read``, with a struct ``origin``: the row's ``file``, its ``file_size`` and its ``version``."""
+        """Like ``read``, with a struct ``origin``: the row's ``file`` and its ``file_size``."""
         rows, columns = self._scan(version or self.current())
-        origin = F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.substring_index(WRITE, "-", 1).cast("long").alias("version"),
-        )
+        origin = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_size"))
         return rows.select(*columns, origin.alias("origin"))
 
     def stage(self, base: Version, rows: DataFrame, partition_by: Sequence[str] | None = None) -> Version:
@@ -188,4 +186,10 @@ class VersionedTable:
 
 def partition_of(part: str) -> str:
     """The ``column=value`` folder of a part; empty in a table without partitions."""
-    return part.partition("/")[2]
+    folder = part.partition("/")[2].partition("/")[0]
+    return folder if "=" in folder else ""
+
+
+def as_part(file: str) -> str:
+    """A file of a table, as Spark names it, turned into a part of its own."""
+    return unquote(file[file.rindex(f"/{WRITE}=") + 1 :])

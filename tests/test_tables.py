@@ -10,7 +10,6 @@ from loglathe.operators.local import local_rows
 from loglathe.plans.inspection import physical_plan
 from loglathe.sinks.database import DatabaseTable
 from loglathe.storage.paths import SharedPath
-from loglathe.tables import keyed
 from loglathe.tables.batches import BatchTable
 from loglathe.tables.changes import alter_table, delete_where, update_where
 from loglathe.tables.compaction import compact_files, measure_files
@@ -27,7 +26,7 @@ ROWS = [(1, 10, "mon"), (2, None, "mon"), (3, 30, ODD_DAY), (3, 30, ODD_DAY), (4
 @pytest.fixture
 def table(spark, output) -> VersionedTable:
     table = VersionedTable(spark, output)
-    table.overwrite(local_rows(spark, ROWS, SCHEMA), ["day"])
+    table.overwrite(local_rows(spark, ROWS, SCHEMA).coalesce(1).repartition(len(ROWS)), ["day"])
     return table
 
 
@@ -171,25 +170,46 @@ def test_a_label_cannot_point_outside_the_table(spark, output):
         BatchTable(spark, output).append(spark.range(1), "../elsewhere")
 
 
-def test_a_large_keyed_table_takes_changes_without_rewriting_its_bulk(spark, output, monkeypatch):
-    monkeypatch.setattr(keyed, "REWRITE_BELOW_BYTES", 0)
-    monkeypatch.setattr(keyed, "MAX_CHANGED_SHARE", 1000)
-    monkeypatch.setattr(keyed, "MAX_CHANGE_SETS", 2)
-    table, versions = KeyedTable(spark, output, "key long, step long", ["key"]), VersionedTable(spark, output)
-    pick, expected, parts = random.Random(1), [], []
+def test_a_keyed_table_follows_any_sequence_of_changes(spark, output):
+    table, pick, expected = KeyedTable(spark, output, "key long, step long", ["key"]), random.Random(1), []
     for step in range(7):
-        if step == 6:
-            monkeypatch.setattr(keyed, "MAX_CHANGED_SHARE", 0)
         changed = pick.sample([None, *range(9)], 4 if step else 10)
         rows = [(key, step) for key in changed[1:] for _ in range(pick.randint(1, 2))]
         expected = [row for row in expected if row[0] not in changed] + rows
         for _ in range(2):
             new_rows = local_rows(spark, rows, "key long, step long")
-            table.replace(local_rows(spark, zip(changed), "key long"), new_rows, f"step-{step}")
+            table.replace(local_rows(spark, zip(changed), "key int"), new_rows, f"step-{step}")
         assert_rows(table.read(), expected)
-        parts.append(versions.current().parts)
-    assert [len(listed) for listed in parts] == [1, 2, 3, 2, 3, 2, 1]
-    assert len({listed[0] for listed in parts[:-1]}) == 1
+
+
+def test_one_key_touches_one_bucket_of_an_ordinary_table(spark, output):
+    table, versions = KeyedTable(spark, output, "id long, step long", ["id"], buckets=5), VersionedTable(spark, output)
+    table.put(spark.range(100).withColumn("step", F.lit(0)), "all")
+    before, one = set(versions.current().parts), spark.range(7, 8).withColumn("step", F.lit(1))
+    assert len(table.read_buckets(one).inputFiles()) == 1
+    table.upsert(one, ["step"], "one")
+    assert (len(before), len(before & set(versions.current().parts)), versions.read().count()) == (5, 4, 100)
+    assert delete_where(versions, F.col("id") > 7) == 92
+    compact_files(versions)
+    assert_rows(table.read(), [(key, key // 7) for key in range(8)])
+
+
+def test_deleting_one_row_keeps_the_other_files(spark, output):
+    table = VersionedTable(spark, output)
+    table.overwrite(spark.range(8000, numPartitions=8))
+    files = set(table.read().inputFiles())
+    for row, files_kept in ((5, 7), (1005, 6), (6, 6)):
+        assert delete_where(table, F.col("id") == row) == 1
+        assert len(files & set(table.read().inputFiles())) == files_kept
+    assert compact_files(table) == 1
+    assert_rows(table.read(), [(row,) for row in range(8000) if row not in (5, 6, 1005)])
+
+
+def test_one_late_row_opens_one_old_batch(spark, output):
+    history = History(spark, output, "id long", ordered_by="id")
+    for start in range(0, 50, 10):
+        history.append(spark.range(start, start + 10, numPartitions=1), str(start))
+    assert len(history.around(local_rows(spark, [(3,), (60,), (61,)], "id long")).inputFiles()) == 1
 
 
 def test_history_opens_only_the_batches_that_overlap_and_survives_compaction(spark, output):
@@ -211,3 +231,11 @@ def test_a_database_export_replaces_only_its_own_keys(spark, tmp_path: Path):
     target.upsert(local_rows(spark, [(1, 10), (2, None)], "id long, amount int"), ["id"])
     target.upsert(local_rows(spark, [(2, 20), (2, 20), (3, 30)], "id long, amount int"), ["id"])
     assert_rows(target.read(spark, split_by="id"), [(1, 10), (2, 20), (3, 30)])
+
+
+def test_a_failed_export_leaves_no_staging_table(spark, tmp_path: Path):
+    target = DatabaseTable(f"jdbc:derby:memory:{tmp_path.name};create=true", "totals")
+    with pytest.raises(Exception, match="made-up failure"):
+        target.upsert(spark.range(3).withColumn("amount", F.when(F.col("id") > 1, failure()).otherwise(1)), ["id"])
+    tables = spark.read.jdbc(target.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') listed")
+    assert_rows(tables, [("TOTALS",)])
