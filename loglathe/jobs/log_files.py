@@ -55,8 +55,8 @@ def ingest_spool_folder(spark: SparkSession, folder: str, output: str, progress:
         table.append(lines.select(*event("line", file="file_name")), batch.label)
         _mark_done(batch.rows, SharedPath(spark, folder).uri)
 
-    changes = watch_folder(spark, folder, progress, ignore=f"*{DONE_SUFFIX}")
-    for_each_batch(changes.where(F.col("size").isNotNull()), handle, progress, pace)
+    changes = watch_folder(spark, folder, progress, ignore=f"*{DONE_SUFFIX}", pace=pace)
+    for_each_batch(changes.where(F.col("size").isNotNull()), handle, progress, pace, stepwise=True)
 
 
 def _mark_done(files: DataFrame, folder: str) -> None:

@@ -1,25 +1,33 @@
 """Following log files while they are being written."""
 
+import fnmatch
 import hashlib
+import re
 from collections.abc import Iterator
+from contextlib import ExitStack
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.operators.user_functions import generate_rows
 from loglathe.sources.folder_watch import tail_files, watch_folder
-from loglathe.sources.raw_files import deal_out, read_lines
+from loglathe.sources.raw_files import BATCH_BYTES, deal_out, read_lines
 from loglathe.storage.paths import SharedPath
 from loglathe.storage.task_files import open_folder
 from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch, land
 from loglathe.tables.batches import BatchTable
 from loglathe.tables.keyed import KeyedTable
 
-MARK_BYTES = 512
-POSITION_SCHEMA = "log_name string, generation int, position long, mark string"
+# The newest generation that was read to its end. Rotated files that are newer than it are still unread.
+FINISHED = "finished struct<generation int, size long, mark string, modified string>"
+POSITION_SCHEMA = f"log_name string, generation int, position long, mark string, {FINISHED}"
 STEP_SCHEMA = (
-    "generation int, file_name string, start long, end long, closed boolean, position long, mark string, gap string"
+    "generation int, file_name string, start long, end long, closed boolean, position long, mark string, "
+    f"gap string, {FINISHED}"
 )
 ENTRY_SCHEMA = "log_name string, generation int, start_byte long, line binary, gap string"
 
@@ -28,44 +36,100 @@ def tail_logs(
     spark: SparkSession, folder: str, output: str, progress: str, pattern: str = "*", pace: Pace = DRAIN
 ) -> None:
     """Append each completed line of a folder's append-only logs to a table, once."""
-    land(tail_files(spark, folder, progress, pattern), output, progress, pace)
+    land(tail_files(spark, folder, progress, pattern, pace=pace), output, progress, pace, stepwise=True)
 
 
-def _mark(file: pa.NativeFile, position: int) -> str | None:
-    """What identifies a log read up to ``position``: a digest of its first and last bytes so far."""
-    if file.size() < position:
-        return None
-    length = min(position, MARK_BYTES)
-    return hashlib.sha256(file.read_at(length, 0) + file.read_at(length, position - length)).hexdigest()
+class _OpenFile(NamedTuple):
+    name: str
+    content: pa.NativeFile
+    modified: str
+    rotated: bool
 
 
-def _next_steps(folder: str, rotated_suffix: str, known: dict) -> Iterator[dict]:
-    """Compare a changed log with what was read of it, and yield the ranges to read and any gap.
+@dataclass(frozen=True)
+class _Rotation:
+    """How the logs of a folder are renamed, and how a file is recognized under its new name."""
 
-    The last step holds the log's new position.
-    """
-    file_system, root = open_folder(folder)
-    name, generation, position = known["log_name"], known["generation"] or 0, known["position"] or 0
-
-    def continuation(file_name: str, start: int, closed: bool) -> dict | None:
-        try:
-            with file_system.open_input_file(f"{root}/{file_name}") as file:
-                if start and _mark(file, start) != known["mark"]:
-                    return None
-                end = file.size()
-                extent = {"start": start, "end": end, "closed": closed, "position": end, "mark": _mark(file, end)}
-                return {"generation": generation, "file_name": file_name, **extent}
-        except FileNotFoundError:
-            return None
+    folder: str
+    suffix: str
+    mark_bytes: int
 
-    if grown := continuation(name, position, closed=False):
-        yield grown
-        return
-    if position:
-        lost = {"generation": generation, "start": position, "gap": "truncated or replaced"}
-        yield continuation(name + rotated_suffix, position, closed=True) or lost
-        generation += 1
-    yield continuation(name, 0, closed=False) or {"generation": generation, "position": 0}
+    def log_name(self, file_name: str) -> Column:
+        ending = re.escape(self.suffix[:-1]) + r"\d+" if self.suffix.endswith("1") else re.escape(self.suffix)
+        return F.regexp_replace(file_name, ending + r"\z", "")
+
+    def mark(self, file: pa.NativeFile, position: int) -> str | None:
+        """What identifies a log read up to ``position``."""
+        if file.size() < position:
+            return None
+        digest, length = hashlib.sha256(), min(position, self.mark_bytes or position)
+        for begin in sorted({0, position - length}):
+            for start in range(begin, begin + length, BATCH_BYTES):
+                digest.update(file.read_at(min(BATCH_BYTES, begin + length - start), start))
+        return digest.hexdigest()
+
+    def open_all(self, log_name: str, closing: ExitStack) -> list[_OpenFile]:
+        """The files of a log, oldest first."""
+        file_system, root = open_folder(self.folder)
+
+        def opened(name: str) -> list[_OpenFile]:
+            try:
+                content = closing.enter_context(file_system.open_input_file(f"{root}/{name}"))
+            except FileNotFoundError:
+                return []
+            modified = str(file_system.get_file_info(f"{root}/{name}").mtime_ns)
+            return [_OpenFile(name, content, modified, rotated=name != log_name)]
+
+        files = opened(log_name)
+        for suffix in (f"{self.suffix[:-1]}{age}" for age in count(1)) if self.suffix.endswith("1") else [self.suffix]:
+            if not (older := opened(log_name + suffix)):
+                break
+            files = older + files
+        return files
+
+    def next_steps(self, known: dict) -> list[dict]:
+        """The ranges of a changed log that are still to be read, and any gap. The last step holds its new state."""
+        with ExitStack() as closing:
+            return list(self._steps(known, self.open_all(known["log_name"], closing)))
+
+    def _steps(self, known: dict, files: list[_OpenFile]) -> Iterator[dict]:
+        generation, position, finished = known["generation"] or 0, known["position"] or 0, known["finished"]
+        unread: list[tuple[_OpenFile, int, int]] = []
+        last_done = self._find_finished(files, finished) if finished else None
+        if last_done is not None:
+            if files[last_done].content.size() > finished["size"]:
+                unread.append((files[last_done], finished["generation"], finished["size"]))
+            files = files[last_done + 1 :]
+
+        if position:
+            same = [age for age, file in enumerate(files) if self.mark(file.content, position) == known["mark"]]
+            if same:
+                files = files[same[0] :]
+            else:
+                yield {"generation": generation, "start": position, "gap": "truncated or replaced"}
+                generation, position = generation + 1, 0
+        elif finished and last_done is None and any(file.rotated for file in files):
+            yield {"generation": generation, "start": 0, "gap": "possibly rotated away"}
+        unread += [(file, generation + age, 0 if age else position) for age, file in enumerate(files)]
+
+        for file, number, start in unread:
+            end = file.content.size()
+            mark = self.mark(file.content, end)
+            if file.rotated and end:
+                finished = {"generation": number, "size": end, "mark": mark, "modified": file.modified}
+            extent = {"start": start, "end": end, "closed": file.rotated, "position": end, "mark": mark}
+            yield {"generation": number, "file_name": file.name, **extent, "finished": finished}
+        if all(file.rotated for file in files):
+            yield {"generation": generation + len(files), "position": 0, "finished": finished}
+
+    def _find_finished(self, files: list[_OpenFile], finished: dict) -> int | None:
+        """Which rotated file is the finished generation. Time and size tell apart files that start alike."""
+        likeness = [
+            (file.modified == finished["modified"], file.content.size() == finished["size"], age)
+            for age, file in enumerate(files)
+            if file.rotated and self.mark(file.content, finished["size"]) == finished["mark"]
+        ]
+        return max(likeness)[-1] if likeness else None
 
 
 def tail_rotating_logs(
@@ -75,39 +139,47 @@ def tail_rotating_logs(
     progress: str,
     pattern: str = "*.log",
     rotated_suffix: str = ".1",
+    mark_bytes: int = 4096,
     pace: Pace = DRAIN,
 ) -> None:
     """Follow logs by name through rotation and truncation, and record where bytes may be missing.
 
-    A log that no longer holds the bytes already read starts a new ``generation``. If those bytes
-    are found under the name with ``rotated_suffix``, the rest of that file is delivered first.
-    If not, the table gets a row without ``line`` whose ``gap`` says why, at the last known byte.
+    Each file that a log has been is a ``generation``. Every unread one that is still there under the
+    name with ``rotated_suffix`` is delivered; a suffix that ends in 1 counts on to 2, 3 and beyond. If
+    the bytes already read are in none of them, the table gets a row without ``line`` whose ``gap`` says
+    why, at the last known byte.
+
+    A file is recognized by the first and the last ``mark_bytes`` read of it. With 0 all bytes read are
+    compared, which notices any replacement but reads each changed log whole. Keep it the same between runs.
     """
-    uri = SharedPath(spark, folder).uri
+    rotation = _Rotation(SharedPath(spark, folder).uri, rotated_suffix, mark_bytes)
     positions = KeyedTable(spark, f"{progress}/positions", POSITION_SCHEMA, ["log_name"])
     plans, entries = BatchTable(spark, f"{progress}/plans"), BatchTable(spark, output)
     entries.create(ENTRY_SCHEMA)
 
     def handle(batch: Batch) -> None:
-        changed = batch.rows.select("file_name", F.col("file_name").alias("log_name"))
-        known = deal_out(changed.join(positions.read(), "log_name", "left"))
-        known = known.select("log_name", F.struct("log_name", "generation", "position", "mark").alias("known"))
+        known = batch.rows.distinct().join(positions.read_buckets(batch.rows), "log_name", "left")
+        known = deal_out(known.select(F.col("log_name").alias("file_name"), F.struct("*").alias("known")))
         # The files keep changing, so what was decided is stored first and a retry acts on the same plan.
-        steps = generate_rows(known, "known", lambda log: _next_steps(uri, rotated_suffix, log), STEP_SCHEMA)
+        steps = generate_rows(known.select("known.log_name", "known"), "known", rotation.next_steps, STEP_SCHEMA)
         plans.append(steps.drop("known"), batch.label)
         steps = plans.read(batch.label)
-        entries.append(_carry_out(steps, folder), batch.label)
+        entries.append(_carry_out(steps, rotation), batch.label)
         reached = steps.where(F.col("position").isNotNull() & ~F.col("closed").eqNullSafe(True))
         positions.put(reached, batch.label)
 
-    for_each_batch(watch_folder(spark, folder, progress, pattern, f"*{rotated_suffix}"), handle, progress, pace)
+    changes = watch_folder(spark, folder, progress, f"{pattern}*", pace=pace)
+    logs = changes.select(rotation.log_name("file_name").alias("log_name"))
+    followed = logs.where(F.col("log_name").rlike(r"\A" + fnmatch.translate(pattern)))
+    for_each_batch(followed, handle, progress, pace, stepwise=True)
 
 
-def _carry_out(steps: DataFrame, folder: str) -> DataFrame:
+def _carry_out(steps: DataFrame, rotation: _Rotation) -> DataFrame:
     def still_there(file: pa.NativeFile, chunk: dict) -> bool:
-        return _mark(file, chunk["position"]) == chunk["mark"]
+        return rotation.mark(file, chunk["position"]) == chunk["mark"]
 
-    lines = read_lines(steps.where(F.col("file_name").isNotNull()), folder, still_there=still_there)
+    ranges = steps.where(F.col("file_name").isNotNull()).drop("finished")
+    lines = read_lines(ranges, rotation.folder, still_there=still_there)
     unread = F.when(F.col("line").isNull(), "changed before it was read")
     gaps = steps.where(F.col("gap").isNotNull()).withColumnRenamed("start", "start_byte")
     entries = lines.withColumn("gap", unread).unionByName(gaps, allowMissingColumns=True)

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.functions.events import event
+from loglathe.functions.events import EVENT_SCHEMA, event, header
 from loglathe.functions.strict_json import EVENTS_TYPE, event_array
 from loglathe.operators.user_functions import map_values
+from loglathe.plans.reuse import materialized
 from loglathe.schemas import SCHEMAS, read_as
 from loglathe.sources.raw_files import deal_out, list_files, read_contents
 from loglathe.streaming.delivery import split_into_tables
@@ -42,13 +43,22 @@ def ingest_json_posts(spark: SparkSession, source: str, output: str, progress: s
     split_into_tables(parsed, split, tables, progress, pace)
 
 
-def ingest_blobs(spark: SparkSession, folder: str, posts: str, output: str, load: str = "first") -> None:
-    """Store each file ``<post id>.<any ending>`` of a folder as one event, byte for byte.
+def ingest_blobs(spark: SparkSession, folder: str, posts: str, output: str) -> None:
+    """Store each file ``<post id>.<any ending>`` of a folder as one event, byte for byte, unless it is stored.
 
-    Its headers come from the table of ``posts``, whose payloads are not read. Repeating a ``load`` adds nothing.
+    Its headers come from the table of ``posts``, whose payloads are not read.
     """
-    files = list_files(spark, folder).withColumn("post_id", F.substring_index("file_name", ".", 1).try_cast("long"))
+    table = BatchTable(spark, output)
+    table.create(f"post_id long, received_at timestamp, {EVENT_SCHEMA}")
+    loads = table.labels()
+    for load in loads[-1:]:
+        table.finish(load)
+    stored = table.read().select(header("file").alias("file_name"))
+    files = materialized(list_files(spark, folder).join(stored, "file_name", "left_anti"))
+    if files.isEmpty():
+        return
+    files = files.withColumn("post_id", F.substring_index("file_name", ".", 1).try_cast("long"))
     described = files.join(read_as(spark, posts, "http_posts").drop("payload"), "post_id", "left")
     blobs = read_contents(deal_out(described), folder)
     envelope = event("content", file="file_name", content_type="content_type", host_id="host_id")
-    BatchTable(spark, output).append(blobs.select("post_id", "received_at", *envelope), load)
+    table.append(blobs.select("post_id", "received_at", *envelope), f"load-{len(loads):010d}")

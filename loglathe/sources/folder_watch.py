@@ -1,13 +1,18 @@
 """A streaming source that reports which files of a flat folder are new, changed or gone.
 
-It passes on names and sizes only; ``raw_files.read_lines`` reads the bytes on the executors.
-Each distinct listing is stored as a numbered file, and that number is the stream's offset. A
-batch is the difference of two listings, so it can be replayed exactly.
+It passes on names and sizes only; ``raw_files.read_lines`` reads the bytes on the executors. What
+it has reported is kept in shards by a hash of the name. A shard is stored anew only when it changes,
+and the shards' version numbers are the stream's offset. A batch has one task for each changed shard,
+which compares two versions of it, so the batch can be replayed exactly.
+
+The source admits one batch at a time, so flows that read it must run ``stepwise``.
 """
 
-import os
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,15 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from loglathe.plans.settings import parallelism
 from loglathe.sources.raw_files import CHUNK_BYTES, read_lines
 from loglathe.storage.paths import SharedPath
 from loglathe.storage.task_files import files_in, open_folder, write_whole
+from loglathe.streaming.flow import DRAIN, Pace
 
 LISTING_SCHEMA = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
+Listing = dict[str, tuple[int, int]]
+"""The size and modification time of each file."""
+
 
 class FolderWatch(DataSource):
-    """Options: ``folder``, ``listings``, a name ``pattern``, and a pattern to ``ignore``."""
+    """Its options are those that ``watch_folder`` sets."""
 
     @classmethod
     def name(cls) -> str:
@@ -38,71 +48,123 @@ class FolderWatch(DataSource):
 
 
 class _ListingReader(DataSourceStreamReader):
-    def __init__(self, folder: str, listings: str, pattern: str, ignore: str):
-        self.folder, self.listings, self.pattern, self.ignore = folder, listings, pattern, ignore
-        self.newest: int | None = None
+    def __init__(self, folder: str, listings: str, shards: str, pattern: str, ignore: str, follow: str, **limits: str):
+        self.folder, self.listings, self.shards = folder, listings, int(shards)
+        self.pattern, self.ignore, self.follow = pattern, ignore, follow == "true"
+        self.max_files, self.max_bytes = (float(limits.get(name, math.inf)) for name in ("max_files", "max_bytes"))
+        self.versions: list[int] | None = None
+        self.backlog: dict[int, Listing] = {}
 
     def initialOffset(self) -> dict:
-        return {"listing": 0}
+        return {"versions": [0] * self.shards}
 
     def latestOffset(self) -> dict:
-        if self.newest is None:
-            stems = (os.path.splitext(file.base_name)[0] for file in files_in(self.listings))
-            self.newest = max((int(stem) for stem in stems if stem.isdigit()), default=0)
-        rows = [
-            {"file_name": file.base_name, "size": file.size, "modified": file.mtime_ns}
-            for file in files_in(self.folder)
-            if fnmatchcase(file.base_name, self.pattern) and not fnmatchcase(file.base_name, self.ignore)
-        ]
-        listing = pa.Table.from_pylist(rows, LISTING_SCHEMA)
-        if not listing.equals(self._load(self.newest)):
-            content = pa.BufferOutputStream()
-            pq.write_table(listing, content)
-            write_whole(self.listings, f"{self.newest + 1}.parquet", content.getvalue())
-            self.newest += 1
-        return {"listing": self.newest}
+        """Admit the next changes. The folder is listed again only once the last listing is worked off."""
+        if self.versions is None:
+            self.versions = [0] * self.shards
+            for file in files_in(self.listings, lambda name: name.endswith(".parquet")):
+                shard, version = map(int, file.name.split(".")[:2])
+                self.versions[shard] = max(self.versions[shard], version)
+            self._list()
+        elif self.follow and not self.backlog:
+            self._list()
+        self._admit()
+        return {"versions": list(self.versions)}
+
+    def _list(self) -> None:
+        def wanted(name: str) -> bool:
+            return fnmatchcase(name, self.pattern) and not fnmatchcase(name, self.ignore)
+
+        self.backlog = defaultdict(dict, {shard: {} for shard, version in enumerate(self.versions) if version})
+        for file in files_in(self.folder, wanted):
+            self.backlog[crc32(file.name.encode()) % self.shards][file.name] = file.size, file.modified
+
+    def _admit(self) -> None:
+        """Store new versions of shards until the batch is full. It takes at least one file."""
+        files, new_bytes, full = 0, 0, False
+        for shard, listed in list(self.backlog.items()):
+            stored = self._load(shard, self.versions[shard]).to_pydict()
+            known = dict(zip(stored["file_name"], zip(stored["size"], stored["modified"])))
+            files_before = files
+            for name in {name for name, _ in listed.items() ^ known.items()}:
+                size, size_before = (listing.get(name, (0, 0))[0] for listing in (listed, known))
+                new_bytes += size - size_before if size > size_before else size
+                if full := files > 0 and (files >= self.max_files or new_bytes > self.max_bytes):
+                    break
+                files += 1
+                known[name] = listed.get(name)
+            if files > files_before:
+                self._store(shard, {name: state for name, state in known.items() if state})
+            if full:
+                return
+            del self.backlog[shard]
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition((start["listing"], end["listing"]))]
+        steps = list(zip(range(self.shards), start["versions"], end["versions"]))
+        return list(map(InputPartition, [step for step in steps if step[1] != step[2]] or steps[:1]))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        before, after = map(self._load, partition.value)
+        shard, *versions = partition.value
+        before, after = (self._load(shard, version) for version in versions)
         before = before.rename_columns(["file_name", "size_before", "modified_before"])
         both = after.join(before, "file_name", join_type="full outer")
         same = (pc.field("size") == pc.field("size_before")) & (pc.field("modified") == pc.field("modified_before"))
         changes = both.filter(same.is_null() | ~same)
         yield from changes.select(["file_name", "size_before", "size", "modified"]).to_batches()
 
-    def _load(self, number: int) -> pa.Table:
-        if number == 0:
+    def _load(self, shard: int, version: int) -> pa.Table:
+        if version == 0:
             return LISTING_SCHEMA.empty_table()
         file_system, folder = open_folder(self.listings)
-        with file_system.open_input_file(f"{folder}/{number}.parquet") as file:
+        with file_system.open_input_file(f"{folder}/{shard}.{version}.parquet") as file:
             return pq.ParquetFile(file).read()
 
+    def _store(self, shard: int, listing: Listing) -> None:
+        rows = [dict(zip(LISTING_SCHEMA.names, (name, *state))) for name, state in listing.items()]
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist(rows, LISTING_SCHEMA), content)
+        write_whole(self.listings, f"{shard}.{self.versions[shard] + 1}.parquet", content.getvalue())
+        self.versions[shard] += 1
+
 
-def watch_folder(spark: SparkSession, folder: str, progress: str, pattern: str = "*", ignore: str = "") -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, progress: str, pattern: str = "*", ignore: str = "", pace: Pace = DRAIN
+) -> DataFrame:
     """A stream with one row per changed file: ``file_name``, ``size_before``, ``size``, ``modified``.
 
-    ``size_before`` is null for a new file and ``size`` for one that is gone. ``progress`` must be
-    the progress folder of the flow that reads this stream.
+    ``size_before`` is null for a new file and ``size`` for one that is gone. ``progress`` and ``pace``
+    must be those of the flow that reads this stream.
     """
     listings = SharedPath(spark, progress) / "listings"
-    listings.make_folder()
+    if not (listings / "shards").exists():
+        (listings / "shards").create(str(parallelism(spark)))
     spark.dataSource.register(FolderWatch)
-    options = {"folder": SharedPath(spark, folder).uri, "listings": listings.uri, "pattern": pattern, "ignore": ignore}
-    return spark.readStream.format(FolderWatch.name()).options(**options).load()
+    reader = spark.readStream.format(FolderWatch.name()).options(
+        folder=SharedPath(spark, folder).uri,
+        listings=listings.uri,
+        shards=(listings / "shards").read_text(),
+        pattern=pattern,
+        ignore=ignore,
+        follow=pace.follow,
+    )
+    limit = {"max_files": pace.max_files} if pace.max_files else {"max_bytes": pace.max_bytes or math.inf}
+    return reader.options(**limit).load()
 
 
 def tail_files(
-    spark: SparkSession, folder: str, progress: str, pattern: str = "*", chunk_bytes: int = CHUNK_BYTES
+    spark: SparkSession,
+    folder: str,
+    progress: str,
+    pattern: str = "*",
+    chunk_bytes: int = CHUNK_BYTES,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """A stream of the lines completed in append-only files: ``file_name``, ``start_byte``, ``line``.
 
     The stored size of each file is its read position. An unfinished line is held back until its
     line feed arrives.
     """
-    appended = watch_folder(spark, folder, progress, pattern).select(
+    appended = watch_folder(spark, folder, progress, pattern, pace=pace).select(
         "file_name",
         F.coalesce("size_before", F.lit(0)).alias("start"),
         F.col("size").alias("end"),

@@ -6,6 +6,7 @@ a DataFrame here, Spark deals its rows out to tasks, and the tasks read the byte
 """
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from loglathe.storage.task_files import files_in, open_folder
 CHUNK_BYTES = 32 << 20
 BATCH_BYTES = 8 << 20
 LOOK_BACK_BYTES = 64 << 10
+FILES_PER_PAGE = 10_000
 
 FileCheck = Callable[[pa.NativeFile, dict], bool]
 
@@ -32,10 +34,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = SharedPath(spark, folder).uri
 
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = files_in(uri)
-        names = pa.array([file.base_name for file in files], pa.string())
-        sizes = pa.array([file.size for file in files], pa.int64())
-        yield from pa.table({"file_name": names, "size": sizes}).to_batches(max_chunksize=100_000)
+        for page in batched(files_in(uri), FILES_PER_PAGE):
+            yield pa.record_batch({"file_name": [file.name for file in page], "size": [file.size for file in page]})
 
     return materialized(spark.range(1, numPartitions=1).mapInArrow(listing, "file_name string, size long"))
 

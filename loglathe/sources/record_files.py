@@ -46,11 +46,13 @@ class RecordFiles(DataSource):
         return _BatchWriter(self.options["folder"], schema, overwrite)
 
     def streamWriter(self, schema: StructType, overwrite: bool) -> DataSourceStreamArrowWriter:
-        return _StreamWriter(self.options["folder"], schema, overwrite)
+        if "checkpointLocation" not in self.options:
+            raise ValueError("a stream of record files needs the option checkpointLocation")
+        return _StreamWriter(self.options["folder"], schema, overwrite, self.options["checkpointLocation"])
 
 
 def _manifests(folder: str) -> Iterator[dict]:
-    names = (file.base_name for file in files_in(folder))
+    names = (file.name for file in files_in(folder))
     return (read_json(folder, name) for name in names if name.endswith(MANIFEST_SUFFIX))
 
 
@@ -91,9 +93,14 @@ class _BatchWriter(_Writer, DataSourceArrowWriter):
 
 
 class _StreamWriter(_Writer, DataSourceStreamArrowWriter):
+    def __init__(self, folder: str, schema: StructType, overwrite: bool, checkpoint: str):
+        super().__init__(folder, schema, overwrite)
+        self.checkpoint = checkpoint
+
     def commit(self, messages: list[_Written], batchId: int) -> None:
-        name = f"batch-{batchId}"
-        if all(file.base_name != name + MANIFEST_SUFFIX for file in files_in(self.folder)):
+        """The manifest is named for flow and batch, so a retry adds nothing but another flow does."""
+        name = f"{read_json(self.checkpoint, 'metadata')['id']}-{batchId}"
+        if not any(files_in(self.folder, lambda found: found == name + MANIFEST_SUFFIX)):
             self.publish(name, messages)
 
 

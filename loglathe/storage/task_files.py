@@ -1,7 +1,10 @@
 """File access for Python workers, which cannot call Spark's own file system layer."""
 
 import json
+import os
 import re
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyarrow import fs
 
@@ -13,11 +16,23 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def files_in(uri: str) -> list[fs.FileInfo]:
-    """Every file directly in a folder, whatever its name or size, in order of name."""
+class ListedFile(NamedTuple):
+    name: str
+    size: int
+    modified: int
+
+
+def files_in(uri: str, wanted: Callable[[str], bool] = bool) -> Iterator[ListedFile]:
+    """Every file directly in a folder whose name is ``wanted``, in no order.
+
+    A mounted folder is read entry by entry. For other stores Arrow offers only a whole listing.
+    """
     file_system, folder = open_folder(uri)
-    entries = file_system.get_file_info(fs.FileSelector(folder))
-    return sorted((entry for entry in entries if entry.is_file), key=lambda entry: entry.base_name)
+    if isinstance(file_system, fs.LocalFileSystem):
+        entries = (file_system.get_file_info(entry.path) for entry in os.scandir(folder) if wanted(entry.name))
+    else:
+        entries = (entry for entry in file_system.get_file_info(fs.FileSelector(folder)) if wanted(entry.base_name))
+    return (ListedFile(entry.base_name, entry.size, entry.mtime_ns) for entry in entries if entry.is_file)
 
 
 def write_whole(uri: str, name: str, content: bytes) -> None:

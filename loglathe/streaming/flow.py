@@ -31,8 +31,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Otherwise a Python source that is restarted after a crash would only repeat its last batch and stop.
     "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
-    # Enough for a run that works off a large backlog to report on all its batches.
-    "spark.sql.streaming.numRecentProgressUpdates": "10000",
     **PARQUET_SETTINGS,
 }
 ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -53,6 +51,7 @@ class Pace:
 
 
 DRAIN = Pace()
+WITHOUT_PAUSE = Pace(follow=True, every="0 seconds", max_bytes=None)
 
 
 @dataclass(frozen=True)
@@ -98,6 +97,21 @@ def running(
             query.stop()
 
 
+def _run(spark: SparkSession, writer: DataStreamWriter, progress: str, pace: Pace, stepwise: bool) -> StreamingQuery:
+    """Run a flow to its end.
+
+    Spark asks a Python source only once what there is to work off. One that admits its input
+    ``stepwise`` is instead asked again and again until it has nothing more.
+    """
+    polled = stepwise and not pace.follow
+    with running(spark, writer, progress, WITHOUT_PAUSE if polled else pace) as query:
+        if polled:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    return query
+
+
 def land(
     stream: DataFrame,
     output: str,
@@ -105,15 +119,14 @@ def land(
     pace: Pace = DRAIN,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
+    stepwise: bool = False,
 ) -> StreamingQuery:
     """Append a stream to files, and return the query once it has ended.
 
     Spark's file sink logs the files of each finished batch, and Spark's readers see no others.
     """
     writer = stream.writeStream.format(file_format).options(path=output, **FORMAT_OPTIONS.get(file_format, {}))
-    with running(stream.sparkSession, writer.partitionBy(*partition_by), progress, pace) as query:
-        query.awaitTermination()
-    return query
+    return _run(stream.sparkSession, writer.partitionBy(*partition_by), progress, pace, stepwise)
 
 
 def batch_writer(
@@ -138,8 +151,12 @@ def batch_writer(
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[Batch], None], progress: str, pace: Pace = DRAIN, output_mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[Batch], None],
+    progress: str,
+    pace: Pace = DRAIN,
+    output_mode: str = "append",
+    stepwise: bool = False,
 ) -> None:
     """Run a stream through ``handle``, which must cope with getting its last batch again."""
-    with running(stream.sparkSession, batch_writer(stream, handle, progress, output_mode), progress, pace) as query:
-        query.awaitTermination()
+    _run(stream.sparkSession, batch_writer(stream, handle, progress, output_mode), progress, pace, stepwise)

@@ -75,12 +75,14 @@ def test_files_of_a_failed_write_stay_hidden(spark, output):
     assert stored.rdd.getNumPartitions() == 2
 
 
-def test_a_stream_can_be_written_as_record_files(spark, inbox, output, progress):
+def test_two_streams_can_be_written_into_one_folder_of_record_files(spark, inbox, output, progress):
     inbox.drop("kv_snapshot", [("a", None), ("b", "")])
     folder = SharedPath(spark, output)
     folder.make_folder()
     record_files.register(spark)
     stream = read_stream(spark, inbox.path, "entry_key string, entry_value string")
-    with running(spark, stream.writeStream.format("record_files").option("folder", folder.uri), progress) as query:
-        query.awaitTermination()
-    assert_rows(record_files.read_records(spark, output), [("a", None), ("b", "")])
+    for flow in ("one", "two", "two"):
+        writer = stream.writeStream.format("record_files").option("folder", folder.uri)
+        with running(spark, writer, f"{progress}/{flow}") as query:
+            query.awaitTermination()
+    assert_rows(record_files.read_records(spark, output), [("a", None), ("b", "")] * 2)

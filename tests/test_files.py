@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglathe.functions.events import header
-from loglathe.jobs import archiving, log_files, tailing, uploads
+from loglathe.jobs import archiving, log_files, log_landing, tailing, uploads
 from loglathe.operators.local import local_rows
 from loglathe.sinks.files import write_sequence_files
+from loglathe.sources.folder_watch import watch_folder
 from loglathe.sources.raw_files import list_files, read_lines, read_numbered_lines
+from loglathe.streaming.flow import Pace, for_each_batch
 from loglathe.tables.batches import BatchTable
 from tests.building import at, write_table
 from tests.comparing import assert_rows, rows_of
@@ -135,6 +137,63 @@ def test_logs_are_followed_through_rotation_and_truncation(spark, folder, output
     )
 
 
+def test_every_unread_generation_of_a_log_is_delivered(spark, folder, output, progress):
+    def rotate(name: str, appended: bytes) -> None:
+        append(folder / name, appended)
+        for older, newer in ((".3", ".2"), (".2", ".1"), (".1", "")):
+            if (folder / f"{name}{newer}").exists():
+                (folder / f"{name}{newer}").rename(folder / f"{name}{older}")
+        (folder / name).touch()
+
+    fill(folder, {"empty.log": b"", "twice.log": b"same\n", "other.logger": b"no\n"})
+    tailing.tail_rotating_logs(spark, str(folder), output, progress)
+    for name, appended in [("empty.log", b"e0"), ("born.log", b"b0\n"), ("twice.log", b""), ("twice.log", b"same\n")]:
+        rotate(name, appended)
+    tailing.tail_rotating_logs(spark, str(folder), output, progress)
+    rotate("empty.log", b"e1\n")
+    append(folder / "born.log.1", b"late\n")
+    append(folder / "twice.log", b"t2\n")
+    tailing.tail_rotating_logs(spark, str(folder), output, progress)
+
+    expected = [("empty.log", 0, b"e0"), ("empty.log", 1, b"e1"), ("born.log", 0, b"b0"), ("born.log", 0, b"late")]
+    expected += [("twice.log", 0, b"same"), ("twice.log", 1, b"same"), ("twice.log", 2, b"t2")]
+    assert_rows(BatchTable(spark, output).read().select("log_name", "generation", "line"), expected)
+
+
+def test_comparing_all_bytes_notices_a_replacement_with_the_same_ends(spark, folder, output, progress):
+    for middle in (b"old", b"new"):
+        fill(folder, {"a.log": b"\n".join([b"x" * 5000, middle, b"x" * 5000, b""])})
+        tailing.tail_rotating_logs(spark, str(folder), output, progress, mark_bytes=0)
+    short = BatchTable(spark, output).read().where("length(line) = 3 OR gap IS NOT NULL")
+    assert_rows(short.select("generation", "line"), [(0, b"old"), (0, None), (1, b"new")])
+
+
+@pytest.mark.parametrize("pace, sizes", [(Pace(max_files=1), [1] * 5), (Pace(max_bytes=25), [2, 2, 1]), (Pace(), [5])])
+def test_a_watched_folder_keeps_the_pace(spark, folder, progress, pace, sizes):
+    batches, path = [], fill(folder, {f"{number}.log": b"ten bytes\n" for number in range(5)})
+    changes = watch_folder(spark, path, progress, pace=pace).select(F.spark_partition_id())
+    for_each_batch(changes, lambda batch: batches.append(rows_of(batch.rows)), progress, pace, stepwise=True)
+    assert list(map(len, batches)) == sizes
+    assert len(batches) > 1 or len(set(batches[0])) > 1
+
+
+def test_raw_syslog_files_land_by_route_and_own_time(spark, folder, output, progress):
+    def land() -> None:
+        log_landing.land_log_files(spark, str(folder), output, progress, "syslog", 2025, pace=Pace(max_files=1))
+
+    fill(folder, {"a": b"<11>Jun  9 00:10:01 web shop[7]: failed\n<11>Feb 30 00:00:00 web x", "b.COMPLETED": b"no"})
+    crash_before_commit(land)
+    fill(folder, {"c": b"<14>Jun  9 00:00:00 web no tag\n"})
+    land()
+    expected = [
+        ("a", 1, at(601), "ERROR", "shop", "failed", "alerts", "20250609T001000Z"),
+        ("a", 2, None, None, None, "<11>Feb 30 00:00:00 web x", "unparsed", "none"),
+        ("c", 1, at(0), "INFO", None, "no tag", "default", "20250609T000000Z"),
+    ]
+    assert_rows(log_landing.landed_table(spark, output).read(), expected)
+    assert Path(output, "route=alerts", "bucket=20250609T001000Z").is_dir()
+
+
 def test_an_archive_holds_every_file_in_separate_ranges_of_names(spark, folder, output):
     contents = {**CONTENTS, **{f"{number:03}.log": bytes([number]) * 100 for number in range(60)}}
     archiving.pack_small_files(spark, fill(folder, contents), output, target_bytes=2000)
@@ -156,11 +215,10 @@ def test_an_archive_that_lacks_a_file_is_not_published(spark, folder, output, mo
         archiving.read_archive(spark, output)
 
 
-def test_blobs_keep_every_byte_and_a_repeated_load_adds_nothing(spark, folder, output, tmp_path):
+def test_blobs_keep_every_byte_and_a_later_run_adds_only_new_files(spark, folder, output, tmp_path):
     posts = write_table(tmp_path / "posts.parquet", "http_posts", [(1, 5, at(0), "image/png"), (2, 5, at(0), None)])
-    path = fill(folder, {"1.bin": b"\x00\n\xff", "2.gz": b"", "stray": b"kept"})
-    for _ in range(2):
-        uploads.ingest_blobs(spark, path, posts, output)
+    for arriving in ({"1.bin": b"\x00\n\xff"}, {}, {"2.gz": b"", "stray": b"kept"}):
+        uploads.ingest_blobs(spark, fill(folder, arriving), posts, output)
     events = BatchTable(spark, output).read().select("post_id", header("content_type"), "body")
     assert_rows(events, [(1, "image/png", b"\x00\n\xff"), (2, None, b""), (None, None, b"kept")])
 
