@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loglathe.operators.keys import newest_per_key, top_rows
 from loglathe.operators.local import collect_bounded
 from loglathe.operators.ordered import in_order, previous
+from loglathe.plans.reuse import materialized
 from loglathe.schemas import read_as
 from loglathe.sinks.inspection import counted
 from loglathe.tables.batches import BatchTable
@@ -56,7 +57,7 @@ def change_feed(image: DataFrame, commands: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "created").when(new.isNull(), "deleted").otherwise("changed")
     return (
-        in_order(history, KEY, ["seq"], sample_of=valid, old=previous("new"))
+        in_order(materialized(history), KEY, ["seq"], old=previous("new"))
         .where(F.col("seq").isNotNull() & ~old.eqNullSafe(new))
         .select(
             "seq",
@@ -112,18 +113,30 @@ def merge_edits(spark: SparkSession, snapshot: str, commands: str, image: str, t
     """Publish a new image that also covers the commands up to ``through_seq``, by default all.
 
     The first image starts from ``snapshot``, each later one from the last published image, which
-    records the ``covered_seq``. All commands up to ``through_seq`` must have arrived.
+    records the ``covered_seq``. If commands at or below that have arrived since, the covered part of the
+    log is replayed too. Each key's ``last_seq``, kept for deleted keys as well, decides what still counts.
     """
     table, log = VersionedTable(spark, image), read_as(spark, commands, "kv_commands")
-    base = table.current()
+    base, seq = table.current(), F.col("seq")
     covered = base.notes.get("covered_seq")
-    if through_seq is None:
-        through_seq = log.agg(F.max("seq")).first()[0]
-    if covered is not None and (through_seq is None or through_seq <= covered):
-        return
-    edits = log.where(F.col("seq") <= through_seq)
-    edits = edits if covered is None else edits.where(F.col("seq") > covered)
+    wanted = log.agg(F.max("seq")).first()[0] if through_seq is None else through_seq
+    through_seq = max((cut for cut in (wanted, covered) if cut is not None), default=None)
+
+    def fingerprint(cut: int | None) -> Column:
+        return F.sum(F.when(seq <= cut, F.xxhash64("seq").cast("decimal(28,0)"))).cast("string")
+
+    covered_now, through_now = log.agg(fingerprint(covered), fingerprint(through_seq)).first()
+    edits = log.where(seq <= through_seq).select("entry_key", "seq", "op", "entry_value")
     start = table.read(base) if base.number else read_as(spark, snapshot, "kv_snapshot")
+    if covered is not None and covered_now == base.notes.get("covered_commands"):
+        if through_seq == covered:
+            return
+        edits = edits.where(seq > covered)
+    elif base.number:
+        last_sets = start.select("entry_key", "last_seq", F.lit("set"), "entry_value").where("last_seq IS NOT NULL")
+        edits = edits.union(last_sets)
+    if "deletes" in base.attachments:
+        edits = edits.union(table.read(base.attachments["deletes"]))
 
     checksum = F.bit_xor(F.xxhash64("entry_key", "entry_value", "last_seq"))
     entries, computed = counted(apply_commands(start, edits), entries=F.count("*"), checksum=checksum)
@@ -131,4 +144,5 @@ def merge_edits(spark: SparkSession, snapshot: str, commands: str, image: str, t
     stored = table.read(staged).agg(F.count_distinct("entry_key").alias("entries"), checksum.alias("checksum"))
     if stored.first().asDict() != computed.get:
         raise RuntimeError("the new image repeats a key or differs from what was computed; it was not published")
-    table.publish(staged, covered_seq=through_seq, **computed.get)
+    staged = table.attach(staged, "deletes", last_commands(edits).where(~_is_set()))
+    table.publish(staged, covered_seq=through_seq, covered_commands=through_now, **computed.get)

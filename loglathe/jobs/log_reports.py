@@ -1,6 +1,7 @@
 """Several reports from one parsing of the log."""
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +10,31 @@ from loglathe.functions.syslog import facility, priority, severity
 from loglathe.functions.times import utc_clock
 from loglathe.operators.aggregates import aggregate_with_distinct, sum_of
 from loglathe.plans.reuse import persisted
-from loglathe.schemas import read_as
+from loglathe.schemas import SCHEMAS, read_as
+from loglathe.storage.paths import SharedPath
 from loglathe.tables.versioned import VersionedTable
 
 REPORTS = ["severity", "facility", "hour"]
 
 
 def parsed_lines(spark: SparkSession, source: str, parsed: str) -> DataFrame:
-    """The distinct lines with their parsed columns, from the table ``parsed``, which is made only if absent."""
+    """The distinct lines with their parsed columns, from the table ``parsed``.
+
+    The table lists the source files that it covers, and only other files are parsed and added.
+    """
     table = VersionedTable(spark, parsed)
-    if not table.current().number:
-        lines = read_as(spark, source, "syslog_lines").withColumn("priority", priority("line"))
-        distinct = lines.select("line_id", "host_id", "received_at", "priority").distinct()
+    base = table.current()
+    covered = base.notes.get("files", [])
+    if base.number and not SharedPath(spark, source).exists():
+        return table.read(base)
+    files = sorted(set(read_as(spark, source, "syslog_lines").inputFiles()) - set(covered))
+    if files or not base.number:
+        lines = spark.read.schema(SCHEMAS["syslog_lines"]).parquet(*map(unquote, files))
+        distinct = lines.select("line_id", "host_id", "received_at", priority("line").alias("priority")).distinct()
+        if base.number:
+            distinct = distinct.join(table.read(base), "line_id", "left_anti")
         groups = [severity("priority"), facility("priority"), F.hour(utc_clock("received_at"))]
-        table.overwrite(distinct.withColumns(dict(zip(REPORTS, groups))))
+        table.append(distinct.withColumns(dict(zip(REPORTS, groups))), files=[*covered, *files])
     return table.read()
 
 

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,9 @@ from loglathe.operators.joins import lookup
 from loglathe.plans.layout import cluster_for_write
 from loglathe.schemas import SCHEMAS, read_as
 from loglathe.sinks.inspection import log_events
+from loglathe.sinks.rolling import RollingFiles
 from loglathe.sources.raw_files import read_lines, whole_files
+from loglathe.storage.paths import SharedPath
 from loglathe.streaming.dedup import drop_repeats
 from loglathe.streaming.delivery import Failover, Sink, fan_out, first_match
 from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch, land, read_stream
@@ -48,8 +52,15 @@ def ingest_syslog(spark: SparkSession, source: str, output: str, progress: str,
     """
     events = stream_lines(spark, source, pace).withColumns(syslog_fields("line")).drop("line")
     watched = events.observe("syslog", F.count_if(F.col("priority").isNull()).alias("without_priority"))
-    reports = [batch.observedMetrics for batch in land(watched, output, progress, pace).recentProgress]
-    without_priority = sum(report["syslog"].without_priority for report in reports if report)
+    reader = spark.read.schema(events.schema)
+
+    def landed_files() -> set[str]:
+        return set(reader.parquet(output).inputFiles()) if SharedPath(spark, output).exists() else set()
+
+    earlier = landed_files()
+    land(watched, output, progress, pace)
+    this_run = reader.parquet(*map(unquote, landed_files() - earlier))
+    without_priority = this_run.where(F.col("priority").isNull()).count()
     log.info("%d lines had no valid priority", without_priority)
     return without_priority
 
@@ -80,16 +91,17 @@ def write_rolling_files(
 ) -> None:
     """Write the lines to plain text files, starting new ones at each interval.
 
-    Every batch writes files of its own, so a closed file is never opened again.
+    A file is closed when the interval has passed or its batch ends, and is never opened again.
     """
+    interval = spark.range(1).select(F.expr(f"INTERVAL '{roll_every}'")).first()[0]
+    sink = partial(RollingFiles(spark, output).append, roll_seconds=interval.total_seconds())
     lines = stream_lines(spark, source, pace).select("line").where(F.col("line").isNotNull())
-    land(lines, output, progress, replace(pace, every=roll_every), file_format="text")
+    fan_out(lines, [sink], progress, replace(pace, every=roll_every))
 
 
 def read_rolling_files(spark: SparkSession, output: str) -> DataFrame:
     """Every ``line`` of the closed files, byte for byte. Spark's text reader would drop a leading U+FEFF."""
-    closed = spark.read.format("binaryFile").load(output).select("_metadata.file_name", F.col("length").alias("size"))
-    return read_lines(whole_files(closed), output).select(F.col("line").cast("string"))
+    return read_lines(whole_files(RollingFiles(spark, output).files()), output).select(F.col("line").cast("string"))
 
 
 def standard_routes() -> list[tuple[str, Column]]:
@@ -174,7 +186,7 @@ def drop_resent_lines(
 
 def window_stats_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``keep_window_stats`` maintains."""
-    return KeyedTable(spark, output, WINDOW_STATS_SCHEMA, ["window_start", "severity"])
+    return KeyedTable(spark, output, WINDOW_STATS_SCHEMA, ["window_start", "severity"], bucket_by=["window_start"])
 
 
 def keep_window_stats(
@@ -189,7 +201,8 @@ def keep_window_stats(
     """Keep a table of line counts and sizes per time window and severity.
 
     By default late lines always count, and state grows by at most nine rows per window. With
-    ``max_delay``, such as '2 days', older windows are final and their state is let go.
+    ``max_delay``, such as '2 days', older windows are final and their state is let go. Lines that come
+    even later are then dropped unseen; ``closed_windows`` has a job that accounts for them.
     """
     lines = stream_lines(spark, source, pace)
     if max_delay:

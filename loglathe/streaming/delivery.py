@@ -2,18 +2,28 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.events import with_headers
-from loglathe.storage.paths import SharedPath
 from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch
 from loglathe.tables.batches import BatchTable
+from loglathe.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# The JVM's errors of storage and connections, which may pass. Any other error is a fault of the job.
+OUTAGES = {
+    "java.io.IOException",
+    "java.sql.SQLNonTransientConnectionException",
+    "java.sql.SQLRecoverableException",
+    "java.sql.SQLTransientException",
+}
+
 Sink = Callable[[DataFrame, str], object]
 """Stores rows under a batch label, and ignores a label that it has stored before."""
 
@@ -57,41 +67,59 @@ def first_match(rules: Sequence[tuple[str, Column]], default: str) -> Column:
     return F.coalesce(*(F.when(condition, destination) for destination, condition in rules), F.lit(default))
 
 
+def is_outage(error: Exception) -> bool:
+    """Whether an error, or any of its causes in the JVM, is one of input and output."""
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else getattr(error, "_origin", None)
+    while cause is not None:
+        kind = cause.getClass()
+        while kind is not None:
+            if kind.getName() in OUTAGES:
+                return True
+            kind = kind.getSuperclass()
+        cause = cause.getCause()
+    return isinstance(error, OSError)
+
+
 class Failover:
-    """A sink that parks batches in a backup folder while the primary sink fails.
+    """A sink that parks batches in a backup table while the primary sink has an outage.
 
     The primary gets an extra column ``was_parked``. Parked batches are resent as soon as it takes
-    a batch again, or on ``resend``, and are struck off the waiting list only after that succeeded.
+    a batch again, or on ``resend``, and leave the backup, a versioned table, only after that succeeded.
     """
 
     def __init__(self, spark: SparkSession, primary: Sink, backup: str):
         self._primary = primary
-        self._backup = BatchTable(spark, backup)
-        self._cleared = SharedPath(spark, backup) / "_cleared"
+        self._backup = VersionedTable(spark, backup)
 
     def __call__(self, rows: DataFrame, label: str) -> None:
-        if not self._backup.holds(label) and self._offer(rows, label, was_parked=False):
+        if label in self.waiting() or self._offer(rows, label, was_parked=False):
             self.resend()
         else:
-            self._backup.append(rows, label)
+            base = self._backup.current()
+            staged = self._backup.stage(base, rows)
+            self._backup.publish(staged, base.parts, parked={**base.notes.get("parked", {}), label: staged.parts})
 
     def waiting(self) -> list[str]:
-        """The labels of the parked batches that the primary has not taken yet."""
-        return sorted(set(self._backup.labels()) - set(self._cleared.names()))
+        """The labels of the parked batches, oldest first."""
+        return list(self._backup.current().notes.get("parked", {}))
 
     def resend(self) -> bool:
         """Offer the waiting batches to the primary, oldest first; tell whether it took them all."""
         for label in self.waiting():
-            self._backup.finish(label)
-            if not self._offer(self._backup.read(label), label, was_parked=True):
+            base = self._backup.current()
+            parked = dict(base.notes["parked"])
+            if not self._offer(self._backup.read(base.with_parts(parked.pop(label))), label, was_parked=True):
                 return False
-            (self._cleared / label).create("")
+            remaining = [part for parts in parked.values() for part in parts]
+            self._backup.publish(replace(base, number=base.number + 1, parts=remaining), parked=parked)
         return True
 
     def _offer(self, rows: DataFrame, label: str, was_parked: bool) -> bool:
         try:
             self._primary(rows.withColumn("was_parked", F.lit(was_parked)), label)
         except Exception as error:
+            if not is_outage(error):
+                raise
             log.warning("the primary sink did not take batch %s: %s", label, error)
             return False
         return True

@@ -14,16 +14,16 @@ from loglathe.storage.workspace import scratch_folder
 REHEARSED = "rehearsed failure"
 
 
-def deliveries(table: DataFrame, inbox: str, count: int = 2) -> Iterator[int]:
+def deliveries(table: DataFrame, inbox: str, count: int = 2, order_by: str = "_metadata.row_index") -> Iterator[int]:
     """Hand a stored table's rows, unchanged, to a flow's ``inbox`` in ``count`` deliveries.
 
-    Each step of the iteration makes one delivery. Every file is cut in its stored order, so rows
-    that were late when they were stored are late again.
+    Each step of the iteration makes one delivery. The rows are cut by a whole-number column. By default
+    that is their stored order, so rows that were late when they were stored are late again.
     """
     spark = table.sparkSession
-    position = F.col("_metadata.row_index")
+    position = F.col(order_by).cast("double")
     first, last = (row_number or 0 for row_number in table.agg(F.min(position), F.max(position)).first())
-    delivery = F.floor((position - first) * count / (last - first + 1))
+    delivery = F.least(F.floor((position - first) * count / (last - first + 1)), F.lit(count - 1))
     waiting, target = SharedPath(spark, scratch_folder(spark, "deliveries")), SharedPath(spark, inbox)
     write_files(table.withColumn("delivery", delivery), waiting.uri, partition_by=["delivery"])
     target.make_folder()

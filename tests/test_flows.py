@@ -12,12 +12,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loglathe.functions.events import header
-from loglathe.jobs import collection, syslog, uploads
+from loglathe.jobs import collection, log_reports, syslog, uploads
+from loglathe.plans.settings import session_settings
 from loglathe.sources.sequence import land_sequence
 from loglathe.streaming.delivery import Failover, fan_out
 from loglathe.streaming.flow import Pace, for_each_batch
 from loglathe.streaming.rehearsal import expecting_crash, failing_sink
 from loglathe.tables.batches import BatchTable
+from loglathe.tables.versioned import VersionedTable
 from tests.building import DAY, Inbox, at
 from tests.comparing import assert_rows
 from tests.crashing import crash_before_commit
@@ -143,7 +145,7 @@ def test_batches_are_parked_while_the_primary_is_down_and_resent_once(spark, inb
     inbox.drop("syslog_lines", [line(3)])
     crash_before_commit(lambda: syslog.deliver_with_failover(spark, inbox.path, str(primary), backup, progress))
     syslog.deliver_with_failover(spark, inbox.path, str(primary), backup, progress)
-    assert failover.waiting() == []
+    assert failover.waiting() == [] and VersionedTable(spark, backup).read().count() == 0
     delivered = BatchTable(spark, str(primary)).read()
     assert_rows(delivered.select("line_id", "was_parked"), [(1, True), (2, True), (3, False)])
 
@@ -229,3 +231,34 @@ def test_the_sequence_continues_after_a_stop_and_then_stays_put(spark, output, p
     for _ in range(2):
         land_sequence(spark, output, progress, count=10, events_per_batch=4)
     assert_rows(spark.read.parquet(output).drop("headers"), [(number, b"%d" % number) for number in range(10)])
+
+
+def test_unparsed_lines_are_counted_however_few_progress_reports_are_kept(spark, inbox, tmp_path, progress):
+    for line_id in range(6):
+        inbox.drop("syslog_lines", [line(line_id, text="bare")])
+    with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        assert syslog.ingest_syslog(spark, inbox.path, str(tmp_path / "an output"), progress, Pace(max_files=1)) == 6
+
+
+def test_files_roll_by_time_within_one_batch(spark, inbox, output, progress):
+    inbox.drop("syslog_lines", [line(number, text=str(number)) for number in range(2500)])
+    crash_before_commit(lambda: syslog.write_rolling_files(spark, inbox.path, output, progress, "1 microsecond"))
+    syslog.write_rolling_files(spark, inbox.path, output, progress)
+    assert len(list(Path(output).glob("[!.]*.txt"))) == 3
+    assert_rows(syslog.read_rolling_files(spark, output), [(str(number),) for number in range(2500)])
+
+
+@pytest.mark.parametrize("fault", ["missing_column", "raise_error('missing_column')"])
+def test_a_fault_of_the_job_is_not_taken_for_an_outage(spark, output, fault):
+    failover = Failover(spark, lambda rows, label: rows.selectExpr(fault).collect(), output)
+    with pytest.raises(Exception, match="missing_column"):
+        failover(spark.range(1), "one")
+    assert failover.waiting() == []
+
+
+def test_lines_that_arrive_later_are_parsed_and_added_once(spark, inbox, output):
+    for rows in ([line(1)], [line(1), line(2)]):
+        inbox.drop("syslog_lines", rows)
+        log_reports.parsed_lines(spark, inbox.path, output)
+    assert_rows(log_reports.parsed_lines(spark, inbox.path, output).select("line_id"), [(1,), (2,)])
+    assert VersionedTable(spark, output).current().number == 2

@@ -53,3 +53,13 @@ def test_a_damaged_image_is_not_published(spark, snapshot, commands, output, mon
     with pytest.raises(RuntimeError, match="not published"):
         key_value.merge_edits(spark, snapshot, commands, output)
     assert VersionedTable(spark, output).current().number == 0
+
+
+def test_late_commands_count_unless_a_later_one_has_overruled_them(spark, snapshot, inbox, output):
+    early = [(1, "set", "a", "1"), (5, "set", "kept", "5"), (6, "delete", "gone", None)]
+    late = [(2, "set", "late", "2"), (3, "delete", "kept", None), (4, "set", "gone", "4"), (7, "set", "b", "7")]
+    for arriving in (early, late):
+        inbox.drop("kv_commands", [(seq, at(0), *command) for seq, *command in arriving])
+        key_value.merge_edits(spark, snapshot, inbox.path, output)
+    expected = [("a", "1", 1), ("late", "2", 2), ("kept", "5", 5), ("b", "7", 7), ("idle", "", None)]
+    assert_rows(VersionedTable(spark, output).read(), expected)
