@@ -12,19 +12,28 @@ from loglathe.schemas import SCHEMAS, read_as
 from loglathe.sinks.files import write_files
 from loglathe.storage.paths import SharedPath
 from loglathe.streaming.dedup import drop_repeats
-from loglathe.streaming.flow import DRAIN, Batch, Pace, batch_writer, for_each_batch, land, read_stream, running
+from loglathe.streaming.flow import (
+    DRAIN,
+    WITHOUT_PAUSE,
+    Batch,
+    Pace,
+    batch_writer,
+    for_each_batch,
+    land,
+    read_stream,
+    running,
+)
 from loglathe.tables.batches import BatchTable
 from loglathe.tables.history import History, span_of
 from loglathe.tables.keyed import KeyedTable
 from loglathe.tables.versioned import VersionedTable
 from loglathe.topics.consumers import backlog_of
-from loglathe.topics.log import POSITION, Topic, stream_topic
+from loglathe.topics.log import POSITION, Topic, partition_by_key, stream_topic
 from loglathe.topics.segments import SegmentedLog, expire_segments, retention_report
 
 ALERT_KEY = ["partition_id", "msg_offset"]
 ALERT_SCHEMA = "partition_id long, msg_offset long, message_id long, produced_at timestamp"
 READ_SCHEMA = "partition_id long, msg_offset long, read_at timestamp"
-WITHOUT_PAUSE = Pace(follow=True, every="0 seconds", max_bytes=None)
 
 
 def publish_syslog(
@@ -44,9 +53,51 @@ def publish_syslog(
     lines = read_as(spark, source, "syslog_lines")
     lines = lines.where(F.col("received_at") >= since) if since else lines
     lines = lines.where(F.col("received_at") < until) if until else lines
-    lines = lines.withColumn("partition_id", F.coalesce(F.pmod("host_id", F.lit(partitions)), F.lit(0)))
-    arrival = ["received_at", "line_id"]
-    Topic(spark, log, topic).publish(load, lines.dropDuplicates(["partition_id", *arrival]), arrival, sample_of=lines)
+    messages = lines.select(
+        F.col("line_id").alias("message_id"),
+        F.coalesce(F.pmod("host_id", F.lit(partitions)), F.lit(0)).alias("partition_id"),
+        F.col("received_at").alias("produced_at"),
+        F.col("host_id").cast("string").alias("msg_key"),
+        F.col("line").cast("binary").alias("msg_value"),
+    )
+    Topic(spark, log, topic).publish(load, messages.distinct(), ["produced_at", "message_id"])
+
+
+def publish_commands(
+    spark: SparkSession,
+    source: str,
+    log: str,
+    load: str,
+    after_seq: int | None = None,
+    through_seq: int | None = None,
+    topic: str = "commands",
+    partitions: int = 64,
+) -> None:
+    """Publish the distinct key-value commands above ``after_seq``, up to ``through_seq``, as one named load.
+
+    A key's commands share a partition and keep their order. The value is JSON with ``op`` and ``entry_value``.
+    """
+    commands = read_as(spark, source, "kv_commands")
+    commands = commands if after_seq is None else commands.where(F.col("seq") > after_seq)
+    commands = commands if through_seq is None else commands.where(F.col("seq") <= through_seq)
+    messages = commands.distinct().select(
+        F.col("seq").alias("message_id"),
+        F.col("issued_at").alias("produced_at"),
+        F.col("entry_key").alias("msg_key"),
+        F.to_json(F.struct("op", "entry_value")).cast("binary").alias("msg_value"),
+    )
+    placed = messages.withColumn("partition_id", partition_by_key(partitions))
+    Topic(spark, log, topic).publish(load, placed, ["message_id"])
+
+
+def consume_topic(spark: SparkSession, log: str, topic: str, group: str, output: str) -> None:
+    """Copy what a group has not yet committed of a published topic to ``<output>/<group>``, and commit it."""
+    Topic(spark, log, topic).consume(group, BatchTable(spark, f"{output}/{group}"))
+
+
+def report_lag(spark: SparkSession, log: str, topic: str, group: str) -> DataFrame:
+    """How far a group's stored commits are behind the end of each partition of a published topic."""
+    return Topic(spark, log, topic).lag(group)
 
 
 def consume_as_group(
@@ -146,7 +197,7 @@ def alert_late_deliveries(
         messages = batch.rows.where(~is_read).drop("read_at")
         first, last = span_of(messages, "produced_at")
         raised = match(messages, seen_reads.between(first, last and last + deadline), "left_anti")
-        withdrawn = match(alerts.read(), new_reads, "left_semi")
+        withdrawn = match(alerts.read_buckets(new_reads), new_reads, "left_semi")
         alerts.replace(withdrawn, raised, batch.label)
 
     produced = stream_topic(spark, source, topic, pace).select(*ALERT_KEY, "message_id", "produced_at")
@@ -169,8 +220,13 @@ def _telling_reads(reads: DataFrame, deadline: timedelta) -> DataFrame:
 def apply_retention(
     spark: SparkSession, source: str, segments: str, reads: str, output: str, closed_before: datetime
 ) -> DataFrame:
-    """Publish a new version of a log without its old, consumed segments, and report what went."""
+    """Publish a new version of a log without its old, consumed segments, and report what went.
+
+    A later run starts from the published version, and takes from the source only what was appended since.
+    """
     before = SegmentedLog(read_as(spark, source, "topic_messages"), read_as(spark, segments, "topic_segments"))
     table = VersionedTable(spark, output)
+    if table.current().number:
+        before = SegmentedLog.read_from(table).extended_by(before)
     expire_segments(before, read_as(spark, reads, "consumer_reads"), closed_before).publish_to(table)
     return retention_report(before, SegmentedLog.read_from(table))

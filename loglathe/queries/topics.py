@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.text import byte_length, total_bytes, utf8_text
-from loglathe.jobs import messaging
+from loglathe.jobs import closed_windows, messaging, quarantine
+from loglathe.operators.joins import lookup
 from loglathe.queries import sql
 from loglathe.queries.setting import MIDNIGHT, job_folders
 from loglathe.schemas import read_as, read_table, table_path
 from loglathe.storage.workspace import scratch_folder
 from loglathe.streaming.rehearsal import deliveries
 from loglathe.tables.batches import BatchTable
+from loglathe.tables.versioned import VersionedTable
 from loglathe.topics import consumers
 from loglathe.topics.log import PARTITION, POSITION, Topic, offset_gaps
 from loglathe.topics.segments import locate_offsets
@@ -33,7 +35,8 @@ def log_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     source, log = table_path(data_dir, "syslog_lines"), scratch_folder(spark, "message-log")
     messaging.publish_syslog(spark, source, log, "before-midnight", until=MIDNIGHT)
     messaging.publish_syslog(spark, source, log, "since-midnight", since=MIDNIGHT)
-    return Topic(spark, log, "syslog").read().select("partition_id", "msg_offset", "folder", "line_id", "line")
+    line = [F.col("message_id").alias("line_id"), F.col("msg_value").cast("string").alias("line")]
+    return Topic(spark, log, "syslog").read().select("partition_id", "msg_offset", "folder", *line)
 
 
 LOG_TOPIC_PUBLISH_SQL = f"""
@@ -43,6 +46,26 @@ LOG_TOPIC_PUBLISH_SQL = f"""
 """
 
 
+def keyed_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a group received, and committed, of the key-value commands published by key in two loads."""
+    folders, source = job_folders(spark, "keyed-topic"), table_path(data_dir, "kv_commands")
+    middle = read_table(spark, data_dir, "kv_commands").agg(F.percentile_approx("seq", 0.5)).first()[0]
+    for load, seqs in {"first": (None, middle), "second": (middle, None)}.items():
+        messaging.publish_commands(spark, source, folders.inbox, load, *seqs)
+        messaging.consume_topic(spark, folders.inbox, "commands", "replica", folders.output)
+    received = BatchTable(spark, f"{folders.output}/replica").read()
+    commits = messaging.report_lag(spark, folders.inbox, "commands", "replica")
+    command = F.from_json(F.col("msg_value").cast("string"), "op string, entry_value string")
+    return lookup(received.withColumn("command", command), commits, ["partition_id"]).select(
+        F.col("message_id").alias("seq"),
+        F.col("msg_key").alias("entry_key"),
+        "command.*",
+        "partition_id",
+        "msg_offset",
+        "committed_offset",
+    )
+
+
 def consumer_group_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What three independent groups received of the log: one straight, one restarted, one started late."""
     folders = job_folders(spark, "groups")
@@ -232,3 +255,56 @@ SEGMENT_RETENTION_SQL = f"""
         AND msg_offset > base_offset AND msg_offset <= last_offset
     GROUP BY m.topic, m.partition_id
 """
+
+
+def closed_window_stats(spark: SparkSession, data_dir: str, delay_minutes: int = 10) -> DataFrame:
+    """Each partition's ten-minute windows after the log was streamed over two runs, with what came too late."""
+    folders = job_folders(spark, "closed-windows")
+    for _ in deliveries(read_table(spark, data_dir, "topic_messages"), folders.inbox, order_by="msg_offset"):
+        closed_windows.keep_closed_windows(spark, folders.inbox, folders.output, folders.progress, delay_minutes)
+    return closed_windows.read_window_figures(spark, folders.output)
+
+
+CLOSED_WINDOW_STATS_SQL = f"""
+    WITH judged AS (
+        SELECT topic, partition_id, msg_value, {sql.bucket("produced_at", "10 minutes")} AS window_start,
+               {sql.utc("max(produced_at) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset)")} AS clock,
+               {sql.utc("max(produced_at) OVER (PARTITION BY topic, partition_id)")} AS last_clock,
+               clock >= window_start + INTERVAL 20 MINUTES AS late
+        FROM topic_messages
+    )
+    SELECT topic, partition_id, window_start, count(*) FILTER (NOT late) AS messages,
+           coalesce(sum(octet_length(msg_value)) FILTER (NOT late), 0)::BIGINT AS value_bytes,
+           count(*) FILTER (late) AS late_messages, max(last_clock) >= window_start + INTERVAL 20 MINUTES AS closed
+    FROM judged GROUP BY topic, partition_id, window_start
+"""
+
+
+def quarantine_reprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each user log message is after a strict load and a replay that allows spaces in paths."""
+    folders, source = job_folders(spark, "replay"), table_path(data_dir, "topic_messages")
+    table, waiting = f"{folders.output}/requests", f"{folders.output}/quarantine"
+    quarantine.load_requests(spark, source, table, waiting, folders.progress)
+    quarantine.replay_quarantine(spark, table, waiting, quarantine.SPACED_PATH_RULE)
+    outcome = F.when(F.col("recovered"), "recovered").when(~F.col("recovered"), "loaded").otherwise("quarantined")
+    both = BatchTable(spark, table).read().unionByName(VersionedTable(spark, waiting).read(), allowMissingColumns=True)
+    size = byte_length("msg_value").alias("waiting_bytes")
+    return both.select("partition_id", "msg_offset", outcome.alias("outcome"), "path", "status", size)
+
+
+QUARANTINE_REPROCESSING_SQL = f"""
+    WITH cut AS (
+        SELECT partition_id, msg_offset, msg_value, string_split({sql.utf8("msg_value")}, ' ') AS f
+        FROM topic_messages WHERE topic = 'user_log'
+    ), judged AS (
+        SELECT *, array_to_string(f[4:-3], ' ') AS middle,
+               (len(f) >= 6 AND NOT list_contains(f[1:3], '') AND middle <> ''
+                AND regexp_full_match(f[-2] || ' ' || f[-1], '[0-9]{{3}} ([0-9]{{1,18}}|-)')) IS TRUE AS accepted
+        FROM cut
+    )
+    SELECT partition_id, msg_offset,
+           CASE WHEN NOT accepted THEN 'quarantined' WHEN len(f) = 6 THEN 'loaded' ELSE 'recovered' END AS outcome,
+           if(accepted, middle, NULL) AS path, if(accepted, f[-2], NULL)::INTEGER AS status,
+           if(accepted, NULL, octet_length(msg_value)) AS waiting_bytes
+    FROM judged
+"""

@@ -4,10 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglathe.functions import ColumnLike
 from loglathe.operators.joins import lookup
+from loglathe.operators.local import local_rows
 from loglathe.operators.ordered import in_order, previous, row_number
+from loglathe.plans.reuse import materialized
 from loglathe.schemas import SCHEMAS
 from loglathe.streaming.flow import DRAIN, Pace, read_stream
 from loglathe.tables.batches import BatchTable
@@ -15,6 +18,8 @@ from loglathe.tables.versioned import VersionedTable
 
 PARTITION = ["topic", "partition_id"]
 POSITION = [*PARTITION, "msg_offset"]
+NEVER_NULL = ["message_id", *POSITION, "produced_at"]
+OFFSETS_SCHEMA = "partition_id long, msg_offset long"
 
 
 def partition_folder(topic: ColumnLike = "topic") -> Column:
@@ -22,10 +27,25 @@ def partition_folder(topic: ColumnLike = "topic") -> Column:
     return F.concat_ws("-", topic, "partition_id")
 
 
+def partition_by_key(partitions: int) -> Column:
+    """A message's partition by a hash of its key, so that each key keeps its order. Keyless ones are spread by id."""
+    hashed = F.when(F.col("msg_key").isNull(), F.xxhash64("message_id")).otherwise(F.xxhash64("msg_key"))
+    return F.pmod(hashed, F.lit(partitions))
+
+
+def _complete(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, but failing at one without a value in these columns, as when a file holds other data."""
+    return messages.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"not a message: a row has no {name}")) for name in columns}
+    )
+
+
 def stream_topic(spark: SparkSession, source: str, topic: str | None = None, pace: Pace = DRAIN) -> DataFrame:
-    """Stream the messages of one topic of a log, or of all."""
+    """Stream the messages of one topic of a log, or of all. Data that is no message log stops the stream."""
     messages = read_stream(spark, source, SCHEMAS["topic_messages"], pace)
-    return messages if topic is None else messages.where(F.col("topic") == topic)
+    if topic is not None:
+        messages = messages.where((F.col("topic") == topic) | F.col("topic").isNull())
+    return _complete(messages, NEVER_NULL)
 
 
 def read_ranges(messages: DataFrame, ranges: DataFrame, after: str, through: str | None = None) -> DataFrame:
@@ -45,46 +65,83 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     return chained.where(first <= last).select(*PARTITION, first.alias("first_missing"), last.alias("last_missing"))
 
 
+class _Offsets:
+    """The highest offset per partition in the loads covered so far, which it also lists in order."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = VersionedTable(spark, path)
+
+    def loads(self) -> list[str]:
+        return self._table.current().notes.get("loads", [])
+
+    def read(self, name: str = "msg_offset") -> DataFrame:
+        offsets = self._table.read() if self.loads() else local_rows(self._table.spark, [], OFFSETS_SCHEMA)
+        return offsets.withColumnRenamed("msg_offset", name)
+
+    def cover(self, load: str, messages: DataFrame) -> None:
+        both = messages.select("partition_id", "msg_offset").union(self.read())
+        highest = both.groupBy("partition_id").agg(F.max("msg_offset").alias("msg_offset"))
+        self._table.overwrite(highest, loads=[*self.loads(), load])
+
+
 class Topic:
     """A topic stored with one folder per partition, to which loads are appended exactly once."""
 
     def __init__(self, spark: SparkSession, path: str, name: str):
-        self._name = name
-        self._messages = BatchTable(spark, f"{path}/{name}", partition_by="folder")
-        self._ends = VersionedTable(spark, f"{path}/{name}/_end_offsets")
+        self._spark, self._path, self._name = spark, f"{path}/{name}", name
+        self._messages = BatchTable(spark, self._path, partition_by="folder")
+        self._ends = _Offsets(spark, f"{self._path}/_end_offsets")
 
     def read(self) -> DataFrame:
         return self._messages.read()
 
-    def publish(
-        self, load: str, messages: DataFrame, order_by: Sequence[str], sample_of: DataFrame | None = None
-    ) -> None:
-        """Append messages that have a ``partition_id``, giving each the next ``msg_offset`` there.
+    def publish(self, load: str, messages: DataFrame, order_by: Sequence[str]) -> None:
+        """Append messages, giving each the next ``msg_offset`` of its partition, counted from 1 in ``order_by``.
 
-        Offsets count from 1 in ``order_by``. Publishing a ``load`` name again changes nothing.
-        ``sample_of`` is as for ``in_order``.
+        They must have all columns of a message but ``topic`` and ``msg_offset``. Publishing a ``load``
+        name again changes nothing.
         """
-        self._settle_earlier_loads()
+        envelope = StructType.fromDDL(SCHEMAS["topic_messages"])
+        given = [name for name in envelope.names if name not in ("topic", "msg_offset")]
+        if missing := [name for name in given if name not in messages.columns]:
+            raise ValueError(f"the messages lack the columns {missing}")
+        self._settle_loads()
         if self._messages.holds(load):
             return
-        numbered = in_order(messages, ["partition_id"], order_by, sample_of=sample_of, msg_offset=row_number())
-        if self._ends.current().number:
-            ends = self._ends.read().withColumnRenamed("msg_offset", "_end")
-            continued = F.col("msg_offset") + F.coalesce("_end", F.lit(0))
-            numbered = lookup(numbered, ends, ["partition_id"]).withColumn("msg_offset", continued).drop("_end")
-        filed = numbered.withColumn("folder", partition_folder(F.lit(self._name)))
+        fresh = materialized(_complete(messages, [name for name in NEVER_NULL if name in given]))
+        numbered = in_order(fresh, ["partition_id"], order_by, msg_offset=row_number())
+        continued = lookup(numbered, self._ends.read("_end"), ["partition_id"], sample_of=fresh).withColumns(
+            {"topic": F.lit(self._name), "msg_offset": F.col("msg_offset") + F.coalesce("_end", F.lit(0))}
+        )
+        filed = continued.to(envelope).withColumn("folder", partition_folder())
         self._messages.append(filed.sortWithinPartitions("folder", "msg_offset"), load)
+        self._settle_loads()
+
+    def consume(self, group: str, output: BatchTable) -> None:
+        """Copy the loads after a group's commits to ``output``, committing each once it is written.
 
-    def _settle_earlier_loads(self) -> None:
+        Loads that the group has committed are not opened again.
+        """
+        commits = self._commits(group)
+        output.create(SCHEMAS["topic_messages"])
+        for load in self._ends.loads()[len(commits.loads()) :]:
+            label = f"{self._name}-{load}"
+            output.append(self._messages.read(load).drop("folder"), label)
+            commits.cover(load, output.read(label))
+
+    def lag(self, group: str) -> DataFrame:
+        """Each partition's ``end_offset``, the group's ``committed_offset`` there, and the ``lag`` between them."""
+        both = self._ends.read("end_offset").join(self._commits(group).read("committed_offset"), "partition_id", "left")
+        return both.withColumn("lag", F.col("end_offset") - F.coalesce("committed_offset", F.lit(0)))
+
+    def _commits(self, group: str) -> _Offsets:
+        return _Offsets(self._spark, f"{self._path}/_commits/{group}")
+
+    def _settle_loads(self) -> None:
         """Complete a load that was cut short, and bring the stored end offsets up to date.
 
         Only loads that those do not cover yet are read, so publishing does not slow down as the log grows.
         """
-        covered = self._ends.current().notes.get("loads", [])
-        for load in sorted(set(self._messages.labels()) - set(covered)):
+        for load in sorted(set(self._messages.labels()) - set(self._ends.loads())):
             self._messages.finish(load)
-            offsets = self._messages.read(load).select("partition_id", "msg_offset")
-            offsets = offsets.unionByName(self._ends.read()) if covered else offsets
-            covered = [*covered, load]
-            ends = offsets.groupBy("partition_id").agg(F.max("msg_offset").alias("msg_offset"))
-            self._ends.overwrite(ends, loads=covered)
+            self._ends.cover(load, self._messages.read(load))

@@ -28,6 +28,21 @@ class SegmentedLog(NamedTuple):
         """Store messages and segment list as one version, so that readers never see them disagree."""
         table.publish(table.attach(table.stage(table.current(), self.messages), "segments", self.segments))
 
+    def extended_by(self, newer: "SegmentedLog") -> "SegmentedLog":
+        """This log, with the messages and segments of ``newer`` that lie beyond its end in their partition."""
+
+        def beyond(rows: DataFrame, offset: str, known: DataFrame) -> DataFrame:
+            ends = measured(known.groupBy(*PARTITION).agg(F.max(offset).alias("_end")))
+            is_new = F.col("_end").isNull() | (F.col(offset) > F.col("_end"))
+            return lookup(rows, ends, PARTITION).where(is_new).select(*rows.columns)
+
+        # A base is the last offset of the segment before it, which may have been retired.
+        reached = self.messages.select(*POSITION).union(self.segments.select(*PARTITION, "base_offset"))
+        return SegmentedLog(
+            self.messages.unionByName(beyond(newer.messages, "msg_offset", reached)),
+            self.segments.unionByName(beyond(newer.segments, "base_offset", self.segments)),
+        )
+
     @classmethod
     def read_from(cls, table: VersionedTable) -> "SegmentedLog":
         version = table.current()

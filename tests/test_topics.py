@@ -2,10 +2,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from loglathe.jobs import messaging
+from loglathe.jobs import closed_windows, messaging, quarantine
 from loglathe.operators.local import local_rows
-from loglathe.schemas import SCHEMAS
+from loglathe.queries.topics import keyed_topic_publish
+from loglathe.schemas import SCHEMAS, read_table
 from loglathe.tables.batches import BatchTable
 from loglathe.tables.versioned import VersionedTable
 from loglathe.topics.log import Topic
@@ -27,7 +29,8 @@ def test_offsets_continue_after_an_interrupted_load_and_a_retry_changes_nothing(
     topic = Topic(spark, output, "news")
 
     def publish(load: str, *rows: tuple) -> None:
-        topic.publish(load, local_rows(spark, rows, "partition_id long, text string"), ["text"])
+        messages = [(0, None, partition, None, at(0), key, None) for partition, key in rows]
+        topic.publish(load, local_rows(spark, messages, SCHEMAS["topic_messages"]), ["msg_key"])
 
     def crash(*_) -> None:
         raise InterruptedError
@@ -39,7 +42,7 @@ def test_offsets_continue_after_an_interrupted_load_and_a_retry_changes_nothing(
     publish("monday", (0, "b"), (0, "a"), (1, "c"))
     publish("friday", (1, "f"))
     assert_rows(
-        topic.read().select("partition_id", "msg_offset", "text"),
+        topic.read().select("partition_id", "msg_offset", "msg_key"),
         [(0, 1, "a"), (0, 2, "b"), (0, 3, "d"), (1, 1, "c"), (1, 2, "f"), (2, 1, "e")],
     )
     assert sorted(path.name for path in Path(output).glob("news/folder=*")) == [f"folder=news-{n}" for n in range(3)]
@@ -114,3 +117,84 @@ def test_a_young_segment_between_two_old_ones_stays(spark):
     retained = expire_segments(log, local_rows(spark, [], SCHEMAS["consumer_reads"]), at(DAY))
     assert_rows(retained.messages.select("msg_offset"), [(0,), (3,), (4,), (7,)])
     assert_rows(retained.segments.select("base_offset"), [(2,), (6,)])
+
+
+def test_retention_continues_from_the_published_log(spark, inbox, tmp_path, output):
+    segments, reads = Inbox(tmp_path / "segments"), write_table(tmp_path / "reads.parquet", "consumer_reads", [])
+
+    def retain() -> list[tuple]:
+        report = messaging.apply_retention(spark, inbox.path, segments.path, reads, output, at(DAY))
+        return rows_of(report.drop("topic", "partition_id"))
+
+    inbox.drop("topic_messages", [message(offset) for offset in (1, 2, 3)])
+    segments.drop("topic_segments", [("user_log", 0, 0, at(0)), ("user_log", 0, 2, at(1))])
+    assert [retain(), retain()] == [[(1, 2, 1, 3)], [(0, 0, 1, 3)]]
+    inbox.drop("topic_messages", [message(4), message(5)])
+    segments.drop("topic_segments", [("user_log", 0, 4, at(2))])
+    assert retain() == [(1, 2, 1, 5)]
+
+
+def test_a_published_topic_is_consumed_and_committed(spark, inbox, tmp_path, output, progress, monkeypatch):
+    log = str(tmp_path / "log")
+    inbox.drop("syslog_lines", [(7, 1, at(0), "udp", "é\n"), (8, 1, at(1), "udp", None)])
+    messaging.publish_syslog(spark, inbox.path, log, "one")
+    expected = [(7, "syslog", 1, 1, at(0), "1", "é\n".encode()), (8, "syslog", 1, 2, at(1), "1", None)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(VersionedTable, "publish", lambda *_, **__: 1 / 0)
+        messaging.consume_topic(spark, log, "syslog", "copy", output)
+    assert_rows(messaging.report_lag(spark, log, "syslog", "copy"), [(1, 2, None, 2)])
+    for _ in range(2):
+        messaging.consume_topic(spark, log, "syslog", "copy", output)
+    assert_rows(BatchTable(spark, f"{output}/copy").read(), expected)
+    assert_rows(messaging.report_lag(spark, log, "syslog", "copy"), [(1, 2, 2, 0)])
+    messaging.consume_as_group(spark, log, output, progress, "stream")
+    assert_rows(spark.read.parquet(f"{output}/stream"), expected)
+
+
+def test_rows_that_are_no_messages_are_refused(spark, inbox, output, progress):
+    inbox.drop("syslog_lines", [(7, 1, at(0), "udp", "text")])
+    with pytest.raises(ValueError, match="message_id"):
+        Topic(spark, output, "news").publish("one", spark.read.parquet(inbox.path), ["line_id"])
+    with pytest.raises(StreamingQueryException, match="not a message"):
+        messaging.drop_resent_messages(spark, inbox.path, output, progress)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_commands_published_by_key_arrive_whole_and_in_order(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    received = sorted(rows_of(keyed_topic_publish(spark, data_dir)))
+    commands = read_table(spark, data_dir, "kv_commands").select("seq", "entry_key", "op", "entry_value")
+    assert_rows(commands.distinct(), [row[:4] for row in received])
+    sizes, seen, homes = Counter(row[4] for row in received), Counter(), {}
+    for _, key, _, _, partition, offset, committed in received:
+        seen[partition] += 1
+        assert (offset, committed) == (seen[partition], sizes[partition]) and 0 <= partition < 64
+        assert key is None or homes.setdefault(key, partition) == partition
+
+
+def test_closed_windows_stay_closed_across_a_crash(spark, inbox, output, progress):
+    inbox.drop("topic_messages", [message(1, 0), message(2, 1199), message(3, 599), message(4, 1200), message(5, 1)])
+    crash_before_commit(lambda: closed_windows.keep_closed_windows(spark, inbox.path, output, progress))
+    inbox.drop("topic_messages", [message(6, 2), message(7, 600), message(1, 3, partition=1)])
+    closed_windows.keep_closed_windows(spark, inbox.path, output, progress)
+    figures = closed_windows.read_window_figures(spark, output).drop("topic", "value_bytes")
+    still_open = [(0, at(600), 2, 0, False), (0, at(1200), 1, 0, False), (1, at(0), 1, 0, False)]
+    assert_rows(figures, [(0, at(0), 2, 2, True), *still_open])
+    assert_rows(BatchTable(spark, f"{output}/late").read().drop("window_start"), [message(5, 1), message(6, 2)])
+
+
+def test_an_interrupted_replay_is_finished_without_loss_or_repeats(spark, inbox, output, progress, monkeypatch):
+    places = f"{output}/requests", f"{output}/quarantine"
+
+    def load(*rows: tuple) -> None:
+        inbox.drop("topic_messages", [(*message(offset)[:-1], value) for offset, value in rows])
+        quarantine.load_requests(spark, inbox.path, *places, progress)
+
+    load((1, b"c u GET /a 200 -"), (2, b"c u GET /a b 200 1"), (3, b"\xff"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(VersionedTable, "publish", lambda *_, **__: 1 / 0)
+        quarantine.replay_quarantine(spark, *places, quarantine.SPACED_PATH_RULE)
+    load((4, b"c u GET /c  d 404 1"))
+    assert [quarantine.replay_quarantine(spark, *places, quarantine.SPACED_PATH_RULE) for _ in range(2)] == [2, 0]
+    assert_rows(BatchTable(spark, places[0]).read().select("path"), [("/a",), ("/a b",), ("/c  d",)])
+    assert_rows(VersionedTable(spark, places[1]).read().select("msg_value"), [(b"\xff",)])
