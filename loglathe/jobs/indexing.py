@@ -1,5 +1,7 @@
 """Jobs that build search indexes and keep them current."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,12 +9,14 @@ from pyspark.sql.types import StructType
 from loglathe.functions.access_log import request_fields, split_request
 from loglathe.functions.strict_json import FIELDS_TYPE, object_fields
 from loglathe.functions.text import utf8_text
+from loglathe.functions.times import HOUR, floor_time
 from loglathe.operators.keys import top_rows
 from loglathe.operators.user_functions import map_values
 from loglathe.plans.layout import spread
 from loglathe.plans.reuse import persisted
 from loglathe.schemas import read_as
 from loglathe.search.index import DocumentIndex, LiveIndex
+from loglathe.search.log_search import LogSearch, find_hits
 from loglathe.search.postings import field_index, field_terms
 from loglathe.sinks.files import write_files
 from loglathe.streaming.delivery import split_into_tables
@@ -86,6 +90,23 @@ def index_user_logs(
     split_into_tables(parsed, split, tables, progress, pace)
 
 
+def search_user_logs(spark: SparkSession, index: str, searches: str) -> DataFrame:
+    """Answer searches from what ``index_user_logs`` has stored, with hits, clients and bytes per hour.
+
+    ``searches`` is a JSON object from names to searches, each with any of 'wanted', 'phrase' and
+    'excluded', such as {"failed": {"wanted": {"status": ["500"]}, "excluded": {"user": ["crawler"]}}}.
+    """
+    postings = BatchTable(spark, f"{index}/index").read()
+    documents = BatchTable(spark, f"{index}/documents", file_format="json").read()
+    parsed = {name: LogSearch(**search) for name, search in json.loads(searches).items()}
+    hits = find_hits(postings, documents, MESSAGE_ID, parsed)
+    return hits.groupBy("search_name", floor_time("produced_at", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("hits"),
+        F.count_distinct("client").alias("clients"),
+        F.sum(F.coalesce("bytes", F.lit(0)).cast("decimal(38,0)")).alias("total_bytes"),
+    )
+
+
 def flatten_documents(messages: DataFrame) -> DataFrame:
     """Add ``parsed``: the typed ``fields`` of each message's JSON object, or the ``problem`` with it."""
     return messages.withColumn("parsed", map_values("msg_value", lambda: object_fields, FIELDS_TYPE))

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from loglathe.functions.numbers import row_salt
 from loglathe.operators.keys import null_safe_join
 from loglathe.operators.skew import heavy_keys
-from loglathe.plans.inspection import fits_broadcast
+from loglathe.plans.inspection import estimated_bytes, fits_broadcast
 from loglathe.plans.reuse import measured
+from loglathe.plans.settings import parallelism
 
 LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
+MAX_HASHED_SLICE_BYTES = 64 << 20
 
 
 def _require_left_driven(how: str) -> None:
@@ -37,21 +39,30 @@ def lookup(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", heavy: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    heavy: DataFrame | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """Spread each heavy key's left rows over several tasks, and copy its right rows to each.
 
-    ``heavy`` may be a result of ``heavy_keys`` that the caller already has.
+    ``heavy`` may be a result of ``heavy_keys`` that the caller already has, and ``hint`` one of Spark's join hints.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint(hint) if hint else side
+
     _require_left_driven(how)
     heavy = heavy_keys(left, keys) if heavy is None else heavy
     if heavy.isEmpty():
-        return left.join(right, list(keys), how)
+        return left.join(hinted(right), list(keys), how)
     heavy = F.broadcast(heavy.withColumnRenamed("salts", "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
     salted = null_safe_join(left, heavy, keys, "left").withColumn("_salt", row_salt(left, salts))
     copied = right.join(heavy, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_salts").join(hinted(copied.drop("_salts")), [*keys, "_salt"], how).drop("_salt")
 
 
 def isolated_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -72,13 +83,17 @@ def isolated_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 
 
 def shuffle_hash_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle both sides and probe a hash table of each right slice. No sorting, but the slice must fit in memory."""
-    return left.join(right.hint("shuffle_hash"), list(keys), how)
+    """Shuffle both sides, with heavy keys salted, and probe a hash table of each right slice.
+
+    That saves sorting, but the slice must fit in memory. A right side too large for it is merged instead.
+    """
+    fits = estimated_bytes(right) <= MAX_HASHED_SLICE_BYTES * parallelism(right.sparkSession)
+    return salted_join(left, right, keys, how, hint="shuffle_hash" if fits else "merge")
 
 
 def sort_merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle and sort both sides, then merge them. It spills to disk, so it suits any two sizes."""
-    return left.join(right.hint("merge"), list(keys), how)
+    """Shuffle both sides, with heavy keys salted, then sort and merge them. It spills, so it suits any two sizes."""
+    return salted_join(left, right, keys, how, hint="merge")
 
 
 STRATEGIES = {

@@ -18,7 +18,8 @@ from loglathe.operators.keys import null_safe_join
 from loglathe.plans.settings import parallelism
 
 RANGES_PER_TASK = 4
-MAX_RANGES = 16_384
+# The cut points are part of the plan, so their number is limited by this session setting.
+MAX_RANGES_SETTING, DEFAULT_MAX_RANGES = "spark.loglathe.maxRanges", "16384"
 SAMPLES_PER_RANGE = 16
 EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -36,7 +37,8 @@ class Ranges:
     def __init__(self, sample_of: DataFrame, columns: Sequence[str]):
         self._row = F.struct(*columns)
         self._type = F.lit(ArrayType(sample_of.select(*columns).schema).json())
-        wanted = min(RANGES_PER_TASK * parallelism(sample_of.sparkSession), MAX_RANGES)
+        spark = sample_of.sparkSession
+        wanted = min(RANGES_PER_TASK * parallelism(spark), int(spark.conf.get(MAX_RANGES_SETTING, DEFAULT_MAX_RANGES)))
         fraction = wanted * SAMPLES_PER_RANGE / max(sample_of.count(), 1)
         sample = sample_of.where(uniform(0, *columns) < fraction)
         cuts = F.filter(F.sort_array(F.collect_set(self._row)), lambda _, i: i % SAMPLES_PER_RANGE == 1)

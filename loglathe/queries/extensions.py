@@ -1,7 +1,7 @@
 """The extension points at work: a caller's own functions, summaries and connectors."""
 
+import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,8 @@ from loglathe.sinks.inspection import discard
 from loglathe.sources.record_files import read_records, write_records
 from loglathe.storage.workspace import scratch_folder
 
+MESSAGES_PER_SLICE = 500_000
+MIN_SLICES = 4
 NAME_VALUE_PAIR = re.compile(r"(?<![^ \t\r\n])([A-Za-z_]+)=([^ \t\r\n]*)")
 
 
@@ -72,30 +74,29 @@ USER_GENERATOR_PAIRS_SQL = rf"""
 """
 
 
-def _audit_encoding(slice_no: int, messages: Iterator[dict]) -> Iterator[dict]:
-    """Count a slice's messages by topic and by what, if anything, keeps them from being UTF-8."""
-    findings = Counter()
-    for message in messages:
-        try:
-            (message["msg_value"] or b"").decode()
-            findings[message["topic"], None] += 1
-        except UnicodeDecodeError as error:
-            findings[message["topic"], error.reason] += 1
-    for (topic, fault), count in findings.items():
-        yield {"slice_no": slice_no, "topic": topic, "fault": fault, "messages": count}
+def _seal(slice_no: int, messages: Iterator[dict]) -> Iterator[dict]:
+    """One running digest over all values of a slice, which no row-by-row function or aggregate can give."""
+    digest, count = hashlib.sha256(), 0
+    for count, message in enumerate(messages, start=1):
+        digest.update(message["msg_value"] or b"")
+    if count:
+        yield {"slice_no": slice_no, "messages": count, "values_sha256": digest.hexdigest()}
 
 
 def slice_function_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages of each topic are not valid UTF-8, by a Python function that takes whole slices."""
-    messages = read_table(spark, data_dir, "topic_messages").select("topic", "msg_value")
-    findings = map_slices(messages, _audit_encoding, "slice_no int, topic string, fault string, messages long")
-    undecodable = F.sum(F.when(F.col("fault").isNotNull(), F.col("messages")).otherwise(0))
-    return findings.groupBy("topic").agg(F.sum("messages").alias("messages"), undecodable.alias("undecodable"))
-
-
-SLICE_FUNCTION_AUDIT_SQL = """
-    SELECT topic, count(*) AS messages, count(msg_value) - count(try(decode(msg_value))) AS undecodable
-    FROM topic_messages GROUP BY topic
+    """A digest of each numbered slice of the log, by a Python function. Two copies agree if their digests do."""
+    messages = read_table(spark, data_dir, "topic_messages")
+    slices = messages.count() // MESSAGES_PER_SLICE + MIN_SLICES
+    dealt = messages.repartitionById(slices, F.pmod("msg_offset", F.lit(slices)).cast("int"))
+    in_order = dealt.sortWithinPartitions("topic", "partition_id", "msg_offset").select("msg_value")
+    return map_slices(in_order, _seal, "slice_no int, messages long, values_sha256 string")
+
+
+SLICE_FUNCTION_AUDIT_SQL = f"""
+    SELECT ((msg_offset % slices + slices) % slices)::INTEGER AS slice_no, count(*) AS messages, sha256(unhex(
+               string_agg(coalesce(hex(msg_value), ''), '' ORDER BY topic, partition_id, msg_offset))) AS values_sha256
+    FROM topic_messages, (SELECT count(*) // {MESSAGES_PER_SLICE} + {MIN_SLICES} AS slices FROM topic_messages)
+    GROUP BY slice_no
 """
 
 Usage = tuple[int, int, int | None, tuple[int, ...]]

@@ -42,8 +42,9 @@ def large_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
     brands = read_table(spark, data_dir, "part").select(
         F.col("p_partkey").alias("l_partkey"), F.col("p_brand").alias("brand")
     )
+    # These keys are even, so the lines are not sampled first; adaptive execution splits any that is not.
     # With orders joined last, the count of distinct orders can reuse that join's partitioning.
-    matched = lookup(lookup(lines, brands, ["l_partkey"], "inner"), years, ["l_orderkey"], "inner", sample_of=lines)
+    matched = lines.join(brands, "l_partkey").join(years, "l_orderkey")
     totals = aggregate_with_distinct(
         matched, ["order_year", "brand"], "l_orderkey", "order_count", line_count=count_of(), net_revenue=sum_of("net")
     )

@@ -1,5 +1,7 @@
 """Indexing documents, records and logs, and searching them."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -233,6 +235,39 @@ LOG_SEARCH_INGEST_SQL = f"""
 """
 
 
+def log_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly statistics of three searches in the index of the user log, built in two loads."""
+    folders = job_folders(spark, "log-index")
+    for _ in deliveries(_topic(spark, data_dir, "user_log"), folders.inbox):
+        indexing.index_user_logs(spark, folders.inbox, folders.output, folders.progress)
+    searches = {
+        "failed": {"wanted": {"status": ["500", "503"]}},
+        "basket": {"wanted": {"method": ["POST"], "path": ["basket"]}},
+        "finds": {"phrase": "find q", "excluded": {"user": ["crawler"]}},
+    }
+    return indexing.search_user_logs(spark, folders.output, json.dumps(searches))
+
+
+LOG_INDEX_SEARCH_SQL = f"""
+    WITH cut AS (
+        SELECT produced_at, string_split({sql.utf8("msg_value")}, ' ') AS f FROM topic_messages WHERE topic = 'user_log'
+    ), requests AS (
+        SELECT *, {sql.terms("f[4]")} AS terms FROM cut
+        WHERE len(f) = 6 AND NOT list_contains(f, '')
+          AND regexp_full_match(f[5], '[0-9]{{3}}') AND regexp_full_match(f[6], '[0-9]{{1,18}}|-')
+    ), found AS (
+        SELECT 'failed' AS search_name, * FROM requests WHERE f[5] IN ('500', '503')
+        UNION ALL SELECT 'basket', * FROM requests WHERE f[3] = 'POST' AND list_contains(terms, 'basket')
+        UNION ALL SELECT 'finds', * FROM requests
+        WHERE f[2] <> 'crawler' AND len(list_filter(terms, lambda term, i: term = 'find' AND terms[i + 1] = 'q')) > 0
+    )
+    SELECT search_name, {sql.bucket("produced_at")} AS hour_start, count(*) AS hits,
+           count(DISTINCT nullif(f[1], '-')) AS clients,
+           sum(coalesce(TRY_CAST(f[6] AS BIGINT), 0))::DECIMAL(38, 0) AS total_bytes
+    FROM found GROUP BY ALL
+"""
+
+
 def search_hit_statistics(spark: SparkSession, data_dir: str, term: str = "timeout") -> DataFrame:
     """The log lines that hold a term, broken down by hour and service."""
     hits = read_table(spark, data_dir, "syslog_lines").where(holds_term("line", term))

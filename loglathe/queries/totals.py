@@ -7,6 +7,7 @@ from loglathe.functions.times import utc_date
 from loglathe.operators.expansion import expand_units
 from loglathe.operators.keys import top_per_key
 from loglathe.operators.ordered import gather, in_order, previous, row_number, running_sum, total
+from loglathe.plans.reuse import materialized
 from loglathe.queries import sql
 from loglathe.schemas import read_table
 
@@ -105,10 +106,9 @@ def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "order_requests").where(F.col("sku_id").isNotNull())
     requests = requests.select("sku_id", *ARRIVAL, "quantity")
     measured = in_order(
-        requests.distinct(),
+        materialized(requests.distinct()),
         ["sku_id"],
         ARRIVAL,
-        sample_of=requests,
         place=row_number(),
         running_units=running_sum("quantity"),
         total_units=total("quantity"),

@@ -12,7 +12,7 @@ from loglathe.operators.joins import lookup
 from loglathe.operators.local import local_rows
 from loglathe.plans.layout import spread
 from loglathe.plans.reuse import materialized, measured
-from loglathe.search.postings import scan_postings
+from loglathe.search.postings import scan_hits
 
 
 def holds_term(text: str, term: str) -> Column:
@@ -20,35 +20,34 @@ def holds_term(text: str, term: str) -> Column:
     return F.lower(text).contains(term) & F.array_contains(tokenize(text), term)
 
 
+def terms_of_queries(spark: SparkSession, queries: Sequence[str]) -> dict[str, list[str]]:
+    """Cut queries with the very tokenizer that cut the documents."""
+    return dict(local_rows(spark, zip(queries), "query string").select("query", tokenize("query")).collect())
+
+
 class Searcher:
     """Keyword and phrase search, given a way to get the postings of some terms."""
 
     def __init__(self, spark: SparkSession, postings_of: Callable[[Collection[str]], DataFrame], doc_id: str):
-        self._spark, self._postings_of, self._doc_id = spark, postings_of, doc_id
+        self._spark, self._look_up, self._doc_id = spark, postings_of, doc_id
 
-    @classmethod
-    def scanning(cls, documents: DataFrame, doc_id: str, text: str) -> "Searcher":
+    @staticmethod
+    def scanning(documents: DataFrame, doc_id: str, text: str) -> "Searcher":
         """Search documents that have no index, in one scan per search."""
-        return cls(documents.sparkSession, lambda terms: scan_postings(documents, doc_id, text, terms), doc_id)
+        return _Scanner(documents.sparkSession, lambda terms: scan_hits(documents, doc_id, text, terms), doc_id)
 
     def keywords(self, query: str, require_all: bool = False) -> DataFrame:
         """The documents with any, or all, terms of ``query``: ``hits``, ``keywords_found``, ``first_pos``."""
-        terms = set(self._terms_of([query])[query])
-        found = self._postings_of(terms).groupBy(self._doc_id).agg(
-            F.sum("tf").alias("hits"),
-            F.count("*").cast("int").alias("keywords_found"),
-            F.min(F.get("positions", 0)).cast("long").alias("first_pos"),
-        )
+        terms = set(terms_of_queries(self._spark, [query])[query])
+        found = self._counts(terms)
         return found.where(F.col("keywords_found") == len(terms)) if require_all else found
 
     def phrases(self, phrases: Sequence[str]) -> DataFrame:
         """Per ``phrase`` and document, its ``occurrences``, overlapping ones too, and ``first_pos``."""
-        terms_of = self._terms_of(phrases)
-        postings = self._postings_of({term for terms in terms_of.values() for term in terms})
-        positions = F.map_from_entries(F.collect_list(F.struct("term", "positions")))
+        terms_of = terms_of_queries(self._spark, phrases)
 
         def implied_starts(place: int, term: str) -> Column:
-            return F.transform(F.try_element_at("positions", F.lit(term)), lambda position: position - place)
+            return F.transform(self._positions(term), lambda position: position - place)
 
         def starts(terms: list[str]) -> Column:
             agreed = implied_starts(0, terms[0] if terms else "")
@@ -58,8 +57,7 @@ class Searcher:
 
         matches = [F.struct(F.lit(p).alias("phrase"), starts(terms).alias("starts")) for p, terms in terms_of.items()]
         return (
-            postings.groupBy(self._doc_id)
-            .agg(positions.alias("positions"))
+            self._documents({term for terms in terms_of.values() for term in terms})
             .select(self._doc_id, F.inline(F.array(*matches)))
             .where(F.size("starts") > 0)
             .select(
@@ -70,10 +68,38 @@ class Searcher:
             )
         )
 
-    def _terms_of(self, queries: Sequence[str]) -> dict[str, list[str]]:
-        """Cut queries with the very tokenizer that cut the documents."""
-        texts = local_rows(self._spark, zip(queries), "query string")
-        return dict(texts.select("query", tokenize("query")).collect())
+    def _counts(self, terms: Collection[str]) -> DataFrame:
+        return self._look_up(terms).groupBy(self._doc_id).agg(
+            F.sum("tf").alias("hits"),
+            F.count("*").cast("int").alias("keywords_found"),
+            F.min(F.get("positions", 0)).cast("long").alias("first_pos"),
+        )
+
+    def _documents(self, terms: Collection[str]) -> DataFrame:
+        """One row per document with any of the terms, on which ``_positions`` can be evaluated."""
+        positions = F.map_from_entries(F.collect_list(F.struct("term", "positions")))
+        return self._look_up(terms).groupBy(self._doc_id).agg(positions.alias("positions"))
+
+    def _positions(self, term: str) -> Column:
+        return F.try_element_at("positions", F.lit(term))
+
+
+class _Scanner(Searcher):
+    """Looks terms up as ``scan_hits``, which already come one row to a document."""
+
+    def _counts(self, terms: Collection[str]) -> DataFrame:
+        return self._look_up(terms).select(
+            self._doc_id,
+            F.size("hits").cast("long").alias("hits"),
+            F.size(F.array_distinct("hits.term")).alias("keywords_found"),
+            F.get("hits.position", 0).cast("long").alias("first_pos"),
+        )
+
+    def _documents(self, terms: Collection[str]) -> DataFrame:
+        return self._look_up(terms)
+
+    def _positions(self, term: str) -> Column:
+        return F.filter("hits", lambda hit: hit["term"] == term)["position"]
 
 
 def match_fields(postings: DataFrame, doc_id: str, wanted: Mapping[str, Collection[str]]) -> DataFrame:

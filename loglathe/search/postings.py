@@ -46,16 +46,20 @@ def build_postings(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     return tokens.mapInArrow(_invert, f"term string, {doc_id} {id_type}, tf long, positions array<int>")
 
 
-def scan_postings(documents: DataFrame, doc_id: str, text: str, terms: Collection[str]) -> DataFrame:
-    """The postings of just a few terms. A text that lacks even their letters is not tokenized."""
+def scan_hits(documents: DataFrame, doc_id: str, text: str, terms: Collection[str]) -> DataFrame:
+    """For each document with any of a few terms, its ``hits`` in order: ``term`` and ``position``.
+
+    The document stays one row, so nothing is shuffled. A text that lacks even their letters is not tokenized.
+    """
+
+    def hit(term: Column, position: Column) -> Column:
+        return F.when(term.isin(list(terms)), F.struct(term.alias("term"), position.alias("position")))
+
     lowered = spread(documents.select(doc_id, text)).select(doc_id, F.lower(text).alias("text"))
     promising = reduce(or_, (F.col("text").contains(term) for term in terms), F.lit(False))
-    tokens = lowered.select(doc_id, F.posexplode(F.when(promising, terms_in("text"))).alias("position", "term"))
-    return (
-        tokens.where(F.col("term").isin(list(terms)))
-        .groupBy("term", doc_id)
-        .agg(F.count("*").alias("tf"), F.sort_array(F.collect_list("position")).alias("positions"))
-    )
+    hits = F.array_compact(F.transform(F.when(promising, terms_in("text")), hit))
+    # The generator keeps Spark from tokenizing once more for the filter.
+    return lowered.select(doc_id, F.explode(F.array(hits)).alias("hits")).where(F.size("hits") > 0)
 
 
 def dictionary_of(postings: DataFrame) -> DataFrame:

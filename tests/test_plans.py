@@ -99,3 +99,13 @@ def test_plan_has_no_shuffle(spark, sample_dir, report):
 @pytest.mark.parametrize("report", [skew.key_skew_report, topics.offset_segment_lookup, topics.consumer_lag])
 def test_plan_never_pairs_all_rows(spark, sample_dir, report):
     assert not re.search("CartesianProduct|NestedLoop", physical_plan(report(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("report", [search.keyword_search_top, search.phrase_search])
+def test_a_scanning_search_tokenizes_once_and_groups_nothing(spark, sample_dir, report):
+    plan = physical_plan(report(spark, sample_dir))
+    assert "Aggregate" not in plan and plan.count("regexp_extract_all") == 1
+
+
+def test_running_totals_deduplicate_their_source_once(spark, sample_dir):
+    assert "order_requests" not in physical_plan(totals.running_totals(spark, sample_dir))

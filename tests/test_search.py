@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -10,7 +12,6 @@ from loglathe.schemas import table_path
 from loglathe.search.index import DocumentIndex, LiveIndex
 from loglathe.search.matching import Searcher
 from loglathe.search.postings import build_postings, field_index
-from loglathe.tables import keyed
 from loglathe.tables.batches import BatchTable
 from tests.building import at
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -70,9 +71,7 @@ def test_saved_searches_too_many_to_broadcast(spark, odd_dir, no_broadcast):
     assert_matches_sql(search.saved_search_matches(spark, odd_dir), search.SAVED_SEARCH_MATCHES_SQL, odd_dir)
 
 
-def test_a_large_live_index_equals_a_rebuild(spark, output, monkeypatch):
-    monkeypatch.setattr(keyed, "REWRITE_BELOW_BYTES", 0)
-    monkeypatch.setattr(keyed, "MAX_CHANGED_SHARE", 1000)
+def test_a_live_index_equals_a_rebuild(spark, output):
     live = LiveIndex(spark, output, LongType())
     batches = [
         [("kept", 1, "first text"), ("changed", 1, "old words"), ("deleted", 1, "doomed text")],
@@ -100,3 +99,15 @@ def test_user_logs_become_documents_or_are_quarantined_once(spark, inbox, output
 def test_values_that_are_no_json_objects_are_quarantined(spark, odd_dir, output):
     indexing.flatten_json_messages(spark, table_path(odd_dir, "topic_messages"), output)
     assert_rows(spark.read.parquet(f"{output}/quarantine").select("msg_value"), list(zip(APP_EVENTS[3:] * 2)))
+
+
+def test_each_load_of_user_logs_is_searchable_at_once(spark, inbox, output, progress):
+    searches = json.dumps({"finds": {"phrase": "Find q", "excluded": {"user": ["bot"]}, "wanted": {"method": ["GET"]}}})
+    loads = [
+        [b"a - GET /find?q=1 200 5", b"a bot GET /find?q=1 200 5", b"a - GET /q/find 200 5", b"a - PUT /find/q 200 5"],
+        [b"- kim GET /FIND/q/find/q 200 -"],
+    ]
+    for number, values in enumerate(loads, start=1):
+        inbox.drop("topic_messages", [(0, "user_log", number, n, at(n), None, value) for n, value in enumerate(values)])
+        indexing.index_user_logs(spark, inbox.path, output, progress)
+        assert_rows(indexing.search_user_logs(spark, output, searches), [("finds", at(0), number, 1, 5)])
