@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from loglathe import queries
 from loglathe.jobs import (
     archiving,
+    closed_windows,
     collection,
     flash_sale,
     hosts,
     indexing,
     key_value,
     log_files,
+    log_landing,
     log_reports,
     messaging,
     orders,
+    quarantine,
     relays,
     severity,
     syslog,
@@ -77,6 +80,7 @@ COMMANDS = [
     log_files.ingest_spool_folder,
     log_files.count_words,
     log_files.verify_checksums,
+    log_landing.land_log_files,
     tailing.tail_logs,
     tailing.tail_rotating_logs,
     archiving.pack_small_files,
@@ -85,16 +89,23 @@ COMMANDS = [
     severity.predict_severity,
     templates.discover_templates,
     messaging.publish_syslog,
+    messaging.publish_commands,
+    messaging.consume_topic,
+    messaging.report_lag,
     messaging.consume_as_group,
     messaging.drop_resent_messages,
     messaging.catch_up,
     messaging.alert_late_deliveries,
     messaging.apply_retention,
+    closed_windows.keep_closed_windows,
+    quarantine.load_requests,
+    quarantine.replay_quarantine,
     indexing.build_document_index,
     indexing.search_index,
     indexing.build_host_index,
     indexing.follow_document_updates,
     indexing.index_user_logs,
+    indexing.search_user_logs,
     indexing.flatten_json_messages,
     hosts.keep_latest_status,
     hosts.keep_live_periods,
@@ -108,7 +119,12 @@ COMMANDS = [
     key_value.rewrite_command_log,
     key_value.merge_edits,
     table_upkeep.load_table,
+    table_upkeep.update_rows,
     table_upkeep.delete_rows,
+    table_upkeep.alter_table,
+    table_upkeep.add_check,
+    table_upkeep.add_reference,
+    table_upkeep.check_table,
     table_upkeep.compact_table,
     table_upkeep.snapshot_table,
     table_upkeep.restore_table,

@@ -3,9 +3,10 @@ import inspect
 import pytest
 
 from loglathe.cli import COMMANDS, build_parser, main
+from loglathe.tables.declared import ChangeRefused
 from loglathe.tables.versioned import VersionedTable
 from loglathe.topics.log import Topic
-from tests.building import DAY, at
+from tests.building import DAY, at, write_table
 from tests.comparing import assert_rows
 
 
@@ -29,7 +30,7 @@ def test_a_flow_runs_at_the_given_pace_and_prints_its_result(spark, inbox, outpu
 def test_times_are_taken_as_utc(spark, inbox, output):
     inbox.drop("syslog_lines", [(1, 1, at(DAY, -1)), (2, 1, at(DAY))])
     main(["publish-syslog", "--source", inbox.path, "--log", output, "--load", "one", "--until", "2025-06-10"])
-    assert_rows(Topic(spark, output, "syslog").read().select("line_id"), [(1,)])
+    assert_rows(Topic(spark, output, "syslog").read().select("message_id"), [(1,)])
 
 
 def test_a_table_is_loaded_changed_and_restored(spark, inbox, output):
@@ -44,6 +45,30 @@ def test_a_table_is_loaded_changed_and_restored(spark, inbox, output):
     assert_rows(VersionedTable(spark, output).read(), [("a", "1"), ("b", "2")] * 2)
 
 
+def test_commands_obey_the_constraints_stored_with_the_tables(spark, tmp_path, output):
+    parent, refused = str(tmp_path / "parent"), str(tmp_path / "refused")
+    good = write_table(tmp_path / "good.parquet", "kv_snapshot", [("a", "1"), ("b", "2")])
+    mixed = write_table(tmp_path / "mixed.parquet", "kv_snapshot", [("a", "3"), ("orphan", "4")])
+    for table in (parent, output):
+        main(["load-table", "--source", good, "--table", table])
+    main(["add-check", "--table", output, "--condition", "entry_value <> ''"])
+    main(["add-reference", "--table", output, "--column=entry_key", "--parent", parent, "--parent-column=entry_key"])
+    for command in (
+        ["update-rows", "--table", output, "--where", "true", "--assignments", """{"entry_value": "''"}"""],
+        ["delete-rows", "--table", parent, "--where", "entry_key = 'b'"],
+        ["load-table", "--table", output, "--source", mixed],
+        ["add-check", "--table", output, "--condition", "entry_key = 'a'"],
+    ):
+        with pytest.raises(ChangeRefused):
+            main(command)
+    main(["load-table", "--table", output, "--source", mixed, "--quarantine", refused])
+    main(["alter-table", "--table", output, "--add", "seen int"])
+    for table in (output, parent):
+        main(["delete-rows", "--table", table, "--where", "entry_key = 'b'"])
+    assert_rows(VersionedTable(spark, output).read(), [("a", "1", None), ("a", "3", None)])
+    assert_rows(spark.read.parquet(refused).select("entry_key"), [("orphan",)])
+
+
 def test_relays_are_traced(spark, odd_dir, output):
     hosts, lines = f"{odd_dir}/log_hosts.parquet", f"{odd_dir}/syslog_lines.parquet"
     main(["trace-relays", "--hosts", hosts, "--source", lines, "--output", output])
