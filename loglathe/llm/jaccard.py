@@ -88,7 +88,7 @@ def _contenders(docs: DataFrame, classes: DataFrame, size: int, threshold: Fract
     needed = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
     originals = classes.where(F.col("doc_id") == F.col("original_id")).select("doc_id", "size", "copies")
     extract = partial(_shingle_marks, size=size)
-    shared = repeated_marks(identified_texts(docs), extract, ["key", "doc_id"], total_size(classes))
+    shared = stored(repeated_marks(identified_texts(docs), extract, ["key", "doc_id"], total_size(classes)))
     shared = stored(shared.join(originals, "doc_id").where(F.size("marks") >= needed).select("doc_id", "marks"))
 
     held = shared.select("doc_id", F.explode("marks").alias("shingle"))
@@ -113,9 +113,9 @@ def _tiles(sets: DataFrame) -> GroupedData:
     sets = stored(sets.join(labelled.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")), "doc_id"))
 
     weight = F.greatest(F.size("shingles"), F.lit(MIN_SET_WEIGHT))
-    members = sets.withColumns({"weight": weight}).withColumn("block", F.explode("blocks"))
-    members = with_totals(members, ["block"], parts=F.ceil(F.sum("weight") / PART_WEIGHT))
-    members = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    members = sets.select("doc_id", weight.alias("weight"), F.explode("blocks").alias("block"))
+    members = stored(with_totals(members, ["block"], parts=F.ceil(F.sum("weight") / PART_WEIGHT)))
+    members = sets.join(members, "doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
     paired = members.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = paired.withColumns({"low": F.least("part", "facing"), "high": F.greatest("part", "facing")})
     return tiles.drop("weight", "parts", "facing").groupBy("block", "low", "high")
