@@ -7,9 +7,7 @@ are compared token by token. Everything here is built from Spark's own functions
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,19 +100,15 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     items = benchmark.select("item_id", "text").distinct()
     index = stored(_surrounded(_seeded(items, matching, "item_id"), matching, "item"))
     seeded = _seeded(docs, matching, *(value.alias(name) for name, value in _identity().items()))
-    agreeing = [
-        F.when(F.get("doc_tokens", slot) == F.get("item_tokens", slot), F.lit(1 << slot).cast("long")).otherwise(0)
-        for slot in range(len(matching.surroundings))
-    ]
-    compared = _hits(seeded, index, matching).withColumn("agreeing", reduce(add, agreeing))
-    windows = compared.drop("doc_tokens", "item_tokens").withColumn(
-        "shift", F.explode(F.sequence(F.lit(0), F.lit(matching.lead)))
-    )
+    agreeing = F.zip_with("doc_tokens", "item_tokens", lambda ours, theirs: ours == theirs)
+    compared = _hits(seeded, index, matching).withColumn("agreeing", agreeing).drop("doc_tokens", "item_tokens", "seed")
+    # Storing the few hits keeps the loop over all tokens small enough for the JVM to compile.
+    windows = stored(compared).withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(matching.lead))))
     for side in ("doc", "item"):
         start = F.col(f"{side}_at") - matching.lead + F.col("shift")
         inside = start.between(0, F.col(f"{side}_size") - matching.window)
         windows = windows.where(inside).withColumn(f"{side}_start", start)
-    equal = F.bit_count(F.expr("shiftright(agreeing, shift)").bitwiseAND((1 << matching.window) - 1))
+    equal = F.size(F.filter(F.slice("agreeing", F.col("shift") + 1, matching.window), lambda same: same))
     overlaps = windows.select(
         *_identity(), "item_id", "doc_start", "item_start", (matching.window - equal).alias("substitutions")
     )
