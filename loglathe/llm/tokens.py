@@ -9,9 +9,9 @@ pre-token is ever shuffled.
 import json
 import os
 import string
+import struct
 from collections import Counter
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -29,12 +29,14 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 CACHE_GENERATION = 200_000
 MAX_CACHED_BYTES = 48
-PRETOKENS_PER_CALL = 2000
 TABLE_ENTRIES = 1 << 17
 SAMPLE_DOCUMENTS = 16_000
 SAMPLE_TASKS = 4
 # Whether a character below this one is a letter is the same in every recent version of Unicode.
 SETTLED_LETTERS = 0x0500
+# How a byte-level vocabulary spells bytes: the invisible ones become the characters from U+0100 on.
+INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+ALPHABET = [0x100 + INVISIBLE_BYTES.index(byte) if byte in INVISIBLE_BYTES else byte for byte in range(256)]
 
 
 class Encoder:
@@ -52,6 +54,7 @@ class Encoder:
         ):
             raise ValueError("pre-tokens can be looked up only for plain byte-level BPE tokenizers")
         self._definition, self._tokenizer = definition, None
+        self._has_added_words = any(token["content"].replace(" ", "a").isalpha() for token in added)
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
         self._opens, self._closes = _boundary_tables("".join(token["content"] for token in added))
@@ -79,27 +82,26 @@ class Encoder:
             self._recent, self._older = {}, self._recent
         found = list(map(self._recent.get, distinct))
         absent = [number for number, ids in enumerate(found) if ids is None]
-        fresh = self._tokenize([distinct[number] for number in absent if distinct[number] not in self._older])
         for number in absent:
             pretoken = distinct[number]
-            found[number] = fresh[pretoken] if pretoken in fresh else self._older.pop(pretoken)
+            found[number] = self._older.pop(pretoken, None) or self._tokenize(pretoken)
             if len(pretoken) <= MAX_CACHED_BYTES:
                 self._recent[pretoken] = found[number]
         return pa.array(found, pa.binary()).take(coded.indices)
 
-    def _tokenize(self, pretokens: list[bytes]) -> dict[bytes, bytes]:
+    def _tokenize(self, pretoken: bytes) -> bytes:
+        """A plain word is one pre-token for certain, and goes straight to the merges."""
         if self._tokenizer is None:
-            # Spark runs one task per core already.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_padding()
             self._tokenizer.no_truncation()
-        encoded = {}
-        for part in batched(pretokens, PRETOKENS_PER_CALL):
-            texts = [pretoken.decode(errors="replace") for pretoken in part]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded.update(zip(part, (np.array(encoding.ids, "<u4").tobytes() for encoding in encodings)))
-        return encoded
+        text = pretoken.decode(errors="replace")
+        word = text.removeprefix(" ")
+        if word.isalpha() and ord(max(word)) < SETTLED_LETTERS and not self._has_added_words:
+            ids = [token.id for token in self._tokenizer.model.tokenize(pretoken.decode("latin-1").translate(ALPHABET))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _boundary_tables(protected: str) -> tuple[bytes, np.ndarray]:
