@@ -170,7 +170,7 @@ def test_comparing_all_bytes_notices_a_replacement_with_the_same_ends(spark, fol
 
 @pytest.mark.parametrize("pace, sizes", [(Pace(max_files=1), [1] * 5), (Pace(max_bytes=25), [2, 2, 1]), (Pace(), [5])])
 def test_a_watched_folder_keeps_the_pace(spark, folder, progress, pace, sizes):
-    batches, path = [], fill(folder, {f"{number}.log": b"ten bytes\n" for number in range(5)})
+    batches, path = [], fill(folder, {f"{number * 37}.log": b"ten bytes\n" for number in range(5)})
     changes = watch_folder(spark, path, progress, pace=pace).select(F.spark_partition_id())
     for_each_batch(changes, lambda batch: batches.append(rows_of(batch.rows)), progress, pace, stepwise=True)
     assert list(map(len, batches)) == sizes
