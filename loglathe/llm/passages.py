@@ -113,7 +113,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     shared = repeated_marks(identified_texts(docs), anchors, ["key", "doc_id", "place"], expected)
     shared = stored(shared.join(classes.where(~is_copy), "doc_id", "left_semi"))
 
-    # Both joins read the documents alike, which lets Spark shuffle them once.
     seeded, seeds = attach(docs, shared)
     text = F.when(seeds.isNotNull(), F.col("text"))
     candidates = seeded.select(seeds["doc_id"].alias("doc_id"), text.alias("text"), seeds["marks"].alias("anchors"))
@@ -121,6 +120,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     repeats = repeated_marks(candidates, extend, ["key", "check", "doc_id", "place"], words, spare_first=True)
     copies = classes.where(is_copy).select("doc_id", F.lit(True).alias("is_copy"))
 
-    judged, verdict = attach(docs, repeats.unionByName(copies, allowMissingColumns=True))
+    judged, verdict = attach(docs, stored(repeats.unionByName(copies, allowMissingColumns=True)))
     inputs = {"text": F.col("text"), "repeats": verdict["marks"], "is_copy": verdict["is_copy"]}
     return with_fields(judged, batch_function(partial(_cut, window=window), CUT_SCHEMA, **inputs), keep=docs)
