@@ -1,5 +1,7 @@
 """Working on a batch of texts at once, as flat arrays of bytes, words and hashes."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 from itertools import pairwise
@@ -15,12 +17,20 @@ LONG_SPAN_BYTES = 128
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its tasks, and would keep each one's peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about ``size`` bytes of ``text``. A longer text stays whole."""
     for batch in batches:
         slice_no = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64) // size
         for start, end in pairwise([*np.flatnonzero(changes(slice_no)), len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def batch_function(compute: Callable[[pa.RecordBatch], dict], schema: str, **columns: Column) -> Column:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loglathe.llm.batches import changes, mix, small_batches
+from loglathe.llm.batches import changes, mix, release_memory, small_batches
 
 MARKS_PER_BUCKET = 1 << 19
 MIN_BUCKETS = 64
@@ -115,6 +115,7 @@ def repeated_marks(
         yield to_documents(_take(rest, later if spare_first else later | np.roll(later, -1)))
 
     def gather(bucket: pa.Table) -> pa.Table:
+        release_memory()
         doc_id, marks = (bucket[name].combine_chunks().flatten().to_numpy() for name in ("doc_id", "marks"))
         order = np.lexsort([marks, doc_id])
         order = order[changes(doc_id[order], marks[order])]

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from loglathe.plans.reuse import materialized
 from loglathe.plans.settings import session_settings
 
+# A batch of texts is held several times over outside the heap, by the JVM and by the Python worker.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 STEP_SETTINGS = {
+    **SMALL_ARROW_BATCHES,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
