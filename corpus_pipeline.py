@@ -17,7 +17,7 @@ from loglathe.llm.packing import pack_pieces, token_pieces
 from loglathe.llm.passages import remove_repeated_passages
 from loglathe.llm.quality import drop_low_quality, fit_quality_rules
 from loglathe.llm.queries import SEQUENCE_TOKENS, training_labels
-from loglathe.llm.steps import stored
+from loglathe.llm.steps import SMALL_ARROW_BATCHES, stored
 from loglathe.schemas import read_table
 from loglathe.session import build_session
 from loglathe.sinks.files import write_files
@@ -25,20 +25,31 @@ from loglathe.sinks.files import write_files
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _documents(docs: DataFrame) -> DataFrame:
+    """A stage's input without other columns.
+
+    The caller writes the stage's result, so the size of Arrow batches is set for the session, unless it has one.
+    """
+    settings = docs.sparkSession.conf
+    for name, default in SMALL_ARROW_BATCHES.items():
+        settings.set(name, settings.get(name, default))
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents rejected by rules learnt from ``labels``. Null texts score like empty ones."""
     model = fit_quality_rules(docs, training_labels(spark, sf_dir))
-    return drop_low_quality(docs.select(*DOCUMENT_COLUMNS), model)
+    return drop_low_quality(_documents(docs), model)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies. Texts without words are in no group."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(_documents(docs), shingle_words=5, threshold=0.8)
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of 20 words that occur earlier, and drop a document only if that takes its last word."""
-    cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS), window=20)
+    cut = remove_repeated_passages(_documents(docs), window=20)
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     kept = cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
@@ -47,12 +58,12 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap an item of ``benchmark``. Null and very short texts overlap none."""
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_documents(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence."""
-    pieces = token_pieces(docs, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = token_pieces(_documents(docs), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
