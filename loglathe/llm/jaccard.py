@@ -6,7 +6,8 @@ shares one under each of several orders.
 
 Every order starts with the shingles that no other set holds. Most prefixes consist of those alone,
 and their documents drop out at once. Equal sets are joined as one. The rest meet in blocks formed
-by the first order, where a large block is cut into tiles of bounded size.
+by the first order. A large block is cut into parts, and two parts make a tile of bounded size.
+Counting links takes every tile. Removing duplicates takes only those that can still join two groups.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loglathe.llm.batches import (
@@ -100,11 +101,12 @@ def _contenders(docs: DataFrame, classes: DataFrame, size: int, threshold: Fract
     return stored(ranked.withColumns(lists).drop("ranked").where(F.col("prefix") > 0))
 
 
-def _tiles(sets: DataFrame) -> GroupedData:
+def _blocks(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bring together all sets that share a prefix shingle under the first order.
 
     A shingle's block is named after the smallest document two steps away from it. Near copies thus
-    gather in very few blocks, rather than in one for each shingle of their prefixes.
+    gather in very few blocks, rather than in one for each shingle of their prefixes. Returns the sets
+    with their ``blocks``, and each ``block``'s members with their ``weight`` and its number of ``parts``.
     """
     prefixes = sets.select("doc_id", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
     met = with_totals(prefixes, ["shingle"], first=F.min("doc_id"), n=F.count("*")).where(F.col("n") > 1)
@@ -114,11 +116,45 @@ def _tiles(sets: DataFrame) -> GroupedData:
 
     weight = F.greatest(F.size("shingles"), F.lit(MIN_SET_WEIGHT))
     members = sets.select("doc_id", weight.alias("weight"), F.explode("blocks").alias("block"))
-    members = stored(with_totals(members, ["block"], parts=F.ceil(F.sum("weight") / PART_WEIGHT)))
-    members = sets.join(members, "doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-    paired = members.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return sets, stored(with_totals(members, ["block"], parts=F.ceil(F.sum("weight") / PART_WEIGHT)))
+
+
+def _part_among(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), parts)
+
+
+def _seats(members: DataFrame, part: Column, first: Column, last: Column) -> DataFrame:
+    """Put each member in a ``part`` of its block, to be compared with the parts from ``first`` to ``last``."""
+    return members.select("doc_id", "block", part.alias("part"), first.alias("first"), last.alias("last"))
+
+
+def _facing_all(members: DataFrame) -> DataFrame:
+    return _seats(members, _part_among(F.col("parts")), F.lit(0), F.col("parts") - 1)
+
+
+def _facing_neighbours(members: DataFrame) -> DataFrame:
+    """Seats in at most three tiles each, which suffice to chain up a group of near copies."""
+    part = _part_among(F.col("parts"))
+    return _seats(members, part, F.greatest(part - 1, F.lit(0)), F.least(part + 1, F.col("parts") - 1))
+
+
+def _facing_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Seats for all pairs of a block but those within its largest known component, which could join nothing new."""
+    rooted = members.join(roots, F.col("doc_id") == F.col("node"), "left")
+    rooted = rooted.select("doc_id", "block", "weight", F.coalesce("root", "doc_id").alias("root"))
+    weighed = stored(with_totals(rooted, ["block", "root"], held=F.sum("weight")))
+    ranked = with_totals(weighed, ["block"], largest=F.max(F.struct("held", "root")), total=F.sum("weight"))
+    inner = F.ceil(F.col("largest.held") / PART_WEIGHT)
+    outer = F.ceil((F.col("total") - F.col("largest.held")) / PART_WEIGHT)
+    inside = F.col("root") == F.col("largest.root")
+    part = F.when(inside, outer + _part_among(inner)).otherwise(_part_among(outer))
+    return stored(_seats(ranked.where(outer > 0), part, F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1))
+
+
+def _tiles(sets: DataFrame, seats: DataFrame) -> GroupedData:
+    paired = sets.join(seats, "doc_id").withColumn("facing", F.explode(F.sequence("first", "last")))
     tiles = paired.withColumns({"low": F.least("part", "facing"), "high": F.greatest("part", "facing")})
-    return tiles.drop("weight", "parts", "facing").groupBy("block", "low", "high")
+    return tiles.drop("first", "last", "facing").groupBy("block", "low", "high")
 
 
 def _bit_matrix(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> np.ndarray:
@@ -189,16 +225,16 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
             yield pa.record_batch([*ends, similarity], ["doc_id", "other_id", "similarity"])
 
     classes = _set_classes(docs, shingle_words)
-    tiles = _tiles(_contenders(docs, classes, shingle_words, bound))
+    sets, members = _blocks(_contenders(docs, classes, shingle_words, bound))
+    tiles = _tiles(sets, _facing_all(members))
     links = stored(tiles.applyInArrow(pairs, "doc_id long, other_id long, similarity double"))
     return links, classes.where(F.col("size") > 0).select("doc_id", "original_id")
 
 
-def _components(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    bound = _exact(threshold)
+def _forests(tiles: GroupedData, bound: Fraction) -> DataFrame:
+    """Each tile's links reduced to one row per ``node``: the smallest id it reaches there, and its ``partners``."""
 
     def forest(tile: pa.Table) -> pa.Table:
-        """A tile's links reduced to one row per set: the smallest id it reaches there, and its partners."""
         roots, copies = tile["doc_id"].to_numpy().copy(), tile["copies"].to_numpy()
         partners = np.zeros(len(tile), np.int64)
         for row, others, _ in _tile_links(tile, bound):
@@ -208,9 +244,27 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
             roots[np.isin(roots, merged)] = merged[0]
         return pa.table({"node": tile["doc_id"], "root": roots, "partners": partners}).filter(partners > 0)
 
-    classes = _set_classes(docs, shingle_words)
-    tiles = _tiles(_contenders(docs, classes, shingle_words, bound))
-    links = stored(tiles.applyInArrow(forest, "node long, root long, partners long"))
+    return stored(tiles.applyInArrow(forest, "node long, root long, partners long"))
+
+
+def _roots(sets: DataFrame, members: DataFrame, bound: Fraction) -> DataFrame:
+    """The ``smallest_reachable`` of all links, without comparing a large group of near copies pair by pair."""
+
+    def links(seats: DataFrame) -> DataFrame:
+        return _forests(_tiles(sets, seats), bound).select("node", "root")
+
+    roots = smallest_reachable(links(_facing_neighbours(members)))
+    # In a block of one or two parts, all are neighbours.
+    unfinished = members.where(F.col("parts") > 2)
+    if unfinished.isEmpty() or (seats := _facing_outsiders(unfinished, roots)).isEmpty():
+        return roots
+    return smallest_reachable(roots.union(links(seats)))
+
+
+def _components(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    bound, classes = _exact(threshold), _set_classes(docs, shingle_words)
+    sets, members = _blocks(_contenders(docs, classes, shingle_words, bound))
+    links = _forests(_tiles(sets, _facing_all(members)), bound)
     degrees = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = stored(degrees.join(smallest_reachable(links.select("node", "root")), "node", "left"))
     empty = F.col("size") == 0
@@ -241,6 +295,12 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep, of each component of ``similarity_classes``, only the document with the smallest id."""
-    later = _components(docs, shingle_words, threshold).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(stored(later.select("doc_id")), "doc_id", "left_anti").select(*columns_of(docs))
+    """Keep, of each component of ``similarity_classes``, only the document with the smallest id.
+
+    Links are not counted, so the work on a group of near copies grows with its size, not with its pairs.
+    """
+    bound, classes = _exact(threshold), _set_classes(docs, shingle_words)
+    near = _roots(*_blocks(_contenders(docs, classes, shingle_words, bound)), bound)
+    equal = classes.where((F.col("size") > 0) & (F.col("doc_id") != F.col("original_id")))
+    later = stored(equal.select("doc_id").union(near.select("node")))
+    return docs.join(later, "doc_id", "left_anti").select(*columns_of(docs))
