@@ -23,15 +23,22 @@ FILTER_WORDS = 1 << 21
 
 @dataclass(frozen=True)
 class Matching:
-    """An overlap is a ``window`` of aligned tokens with at most ``substitutions`` that differ."""
+    """An overlap is a ``window`` of aligned tokens with at most ``substitutions`` that differ.
+
+    A shorter benchmark item, down to ``min_item_tokens``, is one window by itself. The tokens that it
+    lacks use up the substitutions, so the shortest items must occur unchanged.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111101", "1011000111")
+    min_item_tokens: int = 8
 
     def __post_init__(self):
         if not 0 <= self.substitutions < self.window <= 32:
             raise ValueError("a window has up to 32 tokens, and more than it has substitutions")
+        if not all(mask.startswith("1") and mask.endswith("1") for mask in self.masks):
+            raise ValueError("a mask starts and ends with a 1")
         placements = [
             {shift + offset for offset, bit in enumerate(mask) if bit == "1"}
             for mask in self.masks
@@ -40,6 +47,13 @@ class Matching:
         for changed in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"these masks would miss a window with substitutions at {changed}")
+        if self.shortest < min(map(len, self.masks)):
+            raise ValueError(f"these masks would miss an item of {self.shortest} tokens")
+
+    @property
+    def shortest(self) -> int:
+        """The fewest tokens that can make an overlap."""
+        return min(self.min_item_tokens, self.window)
 
     @property
     def lead(self) -> int:
@@ -60,7 +74,7 @@ def _seeded(texts: DataFrame, matching: Matching, *kept: Column | str) -> DataFr
     """One row for each mask at each position ``at`` of a text, with its ``seed`` and the text's hashed ``tokens``."""
     tokenized = texts.select(*kept, F.transform(tokenize("text"), lambda token: F.xxhash64(token)).alias("tokens"))
     last = F.size("tokens") - matching.window + matching.lead
-    positions = F.when(F.size("tokens") >= matching.window, F.sequence(F.lit(0), last))
+    positions = F.when(F.size("tokens") >= matching.shortest, F.sequence(F.lit(0), last))
     seeds = [
         F.xxhash64(F.lit(number), *(_token(offset) for offset, bit in enumerate(mask) if bit == "1"))
         for number, mask in enumerate(matching.masks)
@@ -93,7 +107,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     """Every window of a document that overlaps a window of a benchmark item (``item_id``, ``text``).
 
     Tokens are lower-cased runs of letters and numbers, so case, punctuation and spacing hide nothing.
-    Texts with fewer tokens than a window, null included, overlap nothing. Returns distinct rows of
+    Texts shorter than ``matching.shortest``, null included, overlap nothing. Returns distinct rows of
     ``doc_id``, ``text_hash`` (which tells apart texts under one id), ``item_id``, the token positions
     ``doc_start`` and ``item_start``, and ``substitutions``.
     """
@@ -104,15 +118,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     compared = _hits(seeded, index, matching).withColumn("agreeing", agreeing).drop("doc_tokens", "item_tokens", "seed")
     # Storing the few hits keeps the loop over all tokens small enough for the JVM to compile.
     windows = stored(compared).withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(matching.lead))))
+    length = F.least("item_size", F.lit(matching.window))
     for side in ("doc", "item"):
         start = F.col(f"{side}_at") - matching.lead + F.col("shift")
-        inside = start.between(0, F.col(f"{side}_size") - matching.window)
+        inside = start.between(0, F.col(f"{side}_size") - length)
         windows = windows.where(inside).withColumn(f"{side}_start", start)
-    equal = F.size(F.filter(F.slice("agreeing", F.col("shift") + 1, matching.window), lambda same: same))
-    overlaps = windows.select(
-        *_identity(), "item_id", "doc_start", "item_start", (matching.window - equal).alias("substitutions")
+    equal = F.size(F.filter(F.slice("agreeing", F.col("shift") + 1, length), lambda same: same))
+    overlaps = windows.where(equal >= F.least(length, F.lit(matching.window - matching.substitutions))).select(
+        *_identity(), "item_id", "doc_start", "item_start", (length - equal).alias("substitutions")
     )
-    return stored(overlaps.where(F.col("substitutions") <= matching.substitutions).distinct())
+    return stored(overlaps.distinct())
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -67,7 +67,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document has 13 tokens in a row of which at most two differ from a benchmark item's."""
+    """Whether each document holds 13 tokens of a benchmark item with at most two changed, or a short item whole."""
     return flag_contaminated(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).drop("text")
 
 

@@ -42,6 +42,23 @@ def test_each_row_is_judged_by_its_own_text(spark):
     assert_rows(drop_contaminated(docs, items).select("doc_id", "text", "seed"), [(*row, "mine") for row in clean])
 
 
-def test_masks_that_could_miss_an_overlap_are_refused():
+def test_items_shorter_than_a_window_are_found_whole(spark):
+    items = {size: [f"s{size}w{at}" for at in range(size)] for size in range(7, 13)}
+    texts, expected = [], []
+    for size, item in items.items():
+        for changed in (changed for count in range(3) for changed in combinations(range(size), count)):
+            variant = ["zz" if at in changed else token for at, token in enumerate(item)]
+            for before, after in ((0, 0), (9, 0), (2, 9)):
+                if size >= 8 and len(changed) <= max(size - 11, 0):
+                    expected.append((len(texts), size, before, 0, len(changed)))
+                texts.append(["pad"] * before + variant + ["pad"] * after)
+        texts += [["pad"] * 9 + item[:-1], item[1:] + ["pad"] * 9]
+    docs = as_docs(spark, list(enumerate(map(" ".join, texts))))
+    benchmark = as_items(spark, [(size, " ".join(item)) for size, item in items.items()])
+    assert_rows(find_overlaps(docs, benchmark).drop("text_hash"), expected)
+
+
+@pytest.mark.parametrize("settings", [{"masks": ("111111",)}, {"min_item_tokens": 6}])
+def test_masks_that_could_miss_an_overlap_are_refused(settings):
     with pytest.raises(ValueError, match="would miss"):
-        Matching(masks=("111111",))
+        Matching(**settings)
