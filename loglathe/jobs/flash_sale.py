@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglathe.operators.joins import lookup
@@ -93,13 +93,23 @@ def _halve_stock(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _walk(pending: DataFrame) -> DataFrame:
-    """Go through each product's requests in order, and give the filled ones with their ``stock_after``."""
+    """Go through each product's requests in order, and give the filled ones with their ``stock_after``.
+
+    A running sum fills all up to the first refusal. Only later ones that fit what is left then are served singly.
+    """
     scarce = F.col("stock") <= SMALL_STOCK
     # Of the requests for one quantity, only as many of the earliest as the stock covers have a chance.
     earliest = top_per_key(pending.where(scarce), [*PRODUCT, "quantity"], ARRIVAL, SMALL_STOCK)
     hopeful = earliest.where(F.col("place") * F.col("quantity") <= F.col("stock")).drop("place")
-    queues = hopeful.unionByName(pending.where(~scarce)).repartition(*PRODUCT).sortWithinPartitions(*PRODUCT, *ARRIVAL)
+    product, left = Window.partitionBy(*PRODUCT), F.col("stock_after")
+    taken = F.sum("quantity").over(product.orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    queues = hopeful.unionByName(pending.where(~scarce)).withColumn("stock_after", F.col("stock") - taken)
+    at_refusal = queues.withColumn("stock", F.coalesce(F.min(F.when(left >= 0, left)).over(product), "stock"))
+    contending = at_refusal.where((left < 0) & (F.col("quantity") <= F.col("stock")))
+    return queues.where(left >= 0).select("request_id", "stock_after").unionByName(_serve_singly(contending))
+
 
+def _serve_singly(contending: DataFrame) -> DataFrame:
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product, left = None, 0
         for batch in batches:
@@ -113,5 +123,6 @@ def _walk(pending: DataFrame) -> DataFrame:
                     filled["stock_after"].append(left)
             yield pa.record_batch(filled, schema=pa.schema(dict.fromkeys(filled, pa.int64())))
 
+    queues = contending.repartition(*PRODUCT).sortWithinPartitions(*PRODUCT, *ARRIVAL)
     queues = queues.select("sku_id", "request_id", "quantity", "stock")
     return queues.mapInArrow(serve, "request_id long, stock_after long")

@@ -80,3 +80,16 @@ def test_crowded_products_are_allocated_as_if_served_one_by_one(spark):
         walk_limit=10,
     )
     assert_rows(result, serve_one_by_one(requests, stock))
+
+
+def test_only_requests_that_fit_after_a_refusal_are_served_singly(spark, monkeypatch):
+    queues, stock = {1: [2, 3, 4], 2: [4, 5, 3, 2, 1, 1], 3: [5, 5, 1]}, {1: 9, 2: 10, 3: 10}
+    requests = [(sku * 10 + turn, sku, at(turn), units) for sku in queues for turn, units in enumerate(queues[sku])]
+    served, serve = [], flash_sale._serve_singly
+    monkeypatch.setattr(flash_sale, "_serve_singly", lambda rows: served.append(rows) or serve(rows))
+    result = flash_sale.allocate(
+        local_rows(spark, requests, "request_id long, sku_id long, requested_at timestamp, quantity int"),
+        local_rows(spark, stock.items(), "sku_id long, on_hand int"),
+    )
+    assert_rows(result, serve_one_by_one(requests, stock))
+    assert_rows(served[0].select("request_id"), [(24,), (25,)])
