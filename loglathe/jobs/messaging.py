@@ -1,6 +1,5 @@
 """Jobs that publish to a message log, consume it and keep it in trim."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +27,13 @@ from loglathe.tables.history import History, span_of
 from loglathe.tables.keyed import KeyedTable
 from loglathe.tables.versioned import VersionedTable
 from loglathe.topics.consumers import backlog_of
-from loglathe.topics.log import POSITION, Topic, partition_by_key, stream_topic
-from loglathe.topics.segments import SegmentedLog, expire_segments, retention_report
+from loglathe.topics.log import PARTITION, POSITION, Topic, partition_by_key, read_ranges, stream_topic
+from loglathe.topics.segments import SegmentedLog, expire_segments, expire_stored_segments, retention_report
 
 ALERT_KEY = ["partition_id", "msg_offset"]
 ALERT_SCHEMA = "partition_id long, msg_offset long, message_id long, produced_at timestamp"
 READ_SCHEMA = "partition_id long, msg_offset long, read_at timestamp"
+TURN_SCHEMA = "topic string, partition_id long, after long, through long, messages long"
 
 
 def publish_syslog(
@@ -124,15 +124,16 @@ def catch_up(
 ) -> None:
     """Work off a group's backlog, as it was at the first start, in batches of at most ``batch_limit``.
 
-    The backlog is cut into numbered turns that keep each partition's order. The stream is shown the
-    next turn only when it has stored the one before, so the limit also holds right after a restart.
-    ``max_batches`` ends this run early.
+    The backlog's offsets are cut into numbered turns that keep each partition's order, and a batch reads
+    only its turn's ranges from the log. The stream is shown the next turn only when it has stored the one
+    before, so the limit also holds right after a restart. ``max_batches`` ends this run early. Until the
+    backlog is worked off, the log may only be appended to; a turn whose messages have changed is refused.
     """
     queue, inbox, stored = (SharedPath(spark, progress) / name for name in ("queue", "inbox", "stored"))
     delivered = BatchTable(spark, output)
     if not queue.exists():
         backlog = backlog_of(read_as(spark, source, "topic_messages"), read_as(spark, reads, "consumer_reads"), group)
-        _queue_in_turns(backlog, ["msg_offset", "topic", "partition_id"], batch_limit, queue)
+        _queue_in_turns(backlog, batch_limit, queue)
     first_turn = len(stored.names())
 
     def admit(turn: int) -> None:
@@ -140,26 +141,40 @@ def catch_up(
             (queue / f"turn={turn}").rename(inbox / f"turn-{turn}")
 
     def deliver(batch: Batch) -> None:
-        delivered.append(batch.rows.withColumn("batch_no", F.lit(batch.number).cast("long")), batch.label)
+        messages = _read_turn(read_as(batch.rows.sparkSession, source, "topic_messages"), batch.rows)
+        delivered.append(messages.withColumn("batch_no", F.lit(batch.number).cast("long")), batch.label)
         (stored / f"turn-{batch.number}").make_folder()
         admit(batch.number + 1)
 
     inbox.make_folder()
     admit(first_turn)
-    stream = stream_topic(spark, inbox.uri, pace=WITHOUT_PAUSE)
-    delivered.create(stream.withColumn("batch_no", F.lit(0).cast("long")).schema)
+    stream = read_stream(spark, inbox.uri, TURN_SCHEMA, WITHOUT_PAUSE)
+    delivered.create(f"{SCHEMAS['topic_messages']}, batch_no long")
     with running(spark, batch_writer(stream, deliver, progress), progress, WITHOUT_PAUSE) as query:
         query.processAllAvailable()
 
 
-def _queue_in_turns(rows: DataFrame, order_by: Sequence[str], limit: int, queue: SharedPath) -> None:
-    numbered = in_order(rows, [], order_by, place=row_number())
-    turns = numbered.withColumn("turn", F.floor((F.col("place") - 1) / limit)).drop("place")
+def _queue_in_turns(backlog: DataFrame, limit: int, queue: SharedPath) -> None:
+    """Store each turn's range of offsets in every partition. No payload is read for this."""
+    numbered = in_order(backlog.select(*POSITION), [], ["msg_offset", *PARTITION], place=row_number())
+    ranges = numbered.groupBy(F.floor((F.col("place") - 1) / limit).alias("turn"), *PARTITION).agg(
+        F.try_subtract(F.min("msg_offset"), F.lit(1)).alias("after"),
+        F.max("msg_offset").alias("through"),
+        F.count("*").alias("messages"),
+    )
     draft = queue.draft()
-    write_files(turns.sortWithinPartitions("turn", *POSITION), draft.uri, partition_by=["turn"])
+    write_files(ranges.repartition("turn"), draft.uri, partition_by=["turn"])
     draft.rename(queue)
 
 
+def _read_turn(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    messages = read_ranges(log, ranges, "after", "through").select(*log.columns)
+    planned, found = ranges.agg(F.sum("messages")).first()[0], messages.count()
+    if found != planned:
+        raise ValueError(f"the log has changed: a turn of {planned} messages now holds {found}")
+    return messages
+
+
 def alerts_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``alert_late_deliveries`` maintains."""
     return KeyedTable(spark, f"{output}/alerts", ALERT_SCHEMA, ALERT_KEY)
@@ -222,11 +237,15 @@ def apply_retention(
 ) -> DataFrame:
     """Publish a new version of a log without its old, consumed segments, and report what went.
 
-    A later run starts from the published version, and takes from the source only what was appended since.
+    A later run starts from the published version, takes from the source only what was appended since,
+    and rewrites only the files that lose messages.
     """
     before = SegmentedLog(read_as(spark, source, "topic_messages"), read_as(spark, segments, "topic_segments"))
-    table = VersionedTable(spark, output)
+    table, taken = VersionedTable(spark, output), read_as(spark, reads, "consumer_reads")
     if table.current().number:
-        before = SegmentedLog.read_from(table).extended_by(before)
-    expire_segments(before, read_as(spark, reads, "consumer_reads"), closed_before).publish_to(table)
+        appended = before.beyond(table)
+        before = SegmentedLog(*map(DataFrame.unionByName, SegmentedLog.read_from(table), appended))
+        expire_stored_segments(table, appended, taken, closed_before)
+    else:
+        expire_segments(before, taken, closed_before).publish_to(table, seen=before.messages)
     return retention_report(before, SegmentedLog.read_from(table))

@@ -10,24 +10,28 @@ from pyspark.sql import functions as F
 
 from loglathe.operators.joins import lookup
 from loglathe.tables.declared import publish_checked
-from loglathe.tables.versioned import VersionedTable, as_part
+from loglathe.tables.versioned import Version, VersionedTable, as_part
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def split_files(table: VersionedTable, base: Version, matching: Step) -> tuple[Version, list[str], int]:
+    """The files of a version that hold a matching row, the parts that make up the rest, and the number of matches."""
+    per_file = matching(table.read_with_origin(base)).groupBy("origin.file").count()
+    matches = per_file.withColumn("part", base.part_holding("file")).collect()
+    files = {as_part(match.file) for match in matches}
+    touched = set(base.parts) & (files | {match.part for match in matches})
+    neighbours = set(map(as_part, table.read(base.with_parts(touched)).inputFiles())) - files
+    rest = [part for part in base.parts if part not in touched] + sorted(neighbours)
+    return base.with_parts(files), rest, sum(match["count"] for match in matches)
+
+
 def _rewrite_matching(table: VersionedTable, matching: Step, change: Step) -> int:
     """Apply ``change`` to just the files that hold a matching row, and count the matches."""
     base = table.editable()
-    per_file = matching(table.read_with_origin(base)).groupBy("origin.file").count()
-    matches = per_file.withColumn("part", base.part_holding("file")).collect()
-    matched_rows = sum(match["count"] for match in matches)
-    if matches:
-        files = {as_part(match.file) for match in matches}
-        touched = set(base.parts) & (files | {match.part for match in matches})
-        neighbours = set(map(as_part, table.read(base.with_parts(touched)).inputFiles())) - files
-        staged = table.stage(base, change(table.read(base.with_parts(files))))
-        keep = [part for part in base.parts if part not in touched] + sorted(neighbours)
-        publish_checked(table, staged, keep, matched_rows)
+    touched, rest, matched_rows = split_files(table, base, matching)
+    if matched_rows:
+        publish_checked(table, table.stage(base, change(table.read(touched))), rest, matched_rows)
     return matched_rows
 
 

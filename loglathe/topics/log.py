@@ -1,6 +1,8 @@
 """Reading from a message log and appending to it."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ PARTITION = ["topic", "partition_id"]
 POSITION = [*PARTITION, "msg_offset"]
 NEVER_NULL = ["message_id", *POSITION, "produced_at"]
 OFFSETS_SCHEMA = "partition_id long, msg_offset long"
+# So many partitions have their own start in the filter of a scan.
+PUSHED_STARTS = 24
 
 
 def partition_folder(topic: ColumnLike = "topic") -> Column:
@@ -48,13 +52,31 @@ def stream_topic(spark: SparkSession, source: str, topic: str | None = None, pac
     return _complete(messages, NEVER_NULL)
 
 
+def _enclosing(ranges: DataFrame, after: str, through: str | None) -> Column:
+    """A filter of bounded size that holds for every message of the ranges, and by which a scan can skip data.
+
+    The partitions that start lowest are named one by one, so a stalled one does not spoil the bound of the rest.
+    """
+    offset = F.col("msg_offset")
+    # Inside a struct a null sorts lowest, like the beginning that it stands for.
+    starts = ranges.groupBy(*PARTITION).agg(F.min(F.struct(after))[after].alias("start"))
+    options = []
+    for rank, (topic, partition_id, start) in enumerate(starts.orderBy("start", *PARTITION).take(PUSHED_STARTS + 1)):
+        begun = F.lit(True) if start is None else offset > start
+        named = (F.col("topic") == topic) & (F.col("partition_id") == partition_id)
+        options.append(named & begun if rank < PUSHED_STARTS else begun)
+    begun = reduce(or_, options, F.lit(False))
+    return begun if through is None else begun & (offset <= ranges.agg(F.max(through)).first()[0])
+
+
 def read_ranges(messages: DataFrame, ranges: DataFrame, after: str, through: str | None = None) -> DataFrame:
     """Join each range of a partition to its messages: offsets above ``after``, up to ``through``.
 
     A null ``after`` starts at the partition's beginning; without ``through`` there is no end.
+    The ranges' bounds reach the scan, which skips the stretches of the log outside them.
     """
-    offset = F.col("msg_offset")
-    pulled = lookup(messages, ranges, PARTITION, "inner").where(F.col(after).isNull() | (offset > F.col(after)))
+    offset, near = F.col("msg_offset"), messages.where(_enclosing(ranges, after, through))
+    pulled = lookup(near, ranges, PARTITION, "inner").where(F.col(after).isNull() | (offset > F.col(after)))
     return pulled if through is None else pulled.where(offset <= F.col(through))
 
 

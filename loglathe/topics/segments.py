@@ -4,6 +4,7 @@ A segment is named for the last offset of the one before it. It holds the offset
 ``base_offset``, up to and including the next base.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from loglathe.operators.joins import lookup
 from loglathe.operators.ordered import floor_lookup, in_order, previous
 from loglathe.plans.reuse import materialized, measured
+from loglathe.tables.changes import split_files
 from loglathe.tables.versioned import VersionedTable
 from loglathe.topics.consumers import group_progress
 from loglathe.topics.log import PARTITION, POSITION, partition_folder
@@ -20,28 +22,33 @@ from loglathe.topics.log import PARTITION, POSITION, partition_folder
 SEGMENT_NAME_DIGITS = 20
 
 
+def _highest(rows: DataFrame, offset: str) -> DataFrame:
+    return rows.groupBy(*PARTITION).agg(F.max(offset).alias(offset))
+
+
 class SegmentedLog(NamedTuple):
     messages: DataFrame
     segments: DataFrame
 
-    def publish_to(self, table: VersionedTable) -> None:
-        """Store messages and segment list as one version, so that readers never see them disagree."""
-        table.publish(table.attach(table.stage(table.current(), self.messages), "segments", self.segments))
+    def publish_to(self, table: VersionedTable, seen: DataFrame | None = None, keep: Collection[str] = ()) -> None:
+        """Store messages, after the parts to ``keep``, and segments as one version, so that they never disagree.
 
-    def extended_by(self, newer: "SegmentedLog") -> "SegmentedLog":
-        """This log, with the messages and segments of ``newer`` that lie beyond its end in their partition."""
+        The version also records each partition's highest offset among the messages ``seen``, retired ones included.
+        """
+        staged = table.attach(table.stage(table.current(), self.messages), "segments", self.segments)
+        ends = _highest(self.messages if seen is None else seen, "msg_offset")
+        table.publish(table.attach(staged, "ends", ends), keep)
 
-        def beyond(rows: DataFrame, offset: str, known: DataFrame) -> DataFrame:
-            ends = measured(known.groupBy(*PARTITION).agg(F.max(offset).alias("_end")))
+    def beyond(self, table: VersionedTable) -> "SegmentedLog":
+        """The messages and segments that lie beyond all that a published log has seen of their partition."""
+
+        def new(rows: DataFrame, offset: str, attachment: str) -> DataFrame:
+            known = table.read(table.current().attachments[attachment])
+            ends = measured(_highest(known, offset).withColumnRenamed(offset, "_end"))
             is_new = F.col("_end").isNull() | (F.col(offset) > F.col("_end"))
             return lookup(rows, ends, PARTITION).where(is_new).select(*rows.columns)
 
-        # A base is the last offset of the segment before it, which may have been retired.
-        reached = self.messages.select(*POSITION).union(self.segments.select(*PARTITION, "base_offset"))
-        return SegmentedLog(
-            self.messages.unionByName(beyond(newer.messages, "msg_offset", reached)),
-            self.segments.unionByName(beyond(newer.segments, "base_offset", self.segments)),
-        )
+        return SegmentedLog(new(self.messages, "msg_offset", "ends"), new(self.segments, "base_offset", "segments"))
 
     @classmethod
     def read_from(cls, table: VersionedTable) -> "SegmentedLog":
@@ -69,29 +76,59 @@ def expire_segments(log: SegmentedLog, reads: DataFrame, closed_before: datetime
     A segment closes when its successor opens, so the last one always stays. It is consumed once
     every group that reads its partition has committed its last offset.
     """
-    newest_first = log.segments.withColumn("_age", F.bitwise_not("base_offset"))
+    judged = _judged(log.segments, reads, closed_before)
+    return _retained(log.messages, judged, _expired_runs(judged))
+
+
+def expire_stored_segments(
+    table: VersionedTable, appended: SegmentedLog, reads: DataFrame, closed_before: datetime
+) -> None:
+    """Add ``appended`` to a published log and expire its segments. Files that lose no message stay as they are."""
+    base = table.current()
+    judged = _judged(table.read(base.attachments["segments"]).unionByName(appended.segments), reads, closed_before)
+    runs = _expired_runs(judged)
+    touched, rest, _ = split_files(table, base, lambda rows: lookup(rows, runs, PARTITION, "inner").where(_in_run()))
+    retained = _retained(table.read(touched).unionByName(appended.messages), judged, runs)
+    seen = table.read(base.attachments["ends"]).unionByName(appended.messages.select(*POSITION))
+    retained.publish_to(table, seen, keep=rest)
+
+
+def _judged(segments: DataFrame, reads: DataFrame, closed_before: datetime) -> DataFrame:
+    """Add each segment's ``last_offset``, and whether it has ``expired``."""
+    newest_first = segments.withColumn("_age", F.bitwise_not("base_offset"))
     chained = in_order(newest_first, PARTITION, ["_age"], successor=previous(F.struct("base_offset", "opened_at")))
     # Inside a struct a null sorts lowest, so one group without any commit holds everything back.
     slowest = group_progress(reads).groupBy(*PARTITION).agg(F.min(F.struct("committed_offset")).alias("slowest"))
     consumed = F.col("slowest").isNull() | (F.col("slowest.committed_offset") >= F.col("successor.base_offset"))
     expired = (F.col("successor.opened_at") < closed_before) & consumed
     verdict = [F.col("successor.base_offset").alias("last_offset"), expired.eqNullSafe(True).alias("expired")]
-    judged = materialized(lookup(chained, slowest, PARTITION).select(*log.segments.columns, *verdict))
-    return SegmentedLog(_surviving(log.messages, judged), judged.where(~F.col("expired")).select(*log.segments.columns))
+    return materialized(lookup(chained, slowest, PARTITION).select(*segments.columns, *verdict))
+
+
+def _expired_runs(judged: DataFrame) -> DataFrame:
+    """Per partition, the offsets from its first expired segment to its last, and whether another lies between."""
+    low, high = F.min("base_offset"), F.max("last_offset")
+    covered = F.sum(F.col("last_offset") - F.col("base_offset"))
+    runs = judged.where("expired").groupBy(*PARTITION)
+    return measured(runs.agg(low.alias("_low"), high.alias("_high"), (covered < high - low).alias("_broken")))
 
 
-def _surviving(messages: DataFrame, segments: DataFrame) -> DataFrame:
+def _in_run() -> Column:
+    return ((F.col("msg_offset") > F.col("_low")) & (F.col("msg_offset") <= F.col("_high"))).eqNullSafe(True)
+
+
+def _retained(messages: DataFrame, judged: DataFrame, runs: DataFrame) -> SegmentedLog:
+    segments = judged.where(~F.col("expired")).drop("last_offset", "expired")
+    return SegmentedLog(_surviving(messages, judged, runs), segments)
+
+
+def _surviving(messages: DataFrame, segments: DataFrame, runs: DataFrame) -> DataFrame:
     """The messages outside the ``expired`` segments.
 
     A partition's expired segments nearly always form one unbroken run of offsets, which a filter
     removes without shuffling the log. Only within a broken run is each message's segment looked up.
     """
-    low, high = F.min("base_offset"), F.max("last_offset")
-    covered = F.sum(F.col("last_offset") - F.col("base_offset"))
-    runs = segments.where("expired").groupBy(*PARTITION)
-    runs = measured(runs.agg(low.alias("_low"), high.alias("_high"), (covered < high - low).alias("_broken")))
-    placed = lookup(messages, runs, PARTITION)
-    in_run = ((F.col("msg_offset") > F.col("_low")) & (F.col("msg_offset") <= F.col("_high"))).eqNullSafe(True)
+    placed, in_run = lookup(messages, runs, PARTITION), _in_run()
     outside = placed.where(~in_run).select(*messages.columns)
     if runs.where("_broken").isEmpty():
         return outside

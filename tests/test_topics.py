@@ -6,11 +6,12 @@ from pyspark.errors import StreamingQueryException
 
 from loglathe.jobs import closed_windows, messaging, quarantine
 from loglathe.operators.local import local_rows
+from loglathe.plans.inspection import physical_plan
 from loglathe.queries.topics import keyed_topic_publish
 from loglathe.schemas import SCHEMAS, read_table
 from loglathe.tables.batches import BatchTable
 from loglathe.tables.versioned import VersionedTable
-from loglathe.topics.log import Topic
+from loglathe.topics.log import Topic, read_ranges
 from loglathe.topics.segments import SegmentedLog, expire_segments, retention_report
 from tests.building import DAY, Inbox, at, write_table
 from tests.comparing import assert_rows, rows_of
@@ -75,6 +76,30 @@ def test_the_batch_limit_holds_after_a_crash_and_after_a_stop(spark, tmp_path, o
     assert BatchTable(spark, output).read().count() == len(delivered) + 2
 
 
+def test_catching_up_copies_no_payload_ahead_and_notices_a_lost_message(spark, tmp_path, output, progress):
+    log = write_table(tmp_path / "log.parquet", "topic_messages", [message(offset) for offset in range(1, 5)])
+    reads = write_table(tmp_path / "reads.parquet", "consumer_reads", [])
+    messaging.catch_up(spark, log, reads, output, progress, "indexer", 2, max_batches=1)
+    assert_rows(spark.read.parquet(f"{progress}/queue").drop("turn"), [("user_log", 0, 2, 4, 2)])
+    shorter = write_table(tmp_path / "shorter.parquet", "topic_messages", [message(4)])
+    with pytest.raises(StreamingQueryException, match="the log has changed"):
+        messaging.catch_up(spark, shorter, reads, output, progress, "indexer", 2)
+    assert_rows(BatchTable(spark, output).read(), [(*message(1), 0), (*message(2), 0)])
+
+
+@pytest.mark.parametrize("named", [0, 1, 24])
+def test_the_bounds_of_ranges_reach_the_scan_and_lose_nothing(spark, tmp_path, monkeypatch, named):
+    monkeypatch.setattr("loglathe.topics.log.PUSHED_STARTS", named)
+    messages = [message(offset, partition=partition) for partition in range(4) for offset in range(1, 10)]
+    log = spark.read.parquet(write_table(tmp_path / "log.parquet", "topic_messages", messages))
+    wanted = [("user_log", 0, None, 1), ("user_log", 0, 3, 4), ("user_log", 1, 5, 7), ("user_log", 2, 7, 8)]
+    ranges = local_rows(spark, wanted, "topic string, partition_id long, after long, through long")
+    pulled = read_ranges(log, ranges, "after", "through")
+    assert_rows(pulled.select("partition_id", "msg_offset"), [(0, 1), (0, 4), (1, 6), (1, 7), (2, 8)])
+    assert "LessThanOrEqual(msg_offset,8)" in physical_plan(pulled)
+    assert ("GreaterThan(msg_offset,5)" in physical_plan(pulled)) == (named > 0)
+
+
 def test_alerts_go_by_the_times_in_the_rows_not_by_their_arrival(spark, inbox, tmp_path, output, progress):
     reads = Inbox(tmp_path / "reads")
 
@@ -134,6 +159,23 @@ def test_retention_continues_from_the_published_log(spark, inbox, tmp_path, outp
     assert retain() == [(1, 2, 1, 5)]
 
 
+def test_a_later_retention_run_keeps_the_files_that_lose_nothing(spark, inbox, tmp_path, output):
+    opened = [("user_log", 0, base, at(base)) for base in (0, 2, 4)]
+    segments = write_table(tmp_path / "segments.parquet", "topic_segments", opened)
+    reads, table = write_table(tmp_path / "reads.parquet", "consumer_reads", []), VersionedTable(spark, output)
+
+    def retain(closed_before: float) -> dict[int, str]:
+        messaging.apply_retention(spark, inbox.path, segments, reads, output, at(closed_before))
+        return dict(rows_of(table.read_with_origin().select("msg_offset", "origin.file")))
+
+    for offsets in ((1, 2, 3), (4, 5)):
+        inbox.drop("topic_messages", [message(offset) for offset in offsets])
+        before = retain(0)
+    after = retain(3)
+    assert {offset: file == before[offset] for offset, file in after.items()} == {3: False, 4: True, 5: True}
+    assert table.read().count() == 3
+
+
 def test_a_published_topic_is_consumed_and_committed(spark, inbox, tmp_path, output, progress, monkeypatch):
     log = str(tmp_path / "log")
     inbox.drop("syslog_lines", [(7, 1, at(0), "udp", "é\n"), (8, 1, at(1), "udp", None)])
