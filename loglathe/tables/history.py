@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from loglathe.tables.versioned import Version, VersionedTable
 
 STRETCHES = 1024
+BATCHES_PER_MERGE = 64
 
 Point = int | datetime | None
 
@@ -24,16 +25,27 @@ def _as_number(point: int | datetime) -> float:
     return point.timestamp() if isinstance(point, datetime) else point
 
 
+def _recent(version: Version) -> list[str]:
+    """The batches that still lie as they were appended."""
+    return [part for part in version.notes.get("recent", ()) if part in version.parts]
+
+
 class History:
     """A versioned table that remembers which span of one column each appended batch covers.
 
     Choose a non-null column that grows as the stream goes on, such as a time or an id. A lookup
     then opens only the few batches that overlap it, however long the table has become.
+
+    Every version lists all its folders. To keep that list short, each run of ``merge_every`` batches is
+    rewritten, once, as one sorted folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, ordered_by: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, ordered_by: str, merge_every: int = BATCHES_PER_MERGE
+    ):
         self._table = VersionedTable(spark, path)
         self._schema = StructType.fromDDL(schema)
+        self._merge_every = merge_every
         self.ordered_by = ordered_by
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
@@ -41,13 +53,15 @@ class History:
         base = self._current()
         if base.notes.get("label") == label:
             return self._table.read(base.with_parts(base.notes["last_batch"]))
+        base = self._merge_recent(base)
         staged = self._table.stage(base, rows.to(self._schema).sortWithinPartitions(self.ordered_by))
         stored = self._table.read(staged)
         low, high = span_of(stored, self.ordered_by)
         if low is not None:
             spans = {part: base.notes["spans"].get(part) for part in base.parts}
             spans |= dict.fromkeys(staged.parts, (_as_number(low), _as_number(high)))
-            self._table.publish(staged, keep=base.parts, label=label, last_batch=staged.parts, spans=spans)
+            recent = [*_recent(base), *staged.parts]
+            self._table.publish(staged, base.parts, label=label, last_batch=staged.parts, spans=spans, recent=recent)
         return stored
 
     def read(self) -> DataFrame:
@@ -75,6 +89,18 @@ class History:
         spans = list(zip(map(_as_number, lows.to_pylist()), map(_as_number, highs.to_pylist())))
         return self._overlapping(spans).where(column.between(low, high))
 
+    def _merge_recent(self, base: Version) -> Version:
+        recent = _recent(base)
+        if len(recent) < self._merge_every:
+            return base
+        rows = self._table.read(base.with_parts(recent))
+        # The hash spreads a value that many rows share over several writers.
+        staged = self._table.stage(base, rows.orderBy(self.ordered_by, F.xxhash64(*rows.columns)))
+        spans = dict(base.notes["spans"])
+        lows, highs = zip(*map(spans.pop, recent))
+        spans |= dict.fromkeys(staged.parts, (min(lows), max(highs)))
+        return self._table.publish(staged, [part for part in base.parts if part not in recent], spans=spans, recent=[])
+
     def _overlapping(self, spans: list[tuple[float, float]]) -> DataFrame:
         version = self._current()
 

@@ -226,6 +226,19 @@ def test_history_opens_only_the_batches_that_overlap_and_survives_compaction(spa
     assert_rows(history.between(1, 10), [(1,), (5,), (10,)])
 
 
+def test_history_merges_each_run_of_batches_once(spark, output):
+    history, table = History(spark, output, "id long", ordered_by="id", merge_every=3), VersionedTable(spark, output)
+    for number in (0, 1, 2, 3, 3):
+        assert_rows(history.append(spark.range(number, number + 1, numPartitions=1), str(number)), [(number,)])
+    first_run = table.current().parts[0]
+    for number in (4, 5, 6):
+        history.append(spark.range(number, number + 1, numPartitions=1), str(number))
+    assert len(table.current().parts) == 3 and first_run in table.current().parts
+    assert_rows(history.read(), list(zip(range(7))))
+    assert_rows(history.between(2, 3), [(2,), (3,)])
+    assert not any(first_run in file for file in history.between(3).inputFiles())
+
+
 def test_a_database_export_replaces_only_its_own_keys(spark, tmp_path: Path):
     target = DatabaseTable(f"jdbc:derby:memory:{tmp_path.name};create=true", "totals")
     target.upsert(local_rows(spark, [(1, 10), (2, None)], "id long, amount int"), ["id"])
