@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loglathe.functions.times import floor_time
 from loglathe.operators.joins import lookup
 from loglathe.operators.keys import newest_per_key
-from loglathe.operators.ordered import in_order, previous
+from loglathe.operators.ordered import floor_lookup, in_order, previous
 from loglathe.plans.reuse import materialized
 from loglathe.schemas import SCHEMAS
 from loglathe.streaming.dedup import insert_absent
@@ -96,6 +96,16 @@ def read_live_periods(spark: SparkSession, output: str, dead_after_seconds: int
     return periods.withColumn("dead_at", F.when(dead_at < periods.agg(F.max("last_beat_at")).scalar(), dead_at))
 
 
+def first_surprises(changes: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per host, ``since`` when new reports contradict its stored changes.
+
+    A report that only confirms the state then in force alters no notification, however late it comes.
+    """
+    judged = floor_lookup(reports, changes.drop("old_state"), ["host_id"], "beat_at", "changed_at", inclusive=True)
+    surprising = judged.where(~F.col("node_state").eqNullSafe(F.col("new_state")))
+    return materialized(surprising.groupBy("host_id").agg(F.min("beat_at").alias("since")))
+
+
 def revise_changes(changes: DataFrame, reports: DataFrame, since: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Work out some hosts' state changes again, each from its time in ``since`` on.
 
@@ -127,10 +137,11 @@ def watch_host_states(spark: SparkSession, source: str, output: str, progress: s
 
     def handle(batch: Batch) -> None:
         new_reports = reports.append(batch.rows.distinct(), batch.label)
-        since = new_reports.groupBy("host_id").agg(F.min("beat_at").alias("since"))
-        earliest, _ = span_of(new_reports, "beat_at")
-        outdated, fresh = revise_changes(changes.read_buckets(new_reports), reports.between(earliest), since)
-        changes.replace(outdated, fresh, batch.label)
+        since = first_surprises(changes.read_buckets(new_reports), new_reports)
+        earliest, _ = span_of(since, "since")
+        if earliest:
+            outdated, fresh = revise_changes(changes.read_buckets(since), reports.between(earliest), since)
+            changes.replace(outdated, fresh, batch.label)
 
     beats = _stream_beats(spark, source, pace).where(F.col("node_state").isNotNull())
     for_each_batch(beats.select("host_id", "beat_at", "node_state"), handle, progress, pace)

@@ -5,6 +5,7 @@ import pytest
 from loglathe.jobs import hosts
 from loglathe.queries.hosts import HOST_LIVE_PERIODS_SQL, HOST_STATE_WATCH_SQL, LATEST_STATUS_UPSERT_SQL
 from loglathe.streaming.flow import Pace
+from loglathe.tables.history import History
 from tests.building import at
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.crashing import crash_before_commit
@@ -46,3 +47,15 @@ def test_a_late_report_moves_a_notification_forward(spark, inbox, output, progre
         hosts.watch_host_states(spark, inbox.path, output, progress)
     changes = hosts.state_changes_table(spark, output).read()
     assert_rows(changes, [(1, at(0), None, "ready"), (1, at(5), "ready", "busy")])
+
+
+def test_a_late_report_that_confirms_the_state_reopens_no_history(spark, inbox, output, progress, monkeypatch):
+    opened_from, between = [], History.between
+    monkeypatch.setattr(History, "between", lambda self, low: opened_from.append(low) or between(self, low))
+    first = [(1, at(0), "ready"), (1, at(9), "busy")]
+    for rows in (first, [(1, at(5), "ready"), (1, at(9), "busy")], [(1, at(6), "ready"), (1, at(50), "ready")]):
+        inbox.drop("heartbeats", rows)
+    hosts.watch_host_states(spark, inbox.path, output, progress, Pace(max_files=1))
+    assert [(low - opened_from[0]).total_seconds() for low in opened_from] == [0, 50]
+    changes = hosts.state_changes_table(spark, output).read()
+    assert_rows(changes, [(1, at(0), None, "ready"), (1, at(9), "ready", "busy"), (1, at(50), "busy", "ready")])
