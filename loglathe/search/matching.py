@@ -128,7 +128,8 @@ def match_saved_searches(searches: DataFrame, search_id: str, documents: DataFra
 
     rarity = lookup(keywords, measured(postings.groupBy("term").count()), ["term"])
     rarest = measured(rarity.groupBy("query").agg(F.min(F.struct("count", "term"))["term"].alias("term")))
-    candidates = lookup(postings, rarest, ["term"], "inner").select("query", doc_id)
+    # A lookup that cannot broadcast samples its rows first, so they are stored rather than computed twice.
+    candidates = materialized(lookup(postings, rarest, ["term"], "inner").select("query", doc_id))
 
     checks = lookup(candidates, keywords, ["query"], "inner")
     matches = (
@@ -137,5 +138,5 @@ def match_saved_searches(searches: DataFrame, search_id: str, documents: DataFra
         .agg(F.count("*").alias("found"), F.sum("tf").alias("hits"))
         .where(F.col("found") == F.col("keywords"))
     )
-    named = lookup(matches, wanted.select("query", search_id), ["query"], "inner")
+    named = lookup(materialized(matches), wanted.select("query", search_id), ["query"], "inner")
     return named.select(search_id, doc_id, F.col("found").alias("keywords"), "hits")
