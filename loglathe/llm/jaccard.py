@@ -7,7 +7,10 @@ shares one under each of several orders.
 Every order starts with the shingles that no other set holds. Most prefixes consist of those alone,
 and their documents drop out at once. Equal sets are joined as one. The rest meet in blocks formed
 by the first order. A large block is cut into parts, and two parts make a tile of bounded size.
-Counting links takes every tile. Removing duplicates takes only those that can still join two groups.
+
+In a crowded block, the sets close enough to its consensus are proven to link with each other, so those
+links are counted by a sum. Only pairs with a more distant set need tiles. Removing duplicates needs no
+counts, and takes only the tiles that can still join two groups.
 """
 
 from collections.abc import Iterator, Sequence
@@ -48,6 +51,8 @@ ORDERS = 3
 # A set counts as at least this many shingles, which also bounds the number of sets in a tile.
 MIN_SET_WEIGHT = 256
 PART_WEIGHT = 150_000
+# In a block of up to this many parts, each part is a neighbour of every other.
+SMALL_BLOCK_PARTS = 2
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +112,7 @@ def _blocks(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     A shingle's block is named after the smallest document two steps away from it. Near copies thus
     gather in very few blocks, rather than in one for each shingle of their prefixes. Returns the sets
     with their ``blocks``, and each ``block``'s members with their ``weight`` and its number of ``parts``.
+    Members with the same ``root`` are never compared; at first each is its own.
     """
     prefixes = sets.select("doc_id", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
     met = with_totals(prefixes, ["shingle"], first=F.min("doc_id"), n=F.count("*")).where(F.col("n") > 1)
@@ -116,7 +122,36 @@ def _blocks(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     weight = F.greatest(F.size("shingles"), F.lit(MIN_SET_WEIGHT))
     members = sets.select("doc_id", weight.alias("weight"), F.explode("blocks").alias("block"))
-    return sets, stored(with_totals(members, ["block"], parts=F.ceil(F.sum("weight") / PART_WEIGHT)))
+    members = stored(with_totals(members, ["block"], parts=F.ceil(F.sum("weight") / PART_WEIGHT)))
+    return sets, members.withColumn("root", F.col("doc_id"))
+
+
+def _is_crowded() -> Column:
+    return F.col("parts") > SMALL_BLOCK_PARTS
+
+
+def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
+    known = roots.select(F.col("node").alias("doc_id"), "root")
+    return members.drop("root").join(known, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def _cliques(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Groups of sets that all link with each other: each ``node``, its group's ``root`` and its ``partners`` there.
+
+    A set is tried in its largest block, whose core holds the shingles that most sets there have. Two sets
+    with a and b of the core's c shingles share at least a + b - c. Whether that reaches the threshold is
+    linear in each set, so if it does for each set paired with itself, it does for every pair.
+    """
+    homes = members.groupBy("doc_id").agg(F.max(F.struct("parts", "block"))["block"].alias("block"))
+    housed = sets.join(stored(with_totals(homes, ["block"], n=F.count("*"))), "doc_id")
+    votes = housed.select("block", "n", F.explode("shingles").alias("shingle")).groupBy("block", "n", "shingle").count()
+    # A majority can agree on at most twice as many shingles as the average set has.
+    cores = votes.where(2 * F.col("count") > F.col("n")).groupBy("block").agg(F.collect_list("shingle").alias("core"))
+    certain = 2 * F.size(F.array_intersect("shingles", "core")).cast("long") - F.size("core")
+    is_close = threshold.denominator * certain >= threshold.numerator * (2 * F.col("size") - certain)
+    close = stored(housed.join(stored(cores), "block").where(is_close).select("doc_id", "block", "copies"))
+    grouped = with_totals(close, ["block"], root=F.min("doc_id"), total=F.sum("copies"))
+    return stored(grouped.selectExpr("doc_id as node", "root", "total - copies as partners"))
 
 
 def _part_among(parts: Column) -> Column:
@@ -125,7 +160,7 @@ def _part_among(parts: Column) -> Column:
 
 def _seats(members: DataFrame, part: Column, first: Column, last: Column) -> DataFrame:
     """Put each member in a ``part`` of its block, to be compared with the parts from ``first`` to ``last``."""
-    return members.select("doc_id", "block", part.alias("part"), first.alias("first"), last.alias("last"))
+    return members.select("doc_id", "block", "root", part.alias("part"), first.alias("first"), last.alias("last"))
 
 
 def _facing_all(members: DataFrame) -> DataFrame:
@@ -138,11 +173,9 @@ def _facing_neighbours(members: DataFrame) -> DataFrame:
     return _seats(members, part, F.greatest(part - 1, F.lit(0)), F.least(part + 1, F.col("parts") - 1))
 
 
-def _facing_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Seats for all pairs of a block but those within its largest known component, which could join nothing new."""
-    rooted = members.join(roots, F.col("doc_id") == F.col("node"), "left")
-    rooted = rooted.select("doc_id", "block", "weight", F.coalesce("root", "doc_id").alias("root"))
-    weighed = stored(with_totals(rooted, ["block", "root"], held=F.sum("weight")))
+def _facing_outsiders(members: DataFrame) -> DataFrame:
+    """Seats for all pairs of a block but those under its heaviest ``root``."""
+    weighed = stored(with_totals(members, ["block", "root"], held=F.sum("weight")))
     ranked = with_totals(weighed, ["block"], largest=F.max(F.struct("held", "root")), total=F.sum("weight"))
     inner = F.ceil(F.col("largest.held") / PART_WEIGHT)
     outer = F.ceil((F.col("total") - F.col("largest.held")) / PART_WEIGHT)
@@ -183,7 +216,7 @@ def _prefix(shingles: np.ndarray, holders: np.ndarray, length: int, order: int)
 def _tile_links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each row of a tile that has links: its number, its later partners, and the shingles shared with each."""
     shingles, holders, blocks = (tile[name].to_numpy() for name in ("shingles", "holders", "blocks"))
-    sizes, lengths, parts = (tile[name].to_numpy() for name in ("size", "prefix", "part"))
+    sizes, lengths, parts, roots = (tile[name].to_numpy() for name in ("size", "prefix", "part", "root"))
     block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
 
     # A pair that meets in several blocks belongs to the first of them.
@@ -195,7 +228,8 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.n
     sets = _bit_matrix(owners(bounds_of([len(own) for own in shingles])), numbers, len(tile), len(distinct))
     for row in range(len(tile) - 1):
         others = np.flatnonzero(np.unpackbits(candidates[row].view(np.uint8), bitorder="little"))
-        others = others[(others > row) & ((parts[others] != parts[row]) | (low == high))]
+        others = others[(others > row) & (roots[others] != roots[row])]
+        others = others[(parts[others] != parts[row]) | (low == high)]
         common = np.bitwise_count(sets[others] & sets[row]).sum(axis=1, dtype=np.int64)
         linked = threshold.denominator * common >= threshold.numerator * (sizes[row] + sizes[others] - common)
         if linked.any():
@@ -254,17 +288,27 @@ def _roots(sets: DataFrame, members: DataFrame, bound: Fraction) -> DataFrame:
         return _forests(_tiles(sets, seats), bound).select("node", "root")
 
     roots = smallest_reachable(links(_facing_neighbours(members)))
-    # In a block of one or two parts, all are neighbours.
-    unfinished = members.where(F.col("parts") > 2)
-    if unfinished.isEmpty() or (seats := _facing_outsiders(unfinished, roots)).isEmpty():
+    crowded = members.where(_is_crowded())
+    if crowded.isEmpty() or (seats := _facing_outsiders(_rooted(crowded, roots))).isEmpty():
         return roots
     return smallest_reachable(roots.union(links(seats)))
 
 
+def _counted_links(sets: DataFrame, members: DataFrame, bound: Fraction) -> DataFrame:
+    """``_forests`` that account for every link exactly once: within a clique by its size, otherwise in a tile."""
+    crowded = members.where(_is_crowded())
+    if crowded.isEmpty():
+        return _forests(_tiles(sets, _facing_all(members)), bound)
+    cliques = _cliques(sets, crowded, bound)
+    rooted = _rooted(members, cliques)
+    seats = _facing_all(rooted.where(~_is_crowded())).union(_facing_outsiders(rooted.where(_is_crowded())))
+    return _forests(_tiles(sets, stored(seats)), bound).union(cliques)
+
+
 def _components(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     bound, classes = _exact(threshold), _set_classes(docs, shingle_words)
     sets, members = _blocks(_contenders(docs, classes, shingle_words, bound))
-    links = _forests(_tiles(sets, _facing_all(members)), bound)
+    links = _counted_links(sets, members, bound)
     degrees = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = stored(degrees.join(smallest_reachable(links.select("node", "root")), "node", "left"))
     empty = F.col("size") == 0

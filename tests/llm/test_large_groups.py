@@ -1,13 +1,15 @@
-"""Removing near duplicates from groups that span many tiles."""
+"""Near duplicates in groups that span many tiles."""
 
 import random
+from collections import Counter
+from itertools import chain
 
 import pytest
 
 from loglathe.llm import jaccard
 from tests.comparing import assert_rows
 from tests.llm.brute_force import jaccard_links, roots_of, shingle_set
-from tests.llm.corpora import as_docs
+from tests.llm.corpora import as_docs, edited, prose
 
 
 @pytest.fixture
@@ -38,3 +40,26 @@ def test_links_between_distant_parts_are_not_lost(spark, tile_rows):
     kept = jaccard.drop_near_duplicates(as_docs(spark, texts.items()), shingle_words=1)
     assert_rows(kept.select("doc_id"), [(root,) for root in set(roots_of(list(texts), links).values())])
     assert len(tile_rows) == 2
+
+
+def assert_classes(spark, texts: dict[int, str], size: int, threshold: float) -> None:
+    sets = {doc_id: shingle_set(text, size) for doc_id, text in texts.items()}
+    links = jaccard_links(sets, threshold)
+    roots, degrees = roots_of(list(sets), links), Counter(chain(*links))
+    found = jaccard.similarity_classes(as_docs(spark, texts.items()), size, threshold).drop("text")
+    assert_rows(found, [(one, len(sets[one]), roots[one], degrees[one]) for one in sets])
+
+
+def test_links_among_close_copies_are_counted_without_comparing_them(spark, tile_rows):
+    body = prose(1, 300)
+    close = [edited(body, seed, 1 + seed % 2) for seed in range(160)]
+    distant = [edited(body, 1000 + edits, edits) for edits in range(4, 9)]
+    assert_classes(spark, dict(enumerate(distant + close + close[:10])), 4, 0.85)
+    assert sum(tile_rows) <= 3 * 160
+
+
+def test_counts_are_exact_at_every_distance_from_the_consensus(spark, no_broadcast, tile_rows):
+    pick = random.Random(3)
+    core, extras = [f"w{number}" for number in range(36)], [f"x{number}" for number in range(30)]
+    texts = [pick.sample(core, 36 - pick.randrange(6)) + pick.sample(extras, pick.randrange(6)) for _ in range(150)]
+    assert_classes(spark, dict(enumerate(map(" ".join, texts))), 1, 0.8)
