@@ -40,8 +40,10 @@ from loglathe.llm.suffix_array import DIVERSE, branching_suffixes, maximal_inter
 
 BLOCK_BYTES = 1 << 16
 ROWS_PER_BATCH = 10_000
+PIECES_PER_CUT = 1 << 4
 FRAGMENT_SCHEMA = "bucket long, text binary, seed_at int, doc_id long, starts array<int>"
 GROUP_SCHEMA = "group_id binary, length int, doc_id long, start int, is_first boolean"
+PIECE_SCHEMA = "bucket binary, piece binary, lengths array<int>"
 CUT_SCHEMA = "kept binary, n_bytes long, n_removed long, removed array<struct<start long, length long>>"
 
 
@@ -214,14 +216,77 @@ def _stretch_groups(rows: list[tuple], known: int) -> Iterator[tuple]:
         yield from [(group_id, length, *occurrence, occurrence == first) for occurrence in occurrences]
 
 
+def _piece_lengths(rows: list[tuple], width: int) -> list[tuple]:
+    """For each distinct piece of a bucket, after how many of its bytes a maximal repeat ends.
+
+    One byte in front stands for all that the bucket shares. A tie over the whole ``width`` is left to the next piece.
+    """
+    entries = [
+        (b"\0" + piece, before, number)
+        for number, (_, piece, before, copies) in enumerate(rows)
+        for _ in range(min(copies, 2))
+    ]
+    lengths = defaultdict(set)
+    for length, suffixes in maximal_intervals(entries, 1):
+        if length <= width:
+            for _, _, number in suffixes:
+                lengths[number].add(length - 1)
+    return [(*rows[number][:2], sorted(found)) for number, found in lengths.items()]
+
+
+def _narrower(pieces: DataFrame, width: int, step: int) -> DataFrame:
+    """Cut pieces of ``width`` bytes into ones of ``step``, each in the bucket of all the bytes that lead up to it."""
+    offsets = F.sequence(F.lit(0), F.least(F.length("piece"), F.lit(width - 1)), F.lit(step))
+    offset = F.col("offset")
+    cut = {
+        "bucket": F.unhex(F.md5(F.concat("bucket", F.substring("piece", 1, offset)))),
+        "piece": F.substring("piece", offset + 1, step),
+        "depth": F.col("depth") + offset,
+    }
+    return pieces.withColumn("offset", F.explode(offsets)).withColumns(cut).drop("offset")
+
+
+def _crowded_groups(suffixes: DataFrame, known: int, reach: int, max_bucket: int) -> DataFrame:
+    """What ``_stretch_groups`` finds, for buckets too large for a task.
+
+    Whether a repeat ends inside a piece of a stretch depends only on the stretches that agree up to that piece.
+    So equal pieces are scanned as one, and a bucket with too many different ones is cut into narrower pieces,
+    down to single bytes, of which there are only 256. The occurrences are joined back afterwards.
+    """
+    left = F.when(F.min("before") == F.max("before"), F.min("before")).otherwise(DIVERSE)
+    beyond = {"piece": F.substring("stretch", known + 1, reach), "depth": F.lit(known)}
+    pieces, ends = suffixes.withColumns(beyond).drop("stretch"), []
+    # A power of two divides evenly, so only the end of its stretch makes a piece shorter than the width.
+    width = 1 << (reach - known).bit_length()
+    while True:
+        distinct = stored(pieces.groupBy("bucket", "piece").agg(left.alias("before"), F.count("*").alias("copies")))
+        sized = with_totals(distinct, ["bucket"], size=F.count("*"), holders=F.sum("copies"), left=left)
+        sized = stored(sized.where((F.col("holders") > 1) & (F.col("left") == DIVERSE)))
+        fits = (F.col("size") <= max_bucket) | F.lit(width == 1)
+        scan = partial(_piece_lengths, width=width)
+        scanned = _map_buckets(sized.where(fits).select(*distinct.columns), scan, PIECE_SCHEMA)
+        ends.append(pieces.join(scanned, ["bucket", "piece"]).select("doc_id", "start", "depth", "lengths"))
+        if sized.where(~fits).isEmpty():
+            break
+        step = max(width // PIECES_PER_CUT, 1)
+        unsettled = pieces.join(sized.where(~fits), ["bucket", "piece"], "left_semi")
+        pieces, width = stored(_narrower(unsettled, width, step)), step
+
+    lengths = F.transform("lengths", lambda length: F.col("depth") + length)
+    found = reduce(DataFrame.union, ends).join(suffixes, ["doc_id", "start"]).withColumn("length", F.explode(lengths))
+    group_id, place = F.unhex(F.md5(F.substring("stretch", 1, F.col("length")))), F.struct("doc_id", "start")
+    found = stored(found.select(group_id.alias("group_id"), "length", "doc_id", "start"))
+    ranked = with_totals(found, ["group_id"], first=F.min(place))
+    return ranked.withColumn("is_first", place == F.col("first")).drop("first")
+
+
 def maximal_repeats(docs: DataFrame, min_length: int = 100, max_bucket: int = 4096) -> DataFrame:
     """Every occurrence of every maximal repeat: a string of at least ``min_length`` bytes that occurs twice or
     more, and that no byte on either side extends in all its occurrences.
 
     Returns ``group_id`` (the string's MD5), ``length``, ``doc_id``, byte ``start``, ``is_first`` and
-    ``is_maximal``. Suffixes are sorted ever deeper, four times as far in each pass, for as long as they tie.
-    A string at which over ``max_bucket`` candidates start is reported with all of them but not followed
-    further, and has ``is_maximal`` false.
+    ``is_maximal``, which is always true. Suffixes are sorted ever deeper, four times as far in each pass, for as
+    long as they tie. ``max_bucket`` says from what size on a bucket is split up, and has no effect on the result.
     """
     texts = identified_texts(docs).dropDuplicates(["doc_id"]).withColumn("text", F.col("text").cast("binary"))
     spans = _repeated_spans(docs, text_copies(docs), min_length, max_bucket, spare_first=False)
@@ -231,17 +296,17 @@ def maximal_repeats(docs: DataFrame, min_length: int = 100, max_bucket: int = 40
         cut_out = partial(_suffix_stretches, known=known, reach=reach)
         schema = "bucket binary, stretch binary, before int, doc_id long, start int"
         suffixes = stored(_map_rows(texts.join(starts, "doc_id"), cut_out, schema))
-        place = F.struct("doc_id", "start")
-        sized = with_totals(suffixes, ["bucket"], size=F.count("*"), first=F.min(place))
-        fits = F.col("size") <= max_bucket
+        crowded = stored(suffixes.groupBy("bucket").count().where(F.col("count") > max_bucket))
         scan = partial(_stretch_groups, known=known)
-        scanned = _map_buckets(sized.where(fits).drop("size", "first"), scan, GROUP_SCHEMA)
-        crowded = sized.where(~fits).select("bucket", F.lit(known), "doc_id", "start", place == F.col("first"), fits)
-        groups = stored(scanned.withColumn("is_maximal", F.lit(True)).union(crowded))
+        groups = _map_buckets(suffixes.join(crowded, "bucket", "left_anti"), scan, GROUP_SCHEMA)
+        if not crowded.isEmpty():
+            in_crowds = suffixes.join(crowded, "bucket", "left_semi")
+            groups = groups.unionByName(_crowded_groups(in_crowds, known, reach, max_bucket))
+        groups = stored(groups)
         found.append(groups.where(F.col("length") < reach))
         tied = groups.where(F.col("length") == reach)
         starts, known = tied.groupBy("doc_id").agg(F.collect_set("start").alias("starts")), reach
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.unionByName, found).withColumn("is_maximal", F.lit(True))
 
 
 def _cut(batch: pa.RecordBatch) -> dict:

@@ -50,6 +50,18 @@ def test_groups_are_maximal_and_list_all_occurrences(spark):
     assert_rows(maximal_repeats(as_docs(spark, [*texts.items(), (2, texts[2])]), min_length=20), expected)
 
 
+def test_crowded_buckets_give_the_same_groups_as_brute_force(spark, no_broadcast):
+    chance, base = random.Random(0), prose(1, 12)
+    texts = [base] * 4 + [f"<{base[:end]}" for end in range(6, 40)] + ["ab" * 25, "\0" * 40, "é" * 12, ""]
+    texts += ["".join(chance.choices("ab", k=60)) for _ in range(12)]
+    expected = [
+        (md5(string).digest(), len(string), *place, place == found[0], True)
+        for string, found in maximal_strings(dict(enumerate(map(str.encode, texts))), 7).items()
+        for place in found
+    ]
+    assert_rows(maximal_repeats(as_docs(spark, list(enumerate(texts))), min_length=7, max_bucket=3), expected)
+
+
 def test_odd_ids_repeated_rows_and_clashing_columns(spark):
     text, other = prose(1, 25), prose(2, 25)
     rows = [(None, text), (1, text), (1, other), (2, text), (2, text), (3, f"<{text}>"), (3, f"<{text}>")]
