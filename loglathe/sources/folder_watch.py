@@ -1,9 +1,10 @@
 """A streaming source that reports which files of a flat folder are new, changed or gone.
 
-It passes on names and sizes only; ``raw_files.read_lines`` reads the bytes on the executors. What
-it has reported is kept in shards by a hash of the name. A shard is stored anew only when it changes,
-and the shards' version numbers are the stream's offset. A batch has one task for each changed shard,
-which compares two versions of it, so the batch can be replayed exactly.
+It passes on names and sizes only; ``raw_files.read_lines`` reads the bytes on the executors. The
+source writes the folder's listing in pages, in shards by a hash of the name, and remembers only a
+digest of each shard. A batch has one task for each shard whose digest has changed, which joins the
+new pages with the known files. What exceeds the task's share of the pace goes to a backlog file, from
+which later batches take ranges of rows. No stored file ever changes, so a batch can be replayed exactly.
 
 The source admits one batch at a time, so flows that read it must run ``stepwise``.
 """
@@ -12,8 +13,12 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from hashlib import md5
+from typing import NamedTuple
+from uuid import uuid4
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -24,13 +29,28 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from loglathe.plans.settings import parallelism
 from loglathe.sources.raw_files import CHUNK_BYTES, read_lines
 from loglathe.storage.paths import SharedPath
-from loglathe.storage.task_files import files_in, open_folder, write_whole
+from loglathe.storage.task_files import ListedFile, files_in, open_folder, read_json, write_json
 from loglathe.streaming.flow import DRAIN, Pace
 
 LISTING_SCHEMA = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+PAGE_ROWS = 2048
 
-Listing = dict[str, tuple[int, int]]
-"""The size and modification time of each file."""
+
+class _Shard(NamedTuple):
+    """A shard's newest listing, how much its task may report at once, and the backlog rows ``reported`` since."""
+
+    listing: str = ""
+    max_files: float = math.inf
+    max_bytes: float = math.inf
+    pages: int = 0
+    digest: int = 0
+    reported: int = 0
+
+
+def _new_bytes(changes: pa.Table) -> np.ndarray:
+    """How much there is to read for each change."""
+    size, size_before = (changes[name].fill_null(0).to_numpy() for name in ("size", "size_before"))
+    return np.where(size > size_before, size - size_before, size)
 
 
 class FolderWatch(DataSource):
@@ -52,79 +72,157 @@ class _ListingReader(DataSourceStreamReader):
         self.folder, self.listings, self.shards = folder, listings, int(shards)
         self.pattern, self.ignore, self.follow = pattern, ignore, follow == "true"
         self.max_files, self.max_bytes = (float(limits.get(name, math.inf)) for name in ("max_files", "max_bytes"))
-        self.versions: list[int] | None = None
-        self.backlog: dict[int, Listing] = {}
+        self.step: int | None = None
+        self.has_listed = False
 
     def initialOffset(self) -> dict:
-        return {"versions": [0] * self.shards}
+        return {"step": 0}
 
     def latestOffset(self) -> dict:
-        """Admit the next changes. The folder is listed again only once the last listing is worked off."""
-        if self.versions is None:
-            self.versions = [0] * self.shards
-            for file in files_in(self.listings, lambda name: name.endswith(".parquet")):
-                shard, version = map(int, file.name.split(".")[:2])
-                self.versions[shard] = max(self.versions[shard], version)
-            self._list()
-        elif self.follow and not self.backlog:
-            self._list()
-        self._admit()
-        return {"versions": list(self.versions)}
-
-    def _list(self) -> None:
+        """Admit the next changes. Within a run, the folder is listed again only once the backlog is worked off."""
+        if self.step is None:
+            steps = files_in(self.listings, lambda name: name.endswith(".json"))
+            self.step = max((int(file.name.removesuffix(".json")) for file in steps), default=0)
+        shards = self._shards_at(self.step)
+        try:
+            waiting = list(map(self._waiting, shards))
+        except FileNotFoundError:
+            # The last run stopped before the tasks of its last step had run, so that step comes first.
+            return {"step": self.step}
+        if not self.has_listed or (self.follow and not any(waiting)):
+            admitted, self.has_listed = self._list(shards, waiting), True
+        else:
+            admitted = self._admit(shards, waiting)
+        if admitted != shards:
+            self.step += 1
+            write_json(self.listings, f"{self.step}.json", admitted)
+        return {"step": self.step}
+
+    def _shards_at(self, step: int) -> list[_Shard]:
+        if step == 0:
+            return [_Shard()] * self.shards
+        return [_Shard(*shard) for shard in read_json(self.listings, f"{step}.json")]
+
+    def _waiting(self, shard: _Shard) -> int:
+        if not shard.listing:
+            return 0
+        with self._open(f"{shard.listing}.backlog") as file:
+            return pq.read_metadata(file).num_rows - shard.reported
+
+    def _files(self) -> Iterator[tuple[int, int, ListedFile]]:
+        """Each watched file with its shard and its digest. A shard's digest is the sum of those of its files."""
+
         def wanted(name: str) -> bool:
             return fnmatchcase(name, self.pattern) and not fnmatchcase(name, self.ignore)
 
-        self.backlog = defaultdict(dict, {shard: {} for shard, version in enumerate(self.versions) if version})
         for file in files_in(self.folder, wanted):
-            self.backlog[crc32(file.name.encode()) % self.shards][file.name] = file.size, file.modified
-
-    def _admit(self) -> None:
-        """Store new versions of shards until the batch is full. It takes at least one file."""
-        files, new_bytes, full = 0, 0, False
-        for shard, listed in list(self.backlog.items()):
-            stored = self._load(shard, self.versions[shard]).to_pydict()
-            known = dict(zip(stored["file_name"], zip(stored["size"], stored["modified"])))
-            files_before = files
-            for name in {name for name, _ in listed.items() ^ known.items()}:
-                size, size_before = (listing.get(name, (0, 0))[0] for listing in (listed, known))
-                new_bytes += size - size_before if size > size_before else size
-                if full := files > 0 and (files >= self.max_files or new_bytes > self.max_bytes):
-                    break
+            digest = md5(f"{file.size} {file.modified} {file.name}".encode(), usedforsecurity=False).digest()
+            yield crc32(file.name.encode()) % self.shards, int.from_bytes(digest), file
+
+    def _list(self, shards: list[_Shard], waiting: list[int]) -> list[_Shard]:
+        """Write pages for the shards with something to report. A first pass finds those, so idling writes nothing."""
+        digests = [0] * self.shards
+        for number, digest, _ in self._files():
+            digests[number] += digest
+        stale = [number for number, shard in enumerate(shards) if waiting[number] or shard.digest != digests[number]]
+        fresh = {
+            number: _Shard(uuid4().hex, np.ceil((self.max_files - rank) / len(stale)), self.max_bytes / len(stale))
+            for rank, number in enumerate(stale)
+        }
+        held = defaultdict(list)
+
+        def write_page(number: int) -> None:
+            shard, (parts, files) = fresh[number], zip(*held.pop(number))
+            self._store(f"{shard.listing}.{shard.pages}", pa.table(list(zip(*files)), schema=LISTING_SCHEMA))
+            fresh[number] = shard._replace(pages=shard.pages + 1, digest=shard.digest + sum(parts))
+
+        for number, digest, file in self._files() if fresh else ():
+            if number in fresh:
+                held[number].append((digest, file))
+                if len(held[number]) == PAGE_ROWS:
+                    write_page(number)
+        for number in list(held):
+            write_page(number)
+        return [fresh.get(number, shard) for number, shard in enumerate(shards)]
+
+    def _admit(self, shards: list[_Shard], waiting: list[int]) -> list[_Shard]:
+        """Move on through the backlogs until the batch is full. It takes at least one file."""
+        admitted, files, new_bytes = list(shards), 0, 0
+        for number in np.flatnonzero(waiting):
+            for size in self._waiting_bytes(shards[number]):
+                new_bytes += size
+                if files > 0 and (files >= self.max_files or new_bytes > self.max_bytes):
+                    return admitted
                 files += 1
-                known[name] = listed.get(name)
-            if files > files_before:
-                self._store(shard, {name: state for name, state in known.items() if state})
-            if full:
-                return
-            del self.backlog[shard]
+                admitted[number] = admitted[number]._replace(reported=admitted[number].reported + 1)
+        return admitted
+
+    def _waiting_bytes(self, shard: _Shard) -> Iterator[int]:
+        with self._open(f"{shard.listing}.backlog") as file:
+            backlog, skipped = pq.ParquetFile(file), shard.reported
+            for page in range(backlog.num_row_groups):
+                rows = backlog.metadata.row_group(page).num_rows
+                if skipped < rows:
+                    yield from _new_bytes(backlog.read_row_group(page, ["size", "size_before"]))[skipped:].tolist()
+                skipped = max(skipped - rows, 0)
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        steps = list(zip(range(self.shards), start["versions"], end["versions"]))
-        return list(map(InputPartition, [step for step in steps if step[1] != step[2]] or steps[:1]))
+        if "step" not in start:
+            raise ValueError(f"{self.listings} has an older layout; the flow needs a new progress folder")
+        moves = [
+            (tuple(before), tuple(after))
+            for step in range(start["step"], end["step"])
+            for before, after in zip(self._shards_at(step), self._shards_at(step + 1))
+            if before != after
+        ]
+        return list(map(InputPartition, moves or [((), ())]))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        shard, *versions = partition.value
-        before, after = (self._load(shard, version) for version in versions)
-        before = before.rename_columns(["file_name", "size_before", "modified_before"])
-        both = after.join(before, "file_name", join_type="full outer")
+        before, after = (_Shard(*shard) for shard in partition.value)
+        if before == after:
+            return
+        if before.listing == after.listing:
+            changes = self._load(f"{after.listing}.backlog")[before.reported : after.reported]
+        else:
+            changes = self._compare(before, after)
+            share = int(min(after.max_files, (_new_bytes(changes).cumsum() <= after.max_bytes).sum()))
+            self._store(f"{after.listing}.backlog", changes[share:])
+            changes = changes[:share]
+        if len(changes):
+            yield from changes.select(["file_name", "size_before", "size", "modified"]).to_batches()
+
+    def _compare(self, before: _Shard, after: _Shard) -> pa.Table:
+        """How a listing differs from what has been reported, in an order that is the same on every attempt."""
+        known = self._listed(before).rename_columns(["file_name", "size_before", "modified_before"])
+        if self._waiting(before):
+            unreported = self._load(f"{before.listing}.backlog")[before.reported :].select(known.column_names)
+            reported = known.join(unreported.select(["file_name"]), "file_name", join_type="left anti")
+            known = pa.concat_tables([reported, unreported.filter(pc.field("size_before").is_valid())])
+        both = self._listed(after).join(known, "file_name", join_type="full outer")
         same = (pc.field("size") == pc.field("size_before")) & (pc.field("modified") == pc.field("modified_before"))
-        changes = both.filter(same.is_null() | ~same)
-        yield from changes.select(["file_name", "size_before", "size", "modified"]).to_batches()
+        return both.filter(same.is_null() | ~same).sort_by("file_name")
+
+    def _listed(self, shard: _Shard) -> pa.Table:
+        """A shard's files. One that is replaced while the folder is read may have been listed twice."""
+        pages = (self._load(f"{shard.listing}.{page}") for page in range(shard.pages))
+        by_name = pa.concat_tables([LISTING_SCHEMA.empty_table(), *pages]).group_by("file_name", use_threads=False)
+        newest = by_name.aggregate([("size", "last"), ("modified", "last")])
+        return newest.select(["file_name", "size_last", "modified_last"]).rename_columns(LISTING_SCHEMA.names)
 
-    def _load(self, shard: int, version: int) -> pa.Table:
-        if version == 0:
-            return LISTING_SCHEMA.empty_table()
+    def _open(self, name: str) -> pa.NativeFile:
         file_system, folder = open_folder(self.listings)
-        with file_system.open_input_file(f"{folder}/{shard}.{version}.parquet") as file:
+        return file_system.open_input_file(f"{folder}/{name}.parquet")
+
+    def _load(self, name: str) -> pa.Table:
+        with self._open(name) as file:
             return pq.ParquetFile(file).read()
 
-    def _store(self, shard: int, listing: Listing) -> None:
-        rows = [dict(zip(LISTING_SCHEMA.names, (name, *state))) for name, state in listing.items()]
-        content = pa.BufferOutputStream()
-        pq.write_table(pa.Table.from_pylist(rows, LISTING_SCHEMA), content)
-        write_whole(self.listings, f"{shard}.{self.versions[shard] + 1}.parquet", content.getvalue())
-        self.versions[shard] += 1
+    def _store(self, name: str, rows: pa.Table) -> None:
+        """Two attempts of a task may store the same rows at once, so each has a draft of its own."""
+        file_system, folder = open_folder(self.listings)
+        draft = f"{folder}/.draft-{uuid4().hex}"
+        pq.write_table(rows, draft, row_group_size=PAGE_ROWS, filesystem=file_system)
+        file_system.move(draft, f"{folder}/{name}.parquet")
 
 
 def watch_folder(
