@@ -5,6 +5,7 @@ A posting is one row per term and document. A common term's documents never shar
 
 from collections.abc import Collection, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 import numpy as np
@@ -17,10 +18,23 @@ from loglathe.operators.joins import lookup
 from loglathe.plans.layout import spread
 from loglathe.plans.reuse import measured
 
+SLICE_TERMS = 1 << 16
 
-def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (document id, list of terms) into postings, a whole Arrow batch at a time."""
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of documents with about ``SLICE_TERMS`` terms. A longer document stays whole."""
     for batch in batches:
+        slice_no = batch.column(1).value_lengths().fill_null(0).to_numpy().cumsum() // SLICE_TERMS
+        for start, end in pairwise([*np.flatnonzero(np.diff(slice_no, prepend=-1)), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (document id, list of terms) into postings.
+
+    Sorting terms takes many times their own size, so it is done a slice at a time.
+    """
+    for batch in _slices(batches):
         ids, lists = batch.columns
         terms = lists.flatten()
         lengths = lists.value_lengths().fill_null(0).to_numpy()

@@ -1,5 +1,7 @@
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -11,7 +13,7 @@ from loglathe.queries import search
 from loglathe.schemas import table_path
 from loglathe.search.index import DocumentIndex, LiveIndex
 from loglathe.search.matching import Searcher
-from loglathe.search.postings import build_postings, field_index
+from loglathe.search.postings import SLICE_TERMS, _invert, build_postings, field_index
 from loglathe.tables.batches import BatchTable
 from tests.building import at
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -45,6 +47,34 @@ def test_each_field_has_its_own_index(spark):
     assert_rows(lists, [*ages, ("sex", "Female", 1, [1]), ("sex", "Male", 2, [2, 3])])
 
 
+def test_inverting_a_larger_batch_takes_no_more_memory():
+    def peak_bytes(count: int) -> int:
+        batch = pa.record_batch({"doc_id": range(count), "terms": [[f"t{n % 400}" for n in range(1000)]] * count})
+        tracemalloc.start()
+        try:
+            assert sum(map(len, _invert([batch]))) == 400 * count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    small, large = peak_bytes(200), peak_bytes(2000)
+    assert large < 1.5 * small
+
+
+def test_a_document_longer_than_a_slice_keeps_all_its_positions():
+    terms = [None, ["a", "b"] * SLICE_TERMS, [], ["b"], ["c"] * SLICE_TERMS, None, ["a", "c", "a"]]
+    batch = pa.record_batch({"doc_id": range(len(terms)), "terms": terms})
+    postings = pa.Table.from_batches(_invert([batch.slice(0, 0), batch])).sort_by("term").sort_by("doc_id")
+    assert [tuple(posting.values()) for posting in postings.to_pylist()] == [
+        ("a", 1, SLICE_TERMS, list(range(0, 2 * SLICE_TERMS, 2))),
+        ("b", 1, SLICE_TERMS, list(range(1, 2 * SLICE_TERMS, 2))),
+        ("b", 3, 1, [0]),
+        ("c", 4, SLICE_TERMS, list(range(SLICE_TERMS))),
+        ("a", 6, 2, [0, 2]),
+        ("c", 6, 1, [1]),
+    ]
+
+
 def test_the_stored_dictionary_counts_documents_and_occurrences(index):
     assert_rows(index.dictionary(), [("to", 2, 3), ("be", 2, 5), ("or", 2, 2), ("not", 1, 1)])
 
