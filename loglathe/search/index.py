@@ -8,12 +8,15 @@ from pyspark.sql.types import DataType, StructType
 
 from loglathe.operators.keys import newest_per_key
 from loglathe.plans.reuse import persisted
-from loglathe.plans.settings import parallelism
+from loglathe.plans.settings import parallelism, session_settings
 from loglathe.search.matching import Searcher
 from loglathe.search.postings import build_postings, dictionary_of
 from loglathe.tables.keyed import KeyedTable
 from loglathe.tables.versioned import VersionedTable
 
+# A Python worker holds whole batches of tokenized documents while it inverts their slices.
+TERM_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def _shard(term: Column, shards: int) -> Column:
     return F.pmod(F.hash(term), F.lit(shards))
@@ -40,7 +43,8 @@ class DocumentIndex:
         postings = build_postings(documents, "doc_id", "text").hint("rebalance", shards, "term")
         sharded = postings.withColumn("shard", _shard(F.col("term"), shards))
         laid_out = sharded.sortWithinPartitions("shard", "term", "doc_id")
-        staged = self._table.stage(self._table.current(), laid_out, ["shard"])
+        with session_settings(documents.sparkSession, TERM_BATCHES):
+            staged = self._table.stage(self._table.current(), laid_out, ["shard"])
         dictionary = dictionary_of(self._table.read(staged)).sortWithinPartitions("term")
         self._table.publish(self._table.attach(staged, "dictionary", dictionary), shards=shards)
 
@@ -81,7 +85,8 @@ class LiveIndex:
         with persisted(newest.join(indexed, "doc_key", "left").where(is_news)) as news:
             records = news.select("doc_key", "version")
             rows = build_postings(news, "doc_key", "text").unionByName(records, allowMissingColumns=True)
-            self._table.replace(news, rows, label)
+            with session_settings(self._spark, TERM_BATCHES):
+                self._table.replace(news, rows, label)
 
     def postings(self, terms: Collection[str] | None = None) -> DataFrame:
         """All postings, or those of the given terms."""

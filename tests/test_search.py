@@ -75,6 +75,27 @@ def test_a_document_longer_than_a_slice_keeps_all_its_positions():
     ]
 
 
+@pytest.mark.parametrize("kind", ["stored", "live"])
+def test_long_documents_reach_python_in_small_batches(spark, output, monkeypatch, kind):
+    def invert_small_batches(batches):
+        for batch in batches:
+            if batch.nbytes > 6 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from _invert([batch])
+
+    monkeypatch.setattr("loglathe.search.postings._invert", invert_small_batches)
+    monkeypatch.setattr("loglathe.search.postings.spread", lambda rows: rows.repartition(1))
+    term = "x" * 999
+    texts = spark.range(12).select(F.col("id").alias("doc_id"), F.repeat(F.lit(f"{term} "), 1000).alias("text"))
+    if kind == "stored":
+        index = DocumentIndex(spark, output)
+        index.build(texts)
+    else:
+        index = LiveIndex(spark, output, LongType())
+        index.apply(texts.selectExpr("string(doc_id) AS doc_key", "1L AS version", "text"), "first")
+    assert_rows(index.postings().select("term", "tf"), [(term, 1000)] * 12)
+
+
 def test_the_stored_dictionary_counts_documents_and_occurrences(index):
     assert_rows(index.dictionary(), [("to", 2, 3), ("be", 2, 5), ("or", 2, 2), ("not", 1, 1)])
 
