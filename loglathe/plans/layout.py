@@ -1,15 +1,20 @@
 """Deciding which rows lie together in a slice (a Spark partition)."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.plans.inspection import estimated_bytes
-from loglathe.plans.settings import parallelism
+from loglathe.plans.settings import advisory_bytes, parallelism, session_settings
 
 BUSY_TASK_BYTES = 64 << 20
 SPLITS_PER_WRITER = 4
+# Narrow rows take about four times their Parquet size in a shuffle, and far more when sorted and grouped.
+SHUFFLE_EXPANSION = 4
+SHUFFLE_TASK_BYTES = 16 << 20
+MAX_SIZED_SLICES = 1 << 15
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -21,6 +26,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if estimated_bytes(df) < cores * BUSY_TASK_BYTES else df
 
 
+def sized_shuffles(*inputs: DataFrame) -> AbstractContextManager[None]:
+    """Give the jobs that run inside the block more shuffle slices, rather than larger ones, as ``inputs`` grow.
+
+    Unlike after ``repartition``, Spark can still broadcast a small side and split a skewed one. Only the
+    session's own setting goes beyond ``MAX_SIZED_SLICES``, as the application must keep track of every slice.
+    """
+    spark = inputs[0].sparkSession
+    task_bytes = min(advisory_bytes(spark), SHUFFLE_TASK_BYTES)
+    needed = SHUFFLE_EXPANSION * sum(map(estimated_bytes, inputs)) // task_bytes + 1
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(parallelism(spark), min(needed, MAX_SIZED_SLICES))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+    }
+    return session_settings(spark, settings)
+
+
 def resize(df: DataFrame, slices: int, current: int | None = None, max_merge: int = 10) -> DataFrame:
     """Change the number of slices in the cheapest way that keeps the work before it parallel.
 

@@ -9,6 +9,8 @@ from loglathe.functions.times import HOUR, floor_time
 from loglathe.operators.aggregates import aggregate_with_distinct, count_of, sum_of
 from loglathe.operators.joins import STRATEGIES, isolated_join, lookup
 from loglathe.operators.ordered import cogroup
+from loglathe.plans.layout import sized_shuffles
+from loglathe.plans.reuse import materialized
 from loglathe.queries import sql
 from loglathe.schemas import read_table
 
@@ -48,7 +50,9 @@ def large_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = aggregate_with_distinct(
         matched, ["order_year", "brand"], "l_orderkey", "order_count", line_count=count_of(), net_revenue=sum_of("net")
     )
-    return totals.select("order_year", "brand", "line_count", "order_count", "net_revenue")
+    # A task holds nearly one group per line that it joins, so its share of the lines must not grow with the tables.
+    with sized_shuffles(lines, years, brands):
+        return materialized(totals.select("order_year", "brand", "line_count", "order_count", "net_revenue"))
 
 
 LARGE_TABLE_JOIN_SQL = """

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from loglathe.plans.inspection import physical_plan
 from loglathe.plans.layout import cluster_for_write, resize, spread
 from loglathe.plans.reuse import checkpointed, materialized, persisted
-from loglathe.plans.settings import session_settings
+from loglathe.plans.settings import parallelism, session_settings
 from loglathe.queries import extensions, joins, orders, sampling, search, skew, topics, totals
+from loglathe.schemas import table_path
 from loglathe.search.postings import build_postings
 from loglathe.storage.workspace import shared_folder
 from tests.comparing import assert_rows
@@ -34,6 +35,37 @@ def test_postings_of_a_large_collection_need_no_shuffle(spark):
     assert shuffles(build_postings(documents, "id", "text")) == 0
 
 
+def test_larger_tables_are_joined_in_more_tasks(spark, tmp_path: Path, no_broadcast):
+    def widest_stage(count: int) -> int:
+        data_dir = str(tmp_path / str(count))
+        lines = ["id div 4 l_orderkey", "id % 2 l_partkey", "double(id) l_extendedprice", "0.5d l_discount"]
+        tables = {
+            "lineitem": spark.range(count).selectExpr(*lines),
+            "orders": spark.range(count // 4).selectExpr("id o_orderkey", "timestamp_ntz'2024-05-01' o_orderdate"),
+            "part": spark.range(2).selectExpr("id p_partkey", "'plain' p_brand"),
+        }
+        for name, rows in tables.items():
+            rows.coalesce(1).write.parquet(table_path(data_dir, name))
+        context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", data_dir)
+        try:
+            totals = joins.large_table_join(spark, data_dir)
+            assert_rows(totals, [(2024, "plain", count, count // 4, sum(range(count)) / 2)])
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        stages = (stage for job in tracker.getJobIdsForGroup(data_dir) for stage in tracker.getJobInfo(job).stageIds)
+        return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, small_tasks):
+        small, large = (widest_stage(lines * parallelism(spark)) for lines in (2000, 20000))
+    assert large > 4 * small
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_one_huge_folder_has_several_writers(spark):
     rows = spark.range(6400, numPartitions=64).withColumn("folder", F.col("id") * 0)
     assert cluster_for_write(rows, ["folder"]).select(F.spark_partition_id()).distinct().count() > 3
