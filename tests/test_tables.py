@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loglathe.operators.local import local_rows
 from loglathe.plans.inspection import physical_plan
+from loglathe.plans.settings import session_settings
 from loglathe.sinks.database import DatabaseTable
 from loglathe.storage.paths import SharedPath
 from loglathe.tables.batches import BatchTable
@@ -26,7 +27,8 @@ ROWS = [(1, 10, "mon"), (2, None, "mon"), (3, 30, ODD_DAY), (3, 30, ODD_DAY), (4
 @pytest.fixture
 def table(spark, output) -> VersionedTable:
     table = VersionedTable(spark, output)
-    table.overwrite(local_rows(spark, ROWS, SCHEMA).coalesce(1).repartition(len(ROWS)), ["day"])
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        table.overwrite(local_rows(spark, ROWS, SCHEMA), ["day"])
     return table
 
 
