@@ -1,13 +1,17 @@
 """Log collection in two tiers, linked by a table, so that either can be down while the other runs."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loglathe.functions.events import EVENT_SCHEMA, event, header, with_headers
 from loglathe.operators.joins import lookup
+from loglathe.plans.inspection import fits_broadcast
+from loglathe.plans.reuse import persisted
+from loglathe.plans.settings import session_settings
 from loglathe.schemas import SCHEMAS, read_as
 from loglathe.streaming.dedup import drop_repeats
 from loglathe.streaming.delivery import fan_in
-from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch, land, read_stream
+from loglathe.streaming.flow import ADAPTIVE, DRAIN, Batch, Pace, for_each_batch, land, read_stream
 from loglathe.tables.batches import BatchTable
 
 
@@ -34,10 +38,23 @@ def refine_events(spark: SparkSession, source: str, hosts: str, output: str, pro
     table.create(EVENT_SCHEMA)
 
     def handle(batch: Batch) -> None:
+        if table.holds(batch.label):
+            # The batch was stored before a crash. Counting lets state see its ids all the same.
+            batch.rows.count()
+            table.finish(batch.label)
+            return
         services = read_as(spark, hosts, "log_hosts").select("host_id", "service")
-        tagged = lookup(batch.rows.withColumn("host_id", header("host_id").cast("long")), services, ["host_id"])
-        table.append(tagged.select(with_headers(service="service").alias("headers"), "body"), batch.label)
+        # A lookup that broadcasts reads the batch once. Any other samples it for heavy hosts first.
+        level = StorageLevel.NONE if fits_broadcast(services) else StorageLevel.MEMORY_AND_DISK_DESER
+        with persisted(batch.rows, level):
+            # Adaptive execution reuses no shuffle of cached rows, so it would draw that sample twice.
+            # The join itself runs with the write, and stays adaptive.
+            with session_settings(batch.rows.sparkSession, {ADAPTIVE: "false"}):
+                tagged = lookup(batch.rows.withColumn("host_id", header("host_id").cast("long")), services, ["host_id"])
+            refined = tagged.select(with_headers(service="service").alias("headers"), "body")
+            table.append(refined, batch.label, skip_empty=True)
 
     events = read_stream(spark, source, EVENT_SCHEMA, pace)
     identified = events.withColumns({"origin": header("origin"), "source_id": header("source_id")})
-    for_each_batch(drop_repeats(identified, ["origin", "source_id"]).select(*events.columns), handle, progress, pace)
+    unique = drop_repeats(identified, ["origin", "source_id"]).select(*events.columns)
+    for_each_batch(unique, handle, progress, pace, lazy=True)

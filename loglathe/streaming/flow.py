@@ -7,7 +7,7 @@ same label, which is what lets every sink here take it exactly once.
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import cache
 
@@ -56,7 +56,7 @@ WITHOUT_PAUSE = Pace(follow=True, every="0 seconds", max_bytes=None)
 
 @dataclass(frozen=True)
 class Batch:
-    """One cached micro-batch. Its ``label`` is the same on a retry, and unique across flows."""
+    """One micro-batch. Its ``label`` is the same on a retry, and unique across flows."""
 
     rows: DataFrame
     number: int
@@ -130,9 +130,13 @@ def land(
 
 
 def batch_writer(
-    stream: DataFrame, handle: Callable[[Batch], None], progress: str, output_mode: str = "append"
+    stream: DataFrame, handle: Callable[[Batch], None], progress: str, output_mode: str = "append", lazy: bool = False
 ) -> DataStreamWriter:
-    """A writer that calls ``handle`` with each batch that has rows."""
+    """A writer that computes and caches each batch, and calls ``handle`` if it has rows.
+
+    With ``lazy``, every batch is handed over uncomputed, so it may turn out to be empty. ``handle``
+    must then cache what it reads twice, and read the whole batch if the flow has state.
+    """
     spark = stream.sparkSession
     # Spark turns adaptive execution off for stateful streams, but the handler's jobs are plain batch jobs.
     adaptive = {ADAPTIVE: spark.conf.get(ADAPTIVE)}
@@ -143,8 +147,8 @@ def batch_writer(
 
     def run_batch(rows: DataFrame, number: int) -> None:
         # Counting runs the whole batch, which state must see even if the handler then skips it.
-        with persisted(rows), session_settings(rows.sparkSession, adaptive):
-            if rows.count():
+        with nullcontext() if lazy else persisted(rows), session_settings(rows.sparkSession, adaptive):
+            if lazy or rows.count():
                 handle(Batch(rows, number, f"{flow_id()}-{number:010d}"))
 
     return stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
@@ -157,6 +161,7 @@ def for_each_batch(
     pace: Pace = DRAIN,
     output_mode: str = "append",
     stepwise: bool = False,
+    lazy: bool = False,
 ) -> None:
     """Run a stream through ``handle``, which must cope with getting its last batch again."""
-    _run(stream.sparkSession, batch_writer(stream, handle, progress, output_mode), progress, pace, stepwise)
+    _run(stream.sparkSession, batch_writer(stream, handle, progress, output_mode, lazy), progress, pace, stepwise)

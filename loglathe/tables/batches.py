@@ -47,14 +47,19 @@ class BatchTable:
         if not self._schema_file.exists():
             self._schema_file.create((StructType.fromDDL(schema) if isinstance(schema, str) else schema).json())
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows`` as the batch ``label``. If the table has that batch, they are not computed."""
+    def append(self, rows: DataFrame, label: str, skip_empty: bool = False) -> None:
+        """Add ``rows`` as the batch ``label``. If the table has that batch, they are not computed.
+
+        With ``skip_empty``, a batch is not accepted if writing it shows that it has no rows.
+        """
         if not re.fullmatch(r"[0-9A-Za-z][\w.-]*", label, re.ASCII):
             raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if not self.holds(label):
             self.create(rows.schema)
             attempt = self._root / "_attempts" / uuid4().hex
             write_files(rows, (attempt / "rows").uri, self._format, self._partition_by)
+            if skip_empty and self._is_empty(attempt / "rows", rows.schema):
+                return
             attempt.rename(self._accepted / label)
         self.finish(label)
 
@@ -75,6 +80,12 @@ class BatchTable:
         folders = [self._root] if label is None else self._folders_of(label)
         return reader.load([folder.uri for folder in folders]).select(*schema.names)
 
+    def _is_empty(self, written: SharedPath, schema: StructType) -> bool:
+        # Only a write's first task leaves a file without rows, so several files need not be opened.
+        if sum(not name.startswith("_") for name in written.names()) > 1:
+            return False
+        return self._spark.read.load(written.uri, self._format, schema).isEmpty()
+
     def _partitions_in(self, top: SharedPath) -> list[str]:
         folders = [name for name in top.names() if "=" in name]
         for _ in self._partition_by[1:]:
