fan_out_copies: fill the batch cache during the first write

Symptom: Every batch, retried ones too, was cached and counted in a pass of its own before any sink wrote it.
Evidence: On 1.33 million lines: 12 stages, 103 tasks, 4 exchanges, 840 MB read back from the cache, 6,652,350 rows read, executor peak 1505 MB, 24.3 CPU seconds.
Fix: fan_out looks for one row to tell whether a batch is empty, and the first sink that writes fills the cache for the others. Streams with state are still counted in full, so their state sees batches that every sink skips.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 666 -> 648 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 13.97 -> 7.39 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2624 -> 2561 s, shuffle 2.35 -> 2.35 GB, spill 3.91 -> 4.17 GB, read 83.66 -> 43.26 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 712 -> 608 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 13.96 -> 7.38 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.events import with_headers
-from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch
+from loglathe.plans.reuse import persisted
+from loglathe.streaming.flow import DRAIN, Batch, Pace, for_each_batch, has_state
 from loglathe.tables.batches import BatchTable
 from loglathe.tables.versioned import VersionedTable
 
@@ -37,11 +38,20 @@ def fan_in(**event_streams: DataFrame) -> DataFrame:
 def fan_out(stream: DataFrame, sinks: Sequence[Sink], progress: str, pace: Pace = DRAIN) -> None:
     """Copy every batch to all sinks, reading it once. A restart completes a half-copied batch."""
 
+    def has_rows(rows: DataFrame) -> bool:
+        if has_state(stream.sparkSession, progress):
+            # State must see the whole batch even if every sink skips it.
+            return rows.count() > 0
+        # Unlike isEmpty, this stops once it has found a row. The first sink computes the other slices.
+        return bool(rows.select().take(1))
+
     def copy(batch: Batch) -> None:
-        for sink in sinks:
-            sink(batch.rows, batch.label)
+        with persisted(batch.rows):
+            if has_rows(batch.rows):
+                for sink in sinks:
+                    sink(batch.rows, batch.label)
 
-    for_each_batch(stream, copy, progress, pace)
+    for_each_batch(stream, copy, progress, pace, lazy=True)
 
 
 def split_into_tables(

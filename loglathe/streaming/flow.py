@@ -82,6 +82,11 @@ def _checkpoint(spark: SparkSession, progress: str) -> SharedPath:
     return SharedPath(spark, progress) / "checkpoint"
 
 
+def has_state(spark: SparkSession, progress: str) -> bool:
+    """Whether a flow that has started keeps state. Spark makes this folder as it plans the first batch."""
+    return (_checkpoint(spark, progress) / "state").exists()
+
+
 @contextmanager
 def running(
     spark: SparkSession, writer: DataStreamWriter, progress: str, pace: Pace = DRAIN
