failover_delivery: write batches without caching them

Symptom: Each batch was cached although only one write reads it, to the primary or to the backup.
Evidence: On 1.33 million lines: 4 cache scans, 5,986,522 rows read, 10.2 CPU seconds; the stages that cache and write the batches took 45% of the tasks' CPU time.
Fix: fan_out takes cache=False, which the failover job and its report now pass. The source files are read a second time only if the primary fails after reading them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 372 -> 279 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 2.38 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1084 -> 919 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 34.76 -> 14.09 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 350 -> 292 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 2.38 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -174,7 +174,7 @@ def deliver_with_failover(
     """Deliver lines to a table, parking them in ``backup`` while it is down and resending them after."""
     failover = Failover(spark, BatchTable(spark, output).append, backup)
     failover.resend()
-    fan_out(stream_lines(spark, source, pace), [failover], progress, pace)
+    fan_out(stream_lines(spark, source, pace), [failover], progress, pace, cache=False)
 
 
 def drop_resent_lines(

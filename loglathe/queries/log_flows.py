@@ -160,7 +160,7 @@ def failover_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     sink_by_delivery = [failing_sink, primary.append]
     for number in deliveries(read_table(spark, data_dir, "syslog_lines"), folders.inbox):
         failover = Failover(spark, sink_by_delivery[number], backup)
-        fan_out(syslog.stream_lines(spark, folders.inbox), [failover], folders.progress)
+        fan_out(syslog.stream_lines(spark, folders.inbox), [failover], folders.progress, cache=False)
     failover.resend()
     return primary.read().select("line_id", "received_at", "line", "was_parked")
 

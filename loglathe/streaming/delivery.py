@@ -6,6 +6,7 @@ from dataclasses import replace
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,12 @@ def fan_in(**event_streams: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
-def fan_out(stream: DataFrame, sinks: Sequence[Sink], progress: str, pace: Pace = DRAIN) -> None:
-    """Copy every batch to all sinks, reading it once. A restart completes a half-copied batch."""
+def fan_out(stream: DataFrame, sinks: Sequence[Sink], progress: str, pace: Pace = DRAIN, cache: bool = True) -> None:
+    """Copy every batch to all sinks, reading it once. A restart completes a half-copied batch.
+
+    Turn ``cache`` off for a plain read of files that goes to a single sink, which passes over it once.
+    """
+    level = StorageLevel.MEMORY_AND_DISK_DESER if cache else StorageLevel.NONE
 
     def has_rows(rows: DataFrame) -> bool:
         if has_state(stream.sparkSession, progress):
@@ -46,7 +51,7 @@ def fan_out(stream: DataFrame, sinks: Sequence[Sink], progress: str, pace: Pace
         return bool(rows.select().take(1))
 
     def copy(batch: Batch) -> None:
-        with persisted(batch.rows):
+        with persisted(batch.rows, level):
             if has_rows(batch.rows):
                 for sink in sinks:
                     sink(batch.rows, batch.label)

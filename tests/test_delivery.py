@@ -1,18 +1,24 @@
 """Batches reach their sinks whole, without being read more than the sinks need."""
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark import Accumulator
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from loglathe.jobs import syslog
+from loglathe.plans.inspection import physical_plan
 from loglathe.plans.settings import session_settings
+from loglathe.queries import log_flows
+from loglathe.sinks.files import write_files
 from loglathe.streaming.dedup import drop_repeats
-from loglathe.streaming.delivery import fan_out
+from loglathe.streaming.delivery import Failover, fan_out
 from loglathe.streaming.rehearsal import failing_sink
+from loglathe.tables import batches, versioned
 from loglathe.tables.batches import BatchTable
-from tests.building import at
+from tests.building import at, write_tables
 from tests.comparing import assert_rows
 from tests.crashing import crash_before_commit
 
@@ -28,10 +34,10 @@ def metered(stream: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same stream, and a count of its rows that rises each time they are computed."""
     computed = stream.sparkSession.sparkContext.accumulator(0)
 
-    def meter(batches):
-        for batch in batches:
-            computed.add(len(batch))
-            yield batch
+    def meter(chunks):
+        for chunk in chunks:
+            computed.add(len(chunk))
+            yield chunk
 
     return stream.mapInArrow(meter, stream.schema), computed
 
@@ -54,9 +60,10 @@ def test_the_first_sink_computes_the_batch_for_all_sinks(spark, inbox, output, p
     assert readings == [1, 6]
 
 
-def test_an_empty_batch_reaches_no_sink(spark, inbox, progress):
+@pytest.mark.parametrize("cache", [True, False])
+def test_an_empty_batch_reaches_no_sink(spark, inbox, progress, cache):
     inbox.drop("syslog_lines", [])
-    fan_out(syslog.stream_lines(spark, inbox.path), [failing_sink], progress)
+    fan_out(syslog.stream_lines(spark, inbox.path), [failing_sink], progress, cache=cache)
 
 
 def test_nulls_and_repeats_behind_empty_files_reach_every_copy(spark, inbox, output, progress):
@@ -77,3 +84,50 @@ def test_state_sees_the_batches_that_every_sink_skips(spark, inbox, output, prog
     inbox.drop("syslog_lines", [line(line_id) for line_id in range(81)])
     fan_out(unique, [table.append], progress)
     assert_rows(table.read(), [line(line_id) for line_id in range(40, 81)])
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> list[str]:
+    """The plan of each write to a primary or backup table."""
+    plans = []
+
+    def write(rows: DataFrame, *args, **options) -> None:
+        plans.append(physical_plan(rows.select("*")))
+        write_files(rows, *args, **options)
+
+    for tables in (batches, versioned):
+        monkeypatch.setattr(tables, "write_files", write)
+    return plans
+
+
+def test_nulls_and_repeats_are_parked_and_delivered_without_a_cache(spark, tmp_path, write_plans):
+    delivered = log_flows.failover_delivery(spark, write_tables(tmp_path, {"syslog_lines": ODD_LINES}))
+    assert_rows(delivered, [(1, at(0), "é\n", True)] * 2 + [(2, at(1), "", False), (None, None, None, False)])
+    assert len(write_plans) == 3 and not any("InMemoryTableScan" in plan for plan in write_plans)
+
+
+def test_a_healthy_primary_is_written_without_a_cache(spark, inbox, tmp_path, output, progress, write_plans):
+    inbox.drop("syslog_lines", ODD_LINES)
+    syslog.deliver_with_failover(spark, inbox.path, output, str(tmp_path / "backup"), progress)
+    assert_rows(BatchTable(spark, output).read(), [(*row, False) for row in ODD_LINES])
+    assert len(write_plans) == 1 and "InMemoryTableScan" not in write_plans[0]
+
+
+def test_a_batch_that_the_primary_read_before_failing_is_parked_whole(spark, inbox, output, progress):
+    def read_then_fail(rows: DataFrame, label: str) -> None:
+        rows.collect()
+        failing_sink(rows, label)
+
+    inbox.drop("syslog_lines", ODD_LINES)
+    fan_out(syslog.stream_lines(spark, inbox.path), [Failover(spark, read_then_fail, output)], progress, cache=False)
+    assert_rows(versioned.VersionedTable(spark, output).read(), ODD_LINES)
+
+
+def test_an_unreadable_source_stops_the_flow_and_nothing_is_parked(spark, inbox, tmp_path, output, progress):
+    backup = str(tmp_path / "backup")
+    inbox.drop("syslog_lines", [line(1)])
+    # This damaged file is made up for the test.
+    (Path(inbox.path) / "damaged.parquet").write_bytes(b"not a Parquet file")
+    with pytest.raises(StreamingQueryException, match="damaged.parquet"):
+        syslog.deliver_with_failover(spark, inbox.path, output, backup, progress)
+    assert Failover(spark, failing_sink, backup).waiting() == BatchTable(spark, output).labels() == []
